@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from lakewright.operators.layout import computed_once
 from lakewright.session import parallelism
 from lakewright.workspace import store
 
@@ -117,7 +118,8 @@ def sliced(
         further = F.col("_slice") + 2**power
         reached = F.get("_cuts", further - 1) <= F.col("_order")
         rows = rows.withColumn("_slice", F.when(reached, further).otherwise(F.col("_slice")))
-    return rows.drop("_group", "_cuts")
+    # Inlined into a filter on the slice, the search would triple in size with each of its steps.
+    return computed_once(rows, "_slice", F.col("_slice")).drop("_group", "_cuts")
 
 
 def scan(rows: DataFrame, keys: Sequence[str], **measures: Measure) -> DataFrame:
