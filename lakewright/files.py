@@ -2,6 +2,8 @@
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -22,6 +24,10 @@ class Files:
         location = self._path(path)
         return location.getFileSystem(self._settings), location
 
+    def _matches(self, folder: str, pattern: str):
+        system, location = self._locate(f"{escape_glob(folder)}/{pattern}")
+        return system.globStatus(location) or []
+
     def qualified(self, path: str) -> str:
         """The path with scheme and authority, so that two spellings of one place compare equal."""
         system, location = self._locate(path)
@@ -33,18 +39,18 @@ class Files:
 
     def glob(self, folder: str, pattern: str) -> list[str]:
         """The sorted paths below `folder` that match `pattern`."""
-        system, location = self._locate(f"{escape_glob(folder)}/{pattern}")
-        return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
+        return sorted(status.getPath().toString() for status in self._matches(folder, pattern))
+
+    def last_match(self, folder: str, pattern: str) -> str | None:
+        """The last path that `glob` would give, without fetching all the others."""
+        matches = self._matches(folder, pattern)
+        return matches[-1].getPath().toString() if matches else None
 
     def size(self, path: str) -> int:
         """The bytes in a file, or in all files below a folder."""
         system, location = self._locate(path)
         return system.getContentSummary(location).getLength()
 
-    def make_folder(self, path: str) -> None:
-        system, location = self._locate(path)
-        system.mkdirs(location)
-
     def read_text(self, path: str) -> str:
         system, location = self._locate(path)
         stream = system.open(location)
@@ -74,3 +80,17 @@ class Files:
             system.mkdirs(destination.getParent())
         if not system.rename(self._path(source), destination):
             raise OSError(f"could not rename {source} to {target}")
+
+    @contextmanager
+    def temporary_folder(self, parent: str) -> Iterator[str]:
+        """Make a folder with a random name below `parent` and remove it after the block.
+
+        This is the only place where the library deletes files.
+        """
+        folder = f"{parent}/scratch-{uuid.uuid4().hex}"
+        system, location = self._locate(folder)
+        system.mkdirs(location)
+        try:
+            yield folder
+        finally:
+            system.delete(location, True)

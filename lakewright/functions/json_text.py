@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "flawed"}
 END_FIELD = "lakewright_end_of_text"
-JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+IN_QUOTES = r'(?:[^"\\]++|\\.)*+'
 
 
 def utf8_text(value: Column) -> Column:
@@ -41,24 +41,33 @@ def parse_object(text: Column, fields: str = "") -> Column:
     return F.get(F.transform(F.array(_parse_framed(text, fields)), checked), 0)
 
 
+def object_shape(object_text: Column) -> Column:
+    """A valid JSON object with its string values emptied and its numbers cut short; names stay as they are.
+
+    Objects with the same fields then have one of a few texts, so they can be counted before being taken apart.
+    """
+    name, string_value, digits = rf'("{IN_QUOTES}"\s*+:)', f'("){IN_QUOTES}"', r"(\d)\d*+"
+    return F.regexp_replace(object_text, f"{name}|{string_value}|{digits}", "$1$2$2$3")
+
+
 def field_types(object_text: Column) -> Column:
     """The top-level fields of a valid JSON object as an array of (field_name, json_type), each name once.
 
-    Spark hands every value over as text, so strings are first tagged to tell "12" from 12.
+    Spark hands every value over as text, so the object's shape is parsed: only there does "12" differ from 12.
     """
-    fields = F.from_json(F.regexp_replace(object_text, JSON_STRING, '"s$1"'), "map<string,string>", STRICT)
+    fields = F.from_json(object_shape(object_text), "map<string,string>", STRICT)
 
     def describe(field: Column) -> Column:
         first = field["value"].substr(1, 1)
         json_type = (
             F.when(first.isNull(), "null")
-            .when(first == "s", "string")
+            .when(first == "", "string")
             .when(first == "{", "object")
             .when(first == "[", "array")
             .when(first.isin("t", "f"), "boolean")
             .otherwise("number")
         )
-        return F.struct(F.substr(field["key"], F.lit(2)).alias("field_name"), json_type.alias("json_type"))
+        return F.struct(field["key"].alias("field_name"), json_type.alias("json_type"))
 
     def last_of_each_name(backwards: Column) -> Column:
         return F.filter(backwards, lambda field, index: F.array_position(backwards["key"], field["key"]) == index + 1)

@@ -53,5 +53,6 @@ def read_double(text: Column) -> Column:
 
 def read_us_date(text: Column) -> Column:
     """A real date written as month/day/year, padded or not."""
-    pattern = r"^(\d\d?)/(\d\d?)/(?!0000)(\d{4})\z"
-    return F.when(text.rlike(pattern), F.regexp_replace(text, pattern, "$3-$1-$2").try_cast("date"))
+    month_and_day = F.replace(F.substring_index(text, "/", 2), F.lit("/"), F.lit("-"))
+    reordered = F.concat(F.substring_index(text, "/", -1), F.lit("-"), month_and_day)
+    return F.when(text.rlike(r"^\d\d?/\d\d?/(?!0000)\d{4}\z"), reordered.try_cast("date"))

@@ -1,7 +1,7 @@
 """Graph algorithms as loops of joins and aggregations.
 
-Every step is written to the shared folder, so plans stay short and a lost executor repeats one step at most.
-The test for convergence is measured during that write. No loop has a step limit: each runs until it is done.
+Every pass of a loop is written to the shared folder, so plans stay short and a lost executor repeats one pass at
+most. The test for convergence is measured during that write. No loop has a step limit: each runs until it is done.
 """
 
 from pyspark.sql import DataFrame
@@ -11,50 +11,67 @@ from lakewright.operators.joins import lookup_join
 from lakewright.session import parallelism
 from lakewright.workspace import store
 
+RANK_STEPS_PER_WRITE = 5
 
-def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-4) -> DataFrame:
-    """PageRank of weighted edges (source, target, weight), as (node, out_weight, in_weight, score).
 
-    Scores add up to 1, and each is within the relative `tolerance` of its exact value: if no score moved by more
-    than c in a step, none is off by more than c * nodes / (1 - damping) of itself.
+def _node_weights(edges: DataFrame) -> DataFrame:
+    sent = edges.selectExpr("source AS node", "weight AS sent", "0 AS received")
+    ends = sent.union(edges.selectExpr("target", "0", "weight"))
+    return ends.groupBy("node").agg(F.sum("sent").alias("out_weight"), F.sum("received").alias("in_weight"))
+
+
+def _moves(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Each edge with the `chance` of taking it, and for each node a move to itself that is never taken.
+
+    That extra row keeps the node, its weights and its last score in every step, whether or not an edge leads to it.
     """
-    edges = store(edges).rows
-    zero, weight, score = F.lit(0), F.col("weight"), F.col("score")
-    ends = edges.select(F.col("source").alias("node"), weight.alias("sent"), zero.alias("received")).union(
-        edges.select("target", zero, weight)
+    along_edges = edges.join(nodes, F.col("source") == F.col("node")).selectExpr(
+        "source", "target", "weight / out_weight AS chance"
     )
-    is_dead_end = F.col("out_weight") == 0
-    nodes = store(
-        ends.groupBy("node").agg(F.sum("sent").alias("out_weight"), F.sum("received").alias("in_weight")),
-        total=F.sum("in_weight"),
-        stranded=F.sum(F.when(is_dead_end, F.col("in_weight")).otherwise(0)),
+    to_itself = nodes.selectExpr("node AS source", "node AS target", "0D AS chance", "out_weight", "in_weight")
+    return along_edges.unionByName(to_itself, allowMissingColumns=True)
+
+
+def _rank_step(moves: DataFrame, ranks: DataFrame, damping: float, jump: float) -> DataFrame:
+    flows = moves.join(ranks.selectExpr("node AS source", "score"), "source")
+    return flows.groupBy(F.col("target").alias("node")).agg(
+        F.max("out_weight").alias("out_weight"),
+        F.max("in_weight").alias("in_weight"),
+        F.expr("max(score) FILTER (WHERE out_weight IS NOT NULL)").alias("old_score"),
+        (F.expr("sum(chance * score)") * damping + jump).alias("score"),
     )
-    count = nodes.row_count
-    if not count:
+
+
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-4) -> DataFrame:
+    """PageRank of edges (source, target, weight) with positive weights, as (node, out_weight, in_weight, score).
+
+    Scores add up to 1, and each is within the relative `tolerance` of its exact value. If every node gets j by
+    random jumps and no score moved by more than c in a step, none is off by more than c / j of itself, and
+    scaling them to a sum of 1 doubles that at most.
+    """
+    edges = store(edges).rows
+    nodes = store(_node_weights(edges), weight=F.sum("in_weight"))
+    if not nodes.row_count:
         return nodes.rows.withColumn("score", F.lit(0.0))
+    moves = store(_moves(edges, nodes.rows)).rows
 
-    ranks = nodes.select("*", (F.col("in_weight") / nodes.measures["total"]).alias("score"))
-    stranded = nodes.measures["stranded"] / nodes.measures["total"]
+    score = F.col("score")
+    ranks, stranded = nodes.rows.withColumn("score", F.col("in_weight") / nodes.measures["weight"]), 0.0
     while True:
-        per_weight = ranks.select(F.col("node").alias("source"), F.try_divide(score, "out_weight").alias("unit"))
-        flows = lookup_join(edges, per_weight, ["source"]).select(
-            F.col("target").alias("node"), (weight * F.col("unit")).alias("inflow")
-        )
-        jump = (1 - damping + damping * stranded) / count
-        step = flows.unionByName(ranks.rows, allowMissingColumns=True).groupBy("node").agg(
-            F.max("out_weight").alias("out_weight"),
-            F.max("in_weight").alias("in_weight"),
-            F.max(score).alias("old_score"),
-            (F.coalesce(F.sum("inflow"), zero) * damping + jump).alias("score"),
-        )
-        ranks = store(
-            step,
+        jump = (1 - damping + damping * stranded) / nodes.row_count
+        for _ in range(RANK_STEPS_PER_WRITE):
+            ranks = _rank_step(moves, ranks, damping, jump)
+        written = store(
+            ranks,
+            total=F.sum(score),
             moved=F.max(F.abs(score - F.col("old_score"))),
-            stranded=F.sum(F.when(is_dead_end, score).otherwise(0)),
+            at_dead_ends=F.sum(F.when(F.col("out_weight") == 0, score).otherwise(0)),
         )
-        stranded = ranks.measures["stranded"]
-        if ranks.measures["moved"] * count / (1 - damping) <= tolerance:
-            return ranks.rows.drop("old_score")
+        total = written.measures["total"]
+        ranks = written.rows.drop("old_score").withColumn("score", score / total)
+        if 2 * written.measures["moved"] / jump < tolerance * (1 - tolerance):
+            return ranks
+        stranded = written.measures["at_dead_ends"] / total
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:

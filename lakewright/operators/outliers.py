@@ -7,6 +7,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakewright.operators.layout import computed_once
+
 # Rows farther out than this are left out of the second fit.
 TRIM_DISTANCE = 5.0
 # A signal that hardly ever varies is still given this much spread, so that the covariance can be inverted.
@@ -14,19 +16,19 @@ MIN_SPREAD = 0.05
 
 
 def _moments(rows: DataFrame, signals: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The signals' means and inverse covariance, from one aggregation. A null counts as its signal's mean."""
+    """The means and inverse covariance of the rows that have all signals, from one aggregation."""
     pairs = list(combinations_with_replacement(range(len(signals)), 2))
-    means = ", ".join(f"coalesce(avg({name}), 0D)" for name in signals)
-    products = ", ".join(
-        f"coalesce(covar_pop({signals[i]}, {signals[j]}) * avg(int({signals[i]} + {signals[j]} IS NOT NULL)), 0D)"
-        for i, j in pairs
-    )
-    centre, covariances = rows.selectExpr(f"array({means})", f"array({products})").first()
-    matrix = np.zeros((len(signals), len(signals)))
-    for (i, j), covariance in zip(pairs, covariances, strict=True):
-        matrix[i, j] = matrix[j, i] = covariance
-    variances, axes = np.linalg.eigh(matrix)
-    return np.array(centre), axes / np.maximum(variances, MIN_SPREAD**2) @ axes.T
+    sums = ", ".join(f"coalesce(sum({name}), 0D)" for name in signals)
+    products = ", ".join(f"coalesce(sum({signals[i]} * {signals[j]}), 0D)" for i, j in pairs)
+    complete = rows.dropna(subset=list(signals))
+    count, totals, product_totals = complete.selectExpr("count(*)", f"array({sums})", f"array({products})").first()
+
+    centre = np.array(totals) / max(count, 1)
+    covariance = np.zeros((len(signals), len(signals)))
+    for (i, j), total in zip(pairs, product_totals, strict=True):
+        covariance[i, j] = covariance[j, i] = total / max(count, 1) - centre[i] * centre[j]
+    variances, axes = np.linalg.eigh(covariance)
+    return centre, axes / np.maximum(variances, MIN_SPREAD**2) @ axes.T
 
 
 def _scored(rows: DataFrame, signals: Sequence[str], centre: np.ndarray, precision: np.ndarray) -> DataFrame:
@@ -39,15 +41,15 @@ def _scored(rows: DataFrame, signals: Sequence[str], centre: np.ndarray, precisi
     # How many standard deviations a signal is from what all the others would predict for it.
     surprises = F.array(*[F.abs(pull) / float(np.sqrt(precision[i, i])) for i, pull in enumerate(pulls)])
     main_signal = F.get(F.lit(list(signals)), F.array_position(surprises, F.array_max(surprises)).cast("int") - 1)
-    scored = rows.withColumns(offsets).withColumns(pulls)
-    return scored.select(*rows.columns, distance.alias("anomaly_score"), main_signal.alias("main_signal"))
+    scored = computed_once(rows.withColumns(offsets).withColumns(pulls), "anomaly_score", distance)
+    return scored.select(*rows.columns, "anomaly_score", main_signal.alias("main_signal"))
 
 
 def with_anomaly_score(rows: DataFrame, signals: Sequence[str]) -> DataFrame:
     """Add `anomaly_score`, the Mahalanobis distance over the `signals` columns, and the `main_signal` behind it.
 
     The usual mix is fitted twice, the second time without the rows that the first found far out, so that gross
-    faults don't hide the smaller ones. Only the means and the covariance matrix are collected.
+    faults don't hide the smaller ones. A null signal counts as usual. Only means and covariances are collected.
     """
     first = _scored(rows, signals, *_moments(rows, signals))
     return _scored(rows, signals, *_moments(first.where(F.col("anomaly_score") <= TRIM_DISTANCE), signals))

@@ -1,4 +1,8 @@
-"""Linear and logistic models. MLlib fits them; a fitted model is a few numbers and scores as a plain expression."""
+"""Linear and logistic models. MLlib fits them; a fitted model is a few numbers and scores as a plain expression.
+
+The rows are read once and counted into cells of equal inputs, and all passes of a fit read only the cells. Where
+inputs are rounded, the cost of fitting therefore stops growing with the number of rows.
+"""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
@@ -11,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakewright.errors import MissingInputError
-from lakewright.workspace import cached
+from lakewright.workspace import Stored, store
 
 
 def _slot(name: str, slots: int) -> Column:
@@ -32,11 +36,14 @@ class Features:
 
 @dataclass(frozen=True)
 class LinearModel:
+    """A fitted model: a slope for each number, and an effect for each slot of each category."""
+
     intercept: float
     slopes: dict[str, float]
     effects: dict[str, list[float]]
 
     def predict(self) -> Column:
+        """The prediction for rows that have the model's input columns."""
         terms = [F.col(name) * slope for name, slope in self.slopes.items()]
         for name, effects in self.effects.items():
             table = F.from_json(F.lit(str(effects)), "array<double>")
@@ -48,27 +55,33 @@ class LinearModel:
         return 1 / (1 + F.exp(-self.predict()))
 
 
-def _examples(rows: DataFrame, features: Features, label: Column, weight: Column | None) -> DataFrame:
+def _cells(rows: DataFrame, features: Features, label: Column, weight: Column, keep_labels_apart: bool) -> Stored:
+    """One row per combination of inputs, with its total `weight` and its mean `label`, or one row for each label."""
+    inputs = [*features.numbers, *features.categories]
+    examples = rows.select(*inputs, label.cast("double").alias("label"), weight.cast("double").alias("weight"))
+    total = F.sum("weight").alias("weight")
+    if keep_labels_apart:
+        cells = examples.groupBy(*inputs, "label").agg(total)
+    else:
+        cells = examples.groupBy(*inputs).agg(F.expr("sum(label * weight) / sum(weight) AS label"), total)
+    stored = store(cells, weight=F.sum("weight"))
+    if not stored.row_count:
+        raise MissingInputError("there are no rows to learn from")
+    return stored
+
+
+def _with_vector(cells: DataFrame, features: Features) -> DataFrame:
+    """Add `features`: the numbers, then one flag for each slot of each category."""
     slots = [
         _slot(name, count).alias(f"{name}_slot", metadata={"ml_attr": {"type": "nominal", "num_vals": count + 1}})
         for name, count in features.categories.items()
     ]
-    weight = F.lit(1) if weight is None else weight
-    inputs = [*features.numbers, *features.categories]
-    rows = rows.select(*inputs, *slots, label.cast("double").alias("label"), weight.cast("double").alias("weight"))
+    cells = cells.select("*", *slots)
     flags = [f"{name}_flags" for name in features.categories]
     if flags:
         encoder = OneHotEncoder(inputCols=[f"{name}_slot" for name in features.categories], outputCols=flags)
-        rows = encoder.setDropLast(False).fit(rows).transform(rows)
-    assembler = VectorAssembler(inputCols=[*features.numbers, *flags], outputCol="features")
-    return assembler.transform(rows).select(*inputs, "features", "label", "weight")
-
-
-def _penalty(examples: DataFrame, prior_rows: float) -> float:
-    total = examples.agg(F.sum("weight")).first()[0]
-    if not total:
-        raise MissingInputError("there are no rows to learn from")
-    return prior_rows / total
+        cells = encoder.setDropLast(False).fit(cells).transform(cells)
+    return VectorAssembler(inputCols=[*features.numbers, *flags], outputCol="features").transform(cells)
 
 
 def _unpack(fitted, features: Features) -> LinearModel:
@@ -92,19 +105,19 @@ def fit_linear(
     Each of the `refits` weights down the rows that the last fit missed by more than `usual_error` (Huber's rule),
     so that a few absurd labels cannot bend the model.
     """
-    with cached(_examples(rows, features, label, weight)) as examples:
-        learner = LinearRegression(
-            solver="normal", weightCol="weight", standardization=False, regParam=_penalty(examples, prior_rows)
-        )
-        model = _unpack(learner.fit(examples), features)
-        for _ in range(refits):
-            trust = usual_error / F.greatest(F.abs(F.col("label") - model.predict()), F.lit(usual_error))
-            model = _unpack(learner.fit(examples.withColumn("weight", F.col("weight") * trust)), features)
+    cells = _cells(rows, features, label, F.lit(1) if weight is None else weight, keep_labels_apart=refits > 0)
+    examples, penalty = _with_vector(cells.rows, features), prior_rows / cells.measures["weight"]
+    learner = LinearRegression(solver="normal", weightCol="weight", standardization=False, regParam=penalty)
+    model = _unpack(learner.fit(examples), features)
+    for _ in range(refits):
+        trust = usual_error / F.greatest(F.abs(F.col("label") - model.predict()), F.lit(usual_error))
+        model = _unpack(learner.fit(examples.withColumn("weight", F.col("weight") * trust)), features)
     return model
 
 
 def fit_logistic(rows: DataFrame, features: Features, label: Column, prior_rows: float = 1) -> LinearModel:
     """Logistic regression for a boolean label; score with `chance()`."""
-    with cached(_examples(rows, features, label, None)) as examples:
-        learner = LogisticRegression(standardization=False, regParam=_penalty(examples, prior_rows), tol=1e-4)
-        return _unpack(learner.fit(examples), features)
+    cells = _cells(rows, features, label, F.lit(1), keep_labels_apart=True)
+    penalty = prior_rows / cells.measures["weight"]
+    learner = LogisticRegression(weightCol="weight", standardization=False, regParam=penalty, tol=1e-4)
+    return _unpack(learner.fit(_with_vector(cells.rows, features)), features)

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from lakewright.functions.times import from_epoch_millis
 from lakewright.operators.keyed import first_per_key
+from lakewright.operators.quarantine import accepted, parsed_once, rejected
 from lakewright.plans.changes.feed import CDC_MESSAGES, OPERATIONS, STUDENT_TOPIC, on_topic, with_envelope
 from lakewright.sinks.snapshot_table import SnapshotTable
-from lakewright.workspace import cached
 
 ENVELOPE = """
     before struct<id: bigint, name: string>, after struct<id: bigint, name: string>,
@@ -17,8 +17,8 @@ CHANGE_COLUMNS = ("id", "lsn", "op", "old_name", "new_name", "committed_at")
 DELIVERY_ORDER = ("msg_partition", "msg_offset")
 
 
-def read_envelopes(messages: DataFrame, topic: str = STUDENT_TOPIC) -> DataFrame:
-    """The topic's messages with the typed columns of their change, and a `reason` if they hold no usable one."""
+def with_change(values: DataFrame) -> DataFrame:
+    """Add the typed columns of the change in `msg_value`, and a `reason` if it holds no usable one."""
     op = F.col("envelope.op")
     typed = {
         "id": F.when(op == "d", F.col("envelope.before.id")).otherwise(F.col("envelope.after.id")),
@@ -34,16 +34,22 @@ def read_envelopes(messages: DataFrame, topic: str = STUDENT_TOPIC) -> DataFrame
         .when(typed["lsn"].isNull(), "no_lsn")
         .when(typed["id"].isNull(), "no_id")
     )
-    return with_envelope(on_topic(messages, topic), ENVELOPE).withColumns({**typed, "reason": reason}).drop("envelope")
+    return with_envelope(values, ENVELOPE).withColumns({**typed, "reason": reason}).drop("envelope")
+
+
+def read_envelopes(messages: DataFrame, topic: str = STUDENT_TOPIC) -> DataFrame:
+    """The topic's messages, each `with_change`."""
+    return with_change(on_topic(messages, topic))
 
 
 def unusable_messages(envelopes: DataFrame) -> DataFrame:
-    return envelopes.where("reason IS NOT NULL").select(*CDC_MESSAGES.schema.names, "reason")
+    """The messages that hold no usable change, whole and with the reason."""
+    return rejected(envelopes).select(*CDC_MESSAGES.schema.names, "reason")
 
 
 def deliveries(envelopes: DataFrame) -> DataFrame:
     """One row each time a change was delivered."""
-    return envelopes.where("reason IS NULL").select(*CHANGE_COLUMNS, *DELIVERY_ORDER)
+    return accepted(envelopes).select(*CHANGE_COLUMNS, *DELIVERY_ORDER)
 
 
 def distinct_changes(envelopes: DataFrame) -> DataFrame:
@@ -54,6 +60,6 @@ def distinct_changes(envelopes: DataFrame) -> DataFrame:
 
 def write_change_log(envelopes: DataFrame, log: SnapshotTable, unusable: SnapshotTable) -> DataFrame:
     """Store the `distinct_changes`, with the unusable messages apart, and return them."""
-    with cached(envelopes):
-        unusable.replace(unusable_messages(envelopes))
-        return log.replace(distinct_changes(envelopes))
+    with parsed_once(envelopes, "msg_value") as judged:
+        unusable.replace(unusable_messages(judged))
+        return log.replace(distinct_changes(judged))

@@ -62,18 +62,22 @@ def forward_tables(messages: DataFrame, destinations: Mapping[str, Sink], load:
         )
         .where(F.col("op").isin(*OPERATIONS) & table.isNotNull())
     )
-    with cached(events):
+    is_allowed = table.isin(list(destinations))
+    with cached(events.withColumn("msg_value", F.when(is_allowed, F.col("msg_value")))) as held:
         for name, destination in destinations.items():
-            destination.append(events.where(table == name), load)
-        counts = store(events.groupBy(table, "op").agg(F.count("*").alias("event_count"))).rows
-    return counts.withColumn("allowed", table.isin(list(destinations)))
+            destination.append(held.where(table == name), load)
+        counts = store(held.groupBy(table, "op").agg(F.count("*").alias("event_count"))).rows
+    return counts.withColumn("allowed", is_allowed)
 
 
 def confirm_forwarded(counts: DataFrame, destinations: Mapping[str, AppendTable], load: str) -> DataFrame:
     """Add to the result of `forward_tables` how many of the events are found in the destinations."""
+    if not destinations:
+        return counts.withColumn("forwarded", F.lit(0).cast("bigint"))
     keys = ["source_table", "op"]
-    arrived = union_all([counts.select(keys).limit(0), *[table.read(load).select(keys) for table in destinations.values()]])
-    return counts.join(arrived.groupBy(keys).agg(F.count("*").alias("forwarded")), keys, "left").fillna({"forwarded": 0})
+    arrived = union_all(table.read(load).select(keys) for table in destinations.values())
+    found = arrived.groupBy(keys).agg(F.count("*").alias("forwarded"))
+    return counts.join(found, keys, "left").fillna({"forwarded": 0})
 
 
 def lag_quantiles(messages: DataFrame) -> DataFrame:

@@ -96,8 +96,10 @@ def id_moves(changes: DataFrame) -> DataFrame:
     def id_of(op: str) -> Column:
         return F.max(F.when(F.col("op") == op, F.col("id")))
 
-    positions = changes.groupBy("lsn").agg(id_of("d").alias("old_id"), id_of("c").alias("new_id"), F.count("*").alias("n"))
-    return positions.where("n = 2").dropna().drop("n")
+    positions = changes.groupBy("lsn").agg(
+        id_of("d").alias("old_id"), id_of("c").alias("new_id"), F.count("*").alias("change_count")
+    )
+    return positions.where("change_count = 2").dropna().drop("change_count")
 
 
 def id_lineage(changes: DataFrame) -> DataFrame:
@@ -107,7 +109,8 @@ def id_lineage(changes: DataFrame) -> DataFrame:
     visits = arrivals.union(moves.select("old_id", "lsn", F.lit(True)))
     # Walking an id's moves backwards, the nearest departure seen so far is the one that follows an arrival.
     backwards = F.bitwise_not("lsn")
-    walked = scan(sliced(visits, ["id"], backwards, stored=True), ["id"], departure=max_before(F.when(F.col("leaves"), backwards)))
+    departure = max_before(F.when(F.col("leaves"), backwards))
+    walked = scan(sliced(visits, ["id"], backwards, stored=True), ["id"], departure=departure)
     links = walked.where("NOT leaves").select(
         F.col("lsn").alias("node"), F.bitwise_not("departure").alias("successor"), F.col("id").alias("value")
     )

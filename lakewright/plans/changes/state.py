@@ -8,14 +8,20 @@ from pyspark.sql import functions as F
 
 from lakewright.functions.times import clock_literal
 from lakewright.operators.keyed import last_per_key
-from lakewright.plans.changes.change_log import DELIVERY_ORDER, deliveries, read_envelopes, unusable_messages
+from lakewright.operators.quarantine import accepted, parsed_once
+from lakewright.plans.changes.change_log import (
+    DELIVERY_ORDER,
+    deliveries,
+    read_envelopes,
+    unusable_messages,
+    with_change,
+)
 from lakewright.plans.changes.feed import STUDENT_TOPIC
 from lakewright.sinks import Sink
-from lakewright.sinks.snapshot_table import SnapshotTable, hash_buckets
+from lakewright.sinks.merged_table import MergedTable
+from lakewright.sinks.snapshot_table import SnapshotTable
 from lakewright.sources.tables import SourceTable
-from lakewright.streaming.merge import merge_once
 from lakewright.streaming.runner import RunPolicy, run_stream
-from lakewright.workspace import cached
 
 STUDENT_BASE = SourceTable("student_base", "id bigint, name string")
 
@@ -43,6 +49,16 @@ def current_state(changes: DataFrame) -> DataFrame:
     return last.where("op <> 'd'").toDF("id", "name", "last_op", "last_lsn", "change_count")
 
 
+def replay_raw(raw: DataFrame) -> DataFrame:
+    """The students that exist according to the raw landing table, for when the topic has dropped its old messages.
+
+    That table has no offsets, so events with the same id and lsn are ordered by their op and name instead.
+    """
+    events = accepted(with_change(raw.withColumnRenamed("raw", "msg_value"))).select("id", "new_name", "op", "lsn")
+    last = last_per_key(events, ["id"], ["lsn", "op", "new_name"], landed_events=F.count("*"))
+    return last.where("op <> 'd'").toDF("id", "name", "last_op", "last_lsn", "landed_events")
+
+
 def merge_changes(envelopes: DataFrame, students: SnapshotTable) -> DataFrame:
     """Apply a batch of changes to a stored copy of the table and return it. `action` says what this merge did.
 
@@ -86,22 +102,20 @@ def follow_replica(
     path: str,
     unusable: Sink,
     topic: str = STUDENT_TOPIC,
-    buckets: int = 8,
     policy: RunPolicy = RunPolicy(),
 ) -> DataFrame:
     """Merge a stream of changes into the replica at `path`, which starts as `base`, and return the replica.
 
-    Deleted ids stay as marked rows with their lsn, so an older change that arrives later cannot revive them. The
-    replica is split into `buckets` by id, of which a batch rewrites those that it touches.
+    Deleted ids stay as marked rows with their lsn, so an older change that arrives later cannot revive them.
     """
     unchanged = {name: F.lit(None).cast("bigint") for name in ("last_lsn", *DELIVERY_ORDER)}
-    replica = SnapshotTable(messages.sparkSession, path, hash_buckets("id", buckets))
-    replica.start_as(base.withColumns({"is_deleted": F.lit(False), **unchanged}))
+    replica = MergedTable(messages.sparkSession, path, _newest)
+    replica.stored.start_as(base.withColumns({"is_deleted": F.lit(False), **unchanged}))
 
     def merge_batch(batch: DataFrame, load: str) -> None:
-        with cached(read_envelopes(batch, topic)) as envelopes:
+        with parsed_once(read_envelopes(batch, topic), "msg_value") as envelopes:
             unusable.append(unusable_messages(envelopes), load)
-            merge_once(replica, _newest(_as_states(envelopes)), _newest, load)
+            replica.merge_batch(_newest(_as_states(envelopes)), load)
 
     run_stream(messages, merge_batch, f"{path}/_checkpoint", policy)
     return replica.read().drop(*DELIVERY_ORDER)

@@ -3,16 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakewright.functions.csv_text import raw_fields, unquoted
+from lakewright.functions.csv_text import parse_record
 from lakewright.functions.text import read_double
 from lakewright.operators.keyed import last_per_key
 from lakewright.operators.layout import computed_once, ordered_layout
+from lakewright.operators.quarantine import accepted, parsed_once, rejected
 from lakewright.plans.inflation.series import SERIES_YEAR, series_rows
 from lakewright.plans.inflation.warehouse import COUNTRY_INFLATION
 from lakewright.sinks.snapshot_table import SnapshotTable
 from lakewright.sources.csv_files import LINES_DDL, data_lines
 from lakewright.sources.tables import SourceTable
-from lakewright.workspace import cached
 
 INFLATION_CSV = SourceTable("inflation_csv", LINES_DDL)
 SOURCE_ORDER = ("country_code", "year")
@@ -22,26 +22,27 @@ LAST_YEAR = 65_535
 def read_release(lines: DataFrame) -> DataFrame:
     """Each data line with the typed columns of the source table and the `reason` to reject it, if there is one."""
     names = COUNTRY_INFLATION.schema.names
-    text = {name: unquoted(F.get("fields", place)) for place, name in enumerate(names)}
+    text = {name: F.coalesce(f"record.{name}", F.lit("")) for name in names}
     typed = {
         "year": F.when(text["year"].rlike(r"^\d+\z"), text["year"].try_cast("int")),
         "inflation_rate": F.when(text["inflation_rate"] == "", 0.0).otherwise(read_double(text["inflation_rate"])),
     }
     reason = (
-        F.when(~F.array_size("fields").eqNullSafe(len(names)), "field_count")
+        F.when(F.col("record").isNull() | F.col("record.miscounted").isNotNull(), "field_count")
         .when(F.col("year").isNull() | (F.col("year") > LAST_YEAR), "bad_year")
         .when(F.col("inflation_rate").isNull(), "bad_rate")
     )
-    split = data_lines(lines).withColumn("fields", raw_fields(F.col("line_text")))
-    return computed_once(split.withColumns(text | typed), "reason", reason).drop("fields")
+    records = computed_once(data_lines(lines), "record", parse_record(F.col("line_text"), names))
+    values = F.struct(*[value.alias(name) for name, value in (text | typed).items()])
+    typed_lines = computed_once(records, "typed", values).select(*records.columns, "typed.*")
+    return typed_lines.withColumn("reason", reason).drop("record")
 
 
-def import_release(lines: DataFrame, table: SnapshotTable, rejected: SnapshotTable) -> DataFrame:
+def import_release(lines: DataFrame, table: SnapshotTable, quarantine: SnapshotTable) -> DataFrame:
     """Make the accepted lines the source table, in country and year order, and return it."""
-    with cached(read_release(lines)) as judged:
-        rejected.replace(judged.where("reason IS NOT NULL").select(*lines.columns, "reason"))
-        accepted = judged.where("reason IS NULL").select(COUNTRY_INFLATION.schema.names)
-        return table.replace(ordered_layout(accepted, SOURCE_ORDER))
+    with parsed_once(read_release(lines), "line_text") as judged:
+        quarantine.replace(rejected(judged).select(*lines.columns, "reason"))
+        return table.replace(ordered_layout(accepted(judged).select(COUNTRY_INFLATION.schema.names), SOURCE_ORDER))
 
 
 def merge_release(lines: DataFrame, series: SnapshotTable) -> DataFrame:
@@ -49,7 +50,7 @@ def merge_release(lines: DataFrame, series: SnapshotTable) -> DataFrame:
 
     Each row keeps the rate that it had before as `old_rate`, and `action` says what the release did to it.
     """
-    usable = series_rows(read_release(lines).where("reason IS NULL"))
+    usable = series_rows(accepted(read_release(lines)))
     rates = usable.select(*SERIES_YEAR, "file_name", "line_no", F.col("inflation_rate").alias("new_rate"))
     released = last_per_key(rates, SERIES_YEAR, ["file_name", "line_no"])
     stored = series.read().select(*SERIES_YEAR, F.col("inflation_rate").alias("old_rate"))

@@ -33,6 +33,7 @@ class TripLake:
         self._files = Files(spark)
 
     def path(self, month: Month) -> str:
+        """The month's folder, whether or not it exists."""
         return f"{self.root}/{month.folder}"
 
     def _months_with(self, name: str) -> set[Month]:
@@ -48,6 +49,7 @@ class TripLake:
         return f"{month} {self._files.read_text(marker)}" if self._files.exists(marker) else str(month)
 
     def size(self, month: Month) -> int:
+        """The bytes in the month's folder."""
         return self._files.size(self.path(month))
 
     def read(self, months: Iterable[Month] | None = None) -> DataFrame:
@@ -70,7 +72,8 @@ class TripLake:
     ) -> None:
         """Make each of `months` hold exactly its rows of `trips`, which may be none. Other months are untouched.
 
-        Without `months`, all that `trips` has are written. With `order_by`, each month is ordered within and
+        Without `months`, all that `trips` has are written. Published files come month by month, so rows are written
+        by the tasks that read them, without a shuffle. With `order_by`, each month is instead ordered within and
         across about `files` files in all.
         """
         if months is not None:
@@ -81,7 +84,8 @@ class TripLake:
         run = uuid.uuid4().hex
         # As a number, April would get a folder month=4 beside an existing month=04 and be read twice.
         rows = conform(trips, self.schema).withColumn("month", F.lpad(F.col("month").cast("string"), 2, "0"))
-        rows = ordered_layout(rows, [*FILE_MONTH, *order_by], files) if order_by else rows.hint("rebalance", *FILE_MONTH)
+        if order_by:
+            rows = ordered_layout(rows, [*FILE_MONTH, *order_by], files)
         rows.write.partitionBy(*FILE_MONTH).parquet(self._staging(run))
         if months is None:
             months = [Month.in_path(path) for path in self._files.glob(self._staging(run), "year=*/month=*")]

@@ -1,6 +1,6 @@
 """Marts that are kept current by adding new trips to stored totals instead of rebuilding them."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +10,8 @@ from lakewright.operators.keyed import sum_per_key
 from lakewright.plans.trips.layers import FILE_MONTH, GOLD_KEYS, PICKUP, finish_totals, running_totals, silver_trips
 from lakewright.plans.trips.months import Month, in_months
 from lakewright.sinks.append_table import AppendTable
-from lakewright.sinks.snapshot_table import SnapshotTable
-from lakewright.streaming.merge import keep_merged, merge_once
+from lakewright.sinks.merged_table import MergedTable
+from lakewright.streaming.merge import keep_merged
 from lakewright.streaming.runner import RunPolicy, run_stream
 
 DAILY_KEYS = ("trip_date", "pulocationid")
@@ -19,28 +19,33 @@ MONTHLY_KEYS = (*FILE_MONTH, *GOLD_KEYS)
 WINDOW_KEYS = ("pulocationid", "window_start", "window_end")
 
 
+def _totals_table(spark: SparkSession, path: str, keys: Sequence[str]) -> MergedTable:
+    return MergedTable(spark, path, partial(sum_per_key, keys=keys))
+
+
 class DailyMart:
     """Trips per pickup date and zone. A trip counts on its date, whichever month's file brought it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = SnapshotTable(spark, path, partition_by="year(trip_date) * 100 + month(trip_date)")
+        self.totals = _totals_table(spark, path, DAILY_KEYS)
 
     def loaded_months(self) -> set[Month]:
-        return {Month.parse(month) for month in self.table.notes().get("months", [])}
+        """The file months whose trips are in the mart."""
+        return {Month.parse(month) for month in self.totals.stored.notes().get("months", [])}
 
     def load(self, trips: DataFrame, months: Iterable[Month]) -> None:
         """Add those of the file `months` that the mart lacks. They are recorded in the same step as their trips."""
         loaded = self.loaded_months()
         new = set(months) - loaded
-        if not new and self.table.version():
+        if not new and self.totals.stored.exists():
             return
         per_file = running_totals(silver_trips(trips.where(in_months(new))), [*DAILY_KEYS, *FILE_MONTH])
-        updates = per_file.drop(*FILE_MONTH).withColumn("source_months", F.lit(1))
-        add_up = partial(sum_per_key, keys=DAILY_KEYS)
-        self.table.merge(add_up(updates), add_up, months=sorted(map(str, loaded | new)))
+        updates = sum_per_key(per_file.drop(*FILE_MONTH).withColumn("source_months", F.lit(1)), DAILY_KEYS)
+        self.totals.merge(updates, months=sorted(map(str, loaded | new)))
 
     def read(self) -> DataFrame:
-        return finish_totals(self.table.read(), DAILY_KEYS, "source_months")
+        """One row per date and zone, with the number of file months that contributed to it."""
+        return finish_totals(self.totals.read(), DAILY_KEYS, "source_months")
 
 
 class StreamedLayers:
@@ -48,7 +53,7 @@ class StreamedLayers:
 
     def __init__(self, spark: SparkSession, root: str):
         self.silver = AppendTable(spark, f"{root}/silver_trips")
-        self.totals = SnapshotTable(spark, f"{root}/gold_trips", partition_by="year * 100 + month")
+        self.totals = _totals_table(spark, f"{root}/gold_trips", MONTHLY_KEYS)
         self.checkpoint = f"{root}/_checkpoint"
 
     def follow(self, trips: DataFrame, policy: RunPolicy = RunPolicy()) -> None:
@@ -56,14 +61,14 @@ class StreamedLayers:
 
         def store_batch(silver: DataFrame, load: str) -> None:
             self.silver.append(silver, load)
-            updates = running_totals(self.silver.read(load), MONTHLY_KEYS)
-            merge_once(self.totals, updates, partial(sum_per_key, keys=MONTHLY_KEYS), load)
+            self.totals.merge_batch(running_totals(self.silver.read(load), MONTHLY_KEYS), load)
 
         stream = silver_trips(trips)
-        self.totals.create(running_totals(stream, MONTHLY_KEYS).schema)
+        self.totals.stored.create(running_totals(stream, MONTHLY_KEYS).schema)
         run_stream(stream, store_batch, self.checkpoint, policy)
 
     def gold(self) -> DataFrame:
+        """One row per file month, vendor, pickup zone and payment type."""
         return finish_totals(self.totals.read(), MONTHLY_KEYS)
 
 
@@ -81,5 +86,4 @@ def zone_windows(trips: DataFrame, length: str = "1 hour", step: str = "30 minut
 
 def track_zone_windows(trips: DataFrame, path: str, policy: RunPolicy = RunPolicy()) -> DataFrame:
     """Keep the table at `path` equal to `zone_windows` of a stream of trips, and return it."""
-    table = SnapshotTable(trips.sparkSession, path, partition_by="year(window_start) * 100 + month(window_start)")
-    return keep_merged(trips, table, zone_windows, partial(sum_per_key, keys=WINDOW_KEYS), policy)
+    return keep_merged(trips, _totals_table(trips.sparkSession, path, WINDOW_KEYS), zone_windows, policy)

@@ -70,7 +70,10 @@ def refile_by_pickup(trips: DataFrame, lake_root: str, quarantine: SnapshotTable
 
     lake = TripLake(trips.sparkSession, lake_root, REFILED_DDL)
     refiled = trips.where(has_home).withColumnsRenamed({"year": "file_year", "month": "file_month"})
-    lake.write(refiled.withColumns({"year": F.year(PICKUP), "month": F.month(PICKUP)}), known)
+    refiled = refiled.withColumns({"year": F.year(PICKUP), "month": F.month(PICKUP)})
+    # Only the few rows that change their month are shuffled. Left in place, they would make countless tiny files.
+    stays = (F.col("year") == F.col("file_year")) & (F.col("month") == F.col("file_month"))
+    lake.write(refiled.where(stays).union(refiled.where(~stays).hint("rebalance", *FILE_MONTH)), known)
     set_aside = quarantine.replace(trips.where(~has_home))
 
     filed = lake.read(known).select(F.col("file_year").alias("year"), F.col("file_month").alias("month"), PICKUP)

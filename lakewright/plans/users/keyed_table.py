@@ -9,16 +9,20 @@ from lakewright.errors import DuplicateKeyError
 from lakewright.functions.times import age_in_years, as_utc, instant_micros, micros_literal
 from lakewright.operators.joins import lookup_join
 from lakewright.operators.keyed import last_per_key
+from lakewright.operators.quarantine import accepted, parsed_once, rejected
 from lakewright.plans.users.messages import SENT_ORDER, about_users, decode
 from lakewright.plans.users.responses import first_users, rejected_responses, user_id
 from lakewright.sinks import Sink
 from lakewright.sinks.snapshot_table import SnapshotTable
 from lakewright.sources.tables import SourceTable
-from lakewright.workspace import cached, store
+from lakewright.workspace import store
 
 STORED_USERS = SourceTable(
     "stored_users",
-    "id string, first_name string, last_name string, gender string, email string, age int, dob string, created_at string",
+    """
+    id string, first_name string, last_name string, gender string, email string,
+    age int, dob string, created_at string
+    """,
 )
 SENT_FIELDS = ("first_name", "last_name", "gender", "email", "dob")
 
@@ -33,21 +37,38 @@ def _enrichment(run_time: datetime | None) -> dict[str, Column]:
 
 
 def save_fetched_users(
-    responses: DataFrame, users: SnapshotTable, rejected: Sink, load: str, run_time: datetime | None = None
+    responses: DataFrame, users: SnapshotTable, quarantine: Sink, load: str, run_time: datetime | None = None
 ) -> DataFrame:
     """Insert the first user of each response, with their age. Returns the saved users beside their `response_id`.
 
     The id follows from the response, so one that an earlier run saved is passed over, under whatever load name.
     """
     known = users.create(STORED_USERS.schema).read()
-    with cached(first_users(responses, need_birth_date=True)) as judged:
-        rejected.append(rejected_responses(judged), load)
-        accepted = judged.where("reason IS NULL").withColumns({"id": user_id(), **_enrichment(run_time)})
-        users.append(accepted.select(STORED_USERS.schema.names).join(known, "id", "left_anti"), load)
+    with parsed_once(first_users(responses, need_birth_date=True), "body") as judged:
+        quarantine.append(rejected_responses(judged), load)
+        enriched = accepted(judged).withColumns({"id": user_id(), **_enrichment(run_time)})
+        users.append(enriched.select(STORED_USERS.schema.names).join(known, "id", "left_anti"), load)
     saved = responses.select("response_id", user_id().alias("id")).join(users.read(), "id")
     return saved.select("response_id", *STORED_USERS.schema.names)
 
 
+def _judge_candidates(messages: DataFrame, run_time: datetime | None) -> DataFrame:
+    """Each message with the columns of the users table, and a `reason` if it lacks a proper id or birth date."""
+    decoded = decode(messages, SENT_FIELDS).drop("document").withColumns(_enrichment(run_time))
+    return decoded.withColumn("reason", F.when(F.col("id").isNull(), "no_id").when(F.col("age").isNull(), "bad_dob"))
+
+
+def _with_outcome(candidates: DataFrame, stored: DataFrame) -> DataFrame:
+    """Add what a primary key would do with each candidate, were they inserted in the order of sending."""
+    sent = F.struct(*SENT_ORDER)
+    known = stored.select("id", F.lit(True).alias("is_known"))
+    ids = candidates.groupBy("id").agg(F.min(sent).alias("first_sent"), F.count("*").alias("times_sent"))
+    # Most ids are new and come once. Leaving them out keeps the lookup small.
+    contested = ids.join(known, "id", "left").where("is_known OR times_sent > 1")
+    outcome = F.when(F.col("is_known"), "exists").when(sent > F.col("first_sent"), "repeated").otherwise("inserted")
+    return lookup_join(candidates, contested, ["id"], "left").select(*candidates.columns, outcome.alias("outcome"))
+
+
 def insert_users(
     messages: DataFrame,
     users: SnapshotTable,
@@ -63,24 +84,16 @@ def insert_users(
     is 'repeated' from an earlier candidate. With `fail_on_duplicate`, either fails the run before any table is
     written.
     """
-    sent, outcome = F.struct(*SENT_ORDER), F.col("outcome")
-    known = users.read().select("id", F.lit(True).alias("is_known"))
-    decoded = decode(messages, SENT_FIELDS).drop("document").withColumns(_enrichment(run_time))
-    is_candidate = F.col("id").isNotNull() & F.col("age").isNotNull()
-    with cached(decoded.withColumn("msg_value", F.when(~is_candidate, F.col("msg_value")))) as batch:
-        candidates = batch.where(is_candidate).drop("msg_value")
-        ids = candidates.groupBy("id").agg(F.min(sent).alias("first_sent")).join(known, "id", "left")
-        verdict = F.when(F.col("is_known"), "exists").when(sent == F.col("first_sent"), "inserted").otherwise("repeated")
-        judged = store(
-            lookup_join(candidates, ids, ["id"]).select(*candidates.columns, verdict.alias("outcome")),
-            duplicates=F.count_if(outcome != "inserted"),
-        )
-        if fail_on_duplicate and judged.measures["duplicates"]:
-            raise DuplicateKeyError(f"{judged.measures['duplicates']} messages have an id that exists or comes twice")
-        unusable.append(batch.where(~is_candidate).select(messages.columns), load)
-    refused.append(judged.rows.where(outcome != "inserted"), load)
-    users.append(judged.rows.where(outcome == "inserted"), load)
-    return judged.rows.select("msg_partition", "msg_offset", "id", "age", "outcome")
+    is_refused = F.col("outcome") != "inserted"
+    with parsed_once(_judge_candidates(messages, run_time), "msg_value") as judged:
+        candidates = accepted(judged).drop("msg_value", "reason")
+        decided = store(_with_outcome(candidates, users.read()), duplicates=F.count_if(is_refused))
+        if fail_on_duplicate and decided.measures["duplicates"]:
+            raise DuplicateKeyError(f"{decided.measures['duplicates']} messages have an id that exists or comes twice")
+        unusable.append(rejected(judged).select(*messages.columns, "reason"), load)
+    refused.append(decided.rows.where(is_refused), load)
+    users.append(decided.rows.where(~is_refused), load)
+    return decided.rows.select("msg_partition", "msg_offset", "id", "age", "outcome")
 
 
 def upsert_users(messages: DataFrame, users: SnapshotTable, run_time: datetime | None = None) -> DataFrame:

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from lakewright.functions.json_text import parse_object, utf8_text
 from lakewright.functions.text import canonical_uuid
 from lakewright.operators.layout import computed_once
+from lakewright.operators.quarantine import accepted, parsed_once, rejected
 from lakewright.sinks import Sink
 from lakewright.sources.tables import SourceTable
-from lakewright.workspace import cached
 
 USER_MESSAGES = SourceTable(
     "user_messages", "msg_partition bigint, msg_offset bigint, msg_ts timestamp_ntz, msg_value binary"
@@ -51,7 +51,8 @@ def decode(messages: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
 
 def about_users(messages: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
     """The messages that have a proper id, with their place in the topic and `fields`."""
-    return decode(messages, fields).where("id IS NOT NULL").select("msg_partition", "msg_offset", "msg_ts", "id", *fields)
+    users = decode(messages, fields).where("id IS NOT NULL")
+    return users.select("msg_partition", "msg_offset", "msg_ts", "id", *fields)
 
 
 def judge_messages(messages: DataFrame) -> DataFrame:
@@ -73,8 +74,6 @@ def judge_messages(messages: DataFrame) -> DataFrame:
 
 def split_messages(messages: DataFrame, valid: Sink, invalid: Sink, load: str) -> None:
     """Append every message to exactly one sink: the valid ones decoded, the others with their bytes and reason."""
-    is_valid = F.col("reason").isNull()
-    judged = judge_messages(messages).withColumn("msg_value", F.when(~is_valid, F.col("msg_value")))
-    with cached(judged):
-        invalid.append(judged.where(~is_valid).drop(*READER_FIELDS), load)
-        valid.append(judged.where(is_valid).select(*READER_FIELDS), load)
+    with parsed_once(judge_messages(messages), "msg_value") as judged:
+        invalid.append(rejected(judged).drop(*READER_FIELDS), load)
+        valid.append(accepted(judged).select(*READER_FIELDS), load)

@@ -9,6 +9,7 @@ from lakewright.functions.json_text import parse_object
 from lakewright.functions.text import folded, name_uuid, null_if_empty
 from lakewright.functions.times import age_in_years, epoch_micros, instant_micros, utc_date
 from lakewright.operators.layout import computed_once
+from lakewright.operators.quarantine import rejected
 from lakewright.sources.tables import SourceTable
 
 USER_RESPONSES = SourceTable("user_responses", "response_id bigint, fetched_at timestamp_ntz, body string")
@@ -22,6 +23,7 @@ USER_DOCUMENT = """
     email string, login struct<username: string>, dob struct<date: string>, registered struct<date: string>,
     phone string, picture struct<medium: string>
 """
+ANSWER = f"results array<struct<{USER_DOCUMENT}>>, error string"
 REQUIRED_PATHS = (
     "name.first",
     "name.last",
@@ -72,7 +74,7 @@ def _with_answer(responses: DataFrame) -> DataFrame:
     One element that is no object makes Spark drop the whole array, so then the elements are read one by one.
     """
     body = F.col("body")
-    answers = computed_once(responses, "answer", parse_object(body, f"results array<struct<{USER_DOCUMENT}>>, error string"))
+    answers = computed_once(responses, "answer", parse_object(body, ANSWER))
     elements = F.from_json(body, "results array<string>")["results"]
     one_by_one = F.transform(elements, lambda element: F.from_json(element, USER_DOCUMENT))
     return answers.withColumn("users", F.when(F.col("answer").isNotNull(), F.coalesce("answer.results", one_by_one)))
@@ -99,7 +101,7 @@ def first_users(responses: DataFrame, need_birth_date: bool) -> DataFrame:
 
 def rejected_responses(judged: DataFrame) -> DataFrame:
     """Of the result of `first_users`, the unusable responses with their body."""
-    return judged.where("reason IS NOT NULL").select("response_id", "fetched_at", "body", "reason", "detail")
+    return rejected(judged).select("response_id", "fetched_at", "body", "reason", "detail")
 
 
 def _every_user(responses: DataFrame) -> DataFrame:

@@ -9,16 +9,17 @@ from pyspark.sql.types import StringType, StructField, StructType
 from lakewright.functions.json_text import encode_object
 from lakewright.functions.times import MICROS_PER_MINUTE, epoch_micros, floor_div, hour_start, micros_between
 from lakewright.operators.keyed import first_per_key, sum_per_key
+from lakewright.operators.quarantine import accepted, parsed_once
 from lakewright.plans.users.messages import READER_FIELDS, about_users, decode, split_messages, with_document
 from lakewright.plans.users.responses import first_users, flat_fields, rejected_responses, user_id
 from lakewright.sinks import Sink
 from lakewright.sinks.append_table import AppendTable
-from lakewright.sinks.snapshot_table import SnapshotTable, hash_buckets
+from lakewright.sinks.merged_table import MergedTable
 from lakewright.streaming.merge import keep_merged
 from lakewright.streaming.runner import RunPolicy, run_stream
-from lakewright.workspace import cached
 
 PUBLISH_POLICY = RunPolicy(time_limit_seconds=360)
+FIRST_MESSAGE_FIELDS = ("first_name", "last_name", "email")
 SESSION_GAP_MICROS = 5 * MICROS_PER_MINUTE
 
 
@@ -34,8 +35,8 @@ def publish_users(
     def publish(batch: DataFrame, load: str) -> None:
         if skipped.holds(load):
             return
-        with cached(first_users(batch, need_birth_date=False)) as judged:
-            users = judged.where("reason IS NULL").withColumn("id", user_id())
+        with parsed_once(first_users(batch, need_birth_date=False), "body") as judged:
+            users = accepted(judged).withColumn("id", user_id())
             topic.append(users.select("response_id", encode_object("id", *flat_fields()).alias("msg_value")), load)
             skipped.append(rejected_responses(judged), load)
 
@@ -60,26 +61,21 @@ def deliver_messages(messages: DataFrame, target: Sink, checkpoint: str, policy:
     return run_stream(about_users(messages, ["email"]), target.append, checkpoint, policy)
 
 
-def track_first_messages(
-    messages: DataFrame, path: str, buckets: int = 8, policy: RunPolicy = RunPolicy()
-) -> DataFrame:
-    """Keep one row per user at `path`, from the user's first message even if that arrives last, and return them.
+def _first_per_user(rows: DataFrame) -> DataFrame:
+    order = ["first_seen", "msg_partition", "msg_offset"]
+    return first_per_key(rows, ["id"], order, last_seen=F.max("last_seen"), message_count=F.sum("message_count"))
 
-    The table is split into `buckets` by id, of which a batch rewrites those that it touches.
-    """
-    fields = ("first_name", "last_name", "email")
 
-    def combine(rows: DataFrame) -> DataFrame:
-        order = ["first_seen", "msg_partition", "msg_offset"]
-        return first_per_key(rows, ["id"], order, last_seen=F.max("last_seen"), message_count=F.sum("message_count"))
+def first_messages(messages: DataFrame) -> DataFrame:
+    """Each user's first message, with the number of all their messages and the time of the last."""
+    users = about_users(messages, FIRST_MESSAGE_FIELDS).withColumnRenamed("msg_ts", "first_seen")
+    return _first_per_user(users.withColumns({"last_seen": F.col("first_seen"), "message_count": F.lit(1)}))
 
-    def summarise(batch: DataFrame) -> DataFrame:
-        users = about_users(batch, fields).withColumnRenamed("msg_ts", "first_seen")
-        return combine(users.withColumns({"last_seen": F.col("first_seen"), "message_count": F.lit(1)}))
 
-    table = SnapshotTable(messages.sparkSession, path, hash_buckets("id", buckets))
-    users = keep_merged(messages, table, summarise, combine, policy)
-    return users.select("id", *fields, "first_seen", "last_seen", "message_count")
+def track_first_messages(messages: DataFrame, path: str, policy: RunPolicy = RunPolicy()) -> DataFrame:
+    """Keep one row per user at `path`, from the user's first message even if that arrives last, and return them."""
+    users = keep_merged(messages, MergedTable(messages.sparkSession, path, _first_per_user), first_messages, policy)
+    return users.select("id", *FIRST_MESSAGE_FIELDS, "first_seen", "last_seen", "message_count")
 
 
 def _spans_by(spans: DataFrame, group: str) -> DataFrame:
@@ -119,7 +115,7 @@ def sessions(messages: DataFrame) -> DataFrame:
 
 def track_sessions(messages: DataFrame, path: str, policy: RunPolicy = RunPolicy()) -> DataFrame:
     """Keep the `sessions` of a stream at `path` and return them. A late message can join two stored sessions."""
-    return keep_merged(messages, SnapshotTable(messages.sparkSession, path), sessions, _join_sessions, policy)
+    return keep_merged(messages, MergedTable(messages.sparkSession, path, _join_sessions), sessions, policy)
 
 
 def hourly_known_counts(messages: DataFrame, users: DataFrame) -> DataFrame:
@@ -130,12 +126,14 @@ def hourly_known_counts(messages: DataFrame, users: DataFrame) -> DataFrame:
     count = F.col("count")
     per_id = decode(messages).groupBy(hour_start(F.col("msg_ts")).alias("hour_start"), "id").count()
     kind = F.when(F.col("id").isNull(), "unusable").when(F.col("is_known"), "known").otherwise("new")
-    counts = [F.sum(F.when(kind == name, count).otherwise(0)).alias(f"{name}_count") for name in ("known", "new", "unusable")]
+    counts = [
+        F.sum(F.when(kind == name, count).otherwise(0)).alias(f"{name}_count") for name in ("known", "new", "unusable")
+    ]
     joined = per_id.join(users.select("id", F.lit(True).alias("is_known")), "id", "left")
     return joined.groupBy("hour_start").agg(F.sum(count).alias("message_count"), *counts)
 
 
 def track_known_counts(messages: DataFrame, users: DataFrame, path: str, policy: RunPolicy = RunPolicy()) -> DataFrame:
     """Keep the `hourly_known_counts` of a stream at `path` and return them."""
-    summarise, add_up = partial(hourly_known_counts, users=users), partial(sum_per_key, keys=["hour_start"])
-    return keep_merged(messages, SnapshotTable(messages.sparkSession, path), summarise, add_up, policy)
+    table = MergedTable(messages.sparkSession, path, partial(sum_per_key, keys=["hour_start"]))
+    return keep_merged(messages, table, partial(hourly_known_counts, users=users), policy)

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakewright.functions.json_text import field_types
+from lakewright.functions.json_text import field_types, object_shape
 from lakewright.functions.text import folded
 from lakewright.functions.times import MICROS_PER_MINUTE, micros_between
 from lakewright.operators.keyed import first_per_key
@@ -17,11 +17,26 @@ LATE_AFTER_MICROS = 10 * MICROS_PER_MINUTE
 SKETCH_BITS = 14
 
 
+def _resends(messages: DataFrame) -> DataFrame:
+    """Per partition, the messages whose value was sent before. Comparing SHA-256 keeps payloads out of the shuffle.
+
+    Copies are counted per partition first, so the window sees one row per partition however often a value came.
+    """
+    digest = F.unhex(F.sha2("msg_value", 256)).alias("digest")
+    copies = (
+        messages.where("msg_value IS NOT NULL")
+        .groupBy(digest, "msg_partition")
+        .agg(F.count("*").alias("copies"), F.min("msg_ts").alias("first_sent"))
+    )
+    has_original = F.row_number().over(Window.partitionBy("digest").orderBy("first_sent", "msg_partition")) == 1
+    resent = copies.withColumn("resent", F.col("copies") - has_original.cast("int"))
+    return resent.groupBy("msg_partition").agg(F.sum("resent").alias("resent_messages"))
+
+
 def offset_audit(messages: DataFrame) -> DataFrame:
     """Per partition: its offsets and the gaps in them, late messages, and values that were sent before.
 
-    A partition may hold most of the topic, so it is walked in slices. Values are compared by their SHA-256, which
-    keeps the payloads out of the shuffle.
+    A partition may hold most of the topic, so it is walked in slices.
     """
     offset, sent = F.col("msg_offset"), F.col("msg_ts")
     places = sliced(messages.select(*SENT_ORDER), ["msg_partition"], offset, stored=True)
@@ -34,21 +49,25 @@ def offset_audit(messages: DataFrame) -> DataFrame:
         F.count_if(offset - F.col("offset_before") > 1).alias("gap_count"),
         F.count_if(micros_between(sent, F.col("latest_before")) > LATE_AFTER_MICROS).alias("late_messages"),
     )
-
-    digests = messages.where("msg_value IS NOT NULL").select(*SENT_ORDER, F.unhex(F.sha2("msg_value", 256)).alias("digest"))
-    originals = first_per_key(digests, ["digest"], SENT_ORDER)
-    tally = digests.select("msg_partition", F.lit(1).alias("resent")).union(originals.select("msg_partition", F.lit(-1)))
-    resent = tally.groupBy("msg_partition").agg(F.sum("resent").alias("resent_messages"))
-    return partitions.join(resent, "msg_partition", "left").fillna({"resent_messages": 0})
+    return partitions.join(_resends(messages), "msg_partition", "left").fillna({"resent_messages": 0})
 
 
 def schema_drift(messages: DataFrame) -> DataFrame:
     """Every top-level field and JSON type that senders use, and whether the reader keeps that field."""
-    objects = with_document(messages, []).where("document IS NOT NULL")
+    shapes = (
+        with_document(messages, [])
+        .where("document IS NOT NULL")
+        .groupBy(object_shape(F.col("msg_value").cast("string")).alias("shape"))
+        .agg(F.count("*").alias("messages"), F.min("msg_ts").alias("first"), F.max("msg_ts").alias("last"))
+    )
     return (
-        objects.select("msg_ts", F.inline(field_types(F.col("msg_value").cast("string"))))
+        shapes.select("*", F.inline(field_types(F.col("shape"))))
         .groupBy("field_name", "json_type")
-        .agg(F.count("*").alias("message_count"), F.min("msg_ts").alias("first_seen"), F.max("msg_ts").alias("last_seen"))
+        .agg(
+            F.sum("messages").alias("message_count"),
+            F.min("first").alias("first_seen"),
+            F.max("last").alias("last_seen"),
+        )
         .withColumn("in_reader_schema", F.col("field_name").isin(*READER_FIELDS))
     )
 

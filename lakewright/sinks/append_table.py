@@ -38,16 +38,19 @@ class AppendTable:
         return self
 
     def schema(self) -> StructType:
+        """The declared columns."""
         if not self.exists():
             raise MissingInputError(f"no table at {self.path}")
         return StructType.fromJson(json.loads(self._files.read_text(self._schema_file)))
 
     def _folders(self, load: str | None) -> list[str]:
+        """One finished attempt of each load."""
         pattern = f"load={'*' if load is None else quote(load, safe='')}/attempt=*/_SUCCESS"
         attempts = [marker.rpartition("/")[0] for marker in self._files.glob(self.path, pattern)]
         return list({attempt.rpartition("/")[0]: attempt for attempt in attempts}.values())
 
     def holds(self, load: str) -> bool:
+        """Whether an attempt at this load has finished."""
         return bool(self._folders(load))
 
     def append(self, rows: DataFrame, load: str) -> bool:

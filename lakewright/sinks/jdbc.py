@@ -1,5 +1,6 @@
 """A database table as a sink. The database's JDBC jar must be on Spark's class path."""
 
+import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -15,8 +16,8 @@ from lakewright.workspace import store
 class JdbcTable:
     """Takes each named load exactly once, and is created if it is missing.
 
-    Spark's JDBC writer commits task by task, and twice if a task is retried. So the executors fill `<table>_stage`
-    with numbered rows, and one transaction copies each of them once into the table and enters the load in
+    Spark's JDBC writer commits task by task, and twice if a task is retried. So the executors fill a new staging
+    table with numbered rows, and one transaction copies each of them once into the table and enters the load in
     `<table>_loads`. A database without transactions may repeat a load if the job dies between those two statements.
 
     `options` are Spark's JDBC options, such as user, password and createTableOptions. `text_type` is the column
@@ -30,17 +31,15 @@ class JdbcTable:
     max_connections: int = 16
 
     def append(self, rows: DataFrame, load: str) -> bool:
-        spark = rows.sparkSession
-        stage, loads = f"{self.table}_stage", f"{self.table}_loads"
+        """Append `rows`, matching columns by name. Return False, writing nothing, if the load is there already."""
+        spark, loads = rows.sparkSession, f"{self.table}_loads"
         self._write(small_frame(spark, [], rows.schema), self.table, "ignore", self.text_type)
         self._write(small_frame(spark, [], "load_name string"), loads, "ignore", "VARCHAR(255)")
         entered = spark.read.jdbc(self.url, loads, properties=dict(self.options))
         if not entered.where(F.col("load_name") == load).isEmpty():
             return False
 
-        numbered = store(rows.withColumn("row_no", F.monotonically_increasing_id())).rows
-        self._write(numbered, stage, "overwrite", self.text_type)
-        with self._transaction(spark) as connection:
+        with self._staged(rows) as stage, self._transaction(spark) as connection:
             quote = connection.getMetaData().getIdentifierQuoteString()
             names = ", ".join(f"{quote}{name}{quote}" for name in rows.columns)
             copy = f"INSERT INTO {self.table} ({names}) SELECT {names} FROM (SELECT DISTINCT * FROM {stage}) staged"
@@ -50,6 +49,19 @@ class JdbcTable:
             entry.executeUpdate()
         return True
 
+    @contextmanager
+    def _staged(self, rows: DataFrame) -> Iterator[str]:
+        """Make a table with a random name that holds the numbered rows, and drop it after the block."""
+        spark, stage = rows.sparkSession, f"{self.table}_{uuid.uuid4().hex[:12]}"
+        numbered = store(rows.withColumn("row_no", F.monotonically_increasing_id())).rows
+        self._write(small_frame(spark, [], numbered.schema), stage, "errorifexists", self.text_type)
+        try:
+            self._write(numbered, stage, "append", self.text_type)
+            yield stage
+        finally:
+            with self._transaction(spark) as connection:
+                connection.createStatement().executeUpdate(f"DROP TABLE {stage}")
+
     def _write(self, rows: DataFrame, table: str, mode: str, text_type: str | None) -> None:
         options = {"numPartitions": str(self.max_connections), **self.options}
         texts = [name for name, kind in rows.dtypes if kind == "string"]

@@ -1,140 +1,115 @@
-"""A Parquet table that is replaced, added to or merged into all at once."""
+"""A Parquet table that is replaced or added to all at once."""
 
 import json
 import uuid
-from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lakewright.errors import MissingInputError
 from lakewright.files import Files
 from lakewright.operators.layout import conform
 from lakewright.sources.tables import read_parquet
-from lakewright.workspace import store
-
-WHOLE_TABLE = "all"
-
-
-def hash_buckets(key: str, buckets: int) -> str:
-    """A `partition_by` for tables whose key has no natural ranges."""
-    return f"pmod(xxhash64({key}), {buckets})"
 
 
 @dataclass(frozen=True)
 class Version:
-    """The content of a version file. `folders` lists the data folders of each partition."""
+    """The content of a version file: the table's columns, the folders that hold its rows, and its named loads."""
 
     number: int = 0
     schema: dict[str, Any] | None = None
-    partition_by: str | None = None
-    folders: dict[str, list[str]] = field(default_factory=dict)
+    folders: list[str] = field(default_factory=list)
     loads: list[str] = field(default_factory=list)
     notes: dict[str, Any] = field(default_factory=dict)
 
-    def partition(self) -> Column:
-        return F.coalesce(F.expr(self.partition_by).cast("bigint"), F.lit(-1))
-
 
 class SnapshotTable:
     """Every write goes to a new folder, and then one small version file names the folders that make up the table.
 
-    Readers see the old version or the new one, never a mix, and a job may read the table that it is replacing.
-    `notes` are saved in the same file, so what a job records about its progress cannot disagree with the data.
-    One job writes a table at a time. Old versions stay until a retention job removes `unused_folders()`.
+    Spark's own overwrite deletes first and writes afterwards. Here readers see the old version or the new one,
+    never a mix, and a job may read the table that it is replacing. `notes` are saved in the same file, so what a
+    job records about its progress cannot disagree with the data.
 
-    `partition_by` is a SQL expression that gives each row a whole number from a bounded range, such as its month
-    or a hash bucket. A merge then rewrites only the partitions that it touches. It is fixed by the first write.
+    One job writes a table at a time. Old versions stay until a retention job removes `unused_folders()`.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self._unwritten = Version(partition_by=partition_by)
         self._files = Files(spark)
 
-    def version(self) -> int:
-        """How often the table was written; 0 if it doesn't exist."""
-        return self._current().number
+    def exists(self) -> bool:
+        return self._current().number > 0
 
     def notes(self) -> dict[str, Any]:
+        """What the last write recorded beside its rows."""
         return self._current().notes
 
     def read(self) -> DataFrame:
+        """The present version. Later writes don't change what this DataFrame reads."""
+        return self.read_with_notes()[0]
+
+    def read_with_notes(self) -> tuple[DataFrame, dict[str, Any]]:
+        """The rows and notes of one and the same version, also while another job is writing."""
         current = self._current()
         if not current.number:
             raise MissingInputError(f"no table at {self.path}")
-        return self._read(current, current.folders)
+        return self._read(current), current.notes
 
     def create(self, schema: StructType) -> "SnapshotTable":
         """Make the table with no rows, unless it exists."""
-        if not self.version():
-            self._commit(self._unwritten, schema=schema.jsonValue())
+        if not self.exists():
+            self._commit(Version(), schema=schema.jsonValue())
         return self
 
     def start_as(self, rows: DataFrame) -> "SnapshotTable":
         """Fill the table with `rows`, unless it exists."""
-        if not self.version():
+        if not self.exists():
             self.replace(rows)
         return self
 
     def replace(self, rows: DataFrame, **notes: Any) -> DataFrame:
         """Make `rows` the whole table and return them as stored."""
         current = self._current()
-        new = self._commit(current, schema=rows.schema.jsonValue(), folders=self._write(current, rows), notes=notes)
-        return self._read(new, new.folders)
+        folder = self._write(rows)
+        return self._read(self._commit(current, schema=rows.schema.jsonValue(), folders=[folder], notes=notes))
 
-    def append(self, rows: DataFrame, load: str) -> bool:
-        """Add `rows`, matching columns by name. Return False, writing nothing, if the load was added before."""
-        current = self.create(rows.schema)._current()
+    def append(self, rows: DataFrame, load: str | None = None, **notes: Any) -> bool:
+        """Add `rows`, matching columns by name. Return False, writing nothing, if a named load was added before."""
+        current = self._current()
         if load in current.loads:
             return False
-        folders = dict(current.folders)
-        for name, added in self._write(current, conform(rows, StructType.fromJson(current.schema))).items():
-            folders[name] = folders.get(name, []) + added
-        self._commit(current, folders=folders, loads=[*current.loads, load])
+        schema = StructType.fromJson(current.schema) if current.schema else rows.schema
+        folders = [*current.folders, self._write(conform(rows, schema))]
+        loads = current.loads if load is None else [*current.loads, load]
+        self._commit(current, schema=schema.jsonValue(), folders=folders, loads=loads, notes=notes)
         return True
 
-    def merge(self, updates: DataFrame, combine: Callable[[DataFrame], DataFrame], **notes: Any) -> None:
-        """Merge `updates`, which have the table's columns and one row per key.
-
-        `combine` is given stored rows and updates together and reduces them to one row per key.
-        """
-        current = self._current()
-        touched = set(current.folders)
-        if touched and current.partition_by:
-            staged = store(updates, partitions=F.collect_set(current.partition()))
-            updates, touched = staged.rows, touched & {str(number) for number in staged.measures["partitions"]}
-        merged = combine(updates.unionByName(self._read(current, touched))) if touched else updates
-        kept = {name: folders for name, folders in current.folders.items() if name not in touched}
-        folders = {**kept, **self._write(current, merged)}
-        self._commit(current, schema=merged.schema.jsonValue(), folders=folders, notes={**current.notes, **notes})
+    def folder_sizes(self) -> list[int]:
+        """The bytes written by the last replacement and by each addition since."""
+        return [self._files.size(path) for path in self._paths(self._current())]
 
     def unused_folders(self) -> list[str]:
         """Data folders of old versions and stopped writes, of which the current version needs nothing."""
-        used = {folder.split("/")[1] for folders in self._current().folders.values() for folder in folders}
+        used = set(self._current().folders)
         return [path for path in self._files.glob(self.path, "data/*") if path.rpartition("/")[2] not in used]
 
     def _current(self) -> Version:
-        versions = self._files.glob(self.path, "_versions/*.json")
-        return Version(**json.loads(self._files.read_text(versions[-1]))) if versions else self._unwritten
-
-    def _read(self, version: Version, partitions: Iterable[str]) -> DataFrame:
-        paths = [f"{self.path}/{folder}" for name in sorted(partitions) for folder in version.folders[name]]
-        return read_parquet(self.spark, paths, StructType.fromJson(version.schema))
-
-    def _write(self, version: Version, rows: DataFrame) -> dict[str, list[str]]:
-        folder = f"data/{uuid.uuid4().hex}"
-        path = f"{self.path}/{folder}"
-        if not version.partition_by:
-            rows.write.parquet(path)
-            return {WHOLE_TABLE: [folder]}
-        rows.withColumn("part", version.partition()).hint("rebalance", "part").write.partitionBy("part").parquet(path)
-        names = [written.rpartition("=")[2] for written in self._files.glob(path, "part=*")]
-        return {name: [f"{folder}/part={name}"] for name in names}
+        newest = self._files.last_match(self.path, "_versions/*.json")
+        return Version(**json.loads(self._files.read_text(newest))) if newest else Version()
+
+    def _paths(self, version: Version) -> list[str]:
+        return [f"{self.path}/data/{folder}" for folder in version.folders]
+
+    def _read(self, version: Version) -> DataFrame:
+        return read_parquet(self.spark, self._paths(version), StructType.fromJson(version.schema))
+
+    def _write(self, rows: DataFrame) -> str:
+        folder = uuid.uuid4().hex
+        rows.write.parquet(f"{self.path}/data/{folder}")
+        return folder
 
     def _commit(self, base: Version, **changes: Any) -> Version:
         """Fails if another writer has followed `base` with a version of its own in the meantime."""

@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakewright.functions.times import from_epoch_millis
+from lakewright.session import parallelism
 
 # How long a send may wait for the broker before the write fails.
 MAX_BLOCK_MILLIS = 5000
+BATCH_MESSAGES_PER_TASK = 250_000
 
 
 def as_messages(records: DataFrame, payload_type: str = "binary") -> DataFrame:
@@ -41,21 +43,35 @@ def as_records(messages: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class KafkaTopic:
+    """A topic on the brokers `servers`. `options` are those of Spark's Kafka connector and override the defaults."""
+
     servers: str
     name: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
-    def read_options(self) -> dict[str, str]:
-        """A new stream starts at the earliest offset; a resumed one goes on from its checkpoint."""
-        start = {"kafka.bootstrap.servers": self.servers, "subscribe": self.name, "startingOffsets": "earliest"}
-        return {**start, **self.options}
+    def read_options(self, tasks: int) -> dict[str, str]:
+        """A new stream starts at the earliest offset; a resumed one goes on from its checkpoint.
+
+        A backlog is taken in bounded batches, and a partition with many messages is shared among the `tasks`.
+        """
+        return {
+            "kafka.bootstrap.servers": self.servers,
+            "subscribe": self.name,
+            "startingOffsets": "earliest",
+            "minPartitions": str(tasks),
+            "maxOffsetsPerTrigger": str(tasks * BATCH_MESSAGES_PER_TASK),
+            **self.options,
+        }
 
     def write_options(self) -> dict[str, str]:
+        """A send fails soon if the broker is away, so that the run's own retry takes over."""
         target = {"kafka.bootstrap.servers": self.servers, "topic": self.name}
         return {**target, "kafka.max.block.ms": str(MAX_BLOCK_MILLIS), **self.options}
 
     def stream(self, spark: SparkSession, payload_type: str = "binary") -> DataFrame:
-        return as_messages(spark.readStream.format("kafka").options(**self.read_options()).load(), payload_type)
+        """The topic's messages, with keys and values as `payload_type`: binary or string."""
+        records = spark.readStream.format("kafka").options(**self.read_options(parallelism(spark))).load()
+        return as_messages(records, payload_type)
 
     def append(self, rows: DataFrame, load: str) -> bool:
         """Publish messages at least once. The `load` header lets a consumer recognise a replayed batch."""

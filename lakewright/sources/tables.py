@@ -7,10 +7,14 @@ from functools import cached_property
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from lakewright.errors import MissingInputError
 from lakewright.files import Files, escape_glob
+from lakewright.session import parallelism
+
+BATCH_BYTES_PER_TASK = 128 * 1024**2
 
 
 @dataclass(frozen=True)
@@ -30,6 +34,7 @@ class SourceTable:
         return path
 
     def read(self, spark: SparkSession, tables_dir: str) -> DataFrame:
+        """Read the table from a folder of tables."""
         return self.read_path(spark, f"{tables_dir}/{self.name}.parquet")
 
     def read_path(self, spark: SparkSession, path: str) -> DataFrame:
@@ -43,10 +48,18 @@ class SourceTable:
 
     def watch(self, spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
         """A stream of the Parquet files in `folder`, the existing ones first, each read once."""
-        reader = spark.readStream.schema(self.schema)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return reader.parquet(folder)
+        return file_stream(spark, files_per_batch).schema(self.schema).parquet(folder).select(self.schema.names)
+
+
+def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader that takes a backlog in bounded batches, by default of a size that one wave of tasks gets through.
+
+    Spark would pass over a file that is dated a week before the newest one, as a copied late delivery can be.
+    """
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_TASK * parallelism(spark))
 
 
 def read_parquet(spark: SparkSession, paths: Sequence[str], schema: StructType, **options: str) -> DataFrame:

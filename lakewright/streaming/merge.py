@@ -1,38 +1,27 @@
 """Streaming aggregates whose state is the result table itself.
 
 Spark's state store stays small only behind a watermark, and a watermark drops late rows. These jobs must count
-a row however late it is, so each batch is aggregated on its own and merged into the partitions of the stored
-table that it touches. No executor holds any state between batches.
+a row however late it is, so each batch is aggregated on its own and merged into the stored table. No executor
+holds any state between batches.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 
-from lakewright.sinks.snapshot_table import SnapshotTable
+from lakewright.sinks.merged_table import MergedTable, Transform
+from lakewright.sources.tables import small_frame
 from lakewright.streaming.runner import RunPolicy, run_stream
 
-Transform = Callable[[DataFrame], DataFrame]
-
-
-def merge_once(table: SnapshotTable, updates: DataFrame, combine: Transform, load: str) -> None:
-    """Merge a batch unless it was the last one merged, the only one that a stream ever replays."""
-    if table.notes().get("last_load") != load:
-        table.merge(updates, combine, last_load=load)
-
 
-def keep_merged(
-    stream: DataFrame, table: SnapshotTable, summarise: Transform, combine: Transform, policy: RunPolicy = RunPolicy()
-) -> DataFrame:
+def keep_merged(stream: DataFrame, table: MergedTable, summarise: Transform, policy: RunPolicy) -> DataFrame:
     """Keep `table` equal to `summarise` of everything that the stream has brought, and return it.
 
-    `combine` must turn the summaries of two sets of rows into the summary of both. The stream's checkpoint is
-    kept inside the table's folder, so the two are moved, copied and dropped together.
+    The stream's checkpoint is kept inside the table's folder, so the two are moved, copied and dropped together.
     """
 
     def merge_batch(batch: DataFrame, load: str) -> None:
-        merge_once(table, summarise(batch), combine, load)
+        table.merge_batch(summarise(batch), load)
 
-    table.create(summarise(stream).schema)
-    run_stream(stream, merge_batch, f"{table.path}/_checkpoint", policy)
+    run_stream(stream, merge_batch, f"{table.stored.path}/_checkpoint", policy)
+    if not table.stored.exists():
+        table.stored.create(summarise(small_frame(stream.sparkSession, [], stream.schema)).schema)
     return table.read()

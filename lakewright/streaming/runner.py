@@ -9,6 +9,8 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from lakewright.workspace import scratch_scope
+
 log = logging.getLogger(__name__)
 
 POLL_SECONDS = 0.05
@@ -34,7 +36,8 @@ def _start(stream: DataFrame, handle: BatchHandler, checkpoint: str, interval: s
     def handle_as_load(batch: DataFrame, batch_id: int) -> None:
         # Batch ids start again with a new checkpoint, so the name holds the id that is kept in the checkpoint.
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(batch, f"{query_id}-{batch_id}")
+        with scratch_scope(batch.sparkSession):
+            handle(batch, f"{query_id}-{batch_id}")
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return stream.writeStream.foreachBatch(handle_as_load).trigger(**trigger).start(checkpointLocation=checkpoint)
@@ -46,6 +49,7 @@ def _finished_batch(query: StreamingQuery) -> int | None:
 
 
 def _await(query: StreamingQuery, deadline: float | None) -> None:
+    """Wait until the query ends or, once the deadline has passed, until it has finished the batch in hand."""
     if deadline is None:
         query.awaitTermination()
         return
@@ -71,10 +75,11 @@ def run_stream(stream: DataFrame, handle: BatchHandler, checkpoint: str, policy:
         try:
             _await(query, deadline)
             return attempt
-        except StreamingQueryException:
+        except StreamingQueryException as error:
             if attempt >= policy.attempts:
                 raise
-            log.warning("attempt %d of the stream failed; next in %s seconds", attempt, policy.pause_seconds)
+            cause = error.getCondition()
+            log.warning("attempt %d of the stream failed (%s); next in %s s", attempt, cause, policy.pause_seconds)
         finally:
             query.stop()
         time.sleep(policy.pause_seconds)

@@ -5,12 +5,17 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from lakewright.files import Files
+
+_scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
+
 
 @functools.cache
 def _local_scratch() -> tempfile.TemporaryDirectory:
@@ -33,6 +38,20 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove at the end of the block whatever `store` wrote inside it, so that long runs don't fill the folder.
+
+    Outside such a block stored results stay, since a DataFrame that was handed to the caller may still read them.
+    """
+    with Files(spark).temporary_folder(shared_folder(spark)) as folder:
+        token = _scratch_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scratch_folder.reset(token)
+
+
 @dataclass(frozen=True)
 class Stored:
     """A result that was written to the shared folder, with what was measured while writing it."""
@@ -54,7 +73,7 @@ def store(rows: DataFrame, **measures: Column) -> Stored:
     sees the real size instead of an estimate that squares with every step of a loop.
     """
     spark = rows.sparkSession
-    path = new_folder(spark, "stored")
+    path = f"{_scratch_folder.get() or shared_folder(spark)}/stored-{uuid.uuid4().hex}"
     observation = Observation()
     aggregates = [measure.alias(name) for name, measure in measures.items()]
     rows.observe(observation, F.count("*").alias("row_count"), *aggregates).write.parquet(path)
