@@ -5,21 +5,26 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from lakewright.session import parallelism
 
 COPIES_PER_TASK = 10_000
 
 
+def _quoted(name: str) -> str:
+    return f"`{name.replace('`', '``')}`"
+
+
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Select the schema's columns by name, in any case, with its types. Absent ones are null, others dropped."""
-    present = {name.lower(): name for name in rows.columns}
+    present = {name.lower(): _quoted(name) for name in rows.columns}
 
-    def source(name: str) -> Column:
-        return F.col(present[name.lower()]) if name.lower() in present else F.lit(None)
+    def selected(field: StructField) -> str:
+        source = present.get(field.name.lower(), "NULL")
+        return f"CAST({source} AS {field.dataType.simpleString()}) AS {_quoted(field.name)}"
 
-    return rows.select([source(field.name).cast(field.dataType.simpleString()).alias(field.name) for field in schema])
+    return rows.selectExpr(*map(selected, schema))
 
 
 def ordered_layout(rows: DataFrame, order_by: Sequence[str], files: int | None = None) -> DataFrame:
@@ -57,4 +62,5 @@ def numbered_copies(rows: DataFrame, name: str, block: int = COPIES_PER_TASK) ->
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """The rows of one or more DataFrames, matching columns by name."""
     return reduce(DataFrame.unionByName, frames)

@@ -1,7 +1,8 @@
 """The jobs, one package per subject.
 
-In each package the job modules take DataFrames and target tables. `queries` runs each job on a folder of source
-tables, and `sql` states the same results for DuckDB, which the tests compare them with.
+In each package the job modules take DataFrames and target tables. `commands` runs them on places that a user
+names, `queries` runs them on a folder of source tables, and `sql` states the queries' results for DuckDB, which the
+tests compare them with.
 """
 
 from datetime import UTC, datetime

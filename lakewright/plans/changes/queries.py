@@ -1,4 +1,8 @@
-"""The change-capture jobs, each run on a folder of source tables. What a job writes goes to a new workspace folder."""
+"""The change-capture jobs, each run on a folder of source tables. What a job writes goes to a new workspace folder.
+
+A change is identified by the student's id and the log position `lsn`, which also gives the true order. One that
+was delivered several times counts once, as it first arrived.
+"""
 
 from collections.abc import Sequence
 from datetime import datetime
@@ -7,7 +11,7 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession
 
 from lakewright.plans.changes import feed, history, state
-from lakewright.plans.changes.change_log import distinct_changes, read_envelopes, write_change_log
+from lakewright.plans.changes.change_log import distinct_changes, read_envelopes, unusable_messages, write_change_log
 from lakewright.plans.changes.feed import CDC_MESSAGES, STUDENT_TABLE, STUDENT_TOPIC
 from lakewright.plans.changes.state import STUDENT_BASE
 from lakewright.sinks.append_table import AppendTable
@@ -26,15 +30,29 @@ def _changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def student_cdc_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stream the student topic into a new raw table."""
+    """Stream the student topic into a new raw table.
+
+    Every value lands once, character for character and readable or not. Only tombstones, which have none, don't.
+    """
     root = new_folder(spark, "landing")
     raw = feed.raw_table(spark, f"{root}/raw_cdc_student")
     feed.land_raw(CDC_MESSAGES.stream(spark, tables_dir), STUDENT_TOPIC, raw, f"{root}/_checkpoint")
     return raw.read()
 
 
+def student_raw_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the student topic, then rebuild the current students from the raw table alone.
+
+    `landed_events` counts each student's events in that table, redelivered ones each time.
+    """
+    return state.replay_raw(student_cdc_landing(spark, tables_dir))
+
+
 def cdc_table_allowlist(spark: SparkSession, tables_dir: str, allowed: Sequence[str] = (STUDENT_TABLE,)) -> DataFrame:
-    """Forward each allowed table's events to a folder of its own, and count what arrived and what was held back."""
+    """Forward each allowed table's events to a folder of its own, and count what arrived and what was held back.
+
+    One row per table and operation. A table is allowed only if `schema.table` is listed exactly.
+    """
     root, load = new_folder(spark, "forwarded"), CDC_MESSAGES.name
     destinations = {name: AppendTable(spark, f"{root}/{quote(name, safe='')}") for name in allowed}
     counts = feed.forward_tables(CDC_MESSAGES.read(spark, tables_dir), destinations, load)
@@ -42,24 +60,46 @@ def cdc_table_allowlist(spark: SparkSession, tables_dir: str, allowed: Sequence[
 
 
 def cdc_lag_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How long changes take from commit to the topic."""
+    """How long changes take from commit to the topic.
+
+    Per topic and day of arrival: the exact longest lag in milliseconds and the estimated median, 95th and 99th
+    percentile.
+    """
     return feed.lag_quantiles(CDC_MESSAGES.read(spark, tables_dir))
 
 
 def student_change_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store the typed change log, in which each change appears once."""
+    """Store the typed change log, in which each change appears once.
+
+    A row has the operation, the name before and after, the commit time and the number of deliveries.
+    """
     root = new_folder(spark, "change_log")
     log, unusable = SnapshotTable(spark, f"{root}/student_changes"), SnapshotTable(spark, f"{root}/unusable")
     return write_change_log(_envelopes(spark, tables_dir), log, unusable)
 
 
+def student_message_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the student topic's messages that hold no usable change, and list them.
+
+    The first reason that applies counts: 'malformed', 'unknown_op', 'no_lsn' or 'no_id'. Each may be a lost change.
+    """
+    quarantine = SnapshotTable(spark, new_folder(spark, "unusable_changes"))
+    return quarantine.replace(unusable_messages(_envelopes(spark, tables_dir))).drop("topic", "msg_key")
+
+
 def student_current_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store the current students as the log alone gives them."""
+    """Store the current students as the log alone gives them.
+
+    One row per id whose last change is no delete, with that change and the number of all the id's changes.
+    """
     return SnapshotTable(spark, new_folder(spark, "students")).replace(state.current_state(_changes(spark, tables_dir)))
 
 
 def student_snapshot_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge the log into a copy of the base table."""
+    """Merge the log into a copy of the base table.
+
+    Returns the table without deleted ids, each row 'untouched', 'inserted', 'updated' or 'unchanged'.
+    """
     students = SnapshotTable(spark, new_folder(spark, "students")).start_as(STUDENT_BASE.read(spark, tables_dir))
     return state.merge_changes(_envelopes(spark, tables_dir), students)
 
@@ -67,26 +107,41 @@ def student_snapshot_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
 def student_state_as_of(
     spark: SparkSession, tables_dir: str, moments: Sequence[datetime] = RESTORED_MOMENTS
 ) -> DataFrame:
-    """The student table as it stood at chosen moments."""
+    """The student table as it stood at chosen moments.
+
+    For each moment, the changes committed by then are applied to the base table, whenever they arrived.
+    """
     return state.states_as_of(STUDENT_BASE.read(spark, tables_dir), _changes(spark, tables_dir), moments)
 
 
 def student_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store every version of every student."""
+    """Store every version of every student.
+
+    A version lasts from the change that gave its name to the next new name or delete; the open one `is_current`.
+    """
     versions = history.version_history(_changes(spark, tables_dir))
     return SnapshotTable(spark, new_folder(spark, "student_history")).replace(versions)
 
 
 def student_image_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Changes whose before-image shows that something was missed."""
+    """Changes whose before-image shows that something was missed.
+
+    The `problem` is 'already_present', 'not_present' or 'name_mismatch', against the previous change or the base.
+    """
     return history.image_audit(STUDENT_BASE.read(spark, tables_dir), _changes(spark, tables_dir))
 
 
 def student_daily_headcount(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Joiners, leavers and students per day."""
+    """Joiners, leavers and students per day.
+
+    The count starts from the base table. Days without a commit have a row too; changes without a time are ignored.
+    """
     return history.daily_headcount(STUDENT_BASE.read(spark, tables_dir), _changes(spark, tables_dir))
 
 
 def student_id_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each change of a student's id, with the id that it finally leads to."""
+    """Each change of a student's id, with the id that it finally leads to.
+
+    `move_count` is the number of id changes on the way there, this one included.
+    """
     return history.id_lineage(_changes(spark, tables_dir))

@@ -9,19 +9,40 @@ def _integer(path: str) -> str:
 
 _ENVELOPES = f"envelopes AS (SELECT *, {json_object('msg_value')} AS doc, doc ->> 'op' AS op FROM cdc_messages)"
 
-CHANGES = f"""
-{_ENVELOPES}, changes AS (
-    SELECT if(op = 'd', {_integer("before.id")}, {_integer("after.id")}) AS id, {_integer("source.lsn")} AS lsn, op,
+_DELIVERED = f"""
+{_ENVELOPES}, typed AS (
+    SELECT *, if(op = 'd', {_integer("before.id")}, {_integer("after.id")}) AS id, {_integer("source.lsn")} AS lsn,
            doc ->> '$.before.name' AS old_name, doc ->> '$.after.name' AS new_name,
-           make_timestamp({_integer("source.ts_ms")} * 1000) AS committed_at,
-           count(*) OVER (PARTITION BY id, lsn) AS deliveries
-    FROM envelopes
-    WHERE topic = 'dbserver1.public.student' AND op IN ('c', 'u', 'd', 'r') AND id IS NOT NULL AND lsn IS NOT NULL
+           make_timestamp({_integer("source.ts_ms")} * 1000) AS committed_at
+    FROM envelopes WHERE topic = 'dbserver1.public.student' AND msg_value IS NOT NULL
+), delivered AS (
+    SELECT * FROM typed WHERE op IN ('c', 'u', 'd', 'r') AND id IS NOT NULL AND lsn IS NOT NULL
+)"""
+
+CHANGES = f"""
+{_DELIVERED}, changes AS (
+    SELECT id, lsn, op, old_name, new_name, committed_at, count(*) OVER (PARTITION BY id, lsn) AS deliveries
+    FROM delivered
     QUALIFY row_number() OVER (PARTITION BY id, lsn ORDER BY msg_partition, msg_offset) = 1
 ), last_changes AS (
     SELECT *, count(*) OVER (PARTITION BY id) AS change_count FROM changes QUALIFY lsn = max(lsn) OVER (PARTITION BY id)
 )"""
 
+UNUSABLE_MESSAGES = f"""
+WITH {_DELIVERED}
+SELECT msg_partition, msg_offset, msg_ts, msg_value,
+       CASE WHEN doc IS NULL THEN 'malformed' WHEN coalesce(op, '') NOT IN ('c', 'u', 'd', 'r') THEN 'unknown_op'
+            WHEN lsn IS NULL THEN 'no_lsn' ELSE 'no_id' END AS reason
+FROM typed ANTI JOIN delivered USING (msg_partition, msg_offset)
+"""
+
+REPLAYED_STUDENTS = f"""
+WITH {_DELIVERED}
+SELECT id, new_name AS name, op AS last_op, lsn AS last_lsn, count(*) OVER (PARTITION BY id) AS landed_events
+FROM delivered
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY lsn DESC, op DESC, new_name DESC NULLS LAST) = 1 AND op <> 'd'
+"""
+
 RAW_CHANGES = """
 SELECT msg_value AS raw FROM cdc_messages WHERE topic = 'dbserver1.public.student' AND msg_value IS NOT NULL
 """
@@ -59,7 +80,8 @@ WITH {CHANGES}, moments AS (
     SELECT * FROM moments JOIN changes ON committed_at <= as_of QUALIFY lsn = max(lsn) OVER (PARTITION BY as_of, id)
 )
 SELECT as_of, id, if(lsn IS NULL, name, new_name) AS name, lsn AS last_lsn
-FROM (SELECT *, unnest((SELECT list(as_of) FROM moments)) AS as_of FROM student_base) FULL JOIN deciding USING (as_of, id)
+FROM (SELECT *, unnest((SELECT list(as_of) FROM moments)) AS as_of FROM student_base)
+FULL JOIN deciding USING (as_of, id)
 WHERE op IS DISTINCT FROM 'd'
 """
 
@@ -93,7 +115,8 @@ FROM compared WHERE problem IS NOT NULL
 DAILY_HEADCOUNT = f"""
 WITH {CHANGES}, steps AS (
     SELECT committed_at::DATE AS commit_date,
-           (op <> 'd')::INT - coalesce(lag(op) OVER (PARTITION BY id ORDER BY lsn) <> 'd', b.id IS NOT NULL)::INT AS step
+           (op <> 'd')::INT
+               - coalesce(lag(op) OVER (PARTITION BY id ORDER BY lsn) <> 'd', b.id IS NOT NULL)::INT AS step
     FROM changes LEFT JOIN student_base b USING (id) WHERE committed_at IS NOT NULL
 ), calendar AS (
     SELECT unnest(generate_series(min(commit_date), max(commit_date), INTERVAL 1 DAY))::DATE AS commit_date FROM steps
@@ -110,7 +133,8 @@ WITH RECURSIVE {CHANGES}, moves AS (
     SELECT lsn, arg_max(id, op) AS old_id, arg_min(id, op) AS new_id
     FROM changes GROUP BY lsn HAVING count(*) = 2 AND min(op) = 'c' AND max(op) = 'd'
 ), linked AS (
-    SELECT m.*, later.lsn AS successor FROM moves m ASOF LEFT JOIN moves later ON later.old_id = m.new_id AND m.lsn < later.lsn
+    SELECT m.*, later.lsn AS successor
+    FROM moves m ASOF LEFT JOIN moves later ON later.old_id = m.new_id AND m.lsn < later.lsn
 ), ways AS (
     SELECT lsn, old_id, new_id, new_id AS final_id, 1::BIGINT AS move_count FROM linked WHERE successor IS NULL
     UNION ALL

@@ -1,4 +1,8 @@
-"""The inflation jobs, each run on a folder of source tables. What a job writes goes to a new workspace folder."""
+"""The inflation jobs, each run on a folder of source tables. What a job writes goes to a new workspace folder.
+
+A rate of 0 means that there is no data. A series is a country and an indicator; where it has several rates for
+one year, the greatest counts.
+"""
 
 from datetime import datetime
 
@@ -7,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lakewright.plans import RUN_TIME
 from lakewright.plans.inflation import reports, series
 from lakewright.plans.inflation.releases import INFLATION_CSV, import_release, merge_release
-from lakewright.plans.inflation.warehouse import COUNTRY_INFLATION, Warehouse, all_models, check_models
+from lakewright.plans.inflation.warehouse import COUNTRY_INFLATION, Warehouse, all_models, check_failures, check_models
 from lakewright.sinks.snapshot_table import SnapshotTable
 from lakewright.workspace import new_folder
 
@@ -17,62 +21,103 @@ def _rates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def inflation_csv_import(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Import the published CSV files into a new typed and ordered source table."""
+    """Import the published CSV files into a new typed and ordered source table.
+
+    A line needs nine fields, a year up to 65535 and a readable or empty rate; other lines are kept apart.
+    """
     root = new_folder(spark, "inflation")
     table, rejected = SnapshotTable(spark, f"{root}/country_inflation"), SnapshotTable(spark, f"{root}/rejected_lines")
     return import_release(INFLATION_CSV.read(spark, tables_dir), table, rejected)
 
 
 def inflation_warehouse_run(spark: SparkSession, tables_dir: str, load_time: datetime = RUN_TIME) -> DataFrame:
-    """Build and check both layers, and return the warehouse's inflation table."""
+    """Build and check both layers, and return the warehouse's inflation table.
+
+    That is every source row with a rate, stamped with the one load time. Failed checks don't stop the run.
+    """
     warehouse = Warehouse(COUNTRY_INFLATION.read(spark, tables_dir), new_folder(spark, "warehouse"))
     warehouse.run(load_time=load_time)
     return warehouse.model("dwh_inflation")
 
 
 def country_dimension(spark: SparkSession, tables_dir: str, load_time: datetime = RUN_TIME) -> DataFrame:
-    """Build the warehouse's list of countries."""
+    """Build the warehouse's list of countries.
+
+    One row per pair of code and name exactly as written, so a code with two spellings of its name has two.
+    """
     warehouse = Warehouse(COUNTRY_INFLATION.read(spark, tables_dir), new_folder(spark, "warehouse"))
     warehouse.build(["stg_countries", "dwh_countries"], load_time)
     return warehouse.model("dwh_countries")
 
 
 def inflation_check_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The checks of both layers."""
+    """The checks of both layers.
+
+    One row per model and check, counting failing rows or, for uniqueness, keys that occur more than once.
+    """
     return check_models(all_models(COUNTRY_INFLATION.read(spark, tables_dir), RUN_TIME))
 
 
+def inflation_check_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The country codes and years behind the failures of every check.
+
+    `row_count` is the number of the model's rows at fault. The year is null for the models of countries.
+    """
+    return check_failures(all_models(COUNTRY_INFLATION.read(spark, tables_dir), RUN_TIME))
+
+
 def country_code_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The names behind each country code that has several."""
+    """The names behind each country code that has several.
+
+    Each name comes with its rows and its first and last year, which tells a renaming from a misspelling.
+    """
     return reports.code_conflicts(COUNTRY_INFLATION.read(spark, tables_dir))
 
 
 def inflation_duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Why countries and years break the warehouse key."""
+    """Why countries and years break the warehouse key.
+
+    The `cause` is a 'conflict' of rates, a plain 'repeat', or merely 'several_indicators'.
+    """
     return reports.duplicate_keys(COUNTRY_INFLATION.read(spark, tables_dir))
 
 
 def inflation_region_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Inflation per region, indicator and year."""
+    """Inflation per region, indicator and year.
+
+    Each country counts once: the exact median and range of their rates, the highest one's code, and how many deflate.
+    """
     return reports.region_summary(COUNTRY_INFLATION.read(spark, tables_dir))
 
 
 def inflation_release_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge the published release into the series of the source table."""
+    """Merge the published release into the series of the source table.
+
+    Returns the series with the old rate beside the new, each 'inserted', 'kept', 'confirmed' or 'revised'.
+    """
     stored = SnapshotTable(spark, new_folder(spark, "inflation_series")).start_as(_rates(spark, tables_dir))
     return merge_release(INFLATION_CSV.read(spark, tables_dir), stored)
 
 
 def inflation_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A price index for every series."""
+    """A price index for every series.
+
+    It is 100 in the `base_year` before each unbroken stretch of years, since nothing is known across a gap.
+    """
     return series.price_index(_rates(spark, tables_dir))
 
 
 def inflation_gap_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every series with its missing years interpolated."""
+    """Every series with its missing years interpolated.
+
+    Nothing is added before its first or after its last year. `gap_years` tells how wide a filled gap was.
+    """
     return series.fill_gaps(_rates(spark, tables_dir))
 
 
 def inflation_forecast(spark: SparkSession, tables_dir: str, first_year: int = 2019) -> DataFrame:
-    """One-year forecasts for the recent years, beside what happened."""
+    """One-year forecasts for the recent years, beside what happened.
+
+    The model is fitted to the years before `first_year`, and each forecast sees only years before its own.
+    """
     return series.forecast(_rates(spark, tables_dir), first_year)

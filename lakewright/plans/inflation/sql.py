@@ -78,7 +78,9 @@ MERGED_RELEASE = f"""
 WITH {_RATES}, {_RELEASE}, winners AS (
     SELECT country_code, indicator_code, year, inflation_rate AS new_rate
     FROM release WHERE country_code <> '' AND indicator_code <> '' AND inflation_rate <> 0
-    QUALIFY row_number() OVER (PARTITION BY country_code, indicator_code, year ORDER BY file_name DESC, line_no DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY country_code, indicator_code, year ORDER BY file_name DESC, line_no DESC
+    ) = 1
 )
 SELECT country_code, indicator_code, year, rates.inflation_rate AS old_rate,
        coalesce(new_rate, old_rate) AS inflation_rate,
@@ -113,3 +115,15 @@ FROM calendar c
 ASOF JOIN rates a ON a.country_code = c.country_code AND a.indicator_code = c.indicator_code AND c.year >= a.year
 ASOF JOIN rates b ON b.country_code = c.country_code AND b.indicator_code = c.indicator_code AND c.year <= b.year
 """
+
+CHECK_FAILURES = f"""
+WITH countries AS (
+    SELECT country_code, NULL::INT AS year, count(*) AS row_count FROM ({WAREHOUSE_COUNTRIES}) GROUP BY country_code
+), inflation AS (
+    SELECT country_code, year, count(*) AS row_count FROM ({WAREHOUSE_INFLATION}) GROUP BY ALL
+)
+SELECT 'stg_countries' AS model, 'code_not_null' AS check_name, * FROM countries WHERE country_code IS NULL
+UNION ALL SELECT 'stg_countries', 'code_unique', * FROM countries WHERE country_code IS NOT NULL AND row_count > 1
+UNION ALL SELECT 'stg_inflation', 'code_not_null', * FROM inflation WHERE country_code IS NULL
+UNION ALL SELECT 'dwh_inflation', 'code_year_unique', * FROM inflation WHERE row_count > 1
+"""

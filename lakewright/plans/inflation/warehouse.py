@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakewright.functions.times import clock_literal
-from lakewright.operators.checks import Holds, Unique, check_report, log_report, not_null
+from lakewright.operators.checks import Check, Holds, Unique, check_report, log_report, not_null
 from lakewright.operators.layout import union_all
 from lakewright.sinks.snapshot_table import SnapshotTable
 from lakewright.sinks.views import publish_view
@@ -24,7 +24,10 @@ COUNTRY_INFLATION = SourceTable(
 LAYERS = {"staging": ("stg_countries", "stg_inflation"), "dwh": ("dwh_countries", "dwh_inflation")}
 STAGED_AS = dict(zip(LAYERS["dwh"], LAYERS["staging"], strict=True))
 CHECKS = {
-    "stg_countries": (not_null("code_not_null", "country_code"), Unique("code_unique", ("country_code",), True)),
+    "stg_countries": (
+        not_null("code_not_null", "country_code"),
+        Unique("code_unique", ("country_code",), skip_nulls=True),
+    ),
     "stg_inflation": (not_null("code_not_null", "country_code"), Holds("no_zero_rate", "inflation_rate <> 0")),
     "dwh_countries": (not_null("load_dt_not_null", "load_dt"),),
     "dwh_inflation": (
@@ -40,6 +43,7 @@ def with_rate(source: DataFrame) -> DataFrame:
 
 
 def staging_models(source: DataFrame) -> dict[str, DataFrame]:
+    """Every pair of country code and name, and the rows with a rate without that name."""
     return {
         "stg_countries": source.select("country_code", "country_name").distinct(),
         "stg_inflation": with_rate(source).drop("country_name"),
@@ -47,6 +51,7 @@ def staging_models(source: DataFrame) -> dict[str, DataFrame]:
 
 
 def with_load_time(staged: DataFrame, load_time: datetime) -> DataFrame:
+    """Add `load_dt`, the same UTC clock time in every row."""
     return staged.withColumn("load_dt", clock_literal(load_time))
 
 
@@ -67,6 +72,24 @@ def check_models(models: dict[str, DataFrame], layers: Sequence[str] = tuple(LAY
     )
 
 
+def _failing_keys(rows: DataFrame, check: Check) -> DataFrame:
+    failing = check.failing(rows)
+    year = F.col("year") if "year" in failing.columns else F.lit(None).cast("int")
+    weight = F.col("occurrences") if isinstance(check, Unique) else F.lit(1)
+    return failing.groupBy("country_code", year.alias("year")).agg(F.sum(weight).alias("row_count"))
+
+
+def check_failures(models: dict[str, DataFrame]) -> DataFrame:
+    """Where every check fails: one row per model, check, country code and year, with the rows that are at fault."""
+    return union_all(
+        _failing_keys(models[name], check).select(
+            F.lit(name).alias("model"), F.lit(check.name).alias("check_name"), "*"
+        )
+        for name, checks in CHECKS.items()
+        for check in checks
+    )
+
+
 class Warehouse:
     """Staging as views on the `source` table, and the warehouse layer as tables below `root`.
 
@@ -101,7 +124,10 @@ class Warehouse:
 
     def failing_rows(self, model: str, check_name: str) -> DataFrame:
         """The rows, or for a uniqueness check the keys, behind a failure count."""
-        return {check.name: check for check in CHECKS[model]}[check_name].failing(self.model(model))
+        checks = {check.name: check for check in CHECKS.get(model, ())}
+        if check_name not in checks:
+            raise ValueError(f"model {model} has no check {check_name}; it has {sorted(checks)}")
+        return checks[check_name].failing(self.model(model))
 
     def run(
         self,
@@ -114,7 +140,7 @@ class Warehouse:
         if unknown := set(layers) - set(LAYERS):
             raise ValueError(f"unknown layers {sorted(unknown)}; choose from {list(LAYERS)}")
         reports = {}
-        for layer in filter(layers.__contains__, LAYERS):
+        for layer in [name for name in LAYERS if name in layers]:
             if build:
                 self.build(LAYERS[layer], load_time)
             if check:

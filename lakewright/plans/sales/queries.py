@@ -1,4 +1,7 @@
-"""The sales jobs, each run on a folder of source tables. What a job writes goes to a new folder in the workspace."""
+"""The sales jobs, each run on a folder of source tables. What a job writes goes to a new folder in the workspace.
+
+A CSV line is accepted if it has as many fields as its file's header and its numbers and dates are readable or empty.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +14,10 @@ from lakewright.workspace import new_folder
 
 
 def sales_csv_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Append the waiting exports to a copy of the sales table."""
+    """Append the waiting exports to a copy of the sales table.
+
+    Returns the table: all its old rows and one more per accepted line, also where the order id is there already.
+    """
     root = new_folder(spark, "sales")
     sales = SnapshotTable(spark, f"{root}/sales").start_as(SALES_ORDERS.read(spark, tables_dir))
     rejected = AppendTable(spark, f"{root}/rejected_lines")
@@ -20,7 +26,10 @@ def sales_csv_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sales_order_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge the waiting exports by order id into a copy of the sales table."""
+    """Merge the waiting exports by order id into a copy of the sales table.
+
+    An id's last line wins. Returns the table, each row 'replaced', 'inserted' or 'kept'.
+    """
     root = new_folder(spark, "sales")
     sales = SnapshotTable(spark, f"{root}/sales").start_as(SALES_ORDERS.read(spark, tables_dir))
     rejected = AppendTable(spark, f"{root}/rejected_lines")
@@ -28,39 +37,70 @@ def sales_order_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sales_csv_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store the lines that cannot be loaded, with the reason."""
+    """Store the lines that cannot be loaded, with the reason.
+
+    The first that applies counts: 'repeated_header', 'field_count', 'bad_integer', 'bad_date' or 'bad_amount'.
+    """
     rejected = rejected_lines(read_orders(SALES_CSV.read(spark, tables_dir)))
     return SnapshotTable(spark, new_folder(spark, "rejected_lines")).replace(rejected)
 
 
 def sales_header_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How each file's headers would be renamed, and which are unknown or missing."""
+    """How each file's headers would be renamed, and which are unknown or missing.
+
+    One row per file and header, 'renamed', 'kept' or 'unknown', and one for each expected column that is 'missing'.
+    """
     return header_audit(SALES_CSV.read(spark, tables_dir))
 
 
 def sales_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Export the sales table by order year, and return the records found in the files."""
+    """Export the sales table by order year, and return the records found in the files.
+
+    Dates are written as M/D/YYYY and amounts with two decimals. Only fields that need quotes get them.
+    """
     folder = new_folder(spark, "sales_export")
     loading.export_orders(SALES_ORDERS.read(spark, tables_dir), folder)
     return loading.exported_records(spark, folder)
 
 
 def sales_check_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The checks of the sales table."""
+    """The checks of the sales table.
+
+    One row per check: ids set and unique, shipping after ordering, positive units, and three totals exact to the
+    cent.
+    """
     return reports.check_sales(SALES_ORDERS.read(spark, tables_dir))
 
 
+def sales_order_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The order ids that fail the uniqueness check, and how their rows differ.
+
+    A 'repeat' was merely loaded twice; a 'conflict' needs a decision about its `differing_columns`.
+    """
+    return reports.order_conflicts(SALES_ORDERS.read(spark, tables_dir))
+
+
 def sales_profit_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Revenue, profit and margin with all subtotals."""
+    """Revenue, profit and margin with all subtotals.
+
+    `depth` runs from 0 for the grand total through year, region and country to 4 for the item type.
+    """
     return reports.profit_rollup(SALES_ORDERS.read(spark, tables_dir))
 
 
 def sales_shipping_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How long orders wait for shipping."""
+    """How long orders wait for shipping.
+
+    Per region, channel and priority: mean, median, 95th percentile and most days. Undated and early rows are only
+    counted.
+    """
     return reports.shipping_delay(SALES_ORDERS.read(spark, tables_dir))
 
 
 def sales_real_revenue(spark: SparkSession, tables_dir: str, price_year: int = 2024) -> DataFrame:
-    """Yearly sales per country in the prices of one year."""
+    """Yearly sales per country in the prices of one year.
+
+    Consumer price inflation is compounded from the year after the order. `missing_years` counts those without a rate.
+    """
     orders, inflation = SALES_ORDERS.read(spark, tables_dir), COUNTRY_INFLATION.read(spark, tables_dir)
     return reports.real_revenue(orders, inflation, price_year)

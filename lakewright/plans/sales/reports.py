@@ -1,16 +1,19 @@
 """Checks and reports on the sales table."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakewright.functions.text import folded
+from lakewright.functions.text import folded, null_if_empty
 from lakewright.operators.checks import Holds, Unique, check_report, not_null
+from lakewright.operators.joins import lookup_join
 from lakewright.operators.quantiles import cumulate, position, value_at
 from lakewright.plans.inflation.warehouse import with_rate
+from lakewright.sources.tables import small_frame
 
+SALES_KEY = Unique("order_id_unique", ("order_id",), skip_nulls=True)
 SALES_CHECKS = (
     not_null("order_id_not_null", "order_id"),
-    Unique("order_id_unique", ("order_id",), skip_nulls=True),
+    SALES_KEY,
     Holds("ship_not_before_order", "ship_date >= order_date"),
     Holds("units_positive", "units_sold > 0"),
     Holds("revenue_matches", "total_revenue = units_sold * unit_price"),
@@ -26,6 +29,25 @@ def check_sales(orders: DataFrame) -> DataFrame:
     return check_report(orders, SALES_CHECKS).drop("undecided")
 
 
+def order_conflicts(orders: DataFrame) -> DataFrame:
+    """Each order id with several rows: whether they are plain repeats, and if not, the columns in which they differ.
+
+    A column differs if its least and greatest value do, or if it is null in only some rows, so rows are never paired.
+    """
+
+    def differs(name: str) -> Column:
+        return (F.min(name) != F.max(name)) | F.count(name).between(1, F.count("*") - 1)
+
+    repeated = SALES_KEY.failing(orders).select("order_id")
+    differing = F.concat_ws(",", *[F.when(differs(name), name) for name in orders.columns if name != "order_id"])
+    return (
+        lookup_join(orders, repeated, ["order_id"], "left_semi")
+        .groupBy("order_id")
+        .agg(F.count("*").alias("row_count"), null_if_empty(differing).alias("differing_columns"))
+        .withColumn("cause", F.when(F.col("differing_columns").isNull(), "repeat").otherwise("conflict"))
+    )
+
+
 def profit_rollup(orders: DataFrame) -> DataFrame:
     """Revenue, profit and margin by year, region, country and item type, with every subtotal and the grand total.
 
@@ -38,7 +60,10 @@ def profit_rollup(orders: DataFrame) -> DataFrame:
         F.sum("total_revenue").alias("revenue"),
         F.sum("total_profit").alias("profit"),
     )
-    totals = finest.rollup(*ROLLUP_LEVELS).agg(
+    # Spark's rollup has no grand total without any rows, so there is always one that counts nothing.
+    nothing = small_frame(orders.sparkSession, [(0,)], "order_rows bigint")
+    groups = finest.unionByName(nothing, allowMissingColumns=True)
+    totals = groups.rollup(*ROLLUP_LEVELS).agg(
         (len(ROLLUP_LEVELS) - F.bit_count(F.grouping_id())).alias("depth"),
         F.sum("order_rows").alias("order_rows"),
         F.sum("units").alias("units"),
@@ -46,7 +71,7 @@ def profit_rollup(orders: DataFrame) -> DataFrame:
         F.sum("profit").cast("decimal(28,2)").alias("profit"),
     )
     margin = F.try_divide(F.col("profit").cast("double"), F.col("revenue").cast("double"))
-    return totals.select("depth", *finest.columns, margin.alias("margin"))
+    return totals.where("order_rows > 0 OR depth = 0").select("depth", *finest.columns, margin.alias("margin"))
 
 
 def shipping_delay(orders: DataFrame) -> DataFrame:

@@ -44,7 +44,10 @@ WITH {JUDGED_LINES}
 SELECT {_COLUMNS} FROM sales_orders UNION ALL SELECT {_COLUMNS} FROM judged WHERE reason IS NULL
 """
 
-REJECTED_LINES = f"WITH {JUDGED_LINES} SELECT file_name, line_no, reason, line_text FROM judged WHERE reason IS NOT NULL"
+REJECTED_LINES = f"""
+WITH {JUDGED_LINES}
+SELECT file_name, line_no, reason, line_text FROM judged WHERE reason IS NOT NULL
+"""
 
 UPSERTED_ORDERS = f"""
 WITH {JUDGED_LINES}, winners AS (
@@ -142,3 +145,13 @@ SELECT country_key, order_year, revenue, coalesce(product(factor), 1) AS price_f
 FROM sales LEFT JOIN rates ON name = country_key AND year BETWEEN order_year + 1 AND 2024
 GROUP BY country_key, order_year, revenue
 """
+
+_DIFFERING = ", ".join(f"if(count(DISTINCT [{name}]) > 1, '{name}', NULL)" for name in _COLUMNS.split(", "))
+
+ORDER_CONFLICTS = f"""
+SELECT *, if(differing_columns IS NULL, 'repeat', 'conflict') AS cause
+FROM (
+    SELECT order_id, count(*) AS row_count, nullif(concat_ws(',', {_DIFFERING}), '') AS differing_columns
+    FROM sales_orders WHERE order_id IS NOT NULL GROUP BY order_id HAVING count(*) > 1
+)
+"""

@@ -6,29 +6,37 @@ from pyspark.sql import functions as F
 from lakewright.functions.money import cents, from_cents
 from lakewright.operators.joins import lookup_join
 from lakewright.operators.quantiles import cumulate, position, value_at
-from lakewright.plans.trips.layers import DROPOFF, PICKUP, ROUTE, on_known_routes
+from lakewright.plans.trips.layers import DROPOFF, PICKUP, ROUTE, is_silver, on_known_routes
 
+SAME_TRIP = ("vendorid", PICKUP, DROPOFF, *ROUTE)
 MIN_ROUTE_TRIPS = 5
 OUTLIER_SPREADS = 5
 MIN_SPREAD_CENTS = 100
 
 
-def match_refunds(bronze: DataFrame) -> DataFrame:
-    """Set refunds against the charges for the same trip and fare; one row per such group with a refund.
+def _charges_and_refunds(bronze: DataFrame) -> DataFrame:
+    """Per trip and fare in `cents`: its `charges`, its `refunds`, and the `silver_charges` among the first.
 
-    Both kinds are counted in one aggregation, so many copies of a trip are never paired with each other.
+    All are counted in one aggregation, so many copies of a trip are never paired with each other.
     """
-    trip = ("vendorid", PICKUP, DROPOFF, *ROUTE)
     signed = F.col("signed")
-    groups = (
-        bronze.select(*trip, cents("fare_amount").alias("signed"))
-        .groupBy(*trip, F.abs(signed).alias("cents"))
-        .agg(F.count_if(signed > 0).alias("charges"), F.count_if(signed < 0).alias("refunds"))
-        .where("refunds > 0")
+    return (
+        bronze.select(*SAME_TRIP, cents("fare_amount").alias("signed"), is_silver().alias("in_silver"))
+        .groupBy(*SAME_TRIP, F.abs(signed).alias("cents"))
+        .agg(
+            F.count_if(signed > 0).alias("charges"),
+            F.count_if(signed < 0).alias("refunds"),
+            F.count_if("in_silver").alias("silver_charges"),
+        )
     )
+
+
+def match_refunds(bronze: DataFrame) -> DataFrame:
+    """Set refunds against the charges for the same trip and fare; one row per such group with a refund."""
+    refunded = _charges_and_refunds(bronze).where("refunds > 0")
     matched = F.least("charges", "refunds")
-    return groups.select(
-        *trip,
+    return refunded.select(
+        *SAME_TRIP,
         from_cents(F.col("cents"), 18).alias("fare"),
         "charges",
         "refunds",
@@ -38,6 +46,23 @@ def match_refunds(bronze: DataFrame) -> DataFrame:
     )
 
 
+def net_revenue(bronze: DataFrame) -> DataFrame:
+    """Per vendor and pickup zone, the fares that gold reports and what is left of them after refunds."""
+    fare, refunded = F.col("cents"), F.least("silver_charges", "refunds")
+    return (
+        _charges_and_refunds(bronze)
+        .where("silver_charges > 0")
+        .groupBy("vendorid", "pulocationid")
+        .agg(
+            F.sum("silver_charges").alias("trip_count"),
+            F.sum(refunded).alias("refunded_trips"),
+            from_cents(F.sum(fare * F.col("silver_charges"))).alias("gross_fare"),
+            from_cents(F.sum(fare * refunded)).alias("refunded_fare"),
+            from_cents(F.sum(fare * (F.col("silver_charges") - refunded))).alias("net_fare"),
+        )
+    )
+
+
 def usual_route_fares(silver: DataFrame) -> DataFrame:
     """Each route's exact `median` fare and median absolute deviation (`spread`) in cents, from counts per fare."""
     fare, count = F.col("cents"), F.col("count")

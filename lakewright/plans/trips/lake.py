@@ -1,6 +1,7 @@
 """The trip lake: plain Parquet in `yellow_tripdata/year=YYYY/month=MM`, which any engine can read."""
 
 import uuid
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,13 +9,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakewright.files import Files
-from lakewright.operators.layout import conform, ordered_layout
+from lakewright.operators.layout import conform, ordered_layout, union_all
 from lakewright.plans.trips.layers import FILE_MONTH, TAXI_TRIPS
 from lakewright.plans.trips.months import FEED, Month, in_months
 from lakewright.plans.trips.published_files import read_month_folders
-from lakewright.sources.tables import read_parquet
+from lakewright.sources.tables import read_parquet, small_frame
 
 LOADED_MARKER = "_LOADED"
+# Either of these files shows that a month's folder is complete.
+PROOF_OF_LOAD = f"{{{LOADED_MARKER},{FEED}_????-??.parquet}}"
 
 
 class TripLake:
@@ -22,8 +25,8 @@ class TripLake:
 
     A month is written to `_staging`, renamed into place and then given a marker. It counts as loaded only with
     that marker, or if it is a copy of the publisher's own file, so a stopped run never leaves half a month that
-    counts. What a month held before is moved to `_replaced` and never deleted; `recover` puts it back if the
-    new month didn't arrive. One job writes a lake at a time.
+    counts. What a month held before is moved to `_replaced` and never deleted. Until the new month has its marker,
+    `read` takes the old one from there, and after a stop `recover` puts it back. One job writes a lake at a time.
     """
 
     def __init__(self, spark: SparkSession, root: str, ddl: str = TAXI_TRIPS.ddl):
@@ -31,17 +34,15 @@ class TripLake:
         self.root = root
         self.schema = StructType.fromDDL(ddl)
         self._files = Files(spark)
+        self._feed = f"{root}/{FEED}"
 
     def path(self, month: Month) -> str:
         """The month's folder, whether or not it exists."""
         return f"{self.root}/{month.folder}"
 
-    def _months_with(self, name: str) -> set[Month]:
-        return set(filter(None, map(Month.in_path, self._files.glob(self.root, f"{FEED}/year=*/month=*/{name}"))))
-
     def months(self) -> list[Month]:
         """The loaded months in order, from the lake's listing."""
-        return sorted(self._months_with(f"{{{LOADED_MARKER},{FEED}_????-??.parquet}}"))
+        return sorted(self._homes())
 
     def load_id(self, month: Month) -> str:
         """Names the month's present content: it changes whenever the month is written again."""
@@ -54,14 +55,13 @@ class TripLake:
 
     def read(self, months: Iterable[Month] | None = None) -> DataFrame:
         """The trips of the given months, or of all; only their folders are opened. Unloaded months have no rows."""
-        wanted = set(self.months()) if months is None else set(self.months()).intersection(months)
-        written = wanted & self._months_with(LOADED_MARKER)
-        paths = [self.path(month) for month in sorted(written)]
-        trips = read_parquet(self.spark, paths, self.schema, basePath=f"{self.root}/{FEED}").select(self.schema.names)
-        if wanted == written:
-            return trips
-        copied = read_month_folders(self.spark, f"{self.root}/{FEED}", sorted(wanted - written))
-        return trips.unionByName(conform(copied, self.schema))
+        homes = self._homes()
+        by_home = defaultdict(set)
+        for month in homes if months is None else homes.keys() & months:
+            by_home[homes[month]].add(month)
+        if not by_home:
+            return small_frame(self.spark, [], self.schema)
+        return union_all(self._read_below(home, wanted) for home, wanted in by_home.items())
 
     def write(
         self,
@@ -98,24 +98,45 @@ class TripLake:
 
     def recover(self) -> None:
         """Put back the old content of any month whose replacement was stopped halfway."""
+        for month, home in self._homes().items():
+            if home != self._feed:
+                self._set_aside(uuid.uuid4().hex, month)
+                self._files.move(f"{home}/{month.partition}", self.path(month))
+
+    def _months_below(self, home: str, with_file: str = PROOF_OF_LOAD) -> set[Month]:
+        return set(filter(None, map(Month.in_path, self._files.glob(home, f"year=*/month=*/{with_file}"))))
+
+    def _homes(self) -> dict[Month, str]:
+        """For each loaded month, the folder that holds its year=YYYY/month=MM."""
+        homes = dict.fromkeys(self._months_below(self._feed), self._feed)
         for pending in self._files.glob(self.root, "_staging/*/*.pending"):
             run, name = pending.split("/")[-2:]
             month = Month.parse(name.removesuffix(".pending"))
-            if month not in self.months() and self._files.exists(self._replaced(run, month)):
-                self._set_aside(uuid.uuid4().hex, month)
-                self._files.move(self._replaced(run, month), self.path(month))
+            if month not in homes and month in self._months_below(self._replaced(run)):
+                homes[month] = self._replaced(run)
+        return homes
+
+    def _read_below(self, home: str, months: set[Month]) -> DataFrame:
+        """Months written here share one scan. Copies of the publisher's files may each have another layout."""
+        written = months & self._months_below(home, LOADED_MARKER)
+        paths = [f"{home}/{month.partition}" for month in sorted(written)]
+        trips = read_parquet(self.spark, paths, self.schema, basePath=home).select(self.schema.names)
+        if months == written:
+            return trips
+        return trips.unionByName(conform(read_month_folders(self.spark, home, sorted(months - written)), self.schema))
 
     def _staging(self, run: str) -> str:
         return f"{self.root}/_staging/{run}"
 
-    def _replaced(self, run: str, month: Month) -> str:
-        return f"{self.root}/_replaced/{run}/{month.partition}"
+    def _replaced(self, run: str) -> str:
+        return f"{self.root}/_replaced/{run}"
 
     def _set_aside(self, run: str, month: Month) -> None:
         if self._files.exists(self.path(month)):
-            self._files.move(self.path(month), self._replaced(run, month))
+            self._files.move(self.path(month), f"{self._replaced(run)}/{month.partition}")
 
     def _publish(self, run: str, month: Month) -> None:
+        """The pending file announces the swap, and becomes the month's marker in the rename that completes it."""
         staged = f"{self._staging(run)}/{month.partition}"
         pending = f"{self._staging(run)}/{month}.pending"
         self._files.create_text(pending, run)

@@ -54,3 +54,10 @@ def read_downloads(spark: SparkSession, folder: str) -> DataFrame:
         year, month = Month.of(*name.search(path).groups())
         scans.append(spark.read.schema(layout).parquet(path).withColumns({"year": F.lit(year), "month": F.lit(month)}))
     return _as_trips(spark, scans)
+
+
+def read_published(spark: SparkSession, path: str) -> DataFrame:
+    """Trips from a folder of downloads under the publisher's names, or from a table that has year and month."""
+    if Files(spark).last_match(path, f"{FEED}_????-??.parquet"):
+        return read_downloads(spark, path)
+    return TAXI_TRIPS.read_path(spark, path)

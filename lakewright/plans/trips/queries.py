@@ -1,4 +1,8 @@
-"""The trip jobs, each run on a folder of source tables. What a job writes goes to a new folder in the workspace."""
+"""The trip jobs, each run on a folder of source tables. What a job writes goes to a new folder in the workspace.
+
+`year` and `month` always name the file that brought a trip, whatever its pickup time. Trips have no id, so equal
+rows are separate trips, and a null vendor, zone or payment type forms a group of its own.
+"""
 
 from collections.abc import Sequence
 from datetime import date
@@ -30,18 +34,28 @@ def _new_lakehouse(spark: SparkSession) -> Lakehouse:
 
 
 def trip_month_ingest(spark: SparkSession, tables_dir: str, run_dates: Sequence[date] = INGEST_DATES) -> DataFrame:
-    """Run the monthly ingest on several dates against a new lake and report what each run did."""
+    """Run the monthly ingest on several dates against a new lake and report what each run did.
+
+    A run looks for the month two months back and is 'loaded', 'up_to_date' or 'not_published'. Its row also has the
+    rows that it wrote and the rows in the whole lake afterwards.
+    """
     return loading.ingest_on(run_dates, TAXI_TRIPS.read(spark, tables_dir), TripLake(spark, new_folder(spark, "lake")))
 
 
 def trip_backfill(spark: SparkSession, tables_dir: str, bucket_name: str = HOME_BUCKET) -> DataFrame:
-    """Land every published month for which the bucket's listing shows no file."""
+    """Land every published month for which the bucket's listing shows no file.
+
+    One row per published month, 'present' or 'backfilled', with its rows at the source and in the new lake.
+    """
     listed = listing.listed_months(LAKE_OBJECTS.read(spark, tables_dir), bucket_name)
     return loading.backfill(TAXI_TRIPS.read(spark, tables_dir), TripLake(spark, new_folder(spark, "lake")), listed)
 
 
 def trip_bronze_month(spark: SparkSession, tables_dir: str, year: str = "2025", month: str = "05") -> DataFrame:
-    """Land all trips, build bronze for the default month, then move it on to the chosen one."""
+    """Land all trips, build bronze for the default month, then move it on to the chosen one.
+
+    Returns bronze: exactly that month's rows, faults included, with nothing left of the first build.
+    """
     house = _new_lakehouse(spark)
     house.lake.write(TAXI_TRIPS.read(spark, tables_dir))
     house.build_bronze()
@@ -49,14 +63,21 @@ def trip_bronze_month(spark: SparkSession, tables_dir: str, year: str = "2025",
 
 
 def trip_lakehouse_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Land all trips, build and check the layers of the default month, and return gold."""
+    """Land all trips, build and check the layers of the default month, and return gold.
+
+    Gold has the trips, mean distance, fares and tips per vendor, pickup zone and payment type. Failed checks are
+    logged and stored but hold nothing back.
+    """
     house = _new_lakehouse(spark)
     house.lake.write(TAXI_TRIPS.read(spark, tables_dir))
     return house.run()["gold"].drop(*FILE_MONTH)
 
 
 def trip_monthly_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Gold after June's refresh, a July run that got no further than landing, and the next day's refresh."""
+    """Gold after June's refresh, a July run that got no further than landing, and the next day's refresh.
+
+    The last run finds July's month landed and only rebuilds the layers, so gold covers just that month.
+    """
     house, published = _new_lakehouse(spark), TAXI_TRIPS.read(spark, tables_dir)
     house.refresh(date(2025, 6, 15), published)
     loading.ingest_month(date(2025, 7, 15), published, house.lake)
@@ -64,17 +85,28 @@ def trip_monthly_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trip_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store the usable trips of all months with duration, fare band and date."""
+    """Store the usable trips of all months with duration, fare band and date.
+
+    A trip is usable if its distance and fare are above zero. Its duration is in minutes to two decimals and may be
+    negative. The band is High above a fare of 50, Medium above 20, and otherwise Low.
+    """
     return SnapshotTable(spark, new_folder(spark, "silver_trips")).replace(_silver(spark, tables_dir))
 
 
 def trip_gold_ranked(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Vendor, pickup zone and payment type, ranked by fare revenue over all months."""
+    """Vendor, pickup zone and payment type, ranked by fare revenue over all months.
+
+    Totals are added up in whole cents, so the ranking is the same in every run.
+    """
     return ranked_gold(_silver(spark, tables_dir))
 
 
 def trip_gold_incremental(spark: SparkSession, tables_dir: str, resent: Month = Month(2025, 4)) -> DataFrame:
-    """The daily mart after four loads: the months before `resent`, that month, the later ones, and it once more."""
+    """The daily mart after four loads: the months before `resent`, that month, the later ones, and it once more.
+
+    Late trips are added to their own earlier days and the repeated load is skipped, so the mart equals a full
+    rebuild.
+    """
     trips = TAXI_TRIPS.read(spark, tables_dir)
     months = list(rows_per_month(trips))
     earlier, later = [month for month in months if month < resent], [month for month in months if month > resent]
@@ -85,23 +117,35 @@ def trip_gold_incremental(spark: SparkSession, tables_dir: str, resent: Month =
 
 
 def trip_stream_zone_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Demand per pickup zone in overlapping hours, kept up to date from the trips as a stream."""
+    """Demand per pickup zone in overlapping hours, kept up to date from the trips as a stream.
+
+    A window starts every half hour, so each silver trip with a pickup time and zone counts in two.
+    """
     return marts.track_zone_windows(TAXI_TRIPS.stream(spark, tables_dir), new_folder(spark, "zone_windows"))
 
 
 def trip_late_row_refiling(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Refile all trips by the month of their pickup and count what moved where."""
+    """Refile all trips by the month of their pickup and count what moved where.
+
+    One row per file month and pickup month: 'on_time', 'moved' to another published month, or 'set_aside'.
+    """
     quarantine = SnapshotTable(spark, new_folder(spark, "undatable_trips"))
     return upkeep.refile_by_pickup(TAXI_TRIPS.read(spark, tables_dir), new_folder(spark, "lake"), quarantine)
 
 
 def trip_check_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The four trip checks on bronze and silver, month by month."""
+    """The four trip checks on bronze and silver, month by month.
+
+    A row for which a condition is null is no failure, and is counted as `undecided`.
+    """
     return quality.monthly_check_report(TAXI_TRIPS.read(spark, tables_dir))
 
 
 def trip_check_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store every failing trip whole, and list the columns by which it can be traced."""
+    """Store every failing trip whole, and list the columns by which it can be traced.
+
+    `reasons` names every fault of the row, and `in_silver` whether it reaches the marts all the same.
+    """
     failing = quality.failing_trips(TAXI_TRIPS.read(spark, tables_dir))
     stored = SnapshotTable(spark, new_folder(spark, "failing_trips")).replace(failing)
     checked = ("passenger_count", "trip_distance", "fare_amount")
@@ -109,110 +153,191 @@ def trip_check_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trip_layer_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows and money lost between the layers, month by month."""
+    """Rows and money lost between the layers, month by month.
+
+    Each bronze row is dropped for its distance, dropped for its fare, or kept in silver. Repeats are only counted.
+    """
     return quality.reconcile_layers(TAXI_TRIPS.read(spark, tables_dir))
 
 
 def trip_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A profile of every measure in every monthly file."""
+    """A profile of every measure in every monthly file.
+
+    Counts of nulls, zeros, negatives and distinct values, with range and mean, show a broken delivery at a glance.
+    """
     return quality.column_profile(TAXI_TRIPS.read(spark, tables_dir))
 
 
 def trip_month_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How much each month's mix of trips differs from the month before."""
+    """How much each month's mix of trips differs from the month before.
+
+    `drift` runs from 0 for the same mix to 1 for no overlap, for payment type, zone, hour and fare band.
+    """
     return quality.month_drift(_silver(spark, tables_dir))
 
 
 def lake_load_plan(spark: SparkSession, tables_dir: str, run_date: date = RUN_DATE) -> DataFrame:
-    """Which lakes have to fetch the expected month."""
+    """Which lakes have to fetch the expected month.
+
+    One row per bucket with its latest month, 'skip' or 'load', and the key under which the new file belongs.
+    """
     return listing.load_plan(LAKE_OBJECTS.read(spark, tables_dir), run_date)
 
 
 def lake_missing_months(spark: SparkSession, tables_dir: str, run_date: date = RUN_DATE) -> DataFrame:
-    """Every gap in every lake."""
+    """Every gap in every lake.
+
+    One row per bucket and month without a file, from the bucket's first month through the expected one.
+    """
     return listing.missing_months(LAKE_OBJECTS.read(spark, tables_dir), run_date)
 
 
 def lake_layout_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Month files that are misnamed, misplaced, doubled or empty."""
+    """Month files that are misnamed, misplaced, doubled or empty.
+
+    Such a file makes its month look loaded although a reader would miss it, count it twice or get no rows.
+    """
     return listing.layout_audit(LAKE_OBJECTS.read(spark, tables_dir))
 
 
+def lake_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land all trips, then list the lake's files: their number, bytes and rows per month."""
+    lake = TripLake(spark, new_folder(spark, "lake"))
+    lake.write(TAXI_TRIPS.read(spark, tables_dir))
+    return upkeep.inventory(lake)
+
+
 def trip_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Trips, revenue and duration per day and fare band."""
+    """Trips, revenue and duration per day and fare band.
+
+    Each row also has the band's share of the day and its trips over the last seven calendar days.
+    """
     return reports.daily_summary(_silver(spark, tables_dir))
 
 
 def trip_top_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The five most frequent destinations from each zone."""
+    """The five most frequent destinations from each zone.
+
+    Ties go to the lower zone number. `zone_share` is measured against all trips from the zone.
+    """
     return reports.top_routes(_silver(spark, tables_dir))
 
 
 def trip_peak_concurrency(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The most trips that each vendor had under way at once, day by day."""
+    """The most trips that each vendor had under way at once, day by day.
+
+    That is the fleet it needed. A trip frees its cab at the instant of dropoff; trips over 24 hours are ignored.
+    """
     return reports.peak_concurrency(_silver(spark, tables_dir))
 
 
 def trip_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typical and worst trip durations per pickup zone, estimated."""
+    """Typical and worst trip durations per pickup zone, estimated.
+
+    Each estimate is a duration that occurred, at most 0.05% of the zone's trips away from the exact percentile.
+    """
     return reports.duration_quantiles(_silver(spark, tables_dir))
 
 
 def trip_heavy_routes_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The routes with a large share of all trips, with estimated counts."""
+    """The routes with a large share of all trips, with estimated counts.
+
+    Every route with 0.2% of the trips is reported and none under 0.1%. Counts are off by under 0.05% of all trips.
+    """
     return reports.heavy_routes(_silver(spark, tables_dir))
 
 
 def trip_refund_matching(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Refunds and the charges that they cancel."""
+    """Refunds and the charges that they cancel.
+
+    A refund repeats a trip's vendor, times and zones with the fare negated. Each cancels at most one charge.
+    """
     return fares.match_refunds(TAXI_TRIPS.read(spark, tables_dir))
 
 
+def trip_net_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fare revenue per vendor and pickup zone, before and after refunds.
+
+    Silver drops a refund but keeps its charge, so gold reports `gross_fare`; `net_fare` is what was really earned.
+    """
+    return fares.net_revenue(TAXI_TRIPS.read(spark, tables_dir))
+
+
 def trip_fare_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Trips whose fare is far from the usual fare of their route."""
+    """Trips whose fare is far from the usual fare of their route.
+
+    Far means more than five median absolute deviations, or five dollars, from the route's exact median fare.
+    """
     return fares.fare_outliers(_silver(spark, tables_dir))
 
 
 def trip_stratified_sample(spark: SparkSession, tables_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """A weighted sample that covers every month and fare band."""
+    """A weighted sample that covers every month and fare band.
+
+    Each gives exactly `fraction` of its silver trips, rounded up. The same seed and rows give the same sample.
+    """
     return sample.stratified_sample(_silver(spark, tables_dir), fraction, seed)
 
 
 def zone_flow_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Zones by their PageRank in the network of trips."""
+    """Zones by their PageRank in the network of trips.
+
+    The score is the share of its stops that a cab would make in the zone if it kept taking the next fare from there.
+    """
     return zones.flow_rank(_silver(spark, tables_dir))
 
 
 def zone_travel_times(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The shortest travel time between all connected zones."""
+    """The shortest travel time between all connected zones.
+
+    A leg takes the median time of at least three observed trips. Of equally quick chains, the shortest counts.
+    """
     return zones.travel_times(_silver(spark, tables_dir))
 
 
 def zone_demand_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Pickup zones in four groups by their daily rhythm."""
+    """Pickup zones in four groups by their daily rhythm.
+
+    Zones with under 20 trips are left out. `centre_distance` tells how untypical a zone is for its group.
+    """
     return zones.demand_clusters(_silver(spark, tables_dir))
 
 
 def zone_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each zone's daily pickups in May 2025, forecast from the eleven months before."""
+    """Each zone's daily pickups in May 2025, forecast from the eleven months before.
+
+    Beside the forecast stand the actual count and that of the same weekday in the last known week.
+    """
     return zones.demand_forecast(_silver(spark, tables_dir), date(2024, 6, 1), date(2025, 4, 30), days_ahead=31)
 
 
 def trip_fare_model(spark: SparkSession, tables_dir: str, first_scored: Month = NEWEST_MONTH) -> DataFrame:
-    """The newest trips with the fare that earlier months lead one to expect."""
+    """The newest trips with the fare that earlier months lead one to expect.
+
+    The model sees distance, duration and rate code but no amount, so a wide miss points to a faulty meter.
+    """
     return predictions.expected_fares(_silver(spark, tables_dir), first_scored)
 
 
 def trip_duration_model(spark: SparkSession, tables_dir: str, first_scored: Month = NEWEST_MONTH) -> DataFrame:
-    """The newest trips with the duration predicted at pickup."""
+    """The newest trips with the duration predicted at pickup.
+
+    Only trips of up to three hours take part. The model sees distance, hour and both zones.
+    """
     return predictions.expected_durations(_silver(spark, tables_dir), first_scored)
 
 
 def trip_tip_model(spark: SparkSession, tables_dir: str, first_scored: Month = NEWEST_MONTH) -> DataFrame:
-    """The newest card-paid trips with their chance of a tip."""
+    """The newest card-paid trips with their chance of a tip.
+
+    The model learns from earlier months and sees distance, hour, vendor, rate code and pickup zone.
+    """
     return predictions.tip_chances(_silver(spark, tables_dir), first_scored)
 
 
 def trip_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every trip with a score for how unusual it is, and the signal behind that."""
+    """Every trip with a score for how unusual it is, and the signal behind that.
+
+    High scores find faults that no written check covers, such as a fare that doesn't fit its distance.
+    """
     return predictions.anomaly_scores(TAXI_TRIPS.read(spark, tables_dir))

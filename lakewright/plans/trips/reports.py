@@ -136,7 +136,8 @@ def heavy_routes(silver: DataFrame, share: float = 0.002) -> DataFrame:
         .groupBy("lot")
         .agg(F.expr(f"approx_top_k_accumulate(route, {counters})").alias("sketch"), F.count("*").alias("trips"))
     )
-    merged = sketches.agg(
+    # Grouped by a constant, no trips give no row; Spark fails to combine zero sketches.
+    merged = sketches.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"), F.sum("trips").alias("total_trips")
     )
     zones = F.split("item", " ").cast("array<bigint>")

@@ -203,7 +203,8 @@ GROUP BY year, month, feature, trip_count, previous_count
 
 LOAD_PLAN = f"""
 WITH {_MONTH_FILES}
-SELECT bucket_name, count(number) AS month_files, max(number) // 12 AS latest_year, max(number) % 12 + 1 AS latest_month,
+SELECT bucket_name, count(number) AS month_files,
+       max(number) // 12 AS latest_year, max(number) % 12 + 1 AS latest_month,
        if(max(number) = 2025 * 12 + 4, 'skip', 'load') AS action,
        if(action = 'load', 'yellow_tripdata/year=2025/month=05/yellow_tripdata_2025-05.parquet', NULL) AS target_key
 FROM (SELECT DISTINCT bucket_name FROM lake_objects) LEFT JOIN month_files USING (bucket_name)
@@ -232,7 +233,8 @@ SELECT f.bucket_name, f.object_key, f.size_bytes, proper_key,
        CASE WHEN stamp[6:7] NOT BETWEEN '01' AND '12' THEN 'bad_month'
             WHEN f.object_key <> proper_key THEN if(original.object_key IS NULL, 'misplaced', 'stray_copy')
             WHEN f.size_bytes = 0 THEN 'empty' END AS problem
-FROM files f LEFT JOIN lake_objects original ON original.bucket_name = f.bucket_name AND original.object_key = proper_key
+FROM files f
+LEFT JOIN lake_objects original ON original.bucket_name = f.bucket_name AND original.object_key = proper_key
 WHERE problem IS NOT NULL
 """
 
@@ -295,3 +297,22 @@ SELECT *, quantile_disc(abs(fare - median_fare), 0.5) OVER route AS fare_spread,
 FROM centred WINDOW route AS (PARTITION BY pulocationid, dolocationid)
 QUALIFY route_trips >= 5 AND abs(fare - median_fare) > 5 * greatest(fare_spread, 1)
 """
+
+NET_REVENUE = f"""
+WITH numbered AS (
+    SELECT vendorid, pulocationid, abs(signed) AS fare, in_silver,
+           row_number() OVER (same_trip ORDER BY in_silver DESC) <= count(*) FILTER (signed < 0) OVER same_trip
+               AS is_refunded
+    FROM (
+        SELECT *, {to_cents("fare_amount")} AS signed, trip_distance > 0 AND fare_amount > 0 AS in_silver
+        FROM taxi_trips
+    )
+    WINDOW same_trip AS (
+        PARTITION BY vendorid, tpep_pickup_datetime, tpep_dropoff_datetime, pulocationid, dolocationid, abs(signed)
+    )
+)
+SELECT vendorid, pulocationid, count(*) AS trip_count, count(*) FILTER (is_refunded) AS refunded_trips,
+       sum(fare)::DECIMAL(28, 2) AS gross_fare, sum(if(is_refunded, fare, 0))::DECIMAL(28, 2) AS refunded_fare,
+       sum(if(is_refunded, 0, fare))::DECIMAL(28, 2) AS net_fare
+FROM numbered WHERE in_silver GROUP BY ALL
+"""

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from lakewright.functions.money import exact_sum
 from lakewright.plans.trips.lake import TripLake
 from lakewright.plans.trips.layers import FILE_MONTH, PICKUP, TAXI_TRIPS
-from lakewright.plans.trips.months import Month, file_month_number, in_months, month_number_of, rows_per_month
+from lakewright.plans.trips.months import FEED, Month, file_month_number, in_months, month_number_of, rows_per_month
 from lakewright.plans.trips.published_files import read_month_folders
 from lakewright.sinks.snapshot_table import SnapshotTable
+from lakewright.sources.object_store import list_objects
 
 TARGET_FILE_BYTES = 256 * 1024 * 1024
 LAKE_ORDER = ("pulocationid", PICKUP)
@@ -27,6 +28,28 @@ def restate_month(lake: TripLake, month: Month, corrected: DataFrame) -> DataFra
     return totals.withColumn("replaced", in_months([month]))
 
 
+def inventory(lake: TripLake, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+    """Per month folder: its files and bytes in the listing, the rows that readers get, and whether to `compact` it.
+
+    A folder with files but no rows was left by a stopped run or put there by hand; readers pass over it.
+    """
+    pattern = rf"^{FEED}/year=(\d{{1,4}})/month=(\d\d)/"
+    year, month = (F.regexp_extract("object_key", pattern, group).cast("int") for group in (1, 2))
+    folders = (
+        list_objects(lake.spark, lake.root, bucket_name=lake.root)
+        .where(F.col("object_key").rlike(pattern))
+        .groupBy(year.alias("year"), month.alias("month"))
+        .agg(F.count("*").alias("file_count"), F.sum("size_bytes").alias("size_bytes"))
+    )
+    rows = lake.read().groupBy(*FILE_MONTH).agg(F.count("*").alias("row_count"))
+    files_needed = F.ceil(F.col("size_bytes") / target_bytes)
+    return (
+        folders.join(rows, list(FILE_MONTH), "left")
+        .fillna({"row_count": 0})
+        .withColumn("needs_compaction", F.col("file_count") > 2 * files_needed)
+    )
+
+
 def compact(lake: TripLake, target_bytes: int = TARGET_FILE_BYTES, months: Sequence[Month] | None = None) -> DataFrame:
     """Rewrite months into files of about `target_bytes`, ordered by zone and pickup time so that readers can skip.
 

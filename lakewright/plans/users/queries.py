@@ -1,10 +1,13 @@
-"""The user jobs, each run on a folder of source tables. What a job writes goes to a new folder in the workspace."""
+"""The user jobs, each run on a folder of source tables. What a job writes goes to a new folder in the workspace.
+
+A message is about a user if it is a UTF-8 JSON object whose id is a UUID; ids are compared in lower case. Messages
+are ordered by their time, then partition, then offset.
+"""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from lakewright.plans import RUN_TIME
 from lakewright.plans.users import identity, keyed_table, responses, streams, topic_audit
@@ -21,26 +24,52 @@ def _users_table(spark: SparkSession, tables_dir: str) -> SnapshotTable:
     return SnapshotTable(spark, new_folder(spark, "users")).start_as(STORED_USERS.read(spark, tables_dir))
 
 
-def user_topic_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Publish all responses to a folder that stands for the topic, with no time limit, and decode what is there."""
+def _published_topic(spark: SparkSession, tables_dir: str) -> AppendTable:
     root = new_folder(spark, "publish")
-    topic = AppendTable(spark, f"{root}/{USER_TOPIC}").create(StructType.fromDDL("response_id bigint, msg_value binary"))
-    skipped = AppendTable(spark, f"{root}/skipped_responses")
+    topic, skipped = streams.topic_table(spark, f"{root}/{USER_TOPIC}"), AppendTable(spark, f"{root}/skipped_responses")
     streams.publish_users(USER_RESPONSES.stream(spark, tables_dir), topic, skipped, f"{root}/_checkpoint", RunPolicy())
-    fields = list(responses.flat_fields())
-    return decode(topic.read(), fields).select("response_id", "id", *fields)
+    return topic
 
 
-def user_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stream the topic into a new created_users table."""
+def _created_users(messages: DataFrame) -> DataFrame:
+    spark = messages.sparkSession
     root = new_folder(spark, "ingest")
-    created, invalid = streams.created_users_table(spark, f"{root}/created_users"), AppendTable(spark, f"{root}/invalid")
-    streams.ingest_users(USER_MESSAGES.stream(spark, tables_dir), created, invalid, f"{root}/_checkpoint")
+    created = streams.created_users_table(spark, f"{root}/created_users")
+    streams.ingest_users(messages, created, AppendTable(spark, f"{root}/invalid"), f"{root}/_checkpoint")
     return created.read()
 
 
+def user_topic_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish all responses to a folder that stands for the topic, with no time limit, and decode what is there.
+
+    One row per response whose first user is complete. The id is derived from the response, so a retry repeats it.
+    """
+    fields = list(responses.flat_fields())
+    return decode(_published_topic(spark, tables_dir).read(), fields).select("response_id", "id", *fields)
+
+
+def user_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the topic into a new created_users table.
+
+    One row per valid message, resent ones each time. Invalid messages are kept apart and fields beyond the table's
+    are dropped.
+    """
+    return _created_users(USER_MESSAGES.stream(spark, tables_dir))
+
+
+def user_fetch_to_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole way of a user: from a landed response through the topic into the created_users table.
+
+    It shows that sender and reader agree on the message format: every published user arrives, less the birth date.
+    """
+    return _created_users(_published_topic(spark, tables_dir).stream())
+
+
 def user_enrich_and_save(spark: SparkSession, tables_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
-    """Save the fetched users, with their age, in a new users table."""
+    """Save the fetched users, with their age, in a new users table.
+
+    One row per response whose first user is complete and has a readable birth date, as it was saved.
+    """
     root = new_folder(spark, "enrich")
     users, rejected = SnapshotTable(spark, f"{root}/users"), AppendTable(spark, f"{root}/rejected_responses")
     fetched = USER_RESPONSES.read(spark, tables_dir)
@@ -48,24 +77,36 @@ def user_enrich_and_save(spark: SparkSession, tables_dir: str, run_time: datetim
 
 
 def user_documents_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every user of every answer, flat."""
+    """Every user of every answer, flat.
+
+    Values stay text as they were sent. Missing fields are null, and so is an address that lacks a part.
+    """
     return responses.flatten_all(USER_RESPONSES.read(spark, tables_dir))
 
 
 def user_signup_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fetched users by country, year of registration and gender."""
+    """Fetched users by country, year of registration and gender.
+
+    Only users with readable dates of birth and registration count. Addresses are compared without regard to case.
+    """
     return responses.signup_cohorts(USER_RESPONSES.read(spark, tables_dir))
 
 
 def user_response_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store the responses that cannot be saved as a user, and list the reasons."""
+    """Store the responses that cannot be saved as a user, and list the reasons.
+
+    The first that applies counts: 'malformed', 'no_results', 'missing_field' or 'bad_dob', each with a `detail`.
+    """
     judged = responses.first_users(USER_RESPONSES.read(spark, tables_dir), need_birth_date=True)
     quarantine = SnapshotTable(spark, new_folder(spark, "rejected_responses"))
     return quarantine.replace(responses.rejected_responses(judged)).drop("body")
 
 
 def user_message_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Split the topic into a table of valid and a table of invalid messages, and list the reasons."""
+    """Split the topic into a table of valid and a table of invalid messages, and list the reasons.
+
+    The first that applies counts: 'no_value', 'malformed', 'missing_field' or 'bad_id'.
+    """
     root = new_folder(spark, "messages")
     valid, invalid = AppendTable(spark, f"{root}/valid"), AppendTable(spark, f"{root}/invalid")
     split_messages(USER_MESSAGES.read(spark, tables_dir), valid, invalid, USER_TOPIC)
@@ -74,7 +115,10 @@ def user_message_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def user_keyed_insert(spark: SparkSession, tables_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
-    """Insert the topic's users into a copy of the users table, refusing ids that exist or come twice."""
+    """Insert the topic's users into a copy of the users table, refusing ids that exist or come twice.
+
+    One row per message with a readable birth date, whose `outcome` is 'inserted', 'exists' or 'repeated'.
+    """
     root = new_folder(spark, "insert")
     refused, unusable = AppendTable(spark, f"{root}/refused"), AppendTable(spark, f"{root}/unusable")
     messages, users = USER_MESSAGES.read(spark, tables_dir), _users_table(spark, tables_dir)
@@ -82,53 +126,84 @@ def user_keyed_insert(spark: SparkSession, tables_dir: str, run_time: datetime =
 
 
 def user_upsert(spark: SparkSession, tables_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
-    """Merge each user's last message into a copy of the users table."""
+    """Merge each user's last message into a copy of the users table.
+
+    Returns the table, each row 'inserted', 'updated' or 'unchanged'. A field that a message lacks keeps its value.
+    """
     messages = USER_MESSAGES.read(spark, tables_dir)
     return keyed_table.upsert_users(messages, _users_table(spark, tables_dir), run_time).drop("age")
 
 
 def user_age_refresh(spark: SparkSession, tables_dir: str, at: datetime = RUN_TIME) -> DataFrame:
-    """Correct the stale ages in a copy of the users table, and list them."""
+    """Correct the stale ages in a copy of the users table, and list them.
+
+    An age is the whole days since birth over 365.25, cut toward zero, and null if the birth date is unreadable.
+    """
     return keyed_table.refresh_ages(_users_table(spark, tables_dir), at)
 
 
 def user_stream_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per user, kept up to date from the topic as a stream."""
+    """One row per user, kept up to date from the topic as a stream.
+
+    Names and address are those of the user's first message; later ones only add to the count and to `last_seen`.
+    """
     return streams.track_first_messages(USER_MESSAGES.stream(spark, tables_dir), new_folder(spark, "first_messages"))
 
 
 def user_stream_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The senders' bursts of activity, kept up to date from the topic as a stream."""
+    """The senders' bursts of activity, kept up to date from the topic as a stream.
+
+    A session is a run of messages in one partition without a silence of more than five minutes.
+    """
     return streams.track_sessions(USER_MESSAGES.stream(spark, tables_dir), new_folder(spark, "sessions"))
 
 
 def user_stream_known_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Known, new and unusable sign-ups per hour, kept up to date from the topic as a stream."""
+    """Known, new and unusable sign-ups per hour, kept up to date from the topic as a stream.
+
+    Known means that the id is in the users table, which the stream doesn't change.
+    """
     messages, users = USER_MESSAGES.stream(spark, tables_dir), STORED_USERS.read(spark, tables_dir)
     return streams.track_known_counts(messages, users, new_folder(spark, "known_counts"))
 
 
 def user_topic_offset_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lost offsets, late messages and resends per partition."""
+    """Lost offsets, late messages and resends per partition.
+
+    A message is late if one before it in its partition is over ten minutes newer, and resent if its bytes came
+    before.
+    """
     return topic_audit.offset_audit(USER_MESSAGES.read(spark, tables_dir))
 
 
 def user_message_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The fields and types that senders use, against the reader's schema."""
+    """The fields and types that senders use, against the reader's schema.
+
+    One row per top-level field and JSON type. Where `in_reader_schema` is false, data is being dropped on reading.
+    """
     return topic_audit.schema_drift(USER_MESSAGES.read(spark, tables_dir))
 
 
 def user_distinct_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store a sketch of each day's addresses, and estimate days, weeks and the total from those."""
+    """Store a sketch of each day's addresses, and estimate days, weeks and the total from those.
+
+    The estimates have a standard error of about 1%; the count of messages is exact.
+    """
     sketches = topic_audit.daily_email_sketches(USER_MESSAGES.read(spark, tables_dir))
     return topic_audit.distinct_emails(SnapshotTable(spark, new_folder(spark, "email_sketches")).replace(sketches))
 
 
 def user_fuzzy_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Pairs of accounts with one birth date and nearly the same name."""
+    """Pairs of accounts with one birth date and nearly the same name.
+
+    An account is a user's last message. Every pair within two edits is found, however common the date.
+    """
     return identity.fuzzy_matches(USER_MESSAGES.read(spark, tables_dir))
 
 
 def user_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Accounts grouped by shared e-mail addresses and phone numbers."""
+    """Accounts grouped by shared e-mail addresses and phone numbers.
+
+    One row per id, with the smallest id and the size of the group that chains of such links connect it to.
+    """
     return identity.identity_clusters(USER_MESSAGES.read(spark, tables_dir))

@@ -1,6 +1,7 @@
 """The user jobs' results as DuckDB SQL over the source tables: a second statement of them to test against."""
 
 from lakewright.plans.sql import json_object
+from lakewright.plans.users.responses import USER_ID_NAMESPACE
 
 _READER_FIELDS = """['id', 'first_name', 'last_name', 'gender', 'address', 'post_code', 'email', 'username',
     'registered_date', 'phone', 'picture']"""
@@ -49,10 +50,27 @@ SELECT response_id, result_index, u ->> '$.name.first' AS first_name, u ->> '$.n
 FROM documents
 """
 
-# These two lack the generated id.
-PUBLISHED_USERS = f"SELECT * EXCLUDE (result_index) FROM ({FLAT_USERS}) WHERE result_index = 0 AND COLUMNS(*) IS NOT NULL"
+_USER_IDS = f"""
+SELECT response_id, concat_ws(
+    '-', digest[1:8], digest[9:12], '5' || digest[14:16],
+    '89ab'[('0x' || digest[17])::INT % 4 + 1] || digest[18:20], digest[21:32]
+) AS id
+FROM (
+    SELECT *, sha1(unhex('{USER_ID_NAMESPACE.hex}') || encode(response_id || '/' || epoch_us(fetched_at))) AS digest
+    FROM user_responses
+)"""
+
+PUBLISHED_USERS = f"""
+SELECT * EXCLUDE (result_index)
+FROM ({_USER_IDS}) JOIN ({FLAT_USERS}) USING (response_id)
+WHERE result_index = 0 AND COLUMNS(*) IS NOT NULL
+"""
+
+FETCHED_AND_CREATED_USERS = f"SELECT * EXCLUDE (response_id, dob) FROM ({PUBLISHED_USERS})"
+
 SAVED_USERS = f"""
-SELECT response_id, first_name, last_name, gender, email, {_age(_instant("dob"))} AS age, dob, {_CREATED_AT} AS created_at
+SELECT response_id, id, first_name, last_name, gender, email, {_age(_instant("dob"))} AS age, dob,
+       {_CREATED_AT} AS created_at
 FROM ({PUBLISHED_USERS}) WHERE age IS NOT NULL
 """
 
@@ -103,7 +121,8 @@ FROM judged WHERE reason IS NULL
 
 INVALID_MESSAGES = f"""
 WITH {_JUDGED}
-SELECT msg_partition, msg_offset, reason, if(reason = 'missing_field', array_to_string(absent, ','), NULL) AS missing_fields,
+SELECT msg_partition, msg_offset, reason,
+       if(reason = 'missing_field', array_to_string(absent, ','), NULL) AS missing_fields,
        octet_length(msg_value) AS value_bytes
 FROM judged WHERE reason IS NOT NULL
 """

@@ -23,6 +23,11 @@ FIRST_MESSAGE_FIELDS = ("first_name", "last_name", "email")
 SESSION_GAP_MICROS = 5 * MICROS_PER_MINUTE
 
 
+def topic_table(spark: SparkSession, path: str) -> AppendTable:
+    """A folder that stands in for the topic. It is created if it is missing."""
+    return AppendTable(spark, path).create(StructType.fromDDL("response_id bigint, msg_value binary"))
+
+
 def publish_users(
     responses: DataFrame, topic: Sink, skipped: AppendTable, checkpoint: str, policy: RunPolicy = PUBLISH_POLICY
 ) -> None:

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lakewright.errors import MissingInputError
-from lakewright.files import Files
+from lakewright.files import Files, escape_glob
 from lakewright.operators.layout import conform, ordered_layout
-from lakewright.sources.tables import read_parquet
+from lakewright.sources.tables import file_stream, read_parquet
 
 
 class AppendTable:
@@ -67,3 +67,11 @@ class AppendTable:
     def read(self, load: str | None = None) -> DataFrame:
         """The rows of all finished loads, or of one."""
         return read_parquet(self.spark, self._folders(load), self.schema())
+
+    def stream(self, schema: StructType | None = None) -> DataFrame:
+        """The rows as they are appended, which lets a folder stand in for a topic. Columns that it lacks are null.
+
+        As with a topic, delivery is at least once: a try that is stopped while its files move into place is seen too.
+        """
+        reader = file_stream(self.spark).schema(schema or self.schema())
+        return reader.parquet(f"{escape_glob(self.path)}/load=*/attempt=*")

@@ -1,7 +1,7 @@
 """A database table as a sink. The database's JDBC jar must be on Spark's class path."""
 
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
@@ -11,63 +11,80 @@ from pyspark.sql import functions as F
 from lakewright.sources.tables import small_frame
 from lakewright.workspace import store
 
+STAGING_ATTEMPTS = 3
+
 
 @dataclass(frozen=True)
 class JdbcTable:
     """Takes each named load exactly once, and is created if it is missing.
 
-    Spark's JDBC writer commits task by task, and twice if a task is retried. So the executors fill a new staging
-    table with numbered rows, and one transaction copies each of them once into the table and enters the load in
-    `<table>_loads`. A database without transactions may repeat a load if the job dies between those two statements.
+    Spark's JDBC writer commits task by task, and twice if an executor is lost right after its commit. So the
+    executors fill a new staging table. If that holds the right number of rows, one transaction copies them into the
+    table and enters the load in `<table>_loads`. A database without transactions may repeat a load if the job dies
+    between those two statements.
 
-    `options` are Spark's JDBC options, such as user, password and createTableOptions. `text_type` is the column
-    type for strings, for databases whose default for them cannot be compared.
+    `options` are Spark's JDBC options, such as user, password and createTableOptions.
     """
 
     url: str = field(repr=False)
     table: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
-    text_type: str | None = None
     max_connections: int = 16
 
     def append(self, rows: DataFrame, load: str) -> bool:
         """Append `rows`, matching columns by name. Return False, writing nothing, if the load is there already."""
-        spark, loads = rows.sparkSession, f"{self.table}_loads"
-        self._write(small_frame(spark, [], rows.schema), self.table, "ignore", self.text_type)
-        self._write(small_frame(spark, [], "load_name string"), loads, "ignore", "VARCHAR(255)")
-        entered = spark.read.jdbc(self.url, loads, properties=dict(self.options))
-        if not entered.where(F.col("load_name") == load).isEmpty():
+        spark = rows.sparkSession
+        self._write(small_frame(spark, [], rows.schema), self.table, "ignore")
+        if self._holds(spark, load):
             return False
+        stored = store(rows)
+        for _ in range(STAGING_ATTEMPTS):
+            with self._staged(stored.rows) as stage:
+                if self._count(spark, stage) == stored.row_count:
+                    self._copy(spark, stage, rows.columns, load)
+                    return True
+        raise RuntimeError(f"tasks kept writing rows twice while staging a load for {self.table}")
 
-        with self._staged(rows) as stage, self._transaction(spark) as connection:
-            quote = connection.getMetaData().getIdentifierQuoteString()
-            names = ", ".join(f"{quote}{name}{quote}" for name in rows.columns)
-            copy = f"INSERT INTO {self.table} ({names}) SELECT {names} FROM (SELECT DISTINCT * FROM {stage}) staged"
-            connection.createStatement().executeUpdate(copy)
-            entry = connection.prepareStatement(f"INSERT INTO {loads} VALUES (?)")
-            entry.setString(1, load)
-            entry.executeUpdate()
-        return True
+    @property
+    def _loads(self) -> str:
+        return f"{self.table}_loads"
+
+    def _holds(self, spark: SparkSession, load: str) -> bool:
+        no_loads = small_frame(spark, [], "load_name string")
+        self._write(no_loads, self._loads, "ignore", createTableColumnTypes="load_name VARCHAR(255)")
+        entered = spark.read.jdbc(self.url, self._loads, properties=dict(self.options))
+        return not entered.where(F.col("load_name") == load).isEmpty()
 
     @contextmanager
     def _staged(self, rows: DataFrame) -> Iterator[str]:
-        """Make a table with a random name that holds the numbered rows, and drop it after the block."""
+        """Make a table with a random name that holds `rows`, and drop it after the block."""
         spark, stage = rows.sparkSession, f"{self.table}_{uuid.uuid4().hex[:12]}"
-        numbered = store(rows.withColumn("row_no", F.monotonically_increasing_id())).rows
-        self._write(small_frame(spark, [], numbered.schema), stage, "errorifexists", self.text_type)
+        self._write(small_frame(spark, [], rows.schema), stage, "errorifexists")
         try:
-            self._write(numbered, stage, "append", self.text_type)
+            self._write(rows, stage, "append")
             yield stage
         finally:
             with self._transaction(spark) as connection:
                 connection.createStatement().executeUpdate(f"DROP TABLE {stage}")
 
-    def _write(self, rows: DataFrame, table: str, mode: str, text_type: str | None) -> None:
-        options = {"numPartitions": str(self.max_connections), **self.options}
-        texts = [name for name, kind in rows.dtypes if kind == "string"]
-        if text_type and texts:
-            options["createTableColumnTypes"] = ", ".join(f"{name} {text_type}" for name in texts)
-        rows.write.jdbc(self.url, table, mode, options)
+    def _count(self, spark: SparkSession, table: str) -> int:
+        with self._transaction(spark) as connection:
+            result = connection.createStatement().executeQuery(f"SELECT COUNT(*) FROM {table}")
+            result.next()
+            return result.getLong(1)
+
+    def _copy(self, spark: SparkSession, stage: str, columns: Sequence[str], load: str) -> None:
+        with self._transaction(spark) as connection:
+            quote = connection.getMetaData().getIdentifierQuoteString()
+            names = ", ".join(f"{quote}{name}{quote}" for name in columns)
+            copy = f"INSERT INTO {self.table} ({names}) SELECT {names} FROM {stage}"
+            connection.createStatement().executeUpdate(copy)
+            entry = connection.prepareStatement(f"INSERT INTO {self._loads} VALUES (?)")
+            entry.setString(1, load)
+            entry.executeUpdate()
+
+    def _write(self, rows: DataFrame, table: str, mode: str, **options: str) -> None:
+        rows.write.jdbc(self.url, table, mode, {"numPartitions": str(self.max_connections), **self.options, **options})
 
     @contextmanager
     def _transaction(self, spark: SparkSession) -> Iterator:

@@ -15,6 +15,8 @@ SMALL_TABLE_BYTES = 1024**3
 WAITING_SHARE = 0.25
 MAX_WAITING_UPDATES = 200
 
+WAITING_NOTE = "has_waiting_updates"
+
 
 class MergedTable:
     """`combine` reduces any mix of stored rows and updates to one row per key, in whatever portions it gets them.
@@ -32,7 +34,7 @@ class MergedTable:
     def read(self) -> DataFrame:
         """One row per key, with every merge so far."""
         rows, notes = self.stored.read_with_notes()
-        return self.combine(rows) if notes.get("has_waiting_updates") else rows
+        return self.combine(rows) if WAITING_NOTE in notes else rows
 
     def merge(self, updates: DataFrame, **notes: Any) -> None:
         """Merge `updates`, which have the table's columns and one row per key, and save `notes` in the same step."""
@@ -42,7 +44,7 @@ class MergedTable:
         elif self._is_worth_rewriting(*sizes):
             self.stored.replace(self.combine(updates.unionByName(self.stored.read())), **notes)
         else:
-            self.stored.append(updates, has_waiting_updates=True, **notes)
+            self.stored.append(updates, **notes, **{WAITING_NOTE: True})
 
     def merge_batch(self, updates: DataFrame, load: str) -> None:
         """Merge a stream's batch unless it was the last one merged, the only one that a stream ever replays."""

@@ -2,16 +2,21 @@
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import groupby
 from pathlib import Path
 from random import Random
 
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakewright.sinks import Sink
 from lakewright.sources.tables import SourceTable, small_frame
+from lakewright.streaming.runner import RunPolicy
 from tests.odd_rows import write_table
 
+AT_ONCE = RunPolicy(pause_seconds=0)
+
 
 def frame(spark: SparkSession, table: SourceTable, rows: Sequence[dict | tuple]) -> DataFrame:
     """Rows of a source table. Columns that a dict lacks are null."""
@@ -29,6 +34,19 @@ def failing(rows: DataFrame) -> DataFrame:
     return rows.repartition(2).where(F.raise_error(F.spark_partition_id().cast("string")).isNull())
 
 
+def job_failure():
+    """Expects the error of a job on `failing` rows."""
+    return pytest.raises(Exception, match="USER_RAISED_EXCEPTION")
+
+
+def write_text_files(folder: Path, lines: Sequence[tuple]) -> str:
+    """Write rows of (file_name, line_no, line_text) as real files, and return the folder."""
+    folder.mkdir(exist_ok=True)
+    for name, of_file in groupby(sorted(lines), key=lambda line: line[0]):
+        (folder / name).write_text("".join(f"{line[2]}\n" for line in of_file), encoding="utf-8")
+    return str(folder)
+
+
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 

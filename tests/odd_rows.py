@@ -116,8 +116,9 @@ def country_inflation() -> list[tuple]:
         return code, name, region, "", None, indicator, "Prices", year, value
 
     return [
-        *[rate("AL", *pair) for pair in [(2015, 2.0), (2016, 3.0), (2016, 3.0), (2017, 0.0), (2018, None), (2019, -1.0)]],
-        *[rate("AL", *pair) for pair in [(2020, 4.0), (2020, 4.5), (2021, -100.0), (2022, 900.0), (2024, 1.0), (2025, 9.0)]],
+        *[rate("AL", *pair) for pair in [(2015, 2.0), (2016, 3.0), (2016, 3.0), (2017, 0.0)]],
+        *[rate("AL", *pair) for pair in [(2018, None), (2019, -1.0), (2020, 4.0), (2020, 4.5)]],
+        *[rate("AL", *pair) for pair in [(2021, -100.0), (2022, 900.0), (2024, 1.0), (2025, 9.0)]],
         *[rate("AL", None, 1.0)] * 2,
         rate("AL", 2015, 7.0, indicator="PPI.ALL", name=" ALAND "),
         rate("AL", 2019, 7.0, indicator=None, name=None),
@@ -144,7 +145,8 @@ def inflation_csv() -> list[tuple]:
         {
             "a.csv": [
                 header,
-                *[line("2015", rate) for rate in ("1", "+.5", "5.", "-2E-1", '"3,5"', "1e999", "NaN", "1d", " 1", "..")],
+                *[line("2015", rate) for rate in ("1", "+.5", "5.", "-2E-1")],
+                *[line("2015", rate) for rate in ('"3,5"', "1e999", "NaN", "1d", " 1", "..")],
                 *[line(year, "1") for year in ("0", "65535", "65536", "0000000000002017", "-1", "", "9" * 30, "٢٠")],
                 line("2016", "8"),
                 "",
@@ -223,7 +225,8 @@ def user_responses() -> list[tuple]:
         answer(None, user_document()),
         answer(),
         *['{"error": "busy"}', '{"results": {"a": 1}, "error": "odd"}', '{"results": "none"}', "{}"],
-        *[None, "", "<html>502</html>", "null", f"[{whole}]", whole[:-1], whole + "}", whole + whole, "{'results': []}"],
+        *[None, "", "<html>502</html>", "null", f"[{whole}]"],
+        *[whole[:-1], whole + "}", whole + whole, "{'results': []}"],
     ]
     return [(2**40 + number, JUNE + timedelta(minutes=number), body) for number, body in enumerate(bodies)]
 
@@ -281,7 +284,9 @@ def stored_users() -> list[tuple]:
     ]
 
 
-def envelope(op: str, student: int, lsn: object, name: str | None = "Ana", old: str | None = "Ana", day: object = 2) -> str:
+def envelope(
+    op: str, student: int, lsn: object, name: str | None = "Ana", old: str | None = "Ana", day: object = 2
+) -> str:
     committed = None if day is None else int(datetime(2025, 6, day, tzinfo=UTC).timestamp() * 1000)
     return json.dumps(
         {
@@ -331,7 +336,8 @@ def cdc_messages() -> list[tuple]:
 
 
 def sales_line(**changes: str) -> str:
-    usual = ["North", "Aland", '"Tea, ""loose"""', "Online", "H", "1/2/2025", "1", "01/12/2025", "2", "1.5", "1", "3", "2", "1"]
+    usual = ["North", "Aland", '"Tea, ""loose"""', "Online", "H", "1/2/2025", "1", "01/12/2025"]
+    usual += ["2", "1.5", "1", "3", "2", "1"]
     names = [header.lower().replace(" ", "_") for header in EXPORTED_HEADERS]
     return ",".join((dict(zip(names, usual, strict=True)) | changes).values())
 
@@ -344,8 +350,10 @@ def sales_csv() -> list[tuple]:
                 header,
                 *[sales_line()] * 2,
                 *[sales_line(order_id=text) for text in ("", "-5", str(2**63 - 1), str(2**63), "1.0", " 7", '"1,204"')],
-                *[sales_line(ship_date=text) for text in ("2/29/2024", "2/29/2025", "13/1/2025", "1/2/25", "2025-01-02")],
-                *[sales_line(unit_cost=text) for text in ("-0.50", "1.500", "1.505", "$1", "1e2", "-", ".", "9" * 16, "9" * 17)],
+                *[sales_line(ship_date=text) for text in ("2/29/2024", "2/29/2025", "13/1/2025")],
+                *[sales_line(ship_date=text) for text in ("1/2/25", "2025-01-02")],
+                *[sales_line(unit_cost=text) for text in ("-0.50", "1.500", "1.505", "$1", "1e2")],
+                *[sales_line(unit_cost=text) for text in ("-", ".", "9" * 16, "9" * 17)],
                 sales_line(units_sold="x", order_date="x", total_cost="x"),
                 sales_line(order_id="3", region=" West\\ ", country='""'),
                 sales_line(country='"open'),
@@ -382,8 +390,22 @@ def sales_orders() -> list[dict]:
         *[order(2, ship_date=date(2019, 1, day)) for day in (1, 2, 9)],
         *[order(None, ship_date=None)] * 2,
         {},
-        order(5, region="#1", country=" ÉMBER ", item_type='Pipes, 2" bore', sales_channel="", total_profit=Decimal("1.01")),
-        order(6, region="", country="Nowhere", item_type="two\nlines", ship_date=date(2018, 1, 1), total_revenue=Decimal(0)),
+        order(
+            5,
+            region="#1",
+            country=" ÉMBER ",
+            item_type='Pipes, 2" bore',
+            sales_channel="",
+            total_profit=Decimal("1.01"),
+        ),
+        order(
+            6,
+            region="",
+            country="Nowhere",
+            item_type="two\nlines",
+            ship_date=date(2018, 1, 1),
+            total_revenue=Decimal(0),
+        ),
         order(7, item_type="back\\slash\r", units_sold=-2, order_date=date(2026, 12, 31), total_cost=Decimal("-0.05")),
     ]
 

@@ -32,7 +32,9 @@ from tests.odd_rows import trip
 
 MAY = Month(2025, 5)
 SILVER = f"(SELECT *, epoch_us({DROPOFF}) - epoch_us({PICKUP}) AS micros FROM ({SILVER_TRIPS}))"
-ROUTES = f"SELECT pulocationid, dolocationid, count(*) FROM {SILVER} WHERE pulocationid + dolocationid IS NOT NULL GROUP BY ALL"
+ROUTES = f"""
+    SELECT pulocationid, dolocationid, count(*) FROM {SILVER}
+    WHERE pulocationid + dolocationid IS NOT NULL GROUP BY ALL"""
 
 
 def exact(statement: str, tables_dir: str) -> list[tuple]:
@@ -93,7 +95,9 @@ def test_heavy_routes(spark, tables_dir):
 
 
 def test_heavy_routes_among_more_routes_than_counters(spark):
-    rides = spark.range(300_000).selectExpr("1L AS pulocationid", "if(id % 2 = 0, -id, 3000 div (id % 997 + 1)) AS dolocationid")
+    rides = spark.range(300_000).selectExpr(
+        "1L AS pulocationid", "if(id % 2 = 0, -id, 3000 div (id % 997 + 1)) AS dolocationid"
+    )
     assert_heavy_routes(heavy_routes(rides).collect(), rows_of(rides.groupBy(rides.columns).count()))
 
 
@@ -113,7 +117,8 @@ def test_emails_of_a_range_count_once(spark):
         "timestampadd(DAY, id % 3, timestamp_ntz'2025-06-01') AS msg_ts",
         "CAST(to_json(struct(id % 20_000 AS email)) AS binary) AS msg_value",
     )
-    estimate = topic_audit.emails_between(topic_audit.daily_email_sketches(messages), date(2025, 6, 1), date(2025, 6, 2))
+    sketches = topic_audit.daily_email_sketches(messages)
+    estimate = topic_audit.emails_between(sketches, date(2025, 6, 1), date(2025, 6, 2))
     assert estimate.first().emails == pytest.approx(20_000, rel=0.05)
 
 
@@ -159,7 +164,8 @@ def test_travel_times(spark, tables_dir):
         SELECT pulocationid, dolocationid, quantile_disc(micros // 1000000, 0.5) FROM {SILVER}
         WHERE pulocationid <> dolocationid AND micros // 1000000 BETWEEN 1 AND 10800
         GROUP BY ALL HAVING count(*) >= 3"""
-    assert_same_rows(trips.zone_travel_times(spark, tables_dir), brute_force.shortest_paths(exact(statement, tables_dir)))
+    expected = brute_force.shortest_paths(exact(statement, tables_dir))
+    assert_same_rows(trips.zone_travel_times(spark, tables_dir), expected)
 
 
 def test_demand_clusters(spark, training_dir):
@@ -176,16 +182,19 @@ def test_demand_clusters(spark, training_dir):
     assert distance == pytest.approx(to_means[cluster, range(len(cluster))])
     assert distance == pytest.approx(to_means.min(0))
     quarter = np.array([np.bincount(np.array(found) // 6).argmax() for found in hours.values()])
-    assert (distance**2).sum() <= sum(profiles[quarter == q].var(0).sum() * (quarter == q).sum() for q in set(quarter)) + 1e-12
+    by_quarter = sum(profiles[quarter == q].var(0).sum() * (quarter == q).sum() for q in set(quarter))
+    assert (distance**2).sum() <= by_quarter + 1e-12
 
 
 def test_demand_forecast_beats_last_week(spark, training_dir):
     counts = dict(exact(f"SELECT (pulocationid, trip_date), count(*) FROM {SILVER} GROUP BY ALL", training_dir))
     known = {zone for zone, day in counts if zone and day and date(2024, 6, 1) <= day <= date(2025, 4, 30)}
     found = trips.zone_demand_forecast(spark, training_dir).collect()
-    assert sorted(row[:2] for row in found) == [(zone, date(2025, 5, day + 1)) for zone in sorted(known) for day in range(31)]
+    may = [date(2025, 5, day + 1) for day in range(31)]
+    assert sorted(row[:2] for row in found) == [(zone, day) for zone in sorted(known) for day in may]
     for zone, day, actual, baseline, forecast in found:
-        assert (actual, baseline) == (counts.get((zone, day), 0), counts.get((zone, date(2025, 4, 24 + (day.day - 1) % 7)), 0))
+        same_weekday = date(2025, 4, 24 + (day.day - 1) % 7)
+        assert (actual, baseline) == (counts.get((zone, day), 0), counts.get((zone, same_weekday), 0))
         assert 0 <= forecast < math.inf
     actual, baseline, forecast = np.array([row[2:] for row in found]).T
     assert np.linalg.norm(forecast - actual) <= 0.9 * np.linalg.norm(baseline - actual)
@@ -202,7 +211,8 @@ def test_demand_forecast_does_not_see_the_future(spark, small_dir):
 
 def test_fare_model_halves_the_error(spark, training_dir):
     ((usual, scored),) = exact(
-        f"SELECT median(fare_amount) FILTER ((year, month) < (2025, 5)), count(*) FILTER (month = 5) FROM {SILVER}", training_dir
+        f"SELECT median(fare_amount) FILTER ((year, month) < (2025, 5)), count(*) FILTER (month = 5) FROM {SILVER}",
+        training_dir,
     )
     fare, predicted = columns_of(trips.trip_fare_model(spark, training_dir), "fare_amount", "predicted_fare")
     assert len(fare) == scored
@@ -262,7 +272,8 @@ def test_planted_faults_get_high_anomaly_scores(spark, sample_dir):
         "unexplained": {"total_amount": usual["total_amount"] + 30},
         "pace": {DROPOFF: usual[PICKUP] + 100 * (usual[DROPOFF] - usual[PICKUP])},
     }
-    planted = frame(spark, TAXI_TRIPS, [usual | change | {"store_and_fwd_flag": name} for name, change in faults.items()])
+    faulty = [usual | change | {"store_and_fwd_flag": name} for name, change in faults.items()]
+    planted = frame(spark, TAXI_TRIPS, faulty)
     scored = predictions.anomaly_scores(bronze.union(planted)).collect()
     scores = np.array([row.anomaly_score for row in scored])
     assert len(scored) == bronze.count() + len(faults) and np.isfinite(scores).all()
@@ -290,7 +301,9 @@ def test_inflation_forecast_beats_the_median(spark, training_dir):
 def test_inflation_forecast_does_not_see_its_own_year(spark, small_dir):
     rates = series.yearly_rates(COUNTRY_INFLATION.read(spark, small_dir))
     altered = rates.withColumn("inflation_rate", F.expr("if(year >= 2021, 500, inflation_rate)"))
-    before, after = (series.forecast(given, 2019).where("year <= 2021").drop("inflation_rate") for given in (rates, altered))
+    before, after = (
+        series.forecast(given, 2019).where("year <= 2021").drop("inflation_rate") for given in (rates, altered)
+    )
     assert_same_rows(after, before)
 
 

@@ -76,7 +76,8 @@ def test_csv_fields_round_trip(apply):
     csv.writer(written).writerows(records)
     lines = written.getvalue().splitlines()
     assert apply(lambda line: F.transform(csv_text.raw_fields(line), csv_text.unquoted), lines) == records
-    assert apply(lambda fields: F.array_join(F.transform(fields, csv_text.quoted), ","), records, "array<string>") == lines
+    rewritten = apply(lambda fields: F.array_join(F.transform(fields, csv_text.quoted), ","), records, "array<string>")
+    assert rewritten == lines
 
 
 def test_open_quotes_give_no_fields(apply):
@@ -91,10 +92,9 @@ def test_cents_follow_the_decimal_digits(apply):
 
 def test_durations_ignore_summer_time(apply):
     start = datetime(2025, 3, 9, 2, 30)
-    spans = [timedelta(hours=1), timedelta(microseconds=-1), timedelta(days=200_000, microseconds=7), -timedelta(240, 1, 5)]
-    micros = apply(
-        lambda end: times.micros_between(times.clock_literal(start), end), [start + span for span in spans], "timestamp_ntz"
-    )
+    spans = [timedelta(hours=1), timedelta(microseconds=-1), timedelta(200_000, 0, 7), -timedelta(240, 1, 5)]
+    ends = [start + span for span in spans]
+    micros = apply(lambda end: times.micros_between(times.clock_literal(start), end), ends, "timestamp_ntz")
     assert micros == [span // timedelta(microseconds=1) for span in spans]
 
 

@@ -72,7 +72,9 @@ def test_lookup_join_equals_a_plain_join(spark, skewed, setting, how, threshold)
     assert_same_rows(lookup_join(skewed, lookup, ["key"], how), skewed.join(lookup, "key", how))
 
 
-@pytest.mark.parametrize(("threshold", "size"), [("-1", -1), ("10485760b", 10 << 20), ("64MB", 64 << 20), ("1g", 1 << 30)])
+@pytest.mark.parametrize(
+    ("threshold", "size"), [("-1", -1), ("10485760b", 10 << 20), ("64MB", 64 << 20), ("1g", 1 << 30)]
+)
 def test_broadcast_limit(spark, setting, threshold, size):
     setting("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert broadcast_limit(spark) == size
@@ -87,7 +89,8 @@ def test_copies_are_numbered_across_blocks(spark):
 def test_checks_count_and_show_their_failures(spark):
     rows = small_frame(spark, [(1, 5), (1, 0), (None, None), (None, 2), (2, 1)], "key int, amount int")
     positive, unique = checks.Holds("positive", "amount > 0"), checks.Unique("unique", ("key",))
-    every = [positive, checks.not_null("keyed", "key"), unique, checks.Unique("unique_if_set", ("key",), skip_nulls=True)]
+    unique_if_set = checks.Unique("unique_if_set", ("key",), skip_nulls=True)
+    every = [positive, checks.not_null("keyed", "key"), unique, unique_if_set]
     assert rows_of(checks.check_report(rows, every)) == [
         ("keyed", 5, 2, 0, False),
         ("positive", 5, 1, 1, False),
