@@ -21,8 +21,12 @@ from lakewright.workspace import new_folder
 RESTORED_MOMENTS = (datetime(2025, 6, 8), datetime(2025, 6, 15), datetime(2025, 6, 29))
 
 
+def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return CDC_MESSAGES.read(spark, tables_dir, spread_by="msg_offset")
+
+
 def _envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_envelopes(CDC_MESSAGES.read(spark, tables_dir))
+    return read_envelopes(_messages(spark, tables_dir))
 
 
 def _changes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,7 +59,7 @@ def cdc_table_allowlist(spark: SparkSession, tables_dir: str, allowed: Sequence[
     """
     root, load = new_folder(spark, "forwarded"), CDC_MESSAGES.name
     destinations = {name: AppendTable(spark, f"{root}/{quote(name, safe='')}") for name in allowed}
-    counts = feed.forward_tables(CDC_MESSAGES.read(spark, tables_dir), destinations, load)
+    counts = feed.forward_tables(_messages(spark, tables_dir), destinations, load)
     return feed.confirm_forwarded(counts, destinations, load)
 
 
@@ -65,7 +69,7 @@ def cdc_lag_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     Per topic and day of arrival: the exact longest lag in milliseconds and the estimated median, 95th and 99th
     percentile.
     """
-    return feed.lag_quantiles(CDC_MESSAGES.read(spark, tables_dir))
+    return feed.lag_quantiles(_messages(spark, tables_dir))
 
 
 def student_change_events(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,6 +16,10 @@ from lakewright.sinks.snapshot_table import SnapshotTable
 from lakewright.workspace import new_folder
 
 
+def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return INFLATION_CSV.read(spark, tables_dir, spread_by="line_no")
+
+
 def _rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return series.yearly_rates(COUNTRY_INFLATION.read(spark, tables_dir))
 
@@ -27,7 +31,7 @@ def inflation_csv_import(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     root = new_folder(spark, "inflation")
     table, rejected = SnapshotTable(spark, f"{root}/country_inflation"), SnapshotTable(spark, f"{root}/rejected_lines")
-    return import_release(INFLATION_CSV.read(spark, tables_dir), table, rejected)
+    return import_release(_lines(spark, tables_dir), table, rejected)
 
 
 def inflation_warehouse_run(spark: SparkSession, tables_dir: str, load_time: datetime = RUN_TIME) -> DataFrame:
@@ -96,7 +100,7 @@ def inflation_release_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     Returns the series with the old rate beside the new, each 'inserted', 'kept', 'confirmed' or 'revised'.
     """
     stored = SnapshotTable(spark, new_folder(spark, "inflation_series")).start_as(_rates(spark, tables_dir))
-    return merge_release(INFLATION_CSV.read(spark, tables_dir), stored)
+    return merge_release(_lines(spark, tables_dir), stored)
 
 
 def inflation_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:

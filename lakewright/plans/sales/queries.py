@@ -13,6 +13,10 @@ from lakewright.sinks.snapshot_table import SnapshotTable
 from lakewright.workspace import new_folder
 
 
+def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return SALES_CSV.read(spark, tables_dir, spread_by="line_no")
+
+
 def sales_csv_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append the waiting exports to a copy of the sales table.
 
@@ -21,7 +25,7 @@ def sales_csv_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = new_folder(spark, "sales")
     sales = SnapshotTable(spark, f"{root}/sales").start_as(SALES_ORDERS.read(spark, tables_dir))
     rejected = AppendTable(spark, f"{root}/rejected_lines")
-    loading.load_exports(SALES_CSV.read(spark, tables_dir), sales, rejected, f"{root}/renamed", SALES_CSV.name)
+    loading.load_exports(_lines(spark, tables_dir), sales, rejected, f"{root}/renamed", SALES_CSV.name)
     return sales.read()
 
 
@@ -33,7 +37,7 @@ def sales_order_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = new_folder(spark, "sales")
     sales = SnapshotTable(spark, f"{root}/sales").start_as(SALES_ORDERS.read(spark, tables_dir))
     rejected = AppendTable(spark, f"{root}/rejected_lines")
-    return loading.upsert_orders(SALES_CSV.read(spark, tables_dir), sales, rejected, SALES_CSV.name)
+    return loading.upsert_orders(_lines(spark, tables_dir), sales, rejected, SALES_CSV.name)
 
 
 def sales_csv_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -41,7 +45,7 @@ def sales_csv_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The first that applies counts: 'repeated_header', 'field_count', 'bad_integer', 'bad_date' or 'bad_amount'.
     """
-    rejected = rejected_lines(read_orders(SALES_CSV.read(spark, tables_dir)))
+    rejected = rejected_lines(read_orders(_lines(spark, tables_dir)))
     return SnapshotTable(spark, new_folder(spark, "rejected_lines")).replace(rejected)
 
 

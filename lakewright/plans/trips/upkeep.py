@@ -13,6 +13,7 @@ from lakewright.plans.trips.months import FEED, Month, file_month_number, in_mon
 from lakewright.plans.trips.published_files import read_month_folders
 from lakewright.sinks.snapshot_table import SnapshotTable
 from lakewright.sources.object_store import list_objects
+from lakewright.workspace import store
 
 TARGET_FILE_BYTES = 256 * 1024 * 1024
 LAKE_ORDER = ("pulocationid", PICKUP)
@@ -81,6 +82,11 @@ def unify_layouts(folder: str, bronze: SnapshotTable) -> DataFrame:
     )
 
 
+def _filed_by_pickup(trips: DataFrame) -> DataFrame:
+    renamed = trips.withColumnsRenamed({"year": "file_year", "month": "file_month"})
+    return renamed.withColumns({"year": F.year(PICKUP), "month": F.month(PICKUP)})
+
+
 def refile_by_pickup(trips: DataFrame, lake_root: str, quarantine: SnapshotTable) -> DataFrame:
     """Write a lake whose folders are pickup months; each row keeps its `file_year` and `file_month`.
 
@@ -89,18 +95,17 @@ def refile_by_pickup(trips: DataFrame, lake_root: str, quarantine: SnapshotTable
     """
     known = list(rows_per_month(trips))
     pickup_month = month_number_of(PICKUP)
+    months_late = file_month_number() - pickup_month
     has_home = F.coalesce(pickup_month.isin([month.number for month in known]), F.lit(False))
 
-    lake = TripLake(trips.sparkSession, lake_root, REFILED_DDL)
-    refiled = trips.where(has_home).withColumnsRenamed({"year": "file_year", "month": "file_month"})
-    refiled = refiled.withColumns({"year": F.year(PICKUP), "month": F.month(PICKUP)})
     # Only the few rows that change their month are shuffled. Left in place, they would make countless tiny files.
-    stays = (F.col("year") == F.col("file_year")) & (F.col("month") == F.col("file_month"))
-    lake.write(refiled.where(stays).union(refiled.where(~stays).hint("rebalance", *FILE_MONTH)), known)
-    set_aside = quarantine.replace(trips.where(~has_home))
+    misfiled = store(trips.where(~months_late.eqNullSafe(0))).rows
+    moved = _filed_by_pickup(misfiled.where(has_home)).hint("rebalance", *FILE_MONTH)
+    lake = TripLake(trips.sparkSession, lake_root, REFILED_DDL)
+    lake.write(_filed_by_pickup(trips.where(months_late == 0)).union(moved), known)
+    set_aside = quarantine.replace(misfiled.where(~has_home))
 
     filed = lake.read(known).select(F.col("file_year").alias("year"), F.col("file_month").alias("month"), PICKUP)
-    months_late = file_month_number() - pickup_month
     found = filed.withColumn("status", F.when(months_late == 0, "on_time").otherwise("moved")).unionByName(
         set_aside.select(*FILE_MONTH, PICKUP, F.lit("set_aside").alias("status"))
     )

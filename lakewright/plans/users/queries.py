@@ -20,6 +20,18 @@ from lakewright.streaming.runner import RunPolicy
 from lakewright.workspace import new_folder
 
 
+def _responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return USER_RESPONSES.read(spark, tables_dir, spread_by="response_id")
+
+
+def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return USER_MESSAGES.read(spark, tables_dir, spread_by="msg_offset")
+
+
+def _message_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return USER_MESSAGES.stream(spark, tables_dir, spread_by="msg_offset")
+
+
 def _users_table(spark: SparkSession, tables_dir: str) -> SnapshotTable:
     return SnapshotTable(spark, new_folder(spark, "users")).start_as(STORED_USERS.read(spark, tables_dir))
 
@@ -27,7 +39,8 @@ def _users_table(spark: SparkSession, tables_dir: str) -> SnapshotTable:
 def _published_topic(spark: SparkSession, tables_dir: str) -> AppendTable:
     root = new_folder(spark, "publish")
     topic, skipped = streams.topic_table(spark, f"{root}/{USER_TOPIC}"), AppendTable(spark, f"{root}/skipped_responses")
-    streams.publish_users(USER_RESPONSES.stream(spark, tables_dir), topic, skipped, f"{root}/_checkpoint", RunPolicy())
+    landed = USER_RESPONSES.stream(spark, tables_dir, spread_by="response_id")
+    streams.publish_users(landed, topic, skipped, f"{root}/_checkpoint", RunPolicy())
     return topic
 
 
@@ -54,7 +67,7 @@ def user_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     One row per valid message, resent ones each time. Invalid messages are kept apart and fields beyond the table's
     are dropped.
     """
-    return _created_users(USER_MESSAGES.stream(spark, tables_dir))
+    return _created_users(_message_stream(spark, tables_dir))
 
 
 def user_fetch_to_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -72,7 +85,7 @@ def user_enrich_and_save(spark: SparkSession, tables_dir: str, run_time: datetim
     """
     root = new_folder(spark, "enrich")
     users, rejected = SnapshotTable(spark, f"{root}/users"), AppendTable(spark, f"{root}/rejected_responses")
-    fetched = USER_RESPONSES.read(spark, tables_dir)
+    fetched = _responses(spark, tables_dir)
     return keyed_table.save_fetched_users(fetched, users, rejected, run_time.isoformat(), run_time)
 
 
@@ -81,7 +94,7 @@ def user_documents_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Values stay text as they were sent. Missing fields are null, and so is an address that lacks a part.
     """
-    return responses.flatten_all(USER_RESPONSES.read(spark, tables_dir))
+    return responses.flatten_all(_responses(spark, tables_dir))
 
 
 def user_signup_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -89,7 +102,7 @@ def user_signup_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Only users with readable dates of birth and registration count. Addresses are compared without regard to case.
     """
-    return responses.signup_cohorts(USER_RESPONSES.read(spark, tables_dir))
+    return responses.signup_cohorts(_responses(spark, tables_dir))
 
 
 def user_response_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -97,7 +110,7 @@ def user_response_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The first that applies counts: 'malformed', 'no_results', 'missing_field' or 'bad_dob', each with a `detail`.
     """
-    judged = responses.first_users(USER_RESPONSES.read(spark, tables_dir), need_birth_date=True)
+    judged = responses.first_users(_responses(spark, tables_dir), need_birth_date=True)
     quarantine = SnapshotTable(spark, new_folder(spark, "rejected_responses"))
     return quarantine.replace(responses.rejected_responses(judged)).drop("body")
 
@@ -109,7 +122,7 @@ def user_message_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     root = new_folder(spark, "messages")
     valid, invalid = AppendTable(spark, f"{root}/valid"), AppendTable(spark, f"{root}/invalid")
-    split_messages(USER_MESSAGES.read(spark, tables_dir), valid, invalid, USER_TOPIC)
+    split_messages(_messages(spark, tables_dir), valid, invalid, USER_TOPIC)
     size = F.octet_length("msg_value").cast("bigint").alias("value_bytes")
     return invalid.read().select("msg_partition", "msg_offset", "reason", "missing_fields", size)
 
@@ -121,7 +134,7 @@ def user_keyed_insert(spark: SparkSession, tables_dir: str, run_time: datetime =
     """
     root = new_folder(spark, "insert")
     refused, unusable = AppendTable(spark, f"{root}/refused"), AppendTable(spark, f"{root}/unusable")
-    messages, users = USER_MESSAGES.read(spark, tables_dir), _users_table(spark, tables_dir)
+    messages, users = _messages(spark, tables_dir), _users_table(spark, tables_dir)
     return keyed_table.insert_users(messages, users, refused, unusable, run_time.isoformat(), run_time)
 
 
@@ -130,7 +143,7 @@ def user_upsert(spark: SparkSession, tables_dir: str, run_time: datetime = RUN_T
 
     Returns the table, each row 'inserted', 'updated' or 'unchanged'. A field that a message lacks keeps its value.
     """
-    messages = USER_MESSAGES.read(spark, tables_dir)
+    messages = _messages(spark, tables_dir)
     return keyed_table.upsert_users(messages, _users_table(spark, tables_dir), run_time).drop("age")
 
 
@@ -147,7 +160,7 @@ def user_stream_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Names and address are those of the user's first message; later ones only add to the count and to `last_seen`.
     """
-    return streams.track_first_messages(USER_MESSAGES.stream(spark, tables_dir), new_folder(spark, "first_messages"))
+    return streams.track_first_messages(_message_stream(spark, tables_dir), new_folder(spark, "first_messages"))
 
 
 def user_stream_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -155,7 +168,7 @@ def user_stream_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     A session is a run of messages in one partition without a silence of more than five minutes.
     """
-    return streams.track_sessions(USER_MESSAGES.stream(spark, tables_dir), new_folder(spark, "sessions"))
+    return streams.track_sessions(_message_stream(spark, tables_dir), new_folder(spark, "sessions"))
 
 
 def user_stream_known_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -163,7 +176,7 @@ def user_stream_known_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Known means that the id is in the users table, which the stream doesn't change.
     """
-    messages, users = USER_MESSAGES.stream(spark, tables_dir), STORED_USERS.read(spark, tables_dir)
+    messages, users = _message_stream(spark, tables_dir), STORED_USERS.read(spark, tables_dir)
     return streams.track_known_counts(messages, users, new_folder(spark, "known_counts"))
 
 
@@ -181,7 +194,7 @@ def user_message_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame
 
     One row per top-level field and JSON type. Where `in_reader_schema` is false, data is being dropped on reading.
     """
-    return topic_audit.schema_drift(USER_MESSAGES.read(spark, tables_dir))
+    return topic_audit.schema_drift(_messages(spark, tables_dir))
 
 
 def user_distinct_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -189,7 +202,7 @@ def user_distinct_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The estimates have a standard error of about 1%; the count of messages is exact.
     """
-    sketches = topic_audit.daily_email_sketches(USER_MESSAGES.read(spark, tables_dir))
+    sketches = topic_audit.daily_email_sketches(_messages(spark, tables_dir))
     return topic_audit.distinct_emails(SnapshotTable(spark, new_folder(spark, "email_sketches")).replace(sketches))
 
 
@@ -198,7 +211,7 @@ def user_fuzzy_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     An account is a user's last message. Every pair within two edits is found, however common the date.
     """
-    return identity.fuzzy_matches(USER_MESSAGES.read(spark, tables_dir))
+    return identity.fuzzy_matches(_messages(spark, tables_dir))
 
 
 def user_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -206,4 +219,4 @@ def user_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     One row per id, with the smallest id and the size of the group that chains of such links connect it to.
     """
-    return identity.identity_clusters(USER_MESSAGES.read(spark, tables_dir))
+    return identity.identity_clusters(_messages(spark, tables_dir))

@@ -12,6 +12,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Cached rows are read twice and dropped, which doesn't repay compressing them.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

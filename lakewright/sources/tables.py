@@ -15,6 +15,8 @@ from lakewright.files import Files, escape_glob
 from lakewright.session import parallelism
 
 BATCH_BYTES_PER_TASK = 128 * 1024**2
+# Less compressed text than this is parsed faster than a task can be started for it.
+MIN_SPREAD_BYTES = 64 * 1024
 
 
 @dataclass(frozen=True)
@@ -33,18 +35,32 @@ class SourceTable:
             raise MissingInputError(f"upstream table {self.name} is missing: nothing at {path}")
         return path
 
-    def read(self, spark: SparkSession, tables_dir: str) -> DataFrame:
-        """Read the table from a folder of tables."""
-        return self.read_path(spark, f"{tables_dir}/{self.name}.parquet")
+    def _spread(self, rows: DataFrame, path: str, column: str | None) -> DataFrame:
+        spark = rows.sparkSession
+        cores = spark.sparkContext.defaultParallelism
+        if column is None or self.read_path(spark, path).rdd.getNumPartitions() >= cores:
+            return rows
+        tasks = min(cores, Files(spark).size(path) // MIN_SPREAD_BYTES)
+        return rows.repartition(tasks, column) if tasks > 2 else rows
+
+    def read(self, spark: SparkSession, tables_dir: str, spread_by: str | None = None) -> DataFrame:
+        """Read the table from a folder of tables.
+
+        A small table has fewer splits than there are cores, which would leave most of them idle during costly parsing.
+        With `spread_by` its rows are dealt out by that column. A table with enough splits is never shuffled.
+        """
+        path = f"{tables_dir}/{self.name}.parquet"
+        return self._spread(self.read_path(spark, path), path, spread_by)
 
     def read_path(self, spark: SparkSession, path: str) -> DataFrame:
         """Read the table from a place of any name."""
         return spark.read.schema(self.schema).parquet(self._existing(spark, path))
 
-    def stream(self, spark: SparkSession, tables_dir: str) -> DataFrame:
-        """The table as a stream of its files. A stream takes a single file only in the form of a pattern."""
-        self._existing(spark, f"{tables_dir}/{self.name}.parquet")
-        return self.watch(spark, f"{escape_glob(str(tables_dir))}/{{{self.name}.parquet}}")
+    def stream(self, spark: SparkSession, tables_dir: str, spread_by: str | None = None) -> DataFrame:
+        """Like `read`, as a stream of the table's files. A stream takes a single file only in the form of a pattern."""
+        path = self._existing(spark, f"{tables_dir}/{self.name}.parquet")
+        pattern = f"{escape_glob(str(tables_dir))}/{{{self.name}.parquet}}"
+        return self._spread(self.watch(spark, pattern), path, spread_by)
 
     def watch(self, spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
         """A stream of the Parquet files in `folder`, the existing ones first, each read once."""

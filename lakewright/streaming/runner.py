@@ -1,6 +1,7 @@
 """Run a stream from its checkpoint, batch by batch, and restart it a bounded number of times."""
 
 import logging
+import math
 import time
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -13,7 +14,7 @@ from lakewright.workspace import scratch_scope
 
 log = logging.getLogger(__name__)
 
-POLL_SECONDS = 0.05
+POLL_SECONDS = 1
 
 BatchHandler = Callable[[DataFrame, str], object]
 
@@ -32,33 +33,28 @@ class RunPolicy:
     interval: str | None = None
 
 
-def _start(stream: DataFrame, handle: BatchHandler, checkpoint: str, interval: str | None) -> StreamingQuery:
-    def handle_as_load(batch: DataFrame, batch_id: int) -> None:
+class _Run:
+    """Hands a stream's batches to `handle` until the time is up. After that it refuses them, so none is cut short."""
+
+    def __init__(self, handle: BatchHandler, time_limit_seconds: float | None):
+        self.handle = handle
+        self.deadline = math.inf if time_limit_seconds is None else time.monotonic() + time_limit_seconds
+        self.is_over = False
+
+    def take_batch(self, batch: DataFrame, batch_id: int) -> None:
+        if self.is_over:
+            raise TimeoutError("the run's time is up; this batch is left to the next run")
         # Batch ids start again with a new checkpoint, so the name holds the id that is kept in the checkpoint.
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         with scratch_scope(batch.sparkSession):
-            handle(batch, f"{query_id}-{batch_id}")
-
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return stream.writeStream.foreachBatch(handle_as_load).trigger(**trigger).start(checkpointLocation=checkpoint)
-
-
-def _finished_batch(query: StreamingQuery) -> int | None:
-    progress = query.lastProgress
-    return None if progress is None else progress.batchId
-
+            self.handle(batch, f"{query_id}-{batch_id}")
+        if time.monotonic() > self.deadline:
+            self.is_over = True
 
-def _await(query: StreamingQuery, deadline: float | None) -> None:
-    """Wait until the query ends or, once the deadline has passed, until it has finished the batch in hand."""
-    if deadline is None:
-        query.awaitTermination()
-        return
-    ended = query.awaitTermination(max(deadline - time.monotonic(), POLL_SECONDS))
-    finished_at_deadline = _finished_batch(query)
-    while not ended and _finished_batch(query) == finished_at_deadline:
-        if finished_at_deadline is not None and not query.status["isTriggerActive"]:
-            return
-        ended = query.awaitTermination(POLL_SECONDS)
+    def wait_for(self, query: StreamingQuery) -> None:
+        while not self.is_over and not query.awaitTermination(POLL_SECONDS):
+            if time.monotonic() > self.deadline and query.status["message"].startswith("Waiting"):
+                self.is_over = True
 
 
 def run_stream(stream: DataFrame, handle: BatchHandler, checkpoint: str, policy: RunPolicy = RunPolicy()) -> int:
@@ -67,19 +63,21 @@ def run_stream(stream: DataFrame, handle: BatchHandler, checkpoint: str, policy:
     An error in `handle` fails the attempt, and the next one replays the batch under the same `load` name, which
     is how sinks recognise it. The last attempt's error is raised.
     """
-    limit = policy.time_limit_seconds
-    deadline = None if limit is None else time.monotonic() + limit
+    run = _Run(handle, policy.time_limit_seconds)
+    trigger = {"processingTime": policy.interval} if policy.interval else {"availableNow": True}
+    writer = stream.writeStream.foreachBatch(run.take_batch).trigger(**trigger).option("checkpointLocation", checkpoint)
     attempt = 1
     while True:
-        query = _start(stream, handle, checkpoint, policy.interval)
+        query = writer.start()
         try:
-            _await(query, deadline)
+            run.wait_for(query)
             return attempt
-        except StreamingQueryException as error:
+        except StreamingQueryException:
+            if run.is_over:
+                return attempt
             if attempt >= policy.attempts:
                 raise
-            cause = error.getCondition()
-            log.warning("attempt %d of the stream failed (%s); next in %s s", attempt, cause, policy.pause_seconds)
+            log.warning("attempt %d of the stream failed; next in %s s", attempt, policy.pause_seconds, exc_info=True)
         finally:
             query.stop()
         time.sleep(policy.pause_seconds)

@@ -115,7 +115,7 @@ def test_distinct_emails(spark, tables_dir):
 def test_emails_of_a_range_count_once(spark):
     messages = spark.range(90_000).selectExpr(
         "timestampadd(DAY, id % 3, timestamp_ntz'2025-06-01') AS msg_ts",
-        "CAST(to_json(struct(id % 20_000 AS email)) AS binary) AS msg_value",
+        "CAST(to_json(struct(id % 20000 AS email)) AS binary) AS msg_value",
     )
     sketches = topic_audit.daily_email_sketches(messages)
     estimate = topic_audit.emails_between(sketches, date(2025, 6, 1), date(2025, 6, 2))

@@ -7,6 +7,7 @@ import pytest
 from lakewright.operators.joins import lookup_join
 from lakewright.operators.quarantine import accepted
 from lakewright.plans.changes import queries as changes
+from lakewright.plans.changes.state import STUDENT_BASE
 from lakewright.plans.inflation.releases import INFLATION_CSV, read_release
 from lakewright.plans.inflation.series import series_rows
 from lakewright.plans.sales.csv_format import SALES_CSV, read_orders
@@ -56,6 +57,15 @@ def test_reports_take_one_scan_without_joins_or_python(spark, small_dir, query):
     assert not re.search("Join|Cartesian|Python|SinglePartition", plan)
 
 
+def test_only_a_table_with_few_splits_is_spread_for_parsing(spark, tmp_path, setting):
+    cores = spark.sparkContext.defaultParallelism
+    students = spark.range(0, 20_000, 1, 1).selectExpr("id", "sha1(string(id)) AS name")
+    students.write.parquet(str(tmp_path / "student_base.parquet"))
+    assert ("Exchange" in physical_plan(STUDENT_BASE.read(spark, str(tmp_path), spread_by="id"))) == (cores > 2)
+    setting("spark.sql.files.maxPartitionBytes", "1000")
+    assert "Exchange" not in physical_plan(STUDENT_BASE.read(spark, str(tmp_path), spread_by="id"))
+
+
 def test_filters_do_not_parse_a_line_again(spark, small_dir):
     rates = series_rows(accepted(read_release(INFLATION_CSV.read(spark, small_dir))))
     assert physical_plan(rates).count("from_csv") == 1

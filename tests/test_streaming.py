@@ -49,11 +49,12 @@ def test_the_last_attempts_error_is_raised(run, target):
 
 def test_a_time_limit_leaves_the_rest_to_the_next_run(run, target):
     run(target, RunPolicy(time_limit_seconds=0), files_per_batch=1)
-    assert 0 < target.read().count() < len(STUDENTS)
+    assert target.read().count() == 1
     run(target)
     assert rows_of(target.read()) == STUDENTS
 
 
 def test_a_continuous_run_ends_at_its_time_limit(run, target):
-    run(target, RunPolicy(interval="1 hour", time_limit_seconds=1), files_per_batch=6)
+    for _ in ("with input", "without"):
+        run(target, RunPolicy(interval="1 hour", time_limit_seconds=1), files_per_batch=6)
     assert rows_of(target.read()) == STUDENTS
