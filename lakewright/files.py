@@ -34,6 +34,7 @@ class Files:
         return system.makeQualified(location).toString()
 
     def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at the path."""
         system, location = self._locate(path)
         return system.exists(location)
 
@@ -52,6 +53,7 @@ class Files:
         return system.getContentSummary(location).getLength()
 
     def read_text(self, path: str) -> str:
+        """The content of a small UTF-8 file."""
         system, location = self._locate(path)
         stream = system.open(location)
         try:

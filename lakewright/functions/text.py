@@ -14,6 +14,7 @@ def folded(text: Column) -> Column:
 
 
 def null_if_empty(text: Column) -> Column:
+    """Null for the empty text, and any other text as it is."""
     return F.nullif(text, F.lit(""))
 
 

@@ -50,6 +50,7 @@ def micros_between(start: Column, end: Column) -> Column:
 
 
 def minutes_between(start: Column, end: Column) -> Column:
+    """Unrounded minutes between two clock times."""
     return micros_between(start, end) / MICROS_PER_MINUTE
 
 
@@ -76,6 +77,7 @@ def epoch_micros(clock: Column) -> Column:
 
 
 def hour_start(clock: Column) -> Column:
+    """The beginning of a clock time's hour."""
     return F.timestamp_add("HOUR", F.hour(clock), clock.cast("date").cast("timestamp_ntz"))
 
 
@@ -85,6 +87,7 @@ def instant_micros(text: Column) -> Column:
 
 
 def utc_date(micros: Column) -> Column:
+    """The UTC date of epoch microseconds."""
     return F.date_from_unix_date(floor_div(micros, MICROS_PER_DAY).cast("int"))
 
 

@@ -20,6 +20,7 @@ class Holds:
     condition: str
 
     def failing(self, rows: DataFrame) -> DataFrame:
+        """The rows for which the condition is false."""
         return rows.where(~F.expr(self.condition))
 
 
@@ -32,6 +33,7 @@ class Unique:
     skip_nulls: bool = False
 
     def occurrences(self, rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+        """Each key with its number of `occurrences`, and whether it counts as `repeated`."""
         repeated = F.col("occurrences") > 1
         for column in self.columns if self.skip_nulls else ():
             repeated &= F.col(column).isNotNull()
@@ -46,6 +48,7 @@ Check = Holds | Unique
 
 
 def not_null(name: str, column: str) -> Holds:
+    """A check that the column is set in every row."""
     return Holds(name, f"{column} IS NOT NULL")
 
 

@@ -4,7 +4,7 @@ Each distinct text emits signatures, chosen so that two texts within two edits a
 share a signature are compared.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakewright.operators.joins import lookup_join
@@ -19,52 +19,47 @@ LONGEST_FOR_DELETIONS = 48
 PAIRS_PER_TASK = 1_000_000
 
 
-def _third_signatures(text: str) -> Column:
+def _signed_by_thirds(texts: DataFrame) -> DataFrame:
     """Two edits leave one third of the shorter text whole, and in the longer one it has moved by two at most.
 
     A text emits its own thirds and the places where a third of a shorter partner could be (Li et al., "Pass-Join").
     """
     signatures = []
     for longer_by in range(MAX_EDITS + 1):
-        size = f"(length({text}) - {longer_by})"
+        size = f"(length(text) - {longer_by})"
         for third, shifts in enumerate([[0], range(longer_by - 1, 2), [longer_by]]):
             start, end = (f"int({size} * {cut} div 3)" for cut in (third, third + 1))
-            pieces = [f"substr({text}, {start} + {shift + 1}, {end} - {start})" for shift in shifts]
-            signatures += [f"xxhash64({size}, {third}, {piece})" for piece in pieces]
-    return F.expr(f"array({', '.join(signatures)})")
+            pieces = [f"substr(text, {start} + {shift + 1}, {end} - {start})" for shift in shifts]
+            signatures += [f"xxhash64(block, {size}, {third}, {piece})" for piece in pieces]
+    return texts.selectExpr(f"explode(array({', '.join(signatures)})) AS signature", "block", "text", "rows")
 
 
-def _deletion_signatures(text: str) -> Column:
-    """The text with up to two characters deleted. There are many more of these, but only near texts share one."""
+def _signed_by_deletions(texts: DataFrame) -> DataFrame:
+    """The text with up to two characters deleted. There are many more of these, but only near texts share one.
 
-    def without(whole: Column, place: Column) -> Column:
-        return F.overlay(whole, F.lit(""), place, 1)
-
-    def after_deleting(last: Column) -> Column:
-        rest = without(F.col(text), last)
-        return F.transform(F.sequence(F.lit(1), last - 1), lambda first: F.xxhash64(without(rest, first)))
-
-    # The two places beyond the end delete nothing.
-    return F.flatten(F.transform(F.sequence(F.lit(2), F.length(text) + 2), after_deleting))
+    The two places beyond the end delete nothing. Of a run of equal characters, deleting the first stands for all.
+    """
+    return (
+        texts.selectExpr("*", "explode(sequence(2, length(text) + 2)) AS later")
+        .selectExpr("*", "overlay(text, '', later, 1) AS rest")
+        .selectExpr("*", "explode(sequence(1, later - 1)) AS earlier")
+        .where("earlier = 1 OR substr(rest, earlier, 1) <> substr(rest, earlier - 1, 1)")
+        .selectExpr("xxhash64(block, overlay(rest, '', earlier, 1)) AS signature", "block", "text", "rows")
+    )
 
 
 def _near_texts(texts: DataFrame, crowded_block: int) -> DataFrame:
     """Pairs of different texts (block, text_a, rows_a, text_b, rows_b) within two edits, each pair once."""
     crowded = texts.groupBy("block").agg((F.count("*") > crowded_block).alias("crowded")).where("crowded")
+    texts = lookup_join(texts, crowded, ["block"], "left").repartition(parallelism(texts.sparkSession), "text")
     length, is_crowded = F.length("text"), F.col("crowded").isNotNull()
-    nothing = F.array().cast("array<bigint>")
     # A text just under the length limit may have a partner over it, so it emits both kinds.
-    by_deletions = is_crowded & (length <= LONGEST_FOR_DELETIONS)
-    by_thirds = ~is_crowded | (length > LONGEST_FOR_DELETIONS - MAX_EDITS)
-    signatures = F.array_union(
-        F.when(by_deletions, _deletion_signatures("text")).otherwise(nothing),
-        F.when(by_thirds, _third_signatures("text")).otherwise(nothing),
-    )
-    signed = lookup_join(texts, crowded, ["block"], "left").repartition(parallelism(texts.sparkSession), "text")
-    signed = signed.select("block", F.explode(signatures).alias("signature"), "text", "rows")
-    one, other = (signed.toDF("block", "signature", f"text_{side}", f"rows_{side}") for side in "ab")
+    by_deletions = texts.where(is_crowded & (length <= LONGEST_FOR_DELETIONS))
+    by_thirds = texts.where(~is_crowded | (length > LONGEST_FOR_DELETIONS - MAX_EDITS))
+    signed = _signed_by_deletions(by_deletions).union(_signed_by_thirds(by_thirds))
+    one, other = (signed.toDF("signature", "block", f"text_{side}", f"rows_{side}") for side in "ab")
     return (
-        one.join(other.hint("merge"), ["block", "signature"])
+        one.join(other.hint("merge"), ["signature", "block"])
         .where((F.col("text_a") < F.col("text_b")) & (F.levenshtein("text_a", "text_b", MAX_EDITS) >= 0))
         .drop("signature")
         .distinct()

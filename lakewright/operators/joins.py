@@ -24,6 +24,7 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 
 def fits_broadcast(table: Stored) -> bool:
+    """Whether both the measured bytes and the measured rows are within the session's broadcast threshold."""
     spark = table.rows.sparkSession
     return max(table.row_count * MIN_ROW_BYTES, Files(spark).size(table.path)) <= broadcast_limit(spark)
 

@@ -1,7 +1,7 @@
 """Linear and logistic models. MLlib fits them; a fitted model is a few numbers and scores as a plain expression.
 
-The rows are read once and counted into cells of equal inputs, and all passes of a fit read only the cells. Where
-inputs are rounded, the cost of fitting therefore stops growing with the number of rows.
+The rows are read once and averaged into cells of nearly equal inputs, and all passes of a fit read only the cells.
+So every row counts, and yet the cost of fitting stops growing with the number of rows.
 """
 
 from collections.abc import Mapping, Sequence
@@ -17,6 +17,10 @@ from pyspark.sql import functions as F
 from lakewright.errors import MissingInputError
 from lakewright.workspace import Stored, store
 
+# MLlib pulls all coefficients toward 0 alike, which is meant for rare categories but would bend the slopes too.
+# Numbers are scaled up by this factor, so that their coefficients are too small to feel it.
+NUMBER_SCALE = 100
+
 
 def _slot(name: str, slots: int) -> Column:
     return F.coalesce(F.pmod(name, F.lit(slots)), F.lit(slots)).cast("int")
@@ -28,10 +32,13 @@ class Features:
 
     `categories` are whole-number codes, each with its number of slots. Codes beyond that share slots and null has
     one of its own, so the model's size is fixed whatever the data holds.
+
+    `steps` says for a number how close two values must be to share a cell. Without a step they must be equal.
     """
 
     numbers: Sequence[str]
     categories: Mapping[str, int] = field(default_factory=dict)
+    steps: Mapping[str, float] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
@@ -56,15 +63,19 @@ class LinearModel:
 
 
 def _cells(rows: DataFrame, features: Features, label: Column, weight: Column, keep_labels_apart: bool) -> Stored:
-    """One row per combination of inputs, with its total `weight` and its mean `label`, or one row for each label."""
+    """One row per cell, or per cell and label, with its total `weight` and the means of its numbers and `label`."""
     inputs = [*features.numbers, *features.categories]
     examples = rows.select(*inputs, label.cast("double").alias("label"), weight.cast("double").alias("weight"))
-    total = F.sum("weight").alias("weight")
-    if keep_labels_apart:
-        cells = examples.groupBy(*inputs, "label").agg(total)
-    else:
-        cells = examples.groupBy(*inputs).agg(F.expr("sum(label * weight) / sum(weight) AS label"), total)
-    stored = store(cells, weight=F.sum("weight"))
+
+    def cell_of(name: str) -> Column:
+        step = features.steps.get(name)
+        return (F.rint(F.col(name) / step) if step else F.col(name)).alias(f"{name}_cell")
+
+    averaged = [*features.numbers, "label"]
+    keys = [*features.categories, *map(cell_of, averaged if keep_labels_apart else features.numbers)]
+    means = [F.expr(f"sum({name} * weight) / sum(weight) AS {name}") for name in averaged]
+    cells = examples.groupBy(*keys).agg(*means, F.sum("weight").alias("weight"))
+    stored = store(cells.select(examples.columns), weight=F.sum("weight"))
     if not stored.row_count:
         raise MissingInputError("there are no rows to learn from")
     return stored
@@ -76,17 +87,18 @@ def _with_vector(cells: DataFrame, features: Features) -> DataFrame:
         _slot(name, count).alias(f"{name}_slot", metadata={"ml_attr": {"type": "nominal", "num_vals": count + 1}})
         for name, count in features.categories.items()
     ]
-    cells = cells.select("*", *slots)
+    numbers = {f"{name}_scaled": F.col(name) * NUMBER_SCALE for name in features.numbers}
+    cells = cells.select("*", *slots).withColumns(numbers)
     flags = [f"{name}_flags" for name in features.categories]
     if flags:
         encoder = OneHotEncoder(inputCols=[f"{name}_slot" for name in features.categories], outputCols=flags)
         cells = encoder.setDropLast(False).fit(cells).transform(cells)
-    return VectorAssembler(inputCols=[*features.numbers, *flags], outputCol="features").transform(cells)
+    return VectorAssembler(inputCols=[*numbers, *flags], outputCol="features").transform(cells)
 
 
 def _unpack(fitted, features: Features) -> LinearModel:
     values = iter(fitted.coefficients.toArray().tolist())
-    slopes = {name: next(values) for name in features.numbers}
+    slopes = {name: next(values) * NUMBER_SCALE for name in features.numbers}
     effects = {name: list(islice(values, count + 1)) for name, count in features.categories.items()}
     return LinearModel(fitted.intercept, slopes, effects)
 
@@ -100,7 +112,7 @@ def fit_linear(
     refits: int = 0,
     usual_error: float = 1,
 ) -> LinearModel:
-    """Least squares, with each coefficient pulled toward 0 as if by `prior_rows` rows, which steadies rare categories.
+    """Least squares, with each category's effect pulled toward 0 as if by `prior_rows` rows, to steady rare ones.
 
     Each of the `refits` weights down the rows that the last fit missed by more than `usual_error` (Huber's rule),
     so that a few absurd labels cannot bend the model.

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakewright.locations import read_table
+from lakewright.locations import read_table, snapshot_table
 from lakewright.sinks.snapshot_table import SnapshotTable
+from lakewright.sinks.views import register_in_catalog
 from lakewright.sources.tables import small_frame
 
 
@@ -17,6 +18,11 @@ def read(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path)
 
 
+def register(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Release a table's present version under a name in Spark's catalog, such as analytics.silver_trips."""
+    return register_in_catalog(snapshot_table(spark, path), name)
+
+
 def unused_folders(spark: SparkSession, path: str) -> DataFrame:
     """List the folders of a table's old versions and stopped writes.
 

@@ -41,6 +41,7 @@ class Lakehouse:
         return publish_view(stored, "bronze_trips")
 
     def build_silver(self) -> DataFrame:
+        """Replace silver with the usable trips of bronze."""
         stored = self.silver.replace(silver_trips(self.bronze.read()), **self.bronze.notes())
         return publish_view(stored, "silver_trips")
 

@@ -39,10 +39,12 @@ def is_silver() -> Column:
 
 
 def trip_micros() -> Column:
+    """Microseconds from pickup to dropoff."""
     return micros_between(F.col(PICKUP), F.col(DROPOFF))
 
 
 def trip_minutes() -> Column:
+    """Unrounded minutes from pickup to dropoff."""
     return minutes_between(F.col(PICKUP), F.col(DROPOFF))
 
 
@@ -59,6 +61,7 @@ def silver_trips(bronze: DataFrame) -> DataFrame:
 
 
 def on_known_routes(silver: DataFrame) -> DataFrame:
+    """The trips that have both a pickup and a dropoff zone."""
     return silver.where(F.col("pulocationid").isNotNull() & F.col("dolocationid").isNotNull())
 
 
@@ -78,6 +81,7 @@ def running_totals(silver: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def finish_totals(totals: DataFrame, keys: Sequence[str], *extra: str) -> DataFrame:
+    """Gold from `running_totals`, keeping the `extra` columns."""
     mean_distance = (F.col("total_distance") / F.col("trip_count")).alias("avg_trip_distance")
     return totals.select(*keys, "trip_count", mean_distance, "total_fare", "total_tip", *extra)
 

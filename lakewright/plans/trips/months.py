@@ -15,6 +15,8 @@ PUBLICATION_LAG_MONTHS = 2
 
 
 class Month(NamedTuple):
+    """A calendar month. Months compare in the order of time."""
+
     year: int
     month: int
 
@@ -44,14 +46,17 @@ class Month(NamedTuple):
 
     @property
     def number(self) -> int:
+        """Months since the start of year 0."""
         return self.year * 12 + self.month - 1
 
     @property
     def partition(self) -> str:
+        """The month's folder below a feed, with the month zero-padded."""
         return f"year={self.year}/month={self.month:02d}"
 
     @property
     def folder(self) -> str:
+        """The month's folder below the root of a lake."""
         return f"{FEED}/{self.partition}"
 
     @property
@@ -69,6 +74,7 @@ def month_number(year: Column, month: Column) -> Column:
 
 
 def file_month_number() -> Column:
+    """The month number of the file that brought a trip."""
     return month_number(F.col("year"), F.col("month"))
 
 
@@ -78,6 +84,7 @@ def month_number_of(day: str) -> Column:
 
 
 def year_and_month(number: Column) -> tuple[Column, Column]:
+    """The columns `year` and `month` of a month number."""
     return F.floor(number / 12).cast("int").alias("year"), (F.pmod(number, F.lit(12)) + 1).cast("int").alias("month")
 
 
@@ -93,6 +100,7 @@ def in_months(months: Iterable[Month]) -> Column:
 
 
 def months_before(first: Month) -> Column:
+    """A filter for the file months before `first`."""
     return (F.col("year") < first.year) | ((F.col("year") == first.year) & (F.col("month") < first.month))
 
 

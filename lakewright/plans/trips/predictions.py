@@ -1,7 +1,6 @@
 """Models of fare, duration and tipping. Each learns from the file months before `first_scored` and scores the rest.
 
 The meters' data is dirty, so every input is bounded and filled in first: no null or absurd value reaches a model.
-Inputs are also rounded, so that many trips share a cell of the training set.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -31,11 +30,21 @@ SURCHARGES = (
     "cbd_congestion_fee",
 )
 
-FARE_FEATURES = Features(["metered_miles", "metered_minutes"], {"ratecodeid": 16})
+FARE_FEATURES = Features(
+    numbers=["metered_miles", "metered_minutes"],
+    categories={"ratecodeid": 16},
+    steps={"metered_miles": 0.25, "metered_minutes": 2},
+)
 DURATION_FEATURES = Features(
-    ["log_miles", "log_miles_squared"], {"hour": 24, "pulocationid": ZONE_SLOTS, "dolocationid": ZONE_SLOTS}
+    numbers=["log_miles", "log_miles_squared"],
+    categories={"hour": 24, "pulocationid": ZONE_SLOTS, "dolocationid": ZONE_SLOTS},
+    steps={"log_miles": 0.25, "log_miles_squared": 4},
+)
+TIP_FEATURES = Features(
+    numbers=["miles"],
+    categories={"hour": 24, "vendorid": 16, "ratecodeid": 16, "pulocationid": ZONE_SLOTS},
+    steps={"miles": 4},
 )
-TIP_FEATURES = Features(["miles"], {"hour": 24, "vendorid": 16, "ratecodeid": 16, "pulocationid": ZONE_SLOTS})
 
 
 def _within(value: Column, low: float, high: float) -> Column:
@@ -46,10 +55,6 @@ def _plausible(value: Column, highest: float) -> Column:
     return F.when((value > 0) & (value <= highest), value)
 
 
-def _in_steps(value: Column, step: float) -> Column:
-    return F.rint(value / step) * step
-
-
 def expected_fares(silver: DataFrame, first_scored: Month) -> DataFrame:
     """What the meter should have shown: a price per mile and minute and a base per rate code.
 
@@ -64,8 +69,8 @@ def expected_fares(silver: DataFrame, first_scored: Month) -> DataFrame:
     filled_miles = F.coalesce(miles, minutes / USUAL_MINUTES_PER_MILE, F.lit(USUAL_MILES))
     trips = silver.withColumns(known).withColumns(
         {
-            "metered_miles": metered * _in_steps(filled_miles, 0.05),
-            "metered_minutes": metered * _in_steps(F.coalesce(minutes, filled_miles * USUAL_MINUTES_PER_MILE), 0.5),
+            "metered_miles": metered * filled_miles,
+            "metered_minutes": metered * F.coalesce(minutes, filled_miles * USUAL_MINUTES_PER_MILE),
         }
     )
     earlier = months_before(first_scored)
@@ -83,7 +88,7 @@ def expected_durations(silver: DataFrame, first_scored: Month) -> DataFrame:
     The model is linear in the logarithm of the minutes, so the hour and both zones act as factors on the pace.
     """
     miles, minutes = F.col("trip_distance"), F.col("minutes")
-    log_miles = _in_steps(F.log(F.coalesce(_plausible(miles, LONGEST_MILES), F.lit(USUAL_MILES)) + 0.1), 0.1)
+    log_miles = F.log(F.coalesce(_plausible(miles, LONGEST_MILES), F.lit(USUAL_MILES)) + 0.1)
     trips = (
         silver.withColumn("minutes", _plausible(trip_minutes(), LONGEST_MINUTES))
         .where(minutes.isNotNull())
@@ -100,7 +105,7 @@ def tip_chances(silver: DataFrame, first_scored: Month) -> DataFrame:
     """The chance that a card-paid trip gets a tip. Cash tips are never recorded, so other trips say nothing."""
     miles = F.coalesce(_plausible(F.col("trip_distance"), LONGEST_MILES), F.lit(USUAL_MILES))
     trips = silver.where((F.col("payment_type") == CARD_PAYMENT) & F.col("tip_amount").isNotNull()).withColumns(
-        {"tipped": F.col("tip_amount") > 0, "miles": _in_steps(miles, 1), "hour": F.hour(PICKUP)}
+        {"tipped": F.col("tip_amount") > 0, "miles": miles, "hour": F.hour(PICKUP)}
     )
     earlier = months_before(first_scored)
     chance = fit_logistic(trips.where(earlier), TIP_FEATURES, F.col("tipped"), prior_rows=2).chance()

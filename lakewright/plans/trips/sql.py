@@ -35,6 +35,7 @@ def to_cents(column: str) -> str:
 
 
 def cent_sum(column: str) -> str:
+    """The sum of the amounts, each taken to the cent."""
     return f"CAST(sum({to_cents(column)}) AS DECIMAL(28, 2))"
 
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from lakewright.functions.json_text import field_types, object_shape
 from lakewright.functions.text import folded
 from lakewright.functions.times import MICROS_PER_MINUTE, micros_between
-from lakewright.operators.keyed import first_per_key
 from lakewright.operators.ordered import max_before, scan, sliced
 from lakewright.plans.users.messages import READER_FIELDS, SENT_ORDER, with_document
 

@@ -29,6 +29,7 @@ class AppendTable:
         self._schema_file = f"{path}/_schema.json"
 
     def exists(self) -> bool:
+        """Whether the table was created, with or without rows."""
         return self._files.exists(self._schema_file)
 
     def create(self, schema: StructType) -> "AppendTable":

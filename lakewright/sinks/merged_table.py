@@ -10,7 +10,7 @@ from lakewright.sinks.snapshot_table import SnapshotTable
 Transform = Callable[[DataFrame], DataFrame]
 
 # A table up to this size is rewritten by every merge.
-SMALL_TABLE_BYTES = 1024**3
+SMALL_TABLE_BYTES = 128 * 1024**2
 # A larger one is rewritten once the updates waiting beside it reach this share of its size, or this number.
 WAITING_SHARE = 0.25
 MAX_WAITING_UPDATES = 200

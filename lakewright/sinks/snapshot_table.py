@@ -41,6 +41,7 @@ class SnapshotTable:
         self._files = Files(spark)
 
     def exists(self) -> bool:
+        """Whether the table was created, with or without rows."""
         return self._current().number > 0
 
     def notes(self) -> dict[str, Any]:
@@ -87,13 +88,17 @@ class SnapshotTable:
         self._commit(current, schema=schema.jsonValue(), folders=folders, loads=loads, notes=notes)
         return True
 
+    def folders(self) -> list[str]:
+        """The names of the folders below `data` that make up the present version."""
+        return self._current().folders
+
     def folder_sizes(self) -> list[int]:
         """The bytes written by the last replacement and by each addition since."""
         return [self._files.size(path) for path in self._paths(self._current())]
 
     def unused_folders(self) -> list[str]:
         """Data folders of old versions and stopped writes, of which the current version needs nothing."""
-        used = set(self._current().folders)
+        used = set(self.folders())
         return [path for path in self._files.glob(self.path, "data/*") if path.rpartition("/")[2] not in used]
 
     def _current(self) -> Version:

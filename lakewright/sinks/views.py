@@ -2,8 +2,25 @@
 
 from pyspark.sql import DataFrame
 
+from lakewright.errors import MissingInputError
+from lakewright.files import Files, escape_glob
+from lakewright.sinks.snapshot_table import SnapshotTable
+
 
 def publish_view(rows: DataFrame, name: str) -> DataFrame:
     """Publish `rows` as a view of the session, computed anew on every read, and return that view."""
     rows.createOrReplaceTempView(name)
     return rows.sparkSession.table(name)
+
+
+def register_in_catalog(table: SnapshotTable, name: str) -> DataFrame:
+    """Make the table's present version a lasting view in Spark's catalog, for other sessions and SQL tools.
+
+    The view keeps showing that version until it is registered again, so a table can be checked before it is released.
+    """
+    spark, folders = table.spark, table.folders()
+    if not folders:
+        raise MissingInputError(f"no rows were ever written to {table.path}")
+    pattern = f"{escape_glob(Files(spark).qualified(table.path))}/data/{{{','.join(folders)}}}".replace("`", "``")
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{pattern}`")
+    return spark.table(name)

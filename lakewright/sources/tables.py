@@ -28,6 +28,7 @@ class SourceTable:
 
     @cached_property
     def schema(self) -> StructType:
+        """The declared columns. Reading them needs an active session."""
         return StructType.fromDDL(self.ddl)
 
     def _existing(self, spark: SparkSession, path: str) -> str:

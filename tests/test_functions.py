@@ -80,6 +80,20 @@ def test_csv_fields_round_trip(apply):
     assert rewritten == lines
 
 
+def test_csv_records_round_trip_and_are_counted(apply):
+    random = Random(8)
+    records = [
+        ["".join(random.choices('a ,"\\é#', k=random.randrange(5))) for _ in range(random.choice([2, 3, 3, 3, 4]))]
+        for _ in range(3000)
+    ]
+    for quoting in (csv.QUOTE_MINIMAL, csv.QUOTE_ALL):
+        written = io.StringIO()
+        csv.writer(written, quoting=quoting).writerows(records)
+        parsed = apply(lambda line: csv_text.parse_record(line, ["a", "b", "c"]), written.getvalue().splitlines())
+        found = [None if row.miscounted else [field or "" for field in row[:3]] for row in parsed]
+        assert found == [record if len(record) == 3 else None for record in records]
+
+
 def test_open_quotes_give_no_fields(apply):
     assert apply(csv_text.raw_fields, ['a,"b', 'a,"b""', '"a"b,c', 'a"b,c']) == [None] * 4
 

@@ -3,7 +3,6 @@
 from itertools import combinations
 from random import Random
 
-import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F

@@ -15,6 +15,7 @@ from lakewright.sinks.csv_files import write_csv
 from lakewright.sinks.jdbc import JdbcTable
 from lakewright.sinks.merged_table import MergedTable
 from lakewright.sinks.snapshot_table import SnapshotTable
+from lakewright.sinks.views import register_in_catalog
 from lakewright.sources.csv_files import read_csv
 from lakewright.sources.tables import small_frame
 from lakewright.workspace import scratch_scope, shared_folder, store
@@ -75,6 +76,15 @@ def test_a_table_is_replaced_whole_or_not_at_all(spark, tmp_path, pairs):
     assert Path(table.read().inputFiles()[0]).parent.name not in unused
 
 
+def test_other_sessions_see_the_registered_version(spark, tmp_path, pairs):
+    table = SnapshotTable(spark, str(tmp_path)).start_as(pairs((1, "a")))
+    register_in_catalog(table, "default.released")
+    table.append(pairs((2, "b")))
+    assert rows_of(spark.newSession().table("released")) == [(1, "a")]
+    register_in_catalog(table, "default.released")
+    assert rows_of(spark.newSession().table("released")) == [(1, "a"), (2, "b")]
+
+
 def test_a_marker_is_never_overwritten(spark, tmp_path):
     files = Files(spark)
     files.create_text(f"{tmp_path}/marker", "first")
