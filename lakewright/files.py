@@ -38,6 +38,11 @@ class Files:
         system, location = self._locate(path)
         return system.exists(location)
 
+    def is_folder(self, path: str) -> bool:
+        """Whether the path, which must exist, is a folder and not a file."""
+        system, location = self._locate(path)
+        return system.getFileStatus(location).isDirectory()
+
     def glob(self, folder: str, pattern: str) -> list[str]:
         """The sorted paths below `folder` that match `pattern`."""
         return sorted(status.getPath().toString() for status in self._matches(folder, pattern))

@@ -12,15 +12,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakewright.errors import MissingInputError
-from lakewright.files import Files
 from lakewright.sinks import Sink
 from lakewright.sinks.append_table import AppendTable
 from lakewright.sinks.jdbc import JdbcTable
 from lakewright.sinks.merged_table import WAITING_NOTE
 from lakewright.sinks.snapshot_table import SnapshotTable
 from lakewright.sources.kafka import KafkaTopic
-from lakewright.sources.tables import SourceTable
+from lakewright.sources.tables import SourceTable, existing
 
 KAFKA_SCHEME = "kafka://"
 
@@ -75,8 +73,4 @@ def read_table(spark: SparkSession, path: str, table: SourceTable | None = None)
     for written in (snapshot_table(spark, path), AppendTable(spark, path)):
         if written.exists():
             return written.read().select(table.schema.names if table else "*")
-    if table:
-        return table.read_path(spark, path)
-    if not Files(spark).exists(path):
-        raise MissingInputError(f"no table at {path}")
-    return spark.read.parquet(path)
+    return table.read_path(spark, path) if table else spark.read.parquet(existing(spark, path, "table"))

@@ -48,13 +48,17 @@ def build(
     return list(results.values())[-1]
 
 
-def refresh(spark: SparkSession, source: str, lake: str, warehouse: str, run_date: date | None = None) -> DataFrame:
-    """The job to schedule: land a new month if there is one and bring all stages to it. The result is gold.
+def refresh(
+    spark: SparkSession, source: str, lake: str, warehouse: str, run_date: date | None = None
+) -> DataFrame | None:
+    """The job to schedule: land a new month if there is one and bring all stages to it.
 
-    It finishes whatever a stopped run left open, and writes nothing if there is nothing to do.
+    It finishes whatever a stopped run left open, and writes nothing if there is nothing to do. The result is the
+    report of the checks, and gold is published as the view gold_trips.
     """
     house = Lakehouse(TripLake(spark, lake), warehouse)
-    return house.refresh(run_date or date.today(), read_published(spark, source))
+    house.refresh(run_date or date.today(), read_published(spark, source))
+    return house.check_results.read() if house.check_results.exists() else None
 
 
 def check(spark: SparkSession, lake: str, layers: Sequence[str] = quality.CHECKED_LAYERS) -> DataFrame:
@@ -103,7 +107,10 @@ def unify(spark: SparkSession, folder: str, bronze: str) -> DataFrame:
 
 
 def daily_mart(spark: SparkSession, lake: str, mart: str) -> DataFrame:
-    """Add the lake's new months to the mart of trips per day and pickup zone."""
+    """Add the lake's new months to the mart of trips per day and pickup zone.
+
+    A month that is in the mart is never read again. After restating one, build the mart anew at another path.
+    """
     source, daily = TripLake(spark, lake), marts.DailyMart(spark, mart)
     daily.load(source.read(), source.months())
     return daily.read()

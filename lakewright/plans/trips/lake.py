@@ -86,7 +86,11 @@ class TripLake:
         rows = conform(trips, self.schema).withColumn("month", F.lpad(F.col("month").cast("string"), 2, "0"))
         if order_by:
             rows = ordered_layout(rows, [*FILE_MONTH, *order_by], files)
-        rows.write.partitionBy(*FILE_MONTH).parquet(self._staging(run))
+        if months and len(months) == 1:
+            # `partitionBy` would make every task sort its rows first.
+            rows.drop(*FILE_MONTH).write.parquet(f"{self._staging(run)}/{months[0].partition}")
+        else:
+            rows.write.partitionBy(*FILE_MONTH).parquet(self._staging(run))
         if months is None:
             months = [Month.in_path(path) for path in self._files.glob(self._staging(run), "year=*/month=*")]
         try:

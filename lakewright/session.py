@@ -12,6 +12,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Enough groups for one sketch per zone; with more, a task sorts its rows instead.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "512",
     # Streams and loops run the same plans again and again, more of them than Spark keeps compiled by default.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Cached rows are read twice and dropped, which doesn't repay compressing them.

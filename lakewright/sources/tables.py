@@ -31,19 +31,6 @@ class SourceTable:
         """The declared columns. Reading them needs an active session."""
         return StructType.fromDDL(self.ddl)
 
-    def _existing(self, spark: SparkSession, path: str) -> str:
-        if not Files(spark).exists(path):
-            raise MissingInputError(f"upstream table {self.name} is missing: nothing at {path}")
-        return path
-
-    def _spread(self, rows: DataFrame, path: str, column: str | None) -> DataFrame:
-        spark = rows.sparkSession
-        cores = spark.sparkContext.defaultParallelism
-        if column is None or self.read_path(spark, path).rdd.getNumPartitions() >= cores:
-            return rows
-        tasks = min(cores, Files(spark).size(path) // MIN_SPREAD_BYTES)
-        return rows.repartition(tasks, column) if tasks > 2 else rows
-
     def read(self, spark: SparkSession, tables_dir: str, spread_by: str | None = None) -> DataFrame:
         """Read the table from a folder of tables.
 
@@ -53,19 +40,37 @@ class SourceTable:
         path = f"{tables_dir}/{self.name}.parquet"
         return self._spread(self.read_path(spark, path), path, spread_by)
 
+    def stream(self, spark: SparkSession, tables_dir: str, spread_by: str | None = None) -> DataFrame:
+        """Like `read`, as a stream of the table's files."""
+        path = f"{tables_dir}/{self.name}.parquet"
+        return self._spread(self.watch(spark, path), path, spread_by)
+
     def read_path(self, spark: SparkSession, path: str) -> DataFrame:
         """Read the table from a place of any name."""
-        return spark.read.schema(self.schema).parquet(self._existing(spark, path))
+        return spark.read.schema(self.schema).parquet(existing(spark, path, f"table {self.name}"))
 
-    def stream(self, spark: SparkSession, tables_dir: str, spread_by: str | None = None) -> DataFrame:
-        """Like `read`, as a stream of the table's files. A stream takes a single file only in the form of a pattern."""
-        path = self._existing(spark, f"{tables_dir}/{self.name}.parquet")
-        pattern = f"{escape_glob(str(tables_dir))}/{{{self.name}.parquet}}"
-        return self._spread(self.watch(spark, pattern), path, spread_by)
-
-    def watch(self, spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-        """A stream of the Parquet files in `folder`, the existing ones first, each read once."""
-        return file_stream(spark, files_per_batch).schema(self.schema).parquet(folder).select(self.schema.names)
+    def watch(self, spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+        """A stream of the Parquet files at a place of any name, the existing ones first, each read once."""
+        if not Files(spark).is_folder(existing(spark, path, f"table {self.name}")):
+            # A stream takes a single file only in the form of a pattern.
+            folder, slash, name = escape_glob(path).rpartition("/")
+            path = f"{folder}{slash}{{{name}}}"
+        return file_stream(spark, files_per_batch).schema(self.schema).parquet(path).select(self.schema.names)
+
+    def _spread(self, rows: DataFrame, path: str, column: str | None) -> DataFrame:
+        spark = rows.sparkSession
+        cores = spark.sparkContext.defaultParallelism
+        if column is None or self.read_path(spark, path).rdd.getNumPartitions() >= cores:
+            return rows
+        tasks = min(cores, Files(spark).size(path) // MIN_SPREAD_BYTES)
+        return rows.repartition(tasks, column) if tasks > 2 else rows
+
+
+def existing(spark: SparkSession, path: str, what: str) -> str:
+    """The path of an input, or an error that says `what` is missing."""
+    if not Files(spark).exists(path):
+        raise MissingInputError(f"upstream {what} is missing: nothing at {path}")
+    return path
 
 
 def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:

@@ -35,14 +35,14 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_scratch_folder.get() or shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove at the end of the block whatever `store` wrote inside it, so that long runs don't fill the folder.
+    """Remove at the end of the block every `new_folder` that was taken inside it, so that long runs fill no disk.
 
-    Outside such a block stored results stay, since a DataFrame that was handed to the caller may still read them.
+    Outside such a block the folders stay, since a DataFrame that was handed to the caller may still read them.
     """
     with Files(spark).temporary_folder(shared_folder(spark)) as folder:
         token = _scratch_folder.set(folder)
@@ -73,7 +73,7 @@ def store(rows: DataFrame, **measures: Column) -> Stored:
     sees the real size instead of an estimate that squares with every step of a loop.
     """
     spark = rows.sparkSession
-    path = f"{_scratch_folder.get() or shared_folder(spark)}/stored-{uuid.uuid4().hex}"
+    path = new_folder(spark, "stored")
     observation = Observation()
     aggregates = [measure.alias(name) for name, measure in measures.items()]
     rows.observe(observation, F.count("*").alias("row_count"), *aggregates).write.parquet(path)

@@ -1,5 +1,7 @@
 """Change capture under late deliveries, failures and repeated runs."""
 
+import pytest
+
 from lakewright.plans.changes import feed, sql, state
 from lakewright.plans.changes.change_log import read_envelopes
 from lakewright.plans.changes.feed import CDC_MESSAGES, STUDENT_TOPIC
@@ -26,6 +28,7 @@ def test_only_listed_tables_are_forwarded_and_unchanged(spark, odd_dir, tmp_path
     assert_same_rows(notes.read().select(messages.columns), messages.where("topic LIKE '%note'"))
 
 
+@pytest.mark.usefixtures("either_merge")
 def test_the_replica_does_not_depend_on_arrival_order(spark, odd_dir, tmp_path):
     base, unusable = STUDENT_BASE.read(spark, odd_dir), AppendTable(spark, str(tmp_path / "unusable"))
     for stream in deliveries(spark, CDC_MESSAGES, odd_rows.cdc_messages(), tmp_path / "inbox"):

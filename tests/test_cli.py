@@ -76,7 +76,9 @@ def test_trips_from_landing_to_gold(shell):
     assert shell.result(f"trips ingest {landing} --run-date 2025-06-15").first().action == "loaded"
     gold = "--sql 'SELECT * EXCEPT (year, month) FROM gold_trips'"
     shell.expect(f"trips build --lake ~/lake --warehouse ~/house {gold}", trips_sql.DEFAULT_MONTH_GOLD)
-    shell.expect(f"trips refresh {landing} --warehouse ~/house --run-date 2025-07-15", trips_sql.REFRESHED_GOLD)
+    refresh = f"trips refresh {landing} --warehouse ~/house --strict"
+    assert shell.status(f"{refresh} --run-date 2025-06-16") == cli.EXIT_FAILED_CHECKS
+    shell.expect(f"{refresh} --run-date 2025-07-15 --sql 'TABLE gold_trips'", trips_sql.REFRESHED_GOLD)
     assert shell.status(f"trips restate {landing} --month 2020-01") == cli.EXIT_BAD_INPUT
     shell.run(f"trips restate {landing} --month 2025-03")
     shell.run(f"trips backfill {landing}")
@@ -119,6 +121,21 @@ def test_the_keyed_users_table(shell):
     assert shell.result("tables unused-folders --path ~/users").count() == 2
 
 
+def test_streamed_summaries(shell):
+    topic = "--source @/user_messages.parquet"
+    shell.expect(f"users first-messages {topic} --table ~/first", users_sql.FIRST_MESSAGES)
+    shell.expect(f"users sessions {topic} --table ~/sessions", users_sql.SESSIONS)
+    known_counts = f"users known-counts {topic} --users @/stored_users.parquet --table ~/counts"
+    shell.expect(known_counts, users_sql.HOURLY_KNOWN_COUNTS)
+    shell.expect("trips zone-windows --inbox @/taxi_trips.parquet --table ~/windows", trips_sql.ZONE_WINDOWS)
+    present = "--sql 'SELECT id, name FROM result WHERE NOT is_deleted'"
+    replicate = f"changes replicate --source @/cdc_messages.parquet --replica ~/replica --state ~/state {present}"
+    shell.expect(replicate, f"SELECT id, name FROM ({changes_sql.CURRENT_STATE})")
+
+    (shell.home / "empty").mkdir()
+    assert shell.result("users sessions --source ~/empty --table ~/no_sessions").isEmpty()
+
+
 def test_changes_from_feed_to_state(shell, odd_dir):
     shell.land("cdc_messages")
     shell.run("changes land --source ~/inbox --target ~/raw --state ~/state")

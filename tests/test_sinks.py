@@ -18,7 +18,6 @@ from lakewright.sinks.snapshot_table import SnapshotTable
 from lakewright.sinks.views import register_in_catalog
 from lakewright.sources.csv_files import read_csv
 from lakewright.sources.tables import small_frame
-from lakewright.workspace import scratch_scope, shared_folder, store
 from tests.compare import assert_same_rows, rows_of
 from tests.helpers import failing, files_below, job_failure
 
@@ -138,12 +137,3 @@ def test_csv_round_trip_never_overwrites_its_input(spark, tmp_path, pairs):
     with pytest.raises(AnalysisException, match="already exists"):
         write_csv(read_csv(spark, folder, "id bigint, name string"), folder)
     assert_same_rows(read_csv(spark, folder, "id bigint, name string"), rows)
-
-
-def test_a_scratch_scope_removes_only_what_was_stored_in_it(spark, pairs):
-    files, outside = Files(spark), store(pairs((1, "a")))
-    with scratch_scope(spark):
-        inside = store(pairs((2, "b")))
-        assert inside.path.startswith(shared_folder(spark)) and files.exists(inside.path)
-    assert not files.exists(inside.path)
-    assert rows_of(outside.rows) == [(1, "a")]

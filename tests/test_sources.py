@@ -12,7 +12,7 @@ from lakewright.plans.changes.state import STUDENT_BASE
 from lakewright.sinks.append_table import AppendTable
 from lakewright.sinks.csv_files import write_lines
 from lakewright.sinks.jdbc import JdbcTable
-from lakewright.sources.csv_files import LINES_DDL, read_lines, whole_file_name
+from lakewright.sources.csv_files import LINES_DDL, read_lines, watch_lines, whole_file_name
 from lakewright.sources.kafka import KafkaTopic, as_messages, as_records
 from lakewright.sources.object_store import ObjectStore, list_objects
 from lakewright.sources.tables import small_frame
@@ -39,7 +39,7 @@ def test_a_long_file_is_written_in_pieces_with_its_header(spark, tmp_path):
     assert rows_of(names) == [("a b%.csv",), ("bare.csv",)]
 
 
-@pytest.mark.parametrize("read", [STUDENT_BASE.read, STUDENT_BASE.stream, read_lines, read_table])
+@pytest.mark.parametrize("read", [STUDENT_BASE.read, STUDENT_BASE.stream, read_lines, watch_lines, read_table])
 def test_missing_input_is_a_clear_error(spark, tmp_path, read):
     with pytest.raises(MissingInputError, match="nowhere"):
         read(spark, str(tmp_path / "nowhere"))

@@ -47,6 +47,12 @@ def test_the_last_attempts_error_is_raised(run, target):
     assert sink.failures == 1 and target.read().isEmpty()
 
 
+def test_two_streams_can_share_a_target(spark, tmp_path, run, target):
+    run(target)
+    run_stream(STUDENT_BASE.watch(spark, str(tmp_path / "inbox")), target.append, str(tmp_path / "other_checkpoint"))
+    assert rows_of(target.read()) == sorted(STUDENTS * 2)
+
+
 def test_a_time_limit_leaves_the_rest_to_the_next_run(run, target):
     run(target, RunPolicy(time_limit_seconds=0), files_per_batch=1)
     assert target.read().count() == 1

@@ -55,6 +55,7 @@ def test_every_message_ends_in_one_of_two_tables(spark, odd_dir, tmp_path, table
     assert set(rows_of(invalid.read().select(messages.columns))) <= set(rows_of(messages))
 
 
+@pytest.mark.usefixtures("either_merge")
 def test_streamed_summaries_do_not_depend_on_arrival_order(spark, odd_dir, tmp_path):
     known = STORED_USERS.read(spark, odd_dir)
     for stream in deliveries(spark, USER_MESSAGES, odd_rows.user_messages(), tmp_path / "inbox"):
