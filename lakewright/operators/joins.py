@@ -6,12 +6,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakewright.files import Files
 from lakewright.session import parallelism
 from lakewright.workspace import Stored, store
 
-# Parquet can be far smaller than the rows in memory, so each row is taken to need at least this many bytes.
-MIN_ROW_BYTES = 16
 # The smallest share that `freqItems` accepts.
 MIN_HOT_SHARE = 1e-4
 
@@ -23,12 +20,6 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
 
 
-def fits_broadcast(table: Stored) -> bool:
-    """Whether both the measured bytes and the measured rows are within the session's broadcast threshold."""
-    spark = table.rows.sparkSession
-    return max(table.row_count * MIN_ROW_BYTES, Files(spark).size(table.path)) <= broadcast_limit(spark)
-
-
 def lookup_join(rows: DataFrame, lookup: DataFrame | Stored, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `rows` to `lookup`, which has at most one row per key. `how` is inner, left, left_semi or left_anti.
 
@@ -38,11 +29,12 @@ def lookup_join(rows: DataFrame, lookup: DataFrame | Stored, keys: Sequence[str]
     """
     keys = list(keys)
     table = lookup if isinstance(lookup, Stored) else store(lookup)
-    if fits_broadcast(table):
+    if table.size_bytes <= broadcast_limit(rows.sparkSession):
         return rows.join(F.broadcast(table.rows), keys, how)
 
     share = max(0.5 / parallelism(rows.sparkSession), MIN_HOT_SHARE)
     key_hash = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys])
     is_hot = key_hash.isin(rows.select(key_hash.alias("key")).freqItems(["key"], share).first()[0])
     hot = rows.where(is_hot).join(F.broadcast(table.rows.where(is_hot)), keys, how)
-    return hot.unionByName(rows.where(~is_hot).join(table.rows, keys, how))
+    # Without the hint, Spark would go by the size of the compressed files and might broadcast after all.
+    return hot.unionByName(rows.where(~is_hot).join(table.rows.hint("merge"), keys, how))

@@ -5,6 +5,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakewright.functions.numbers import doubles
+
 SAME_PLACE = 1e-9
 
 
@@ -14,7 +16,7 @@ def _nearest(vector: str, centres: list[list[float]]) -> Column:
         distance = F.sqrt(F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap))
         return F.struct(distance.alias("distance"), number.alias("cluster"))
 
-    return F.array_min(F.transform(F.from_json(F.lit(str(centres)), "array<array<double>>"), to_centre))
+    return F.array_min(F.transform(F.array(*map(doubles, centres)), to_centre))
 
 
 def _means(points: DataFrame, vector: str, size: int, cluster: Column) -> list[list[float]]:

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructField, StructType
 
 from lakewright.session import parallelism
 
-COPIES_PER_TASK = 10_000
+COPIES_PER_TASK = 100_000
 
 
 def _quoted(name: str) -> str:

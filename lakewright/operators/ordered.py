@@ -110,7 +110,7 @@ def sliced(
 
     rows = rows.withColumns({"_order": order, "_group": F.xxhash64(*keys)})
     starts_slice = F.shiftrightunsigned(F.xxhash64("_group", "_order"), 2) < 2**62 // slice_rows
-    cuts = rows.where(starts_slice).groupBy("_group").agg(F.sort_array(F.collect_list("_order")).alias("_cuts"))
+    cuts = rows.where(starts_slice).groupBy("_group").agg(F.sort_array(F.collect_set("_order")).alias("_cuts"))
     rows = rows.join(F.broadcast(cuts.withColumn("_slice", F.lit(0))), "_group", "left")
 
     # A binary search for the number of cuts at or before the row. A group without cuts keeps a null slice.

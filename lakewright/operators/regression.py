@@ -8,13 +8,14 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from itertools import islice
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakewright.errors import MissingInputError
+from lakewright.functions.numbers import doubles
 from lakewright.workspace import Stored, store
 
 # MLlib pulls all coefficients toward 0 alike, which is meant for rare categories but would bend the slopes too.
@@ -33,7 +34,7 @@ class Features:
     `categories` are whole-number codes, each with its number of slots. Codes beyond that share slots and null has
     one of its own, so the model's size is fixed whatever the data holds.
 
-    `steps` says for a number how close two values must be to share a cell. Without a step they must be equal.
+    `steps` says for a number, or for "label", how close two values must be to share a cell; by default, equal.
     """
 
     numbers: Sequence[str]
@@ -52,9 +53,7 @@ class LinearModel:
     def predict(self) -> Column:
         """The prediction for rows that have the model's input columns."""
         terms = [F.col(name) * slope for name, slope in self.slopes.items()]
-        for name, effects in self.effects.items():
-            table = F.from_json(F.lit(str(effects)), "array<double>")
-            terms.append(F.get(table, _slot(name, len(effects) - 1)))
+        terms += [F.get(doubles(effects), _slot(name, len(effects) - 1)) for name, effects in self.effects.items()]
         return sum(terms, F.lit(self.intercept))
 
     def chance(self) -> Column:
@@ -96,7 +95,7 @@ def _with_vector(cells: DataFrame, features: Features) -> DataFrame:
     return VectorAssembler(inputCols=[*numbers, *flags], outputCol="features").transform(cells)
 
 
-def _unpack(fitted, features: Features) -> LinearModel:
+def _unpack(fitted: LinearRegressionModel | LogisticRegressionModel, features: Features) -> LinearModel:
     values = iter(fitted.coefficients.toArray().tolist())
     slopes = {name: next(values) * NUMBER_SCALE for name in features.numbers}
     effects = {name: list(islice(values, count + 1)) for name, count in features.categories.items()}

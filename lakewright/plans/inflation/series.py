@@ -18,7 +18,8 @@ LEVEL_YEARS = 25
 # A rate is a surge if it is above the level by more than this many points plus this multiple of the level.
 SURGE_POINTS = 10
 SURGE_MULTIPLE = 2
-FORECAST_FEATURES = Features(["level", "swing", "earlier_swing", "young_surge", "old_surge"])
+FORECAST_INPUTS = ("level", "swing", "earlier_swing", "young_surge", "old_surge")
+FORECAST_FEATURES = Features(FORECAST_INPUTS, steps=dict.fromkeys([*FORECAST_INPUTS, "label"], 0.5))
 
 
 def _by_year() -> WindowSpec:

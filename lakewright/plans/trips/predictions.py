@@ -33,7 +33,7 @@ SURCHARGES = (
 FARE_FEATURES = Features(
     numbers=["metered_miles", "metered_minutes"],
     categories={"ratecodeid": 16},
-    steps={"metered_miles": 0.25, "metered_minutes": 2},
+    steps={"metered_miles": 0.25, "metered_minutes": 2, "label": 0.5},
 )
 DURATION_FEATURES = Features(
     numbers=["log_miles", "log_miles_squared"],

@@ -266,7 +266,7 @@ def trip_net_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
 def trip_fare_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips whose fare is far from the usual fare of their route.
 
-    Far means more than five median absolute deviations, or five dollars, from the route's exact median fare.
+    Far means more than five median absolute deviations, and more than 5.00, from the route's exact median fare.
     """
     return fares.fare_outliers(_silver(spark, tables_dir))
 

@@ -3,6 +3,7 @@
 import logging
 import math
 import time
+from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -25,6 +26,7 @@ class RunPolicy:
 
     Without `interval` (such as "30 seconds"), a run ends once the input that was there at its start is drained.
     When `time_limit_seconds` are over, it ends after the batch in hand and leaves the rest to the next run.
+    It fails once `attempts` in a row have failed at the same batch, so rare errors never add up to end a long run.
     """
 
     attempts: int = 5
@@ -40,6 +42,7 @@ class _Run:
         self.handle = handle
         self.deadline = math.inf if time_limit_seconds is None else time.monotonic() + time_limit_seconds
         self.is_over = False
+        self.last_batch_id: int | None = None
 
     def take_batch(self, batch: DataFrame, batch_id: int) -> None:
         if self.is_over:
@@ -48,6 +51,7 @@ class _Run:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         with scratch_scope(batch.sparkSession):
             self.handle(batch, f"{query_id}-{batch_id}")
+        self.last_batch_id = batch_id
         if time.monotonic() > self.deadline:
             self.is_over = True
 
@@ -66,19 +70,20 @@ def run_stream(stream: DataFrame, handle: BatchHandler, checkpoint: str, policy:
     run = _Run(handle, policy.time_limit_seconds)
     trigger = {"processingTime": policy.interval} if policy.interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(run.take_batch).trigger(**trigger).option("checkpointLocation", checkpoint)
-    attempt = 1
+    failures_after_batch = Counter()
     while True:
         query = writer.start()
         try:
             run.wait_for(query)
-            return attempt
+            break
         except StreamingQueryException:
             if run.is_over:
-                return attempt
-            if attempt >= policy.attempts:
+                break
+            failures_after_batch[run.last_batch_id] += 1
+            if failures_after_batch[run.last_batch_id] >= policy.attempts:
                 raise
-            log.warning("attempt %d of the stream failed; next in %s seconds", attempt, policy.pause_seconds)
+            log.warning("the stream failed and starts again in %s seconds", policy.pause_seconds)
         finally:
             query.stop()
         time.sleep(policy.pause_seconds)
-        attempt += 1
+    return failures_after_batch.total() + 1

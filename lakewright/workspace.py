@@ -11,6 +11,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from lakewright.files import Files
 
@@ -54,11 +55,15 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 @dataclass(frozen=True)
 class Stored:
-    """A result that was written to the shared folder, with what was measured while writing it."""
+    """A result that was written to the shared folder, with what was measured while writing it.
+
+    `size_bytes` is about what the rows take in memory, which can be hundreds of times the size of their files.
+    """
 
     rows: DataFrame
     path: str
     row_count: int
+    size_bytes: int
     measures: dict[str, Any]
 
     def select(self, *columns: str | Column) -> "Stored":
@@ -66,19 +71,32 @@ class Stored:
         return replace(self, rows=self.rows.select(*columns))
 
 
+def _bytes_of(value: str, kind: DataType) -> str:
+    """SQL for a value's size in memory: eight bytes, and the content of texts, structs and arrays."""
+    if isinstance(kind, StringType | BinaryType):
+        return f"8L + coalesce(octet_length({value}), 0)"
+    if isinstance(kind, StructType):
+        return " + ".join(["8L", *(_bytes_of(f"{value}.`{field.name}`", field.dataType) for field in kind)])
+    if isinstance(kind, ArrayType):
+        return f"coalesce(aggregate({value}, 8L, (total, item) -> total + {_bytes_of('item', kind.elementType)}), 8L)"
+    return "8L"
+
+
 def store(rows: DataFrame, **measures: Column) -> Stored:
-    """Compute `rows` once and cut their lineage, taking the aggregate `measures` in the same pass.
+    """Compute `rows` once and cut their lineage, taking their size and the aggregate `measures` in the same pass.
 
     Parquet is used rather than `checkpoint()` because later steps can then prune columns, and the optimizer
     sees the real size instead of an estimate that squares with every step of a loop.
     """
     spark = rows.sparkSession
     path = new_folder(spark, "stored")
+    row_bytes = " + ".join(_bytes_of(f"`{field.name}`", field.dataType) for field in rows.schema)
+    sizes = [F.expr("count(*) AS row_count"), F.expr(f"coalesce(sum({row_bytes}), 0) AS size_bytes")]
     observation = Observation()
-    aggregates = [measure.alias(name) for name, measure in measures.items()]
-    rows.observe(observation, F.count("*").alias("row_count"), *aggregates).write.parquet(path)
+    rows.observe(observation, *sizes, *[measure.alias(name) for name, measure in measures.items()]).write.parquet(path)
     observed = dict(observation.get)
-    return Stored(spark.read.schema(rows.schema).parquet(path), path, observed.pop("row_count"), observed)
+    row_count, size_bytes = observed.pop("row_count"), observed.pop("size_bytes")
+    return Stored(spark.read.schema(rows.schema).parquet(path), path, row_count, size_bytes, observed)
 
 
 @contextmanager

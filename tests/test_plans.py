@@ -81,3 +81,10 @@ def test_a_hot_key_is_joined_where_it_lies_when_the_lookup_is_large(spark, setti
     tasks = joined.selectExpr("spark_partition_id() AS task").groupBy("task").count()
     task_rows = [row["count"] for row in tasks.collect()]
     assert sum(task_rows) == 24_000 and max(task_rows) < 3000
+
+
+def test_a_lookup_that_only_compresses_well_is_not_broadcast_whole(spark, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "100k")
+    lookup = spark.range(1000).selectExpr("id", "repeat('x', 500) AS text")
+    assert "SortMergeJoin" in physical_plan(lookup_join(spark.range(10), lookup, ["id"], "left"))
+    assert "SortMergeJoin" not in physical_plan(lookup_join(spark.range(10), lookup.select("id"), ["id"], "left"))

@@ -47,6 +47,16 @@ def test_the_last_attempts_error_is_raised(run, target):
     assert sink.failures == 1 and target.read().isEmpty()
 
 
+def test_failures_at_different_batches_do_not_add_up(run, target):
+    class FailsEachLoadOnce:
+        def append(self, rows, load):
+            if target.append(rows, load):
+                raise ConnectionError("the target did not answer")
+
+    assert run(FailsEachLoadOnce(), RunPolicy(attempts=2, pause_seconds=0), files_per_batch=2) == 4
+    assert rows_of(target.read()) == STUDENTS
+
+
 def test_two_streams_can_share_a_target(spark, tmp_path, run, target):
     run(target)
     run_stream(STUDENT_BASE.watch(spark, str(tmp_path / "inbox")), target.append, str(tmp_path / "other_checkpoint"))

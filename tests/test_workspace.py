@@ -27,6 +27,11 @@ def test_stored_rows_are_measured_and_read_from_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.rows.inputFiles())
 
 
+def test_the_measured_size_is_that_of_the_values_and_not_of_the_files(spark):
+    rows = spark.range(1000).selectExpr("repeat('x', 500) AS text", "array(struct(repeat('y', 500) AS y)) AS nested")
+    assert 1_000_000 < store(rows).size_bytes < 1_100_000
+
+
 def test_a_scratch_scope_removes_only_what_was_stored_in_it(spark):
     files, outside = Files(spark), store(spark.range(1))
     with scratch_scope(spark):
