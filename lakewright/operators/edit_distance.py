@@ -8,14 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakewright.operators.joins import lookup_join
-from lakewright.session import parallelism
-from lakewright.workspace import store
+from lakewright.session import parallelism, tasks_for
+from lakewright.workspace import Stored, store
 
 MAX_EDITS = 2
 # In a block with more distinct texts than this, too many would share a third of their text.
 CROWDED_BLOCK = 200
 # The number of ways to delete two characters grows with the square of the length.
 LONGEST_FOR_DELETIONS = 48
+USUAL_SIGNATURES_PER_TEXT = 120
 PAIRS_PER_TASK = 1_000_000
 
 
@@ -48,10 +49,11 @@ def _signed_by_deletions(texts: DataFrame) -> DataFrame:
     )
 
 
-def _near_texts(texts: DataFrame, crowded_block: int) -> DataFrame:
+def _near_texts(stored: Stored, crowded_block: int) -> DataFrame:
     """Pairs of different texts (block, text_a, rows_a, text_b, rows_b) within two edits, each pair once."""
-    crowded = texts.groupBy("block").agg((F.count("*") > crowded_block).alias("crowded")).where("crowded")
-    texts = lookup_join(texts, crowded, ["block"], "left").repartition(parallelism(texts.sparkSession), "text")
+    crowded = stored.rows.groupBy("block").agg((F.count("*") > crowded_block).alias("crowded")).where("crowded")
+    tasks = tasks_for(stored.rows.sparkSession, stored.row_count * USUAL_SIGNATURES_PER_TEXT)
+    texts = lookup_join(stored.rows, crowded, ["block"], "left").repartition(tasks, "block", "text")
     length, is_crowded = F.length("text"), F.col("crowded").isNotNull()
     # A text just under the length limit may have a partner over it, so it emits both kinds.
     by_deletions = texts.where(is_crowded & (length <= LONGEST_FOR_DELETIONS))
@@ -73,8 +75,8 @@ def near_pairs(rows: DataFrame, crowded_block: int = CROWDED_BLOCK) -> DataFrame
     several tasks.
     """
     rows = store(rows.select("id", "block", "text")).rows
-    texts = store(rows.groupBy("block", "text").agg(F.count("*").alias("rows"))).rows
-    equal = texts.where("rows > 1").select("block", "text", "rows", "text", "rows")
+    texts = store(rows.groupBy("block", "text").agg(F.count("*").alias("rows")))
+    equal = texts.rows.where("rows > 1").select("block", "text", "rows", "text", "rows")
     tasks = F.ceil(F.col("rows_a").cast("double") * F.col("rows_b") / PAIRS_PER_TASK)
     matches = store(
         _near_texts(texts, crowded_block)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakewright.operators.joins import lookup_join
-from lakewright.session import parallelism
+from lakewright.session import tasks_for
 from lakewright.workspace import store
 
 RANK_STEPS_PER_WRITE = 5
@@ -80,7 +80,8 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     `edges` has one row (source, target, cost) per pair, with whole costs of at least 0. Of equally cheap ways, the
     one with the fewest hops counts. Each step extends only the ways that the step before improved.
     """
-    stored = store(edges.where("source <> target"))
+    stored = store(edges.where("source <> target"), sources=F.approx_count_distinct("source"))
+    edges_per_node = stored.row_count / max(stored.measures["sources"], 1)
     # Cost and hops share one number, so that a plain minimum compares by cost first and by hops second.
     scale = stored.row_count + 2
     legs = stored.rows.select("source", "target", (F.col("cost") * scale + 1).alias("length"))
@@ -90,7 +91,7 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     while improved:
         longer = (
             ways.where("improved")
-            .repartition(parallelism(edges.sparkSession), "source")
+            .repartition(tasks_for(edges.sparkSession, improved * edges_per_node), "source")
             .withColumnRenamed("target", "via")
             .join(onward, "via")
             .where("source <> target")

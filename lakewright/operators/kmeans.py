@@ -16,7 +16,7 @@ def _nearest(vector: str, centres: list[list[float]]) -> Column:
         distance = F.sqrt(F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap))
         return F.struct(distance.alias("distance"), number.alias("cluster"))
 
-    return F.array_min(F.transform(F.array(*map(doubles, centres)), to_centre))
+    return F.array_min(F.transform(F.array(*map(doubles, centres)).cast("array<array<double>>"), to_centre))
 
 
 def _means(points: DataFrame, vector: str, size: int, cluster: Column) -> list[list[float]]:

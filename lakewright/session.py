@@ -3,6 +3,7 @@
 The jobs also run in any other session: no result depends on its time zone or on ANSI mode.
 """
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -21,6 +22,9 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Fewer rows than this are worked through faster than another task can be started for them.
+MIN_TASK_ROWS = 200_000
+
 
 def build_session(
     app_name: str = "lakewright", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -35,3 +39,8 @@ def build_session(
 def parallelism(spark: SparkSession) -> int:
     """The number of tasks that a shuffle is spread over."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
+def tasks_for(spark: SparkSession, expected_rows: float) -> int:
+    """The tasks for a step that multiplies its rows, which Spark would size by its small input."""
+    return max(1, min(math.ceil(expected_rows / MIN_TASK_ROWS), parallelism(spark)))
