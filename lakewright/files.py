@@ -67,13 +67,17 @@ class Files:
             stream.close()
 
     def create_text(self, path: str, text: str) -> None:
+        """`create` a file of UTF-8 text."""
+        self.create(path, text.encode())
+
+    def create(self, path: str, content: bytes) -> None:
         """Create a small file that appears whole or not at all. An existing file is an error."""
         folder, _, _ = path.rpartition("/")
         draft = f"{folder}/.draft-{uuid.uuid4().hex}"
         system, location = self._locate(draft)
         stream = system.create(location, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         self.move(draft, path)

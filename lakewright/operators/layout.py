@@ -7,22 +7,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from lakewright.functions.names import quoted
 from lakewright.session import parallelism
 
 COPIES_PER_TASK = 100_000
 
 
-def _quoted(name: str) -> str:
-    return f"`{name.replace('`', '``')}`"
-
-
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Select the schema's columns by name, in any case, with its types. Absent ones are null, others dropped."""
-    present = {name.lower(): _quoted(name) for name in rows.columns}
+    present = {name.lower(): quoted(name) for name in rows.columns}
 
     def selected(field: StructField) -> str:
         source = present.get(field.name.lower(), "NULL")
-        return f"CAST({source} AS {field.dataType.simpleString()}) AS {_quoted(field.name)}"
+        return f"CAST({source} AS {field.dataType.simpleString()}) AS {quoted(field.name)}"
 
     return rows.selectExpr(*map(selected, schema))
 

@@ -17,6 +17,8 @@ from lakewright.session import parallelism
 BATCH_BYTES_PER_TASK = 128 * 1024**2
 # Less compressed text than this is parsed faster than a task can be started for it.
 MIN_SPREAD_BYTES = 64 * 1024
+# Spark cuts no file into smaller splits than this.
+MIN_SPLIT_BYTES = 4 * 1024**2
 
 
 @dataclass(frozen=True)
@@ -58,11 +60,13 @@ class SourceTable:
         return file_stream(spark, files_per_batch).schema(self.schema).parquet(path).select(self.schema.names)
 
     def _spread(self, rows: DataFrame, path: str, column: str | None) -> DataFrame:
+        if column is None:
+            return rows
         spark = rows.sparkSession
-        cores = spark.sparkContext.defaultParallelism
-        if column is None or self.read_path(spark, path).rdd.getNumPartitions() >= cores:
+        cores, size = spark.sparkContext.defaultParallelism, Files(spark).size(path)
+        if size >= cores * MIN_SPLIT_BYTES or len(self.read_path(spark, path).inputFiles()) >= cores:
             return rows
-        tasks = min(cores, Files(spark).size(path) // MIN_SPREAD_BYTES)
+        tasks = min(cores, size // MIN_SPREAD_BYTES)
         return rows.repartition(tasks, column) if tasks > 2 else rows
 
 

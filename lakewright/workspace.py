@@ -3,7 +3,7 @@
 import functools
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass, replace
@@ -14,6 +14,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from lakewright.files import Files
+from lakewright.functions.names import quoted
+from lakewright.session import temporary_setting
+
+# Small row groups that are measured from their first row on, so that neither a writer nor a reader holds much at once.
+BULKY_OPTIONS = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    "parquet.block.size": str(16 * 1024**2),
+    "parquet.page.size.row.check.min": "1",
+}
 
 _scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
 
@@ -70,33 +80,58 @@ class Stored:
         """Some of the columns, under any names. The measured size stays an upper bound."""
         return replace(self, rows=self.rows.select(*columns))
 
+    def renamed(self, *names: str) -> "Stored":
+        """All columns, in order, under other names."""
+        return replace(self, rows=self.rows.toDF(*names))
+
 
 def _bytes_of(value: str, kind: DataType) -> str:
     """SQL for a value's size in memory: eight bytes, and the content of texts, structs and arrays."""
     if isinstance(kind, StringType | BinaryType):
         return f"8L + coalesce(octet_length({value}), 0)"
     if isinstance(kind, StructType):
-        return " + ".join(["8L", *(_bytes_of(f"{value}.`{field.name}`", field.dataType) for field in kind)])
+        return " + ".join(["8L", *(_bytes_of(f"{value}.{quoted(field.name)}", field.dataType) for field in kind)])
     if isinstance(kind, ArrayType):
         return f"coalesce(aggregate({value}, 8L, (total, item) -> total + {_bytes_of('item', kind.elementType)}), 8L)"
     return "8L"
 
 
+def _store_at(path: str, options: Mapping[str, str], rows: DataFrame, /, **measures: Column) -> Stored:
+    row_bytes = " + ".join(_bytes_of(quoted(field.name), field.dataType) for field in rows.schema)
+    sizes = [F.expr("count(*) AS row_count"), F.expr(f"coalesce(sum({row_bytes}), 0) AS size_bytes")]
+    observation = Observation()
+    measured = rows.observe(observation, *sizes, *[measure.alias(name) for name, measure in measures.items()])
+    measured.write.options(**options).parquet(path)
+    observed = dict(observation.get)
+    row_count, size_bytes = observed.pop("row_count"), observed.pop("size_bytes")
+    return Stored(rows.sparkSession.read.schema(rows.schema).parquet(path), path, row_count, size_bytes, observed)
+
+
 def store(rows: DataFrame, **measures: Column) -> Stored:
     """Compute `rows` once and cut their lineage, taking their size and the aggregate `measures` in the same pass.
 
     Parquet is used rather than `checkpoint()` because later steps can then prune columns, and the optimizer
     sees the real size instead of an estimate that squares with every step of a loop.
     """
-    spark = rows.sparkSession
-    path = new_folder(spark, "stored")
-    row_bytes = " + ".join(_bytes_of(f"`{field.name}`", field.dataType) for field in rows.schema)
-    sizes = [F.expr("count(*) AS row_count"), F.expr(f"coalesce(sum({row_bytes}), 0) AS size_bytes")]
-    observation = Observation()
-    rows.observe(observation, *sizes, *[measure.alias(name) for name, measure in measures.items()]).write.parquet(path)
-    observed = dict(observation.get)
-    row_count, size_bytes = observed.pop("row_count"), observed.pop("size_bytes")
-    return Stored(spark.read.schema(rows.schema).parquet(path), path, row_count, size_bytes, observed)
+    return _store_at(new_folder(rows.sparkSession, "stored"), {}, rows, **measures)
+
+
+def store_bulky(rows: DataFrame, **measures: Column) -> Stored:
+    """Like `store`, for rows that hold long texts or packed arrays."""
+    return _store_at(new_folder(rows.sparkSession, "stored"), BULKY_OPTIONS, rows, **measures)
+
+
+@contextmanager
+def tidy_step(spark: SparkSession) -> Iterator[Callable[..., Stored]]:
+    """A step of a long job that leaves only its result on disk.
+
+    The block gets a function like `store_bulky` for that one result. All else that it stores is removed at its end,
+    and the shuffle files of each of its queries go when the query ends, not when the JVM next collects garbage.
+    """
+    keep = functools.partial(_store_at, new_folder(spark, "stored"), BULKY_OPTIONS)
+    with temporary_setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        with scratch_scope(spark):
+            yield keep
 
 
 @contextmanager
