@@ -33,7 +33,7 @@ def lookup_join(rows: DataFrame, lookup: DataFrame | Stored, keys: Sequence[str]
         return rows.join(F.broadcast(table.rows), keys, how)
 
     share = max(0.5 / parallelism(rows.sparkSession), MIN_HOT_SHARE)
-    key_hash = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys])
+    key_hash = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType.simpleString()) for key in keys])
     is_hot = key_hash.isin(rows.select(key_hash.alias("key")).freqItems(["key"], share).first()[0])
     hot = rows.where(is_hot).join(F.broadcast(table.rows.where(is_hot)), keys, how)
     # Without the hint, Spark would go by the size of the compressed files and might broadcast after all.
