@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "flawed"}
 END_FIELD = "lakewright_end_of_text"
 IN_QUOTES = r'(?:[^"\\]++|\\.)*+'
+# A field's value that is a number which Spark would write anew: one with a fraction or an exponent, or minus zero.
+RESPELT_NUMBER = r"(?:-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?|-0)(?=\s*+[,}])"
 
 
 def utf8_text(value: Column) -> Column:
@@ -17,6 +19,12 @@ def utf8_text(value: Column) -> Column:
     return F.try_validate_utf8(value.cast("string"))
 
 
+def with_numbers_as_sent(text: Column) -> Column:
+    """JSON text in which each RESPELT_NUMBER is a string, so that 12.50 read as text stays 12.50. Few texts have one."""
+    up_to_number = rf'\G((?:"{IN_QUOTES}"|[^":]++|:(?!\s*+{RESPELT_NUMBER}))*+:\s*+)({RESPELT_NUMBER})'
+    return F.when(text.rlike(rf":\s*+{RESPELT_NUMBER}"), F.regexp_replace(text, up_to_number, '$1"$2"')).otherwise(text)
+
+
 def _parse_framed(text: Column, fields: str) -> Column:
     """Parse `[text, end mark]`. The mark comes second only if the text is one complete value."""
     framed = F.concat(F.lit('{"items":['), text, F.lit(f',{{"{END_FIELD}":true}}]}}'))
@@ -31,6 +39,7 @@ def _is_complete(parsed: Column) -> Column:
 def parse_object(text: Column, fields: str = "") -> Column:
     """The declared `fields` (DDL) of a JSON object. A field of another type is null; of equal names the last counts.
 
+    Fields are texts, whole numbers, booleans, or structs and arrays of them. A number read as text keeps its digits.
     Spark flags a wrong type and bad syntax alike, so the few flagged texts are parsed again without any fields.
     """
 
@@ -38,7 +47,8 @@ def parse_object(text: Column, fields: str = "") -> Column:
         well_formed = parsed["flawed"].isNull() | _parse_framed(text, "")["flawed"].isNull()
         return F.when(_is_complete(parsed) & well_formed, F.get(parsed["items"], 0))
 
-    return F.get(F.transform(F.array(_parse_framed(text, fields)), checked), 0)
+    parsed = _parse_framed(with_numbers_as_sent(text) if fields else text, fields)
+    return F.get(F.transform(F.array(parsed), checked), 0)
 
 
 def object_shape(object_text: Column) -> Column:

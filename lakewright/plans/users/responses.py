@@ -5,7 +5,7 @@ import uuid
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakewright.functions.json_text import parse_object
+from lakewright.functions.json_text import object_shape, parse_object, with_numbers_as_sent
 from lakewright.functions.text import folded, name_uuid, null_if_empty
 from lakewright.functions.times import age_in_years, epoch_micros, instant_micros, utc_date
 from lakewright.operators.layout import computed_once
@@ -68,15 +68,20 @@ def user_id() -> Column:
     return name_uuid(USER_ID_NAMESPACE, F.concat_ws("/", "response_id", epoch_micros(F.col("fetched_at"))))
 
 
-def _with_answer(responses: DataFrame) -> DataFrame:
+def with_answer(responses: DataFrame) -> DataFrame:
     """Add `answer`, which is null unless the body is a JSON object, and its array of `users`.
 
-    One element that is no object makes Spark drop the whole array, so then the elements are read one by one.
+    One element that is no object makes Spark drop the whole array, so then the elements are read one by one. Only
+    in the body's shape does an object differ from a string that holds the text of one.
     """
     body = F.col("body")
     answers = computed_once(responses, "answer", parse_object(body, ANSWER))
-    elements = F.from_json(body, "results array<string>")["results"]
-    one_by_one = F.transform(elements, lambda element: F.from_json(element, USER_DOCUMENT))
+    elements, shapes = (
+        F.from_json(text, "results array<string>")["results"] for text in (with_numbers_as_sent(body), object_shape(body))
+    )
+    one_by_one = F.zip_with(
+        elements, shapes, lambda element, shape: F.when(shape.startswith("{"), F.from_json(element, USER_DOCUMENT))
+    )
     return answers.withColumn("users", F.when(F.col("answer").isNotNull(), F.coalesce("answer.results", one_by_one)))
 
 
@@ -95,7 +100,7 @@ def first_users(responses: DataFrame, need_birth_date: bool) -> DataFrame:
         .when(unreadable_birth, verdict("bad_dob", F.col("dob")))
     )
     fields = flat_fields()
-    users = _with_answer(responses).withColumn("user", F.get("users", 0)).withColumns({**fields, "missing": missing})
+    users = with_answer(responses).withColumn("user", F.get("users", 0)).withColumns({**fields, "missing": missing})
     return computed_once(users, "rejection", rejection).select(*responses.columns, *fields, "rejection.*")
 
 
@@ -105,7 +110,7 @@ def rejected_responses(judged: DataFrame) -> DataFrame:
 
 
 def _every_user(responses: DataFrame) -> DataFrame:
-    return _with_answer(responses).select("response_id", F.posexplode("users").alias("result_index", "user"))
+    return with_answer(responses).select("response_id", F.posexplode("users").alias("result_index", "user"))
 
 
 def flatten_all(responses: DataFrame) -> DataFrame:
