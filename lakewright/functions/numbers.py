@@ -1,12 +1,18 @@
-"""Fitted numbers as constants of a query."""
+"""Fitted numbers and other Python values as constants of a query."""
 
 import json
 from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def constant(value: Any, ddl: str) -> Column:
+    """Nested lists and dicts as one literal. `lit` would take several calls to the JVM for each element."""
+    return F.from_json(F.lit(json.dumps(value)), ddl)
+
+
 def doubles(values: Sequence[float]) -> Column:
-    """A constant array of doubles. `lit` would take several calls to the JVM for each of them."""
-    return F.from_json(F.lit(json.dumps(list(values))), "array<double>")
+    """A constant array of doubles."""
+    return constant(list(values), "array<double>")

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakewright.errors import MissingInputError
-from lakewright.functions.numbers import doubles
+from lakewright.functions.numbers import constant, doubles
 from lakewright.workspace import Stored, store
 
 # MLlib pulls all coefficients toward 0 alike, which is meant for rare categories but would bend the slopes too.
@@ -23,22 +23,27 @@ from lakewright.workspace import Stored, store
 NUMBER_SCALE = 100
 
 
-def _slot(name: str, slots: int) -> Column:
-    return F.coalesce(F.pmod(name, F.lit(slots)), F.lit(slots)).cast("int")
+Codes = Mapping[str, Sequence[int]]
+
+
+def _slot(name: str, codes: Sequence[int]) -> Column:
+    """A code's place among the known ones, from 1. Slot 0 is for unseen codes, and the last one for null."""
+    place = F.array_position(constant(codes, "array<bigint>"), F.col(name).cast("bigint"))
+    return F.coalesce(place, F.lit(len(codes) + 1)).cast("int")
 
 
 @dataclass(frozen=True)
 class Features:
     """Names of input columns. `numbers` are finite and never null.
 
-    `categories` are whole-number codes, each with its number of slots. Codes beyond that share slots and null has
-    one of its own, so the model's size is fixed whatever the data holds.
+    `categories` hold whole-number codes. Each code that is seen in training gets an effect of its own, and so does
+    null. A code that was never seen has none.
 
     `steps` says for a number, or for "label", how close two values must be to share a cell; by default, equal.
     """
 
     numbers: Sequence[str]
-    categories: Mapping[str, int] = field(default_factory=dict)
+    categories: Sequence[str] = ()
     steps: Mapping[str, float] = field(default_factory=dict)
 
 
@@ -48,12 +53,13 @@ class LinearModel:
 
     intercept: float
     slopes: dict[str, float]
+    codes: Codes
     effects: dict[str, list[float]]
 
     def predict(self) -> Column:
         """The prediction for rows that have the model's input columns."""
         terms = [F.col(name) * slope for name, slope in self.slopes.items()]
-        terms += [F.get(doubles(effects), _slot(name, len(effects) - 1)) for name, effects in self.effects.items()]
+        terms += [F.get(doubles(effects), _slot(name, self.codes[name])) for name, effects in self.effects.items()]
         return sum(terms, F.lit(self.intercept))
 
     def chance(self) -> Column:
@@ -62,7 +68,10 @@ class LinearModel:
 
 
 def _cells(rows: DataFrame, features: Features, label: Column, weight: Column, keep_labels_apart: bool) -> Stored:
-    """One row per cell, or per cell and label, with its total `weight` and the means of its numbers and `label`."""
+    """One row per cell, or per cell and label, with its total `weight` and the means of its numbers and `label`.
+
+    Its measures are the total weight and the codes of each category.
+    """
     inputs = [*features.numbers, *features.categories]
     examples = rows.select(*inputs, label.cast("double").alias("label"), weight.cast("double").alias("weight"))
 
@@ -74,20 +83,22 @@ def _cells(rows: DataFrame, features: Features, label: Column, weight: Column, k
     keys = [*features.categories, *map(cell_of, averaged if keep_labels_apart else features.numbers)]
     means = [F.expr(f"sum({name} * weight) / sum(weight) AS {name}") for name in averaged]
     cells = examples.groupBy(*keys).agg(*means, F.sum("weight").alias("weight"))
-    stored = store(cells.select(examples.columns), weight=F.sum("weight"))
+    codes = {name: F.sort_array(F.collect_set(name)) for name in features.categories}
+    stored = store(cells.select(examples.columns), weight=F.sum("weight"), **codes)
     if not stored.row_count:
         raise MissingInputError("there are no rows to learn from")
     return stored
 
 
-def _with_vector(cells: DataFrame, features: Features) -> DataFrame:
-    """Add `features`: the numbers, then one flag for each slot of each category."""
-    slots = [
-        _slot(name, count).alias(f"{name}_slot", metadata={"ml_attr": {"type": "nominal", "num_vals": count + 1}})
-        for name, count in features.categories.items()
-    ]
+def _with_vector(stored: Stored, features: Features) -> DataFrame:
+    """The cells with `features`: the numbers, then one flag for each slot of each category."""
+
+    def slot(name: str) -> Column:
+        kind = {"type": "nominal", "num_vals": len(stored.measures[name]) + 2}
+        return _slot(name, stored.measures[name]).alias(f"{name}_slot", metadata={"ml_attr": kind})
+
     numbers = {f"{name}_scaled": F.col(name) * NUMBER_SCALE for name in features.numbers}
-    cells = cells.select("*", *slots).withColumns(numbers)
+    cells = stored.rows.select("*", *map(slot, features.categories)).withColumns(numbers)
     flags = [f"{name}_flags" for name in features.categories]
     if flags:
         encoder = OneHotEncoder(inputCols=[f"{name}_slot" for name in features.categories], outputCols=flags)
@@ -95,11 +106,12 @@ def _with_vector(cells: DataFrame, features: Features) -> DataFrame:
     return VectorAssembler(inputCols=[*numbers, *flags], outputCol="features").transform(cells)
 
 
-def _unpack(fitted: LinearRegressionModel | LogisticRegressionModel, features: Features) -> LinearModel:
+def _unpack(fitted: LinearRegressionModel | LogisticRegressionModel, features: Features, cells: Stored) -> LinearModel:
     values = iter(fitted.coefficients.toArray().tolist())
     slopes = {name: next(values) * NUMBER_SCALE for name in features.numbers}
-    effects = {name: list(islice(values, count + 1)) for name, count in features.categories.items()}
-    return LinearModel(fitted.intercept, slopes, effects)
+    codes = {name: cells.measures[name] for name in features.categories}
+    effects = {name: list(islice(values, len(known) + 2)) for name, known in codes.items()}
+    return LinearModel(fitted.intercept, slopes, codes, effects)
 
 
 def fit_linear(
@@ -117,12 +129,12 @@ def fit_linear(
     so that a few absurd labels cannot bend the model.
     """
     cells = _cells(rows, features, label, F.lit(1) if weight is None else weight, keep_labels_apart=refits > 0)
-    examples, penalty = _with_vector(cells.rows, features), prior_rows / cells.measures["weight"]
-    learner = LinearRegression(solver="normal", weightCol="weight", standardization=False, regParam=penalty)
-    model = _unpack(learner.fit(examples), features)
+    examples, penalty = _with_vector(cells, features), prior_rows / cells.measures["weight"]
+    learner = LinearRegression(weightCol="weight", standardization=False, regParam=penalty)
+    model = _unpack(learner.fit(examples), features, cells)
     for _ in range(refits):
         trust = usual_error / F.greatest(F.abs(F.col("label") - model.predict()), F.lit(usual_error))
-        model = _unpack(learner.fit(examples.withColumn("weight", F.col("weight") * trust)), features)
+        model = _unpack(learner.fit(examples.withColumn("weight", F.col("weight") * trust)), features, cells)
     return model
 
 
@@ -131,4 +143,4 @@ def fit_logistic(rows: DataFrame, features: Features, label: Column, prior_rows:
     cells = _cells(rows, features, label, F.lit(1), keep_labels_apart=True)
     penalty = prior_rows / cells.measures["weight"]
     learner = LogisticRegression(weightCol="weight", standardization=False, regParam=penalty, tol=1e-4)
-    return _unpack(learner.fit(_with_vector(cells.rows, features)), features)
+    return _unpack(learner.fit(_with_vector(cells, features)), features, cells)

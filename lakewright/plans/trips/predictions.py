@@ -13,7 +13,6 @@ from lakewright.operators.regression import Features, fit_linear, fit_logistic
 from lakewright.plans.trips.layers import PICKUP, ROUTE, is_silver, on_known_routes, trip_minutes
 from lakewright.plans.trips.months import Month, file_month_number, months_before
 
-ZONE_SLOTS = 300
 LONGEST_MILES = 100
 LONGEST_MINUTES = 180
 USUAL_MINUTES_PER_MILE = 5
@@ -32,17 +31,17 @@ SURCHARGES = (
 
 FARE_FEATURES = Features(
     numbers=["metered_miles", "metered_minutes"],
-    categories={"ratecodeid": 16},
+    categories=["ratecodeid"],
     steps={"metered_miles": 0.25, "metered_minutes": 2, "label": 0.5},
 )
 DURATION_FEATURES = Features(
     numbers=["log_miles", "log_miles_squared"],
-    categories={"hour": 24, "pulocationid": ZONE_SLOTS, "dolocationid": ZONE_SLOTS},
+    categories=["hour", "pulocationid", "dolocationid"],
     steps={"log_miles": 0.25, "log_miles_squared": 4},
 )
 TIP_FEATURES = Features(
     numbers=["miles"],
-    categories={"hour": 24, "vendorid": 16, "ratecodeid": 16, "pulocationid": ZONE_SLOTS},
+    categories=["hour", "vendorid", "ratecodeid", "pulocationid"],
     steps={"miles": 4},
 )
 

@@ -257,6 +257,21 @@ def test_models_learn_nothing_from_the_scored_trips(spark, small_dir, model, col
     assert after == pytest.approx(before)
 
 
+def test_every_rate_code_gets_its_own_tariff(spark):
+    tariffs = {3: 20.0, 99: 70.0, None: 45.0}
+    learnt = [trip(ratecodeid=code, fare_amount=fare) for code, fare in tariffs.items()] * 50
+    scored = [trip(ratecodeid=code, fare_amount=fare, month=5) for code, fare in {**tariffs, 19: 45.0}.items()]
+    for row in predictions.expected_fares(silver_trips(frame(spark, TAXI_TRIPS, learnt + scored)), MAY).collect():
+        assert row.predicted_fare == pytest.approx(row.fare_amount, abs=1)
+
+
+def test_every_zone_gets_its_own_pace(spark):
+    rides = frame(spark, TAXI_TRIPS, [trip(pulocationid=zone, month=month) for zone in (1, 301) for month in (4, 5)] * 99)
+    timed = rides.withColumn(DROPOFF, F.expr(f"{PICKUP} + if(pulocationid = 1, 5, 40) * INTERVAL 1 MINUTE"))
+    for row in predictions.expected_durations(silver_trips(timed), MAY).collect():
+        assert row.predicted_minutes == pytest.approx(row.minutes, rel=0.1)
+
+
 def test_planted_faults_get_high_anomaly_scores(spark, sample_dir):
     bronze = TAXI_TRIPS.read(spark, sample_dir)
     ((start, end, _),) = exact(f"{ROUTES} ORDER BY 3 DESC LIMIT 1", sample_dir)
