@@ -1,22 +1,24 @@
 """All pairs of texts within two edits, without comparing every text of a block with every other.
 
 Each distinct text emits signatures, chosen so that two texts within two edits always share one. Only texts that
-share a signature are compared.
+share a signature are compared. Where too many share one, they are signed again on the rest of their text.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakewright.operators.joins import lookup_join
+from lakewright.operators.layout import union_all
 from lakewright.session import parallelism, tasks_for
 from lakewright.workspace import Stored, store
 
 MAX_EDITS = 2
-# In a block with more distinct texts than this, too many would share a third of their text.
-CROWDED_BLOCK = 200
+# More distinct texts than this in a block, or with one signature, are a crowd.
+CROWD = 200
 # The number of ways to delete two characters grows with the square of the length.
-LONGEST_FOR_DELETIONS = 48
+LONGEST_FOR_DELETIONS = 24
 USUAL_SIGNATURES_PER_TEXT = 120
+TEXT = ("block", "text", "rows")
 PAIRS_PER_TASK = 1_000_000
 
 
@@ -24,15 +26,17 @@ def _signed_by_thirds(texts: DataFrame) -> DataFrame:
     """Two edits leave one third of the shorter text whole, and in the longer one it has moved by two at most.
 
     A text emits its own thirds and the places where a third of a shorter partner could be (Li et al., "Pass-Join").
+    Without the third that they share, the `rest` of two partners is again within two edits.
     """
     signatures = []
     for longer_by in range(MAX_EDITS + 1):
-        size = f"(length(text) - {longer_by})"
+        size = f"(length(rest) - {longer_by})"
         for third, shifts in enumerate([[0], range(longer_by - 1, 2), [longer_by]]):
             start, end = (f"int({size} * {cut} div 3)" for cut in (third, third + 1))
-            pieces = [f"substr(text, {start} + {shift + 1}, {end} - {start})" for shift in shifts]
-            signatures += [f"xxhash64(block, {size}, {third}, {piece})" for piece in pieces]
-    return texts.selectExpr(f"explode(array({', '.join(signatures)})) AS signature", "block", "text", "rows")
+            for piece in (f"{start} + {shift + 1}, {end} - {start}" for shift in shifts):
+                signature = f"xxhash64(signature, {size}, {third}, substr(rest, {piece}))"
+                signatures.append(f"struct({signature} AS signature, overlay(rest, '', {piece}) AS rest)")
+    return texts.selectExpr(f"inline(array_distinct(array({', '.join(signatures)})))", *TEXT)
 
 
 def _signed_by_deletions(texts: DataFrame) -> DataFrame:
@@ -41,34 +45,61 @@ def _signed_by_deletions(texts: DataFrame) -> DataFrame:
     The two places beyond the end delete nothing. Of a run of equal characters, deleting the first stands for all.
     """
     return (
-        texts.selectExpr("*", "explode(sequence(2, length(text) + 2)) AS later")
-        .selectExpr("*", "overlay(text, '', later, 1) AS rest")
+        texts.selectExpr("*", "explode(sequence(2, length(rest) + 2)) AS later")
+        .selectExpr("*", "overlay(rest, '', later, 1) AS less")
         .selectExpr("*", "explode(sequence(1, later - 1)) AS earlier")
-        .where("earlier = 1 OR substr(rest, earlier, 1) <> substr(rest, earlier - 1, 1)")
-        .selectExpr("xxhash64(block, overlay(rest, '', earlier, 1)) AS signature", "block", "text", "rows")
+        .where("earlier = 1 OR substr(less, earlier, 1) <> substr(less, earlier - 1, 1)")
+        .selectExpr("xxhash64(signature, overlay(less, '', earlier, 1)) AS signature", "NULL AS rest", *TEXT)
     )
 
 
-def _near_texts(stored: Stored, crowded_block: int) -> DataFrame:
-    """Pairs of different texts (block, text_a, rows_a, text_b, rows_b) within two edits, each pair once."""
-    crowded = stored.rows.groupBy("block").agg((F.count("*") > crowded_block).alias("crowded")).where("crowded")
-    tasks = tasks_for(stored.rows.sparkSession, stored.row_count * USUAL_SIGNATURES_PER_TEXT)
-    texts = lookup_join(stored.rows, crowded, ["block"], "left").repartition(tasks, "block", "text")
-    length, is_crowded = F.length("text"), F.col("crowded").isNotNull()
+def _signed_again(texts: DataFrame, count: int, crowd: int) -> DataFrame:
+    """Replace each `signature` by finer ones, and keep those with two or more `peers`."""
+    texts = texts.repartition(tasks_for(texts.sparkSession, count * USUAL_SIGNATURES_PER_TEXT), "block", "text")
+    length, is_crowded = F.length("rest"), F.col("peers") > crowd
     # A text just under the length limit may have a partner over it, so it emits both kinds.
     by_deletions = texts.where(is_crowded & (length <= LONGEST_FOR_DELETIONS))
     by_thirds = texts.where(~is_crowded | (length > LONGEST_FOR_DELETIONS - MAX_EDITS))
-    signed = _signed_by_deletions(by_deletions).union(_signed_by_thirds(by_thirds))
-    one, other = (signed.toDF("signature", "block", f"text_{side}", f"rows_{side}") for side in "ab")
+    return _with_peers(_signed_by_thirds(by_thirds).union(_signed_by_deletions(by_deletions)))
+
+
+def _with_peers(signed: DataFrame) -> DataFrame:
+    peers = signed.groupBy("signature").agg(F.count("*").alias("peers")).where("peers > 1")
+    return lookup_join(signed, peers, ["signature"])
+
+
+def _near_texts(texts: Stored, crowd: int) -> DataFrame:
+    """Pairs of different texts (block, text_a, rows_a, text_b, rows_b) within two edits, each pair once."""
+    spark, peers = texts.rows.sparkSession, F.col("peers")
+    goes_on = (peers > crowd) & F.col("rest").isNotNull()
+    waiting = _with_peers(texts.rows.selectExpr("xxhash64(block) AS signature", "text AS rest", *TEXT))
+    count, comparisons, settled = texts.row_count, 0, []
+    while count or not settled:
+        signed = store(
+            _signed_again(waiting, count, crowd), count=F.count_if(goes_on), comparisons=F.sum(F.when(~goes_on, peers))
+        )
+        settled.append(signed.rows.where(~goes_on))
+        waiting, count = signed.rows.where(goes_on), signed.measures["count"]
+        comparisons += signed.measures["comparisons"] or 0
+
+    # A crowd that is left consists of texts that are all near each other. It is compared in several tiles.
+    tiles = F.least(F.ceil(F.pow(peers, 2) / PAIRS_PER_TASK), F.lit(parallelism(spark)))
+    keys, tasks = ["signature", "block", "tile"], tasks_for(spark, comparisons)
+
+    def side(name: str, tile: Column) -> DataFrame:
+        own = F.col("text").alias(f"text_{name}"), F.col("rows").alias(f"rows_{name}")
+        return union_all(settled).select("signature", "block", tile.alias("tile"), *own).repartition(tasks, *keys)
+
+    one, other = side("a", F.pmod(F.xxhash64("text"), tiles)), side("b", F.explode(F.sequence(F.lit(0), tiles - 1)))
     return (
-        one.join(other.hint("merge"), ["signature", "block"])
+        one.join(other.hint("merge"), keys)
         .where((F.col("text_a") < F.col("text_b")) & (F.levenshtein("text_a", "text_b", MAX_EDITS) >= 0))
-        .drop("signature")
+        .drop("signature", "tile")
         .distinct()
     )
 
 
-def near_pairs(rows: DataFrame, crowded_block: int = CROWDED_BLOCK) -> DataFrame:
+def near_pairs(rows: DataFrame, crowd: int = CROWD) -> DataFrame:
     """For rows (id, block, text) with unique ids, all (id_a, id_b, block, distance) in one block within two edits.
 
     Equal texts are matched once and only then turned back into ids. The ids of very common texts are paired in
@@ -79,7 +110,7 @@ def near_pairs(rows: DataFrame, crowded_block: int = CROWDED_BLOCK) -> DataFrame
     equal = texts.rows.where("rows > 1").select("block", "text", "rows", "text", "rows")
     tasks = F.ceil(F.col("rows_a").cast("double") * F.col("rows_b") / PAIRS_PER_TASK)
     matches = store(
-        _near_texts(texts, crowded_block)
+        _near_texts(texts, crowd)
         .union(equal)
         .select("block", "text_a", "text_b", F.least(tasks, F.lit(parallelism(rows.sparkSession))).alias("tasks"))
         .withColumn("distance", F.levenshtein("text_a", "text_b", MAX_EDITS))

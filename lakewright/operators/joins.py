@@ -1,12 +1,11 @@
 """A many-to-one join in which no key's rows pile up in one task."""
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakewright.session import parallelism
+from lakewright.session import byte_setting, parallelism
 from lakewright.workspace import Stored, store
 
 # The smallest share that `freqItems` accepts.
@@ -15,9 +14,12 @@ MIN_HOT_SHARE = 1e-4
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The session's broadcast threshold in bytes; negative if broadcasting is switched off."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
+    return byte_setting(spark, "spark.sql.autoBroadcastJoinThreshold")
+
+
+def measured(table: Stored) -> DataFrame:
+    """A side of any join, broadcast if its measured size is under the session's threshold and shuffled otherwise."""
+    return table.rows.hint("broadcast" if table.size_bytes <= broadcast_limit(table.rows.sparkSession) else "merge")
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame | Stored, keys: Sequence[str], how: str = "inner") -> DataFrame:

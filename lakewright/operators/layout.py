@@ -8,9 +8,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from lakewright.functions.names import quoted
-from lakewright.session import parallelism
-
-COPIES_PER_TASK = 100_000
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -44,20 +41,6 @@ def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def numbered_copies(rows: DataFrame, name: str, block: int = COPIES_PER_TASK) -> DataFrame:
-    """Number equal rows 1, 2, 3 and so on. They are counted and written out again, large groups in many tasks."""
-    counted = rows.groupBy(rows.columns).agg(F.count("*").alias("_copies"))
-    first, copies = F.col("_first"), F.col("_copies")
-    few = counted.where(copies <= block).withColumn("_first", F.lit(1).cast("bigint"))
-    many = (
-        counted.where(copies > block)
-        .withColumn("_first", F.explode(F.sequence(F.lit(1), copies, F.lit(block))))
-        .repartition(parallelism(rows.sparkSession), *rows.columns, first)
-    )
-    numbers = F.sequence(first, F.least(first + (block - 1), copies))
-    return few.unionByName(many).select(*rows.columns, F.explode(numbers).alias(name))
-
-
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of one or more DataFrames, matching columns by name."""
     return reduce(DataFrame.unionByName, frames)

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from lakewright.operators.joins import measured
 from lakewright.operators.layout import computed_once
 from lakewright.session import parallelism
 from lakewright.workspace import store
@@ -98,7 +99,7 @@ def sliced(
     The rows are read three times, so they are written to the shared folder first unless they are `stored` already.
     A row starts a new slice if its hash is among the lowest 1/`slice_rows`. That needs no sort, gives the same
     slices when a task is retried, and by default keeps the number of cuts near a fixed multiple of the number of
-    tasks however many rows there are, which is what allows cuts and summaries to be broadcast.
+    tasks however many rows there are. The cuts are measured, and broadcast unless the orders are very long.
     """
     if stored:
         row_count = rows.count()
@@ -111,7 +112,7 @@ def sliced(
     rows = rows.withColumns({"_order": order, "_group": F.xxhash64(*keys)})
     starts_slice = F.shiftrightunsigned(F.xxhash64("_group", "_order"), 2) < 2**62 // slice_rows
     cuts = rows.where(starts_slice).groupBy("_group").agg(F.sort_array(F.collect_set("_order")).alias("_cuts"))
-    rows = rows.join(F.broadcast(cuts.withColumn("_slice", F.lit(0))), "_group", "left")
+    rows = rows.join(measured(store(cuts.withColumn("_slice", F.lit(0)))), "_group", "left")
 
     # A binary search for the number of cuts at or before the row. A group without cuts keeps a null slice.
     for power in reversed(range((2 * row_count // slice_rows).bit_length())):
@@ -123,23 +124,26 @@ def sliced(
 
 
 def scan(rows: DataFrame, keys: Sequence[str], **measures: Measure) -> DataFrame:
-    """Add one column per measure to `sliced` rows. Further scans of the result reuse its shuffle."""
-    across_slices = Window.partitionBy(*keys).orderBy("_slice")
-    carried = (
+    """Add one column per measure to `sliced` rows. Further scans of the result reuse its shuffle.
+
+    The summaries are sent to where the window has put their slices, so none is broadcast however long it is.
+    """
+    place, across_slices = F.struct(*keys, "_slice").alias("_place"), Window.partitionBy(*keys).orderBy("_slice")
+    carried = {f"_{name}": measure.across(F.col(f"_{name}"), across_slices) for name, measure in measures.items()}
+    summaries = (
         rows.where(F.col("_slice").isNotNull())
         .groupBy(*keys, "_slice")
         .agg(*[measure.summary.alias(f"_{name}") for name, measure in measures.items()])
-        .select(
-            F.struct(*keys, "_slice").alias("_carried_to"),
-            *[measure.across(F.col(f"_{name}"), across_slices).alias(f"_{name}") for name, measure in measures.items()],
-        )
+        .withColumns(carried)
+        .select(place, *carried)
     )
-    in_slice = Window.partitionBy(*keys, "_slice").orderBy("_order")
+    in_slice = Window.partitionBy("_place").orderBy("_order")
     return (
-        rows.withColumns({name: measure.within(in_slice) for name, measure in measures.items()})
-        .join(F.broadcast(carried), F.struct(*keys, "_slice") == F.col("_carried_to"), "left")
+        (rows if "_place" in rows.columns else rows.select("*", place))
+        .withColumns({name: measure.within(in_slice) for name, measure in measures.items()})
+        .join(summaries.hint("shuffle_hash"), "_place", "left")
         .withColumns({name: measure.combine(F.col(name), F.col(f"_{name}")) for name, measure in measures.items()})
-        .drop(*carried.columns)
+        .drop(*carried)
     )
 
 

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from lakewright.functions.money import cents, from_cents
 from lakewright.operators.joins import lookup_join
+from lakewright.operators.prefilter import likely_partners
 from lakewright.operators.quantiles import cumulate, position, value_at
 from lakewright.plans.trips.layers import DROPOFF, PICKUP, ROUTE, is_silver, on_known_routes
+from lakewright.workspace import store
 
 SAME_TRIP = ("vendorid", PICKUP, DROPOFF, *ROUTE)
 MIN_ROUTE_TRIPS = 5
@@ -14,28 +16,32 @@ OUTLIER_SPREADS = 5
 MIN_SPREAD_CENTS = 100
 
 
-def _charges_and_refunds(bronze: DataFrame) -> DataFrame:
-    """Per trip and fare in `cents`: its `charges`, its `refunds`, and the `silver_charges` among the first.
+def _refunded_trips(bronze: DataFrame) -> DataFrame:
+    """Per trip and fare in `cents` that has `refunds`: its `charges`, and the `silver_charges` among those.
 
-    All are counted in one aggregation, so many copies of a trip are never paired with each other.
+    Refunds are rare, so only the charges that may belong to one leave the scan. Both are counted and not joined, so
+    many copies of a trip are never paired with each other.
     """
-    signed = F.col("signed")
+    keys, fare = [*SAME_TRIP, "cents"], F.abs(cents("fare_amount")).alias("cents")
+    refunds = store(bronze.where("fare_amount < 0").select(*SAME_TRIP, fare).where("cents > 0"))
+    charges = bronze.where("fare_amount > 0").select(*SAME_TRIP, fare, is_silver().eqNullSafe(True).alias("in_silver"))
     return (
-        bronze.select(*SAME_TRIP, cents("fare_amount").alias("signed"), is_silver().alias("in_silver"))
-        .groupBy(*SAME_TRIP, F.abs(signed).alias("cents"))
+        likely_partners(charges, refunds, keys)
+        .unionByName(refunds.rows, allowMissingColumns=True)
+        .groupBy(keys)
         .agg(
-            F.count_if(signed > 0).alias("charges"),
-            F.count_if(signed < 0).alias("refunds"),
+            F.count("in_silver").alias("charges"),
+            F.count_if(F.col("in_silver").isNull()).alias("refunds"),
             F.count_if("in_silver").alias("silver_charges"),
         )
+        .where("refunds > 0")
     )
 
 
 def match_refunds(bronze: DataFrame) -> DataFrame:
     """Set refunds against the charges for the same trip and fare; one row per such group with a refund."""
-    refunded = _charges_and_refunds(bronze).where("refunds > 0")
     matched = F.least("charges", "refunds")
-    return refunded.select(
+    return _refunded_trips(bronze).select(
         *SAME_TRIP,
         from_cents(F.col("cents"), 18).alias("fare"),
         "charges",
@@ -48,18 +54,21 @@ def match_refunds(bronze: DataFrame) -> DataFrame:
 
 def net_revenue(bronze: DataFrame) -> DataFrame:
     """Per vendor and pickup zone, the fares that gold reports and what is left of them after refunds."""
-    fare, refunded = F.col("cents"), F.least("silver_charges", "refunds")
+    keys, refunded = ["vendorid", "pulocationid"], F.least("silver_charges", "refunds")
+    charged = bronze.where(is_silver()).select(*keys, cents("fare_amount").alias("gross"), F.lit(0), F.lit(0))
+    returned = _refunded_trips(bronze).select(*keys, F.lit(None), refunded, refunded * F.col("cents"))
     return (
-        _charges_and_refunds(bronze)
-        .where("silver_charges > 0")
-        .groupBy("vendorid", "pulocationid")
+        charged.union(returned)
+        .toDF(*keys, "gross", "refunded_trips", "refunded")
+        .groupBy(keys)
         .agg(
-            F.sum("silver_charges").alias("trip_count"),
-            F.sum(refunded).alias("refunded_trips"),
-            from_cents(F.sum(fare * F.col("silver_charges"))).alias("gross_fare"),
-            from_cents(F.sum(fare * refunded)).alias("refunded_fare"),
-            from_cents(F.sum(fare * (F.col("silver_charges") - refunded))).alias("net_fare"),
+            F.count("gross").alias("trip_count"),
+            F.sum("refunded_trips").alias("refunded_trips"),
+            from_cents(F.sum("gross")).alias("gross_fare"),
+            from_cents(F.sum("refunded")).alias("refunded_fare"),
+            from_cents(F.sum("gross") - F.sum("refunded")).alias("net_fare"),
         )
+        .where("trip_count > 0")
     )
 
 

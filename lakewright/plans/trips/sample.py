@@ -2,35 +2,44 @@
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakewright.operators.layout import numbered_copies
 from lakewright.operators.quantiles import cumulate
 from lakewright.plans.trips.layers import FILE_MONTH, PICKUP
+from lakewright.workspace import store
 
 STRATUM = (*FILE_MONTH, "fare_category")
 SAMPLED_COLUMNS = ("vendorid", PICKUP, "pulocationid", "payment_type", "trip_distance", "fare_amount", "tip_amount")
-BIN_BITS = 12
+TICKET_BITS = 62
+
+
+def _with_place(rows: DataFrame) -> tuple[DataFrame, list[Column]]:
+    """The rows with their file's name and their number in it. Rows that come from no one scan are stored first."""
+    try:
+        source = rows.metadataColumn("_metadata")
+    except AnalysisException:
+        return _with_place(store(rows).rows)
+    return rows, [source["file_name"], source["row_index"]]
 
 
 def stratified_sample(silver: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """Draw exactly `fraction` of every file month and fare band, rounded up, with the weight that scales it back.
 
-    Every trip gets a ticket, a hash of the seed, its values and its number among equal trips, and the lowest
-    tickets win. So the sample depends on neither the order nor the partitioning of the input, and a retried task
-    draws the same rows. No stratum is sorted: counts per bin of tickets show which bins are taken whole, and only
-    the one bin on the border, 1/4096 of the stratum, is ranked.
+    Every trip gets a ticket, a hash of the seed, its values and its place in its Parquet file, and the lowest
+    tickets win. So the sample does not depend on the partitioning, and a retried task draws the same rows. Counts
+    per bin of tickets show which bins are taken whole. Bins halve in width toward the ticket at which the sample
+    should end, so the one on the border, which is ranked, is small. Little more than the sample is shuffled.
     """
     if not 0 < fraction <= 1:
         raise ValueError("fraction must be above 0 and at most 1")
     columns = [*STRATUM, *SAMPLED_COLUMNS]
-    null_marks = [F.col(column).isNull() for column in SAMPLED_COLUMNS]
-    tickets = (
-        numbered_copies(silver.select(columns), "copy_no")
-        .withColumn("ticket", F.xxhash64(F.lit(seed), *columns, *null_marks, "copy_no"))
-        .withColumn("bin", F.shiftright("ticket", 64 - BIN_BITS))
-    )
+    trips, place = _with_place(silver.select(columns))
+    ticket = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns, *place), 64 - TICKET_BITS)
+    beyond = F.col("ticket") - int(fraction * 2**TICKET_BITS)
+    tickets = trips.select(*columns, ticket.alias("ticket"))
+    tickets = tickets.withColumn("bin", (F.signum(beyond) * F.log2(F.abs(beyond) + 1)).cast("int"))
 
     # Three rows a month, so they can be broadcast.
     quota = F.ceil(F.col("total") * F.lit(Decimal(str(fraction)))).cast("bigint")

@@ -4,6 +4,7 @@ The jobs also run in any other session: no result depends on its time zone or on
 """
 
 import math
+import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -48,6 +49,12 @@ def temporary_setting(spark: SparkSession, name: str, value: str) -> Iterator[No
         spark.conf.set(name, before)
 
 
+def byte_setting(spark: SparkSession, name: str) -> int:
+    """A setting such as "64m" in bytes."""
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", spark.conf.get(name).strip().lower()).groups()
+    return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
+
+
 def parallelism(spark: SparkSession) -> int:
     """The number of tasks that a shuffle is spread over."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)

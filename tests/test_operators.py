@@ -12,9 +12,10 @@ from lakewright.operators import checks, graphs, ordered
 from lakewright.operators.edit_distance import LONGEST_FOR_DELETIONS, near_pairs
 from lakewright.operators.joins import broadcast_limit, lookup_join
 from lakewright.operators.kmeans import k_means
-from lakewright.operators.layout import numbered_copies
+from lakewright.operators.prefilter import likely_partners
 from lakewright.operators.regression import Features, fit_linear
 from lakewright.sources.tables import small_frame
+from lakewright.workspace import store
 from tests import brute_force
 from tests.compare import assert_same_rows, rows_of
 
@@ -79,10 +80,17 @@ def test_broadcast_limit(spark, setting, threshold, size):
     assert broadcast_limit(spark) == size
 
 
-def test_copies_are_numbered_across_blocks(spark):
-    rows = small_frame(spark, [("a",)] * 10 + [(None,)] * 3 + [("b",)], "name string")
-    expected = [(name, number + 1) for name, count in (("a", 10), (None, 3), ("b", 1)) for number in range(count)]
-    assert_same_rows(numbered_copies(rows, "copy", block=3), expected)
+def test_a_large_lookup_may_have_a_struct_key(spark, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = spark.range(50).selectExpr("struct(id) AS key")
+    assert lookup_join(rows, rows.where("key.id < 7"), ["key"]).count() == 7
+
+
+def test_the_prefilter_keeps_all_partners_and_few_others(spark):
+    rows = spark.range(200_000).selectExpr("nullif(id % 7, 0) AS kind", "id")
+    kept = likely_partners(rows, store(rows.where("id % 100 = 0")), ["kind", "id"])
+    assert kept.where("id % 100 = 0").count() == 2000 and kept.count() < 2200
+    assert likely_partners(rows, store(rows.where("false")), ["id"]).isEmpty()
 
 
 def test_checks_count_and_show_their_failures(spark):
@@ -134,8 +142,8 @@ def test_chains_that_merge(spark):
     assert_same_rows(found, [(node, 7, 101 - node) for node in range(101)] + [(200, 7, 52), (300, 8, 1)])
 
 
-@pytest.mark.parametrize("crowded_block", [0, 10_000])
-def test_near_pairs_miss_nothing(spark, crowded_block):
+@pytest.mark.parametrize("crowd", [0, 10_000])
+def test_near_pairs_miss_nothing(spark, crowd):
     random = Random(6)
 
     def mistyped(word: str) -> str:
@@ -152,7 +160,13 @@ def test_near_pairs_miss_nothing(spark, crowded_block):
         for one, other in combinations(rows, 2)
         if one[1] == other[1] and (distance := brute_force.edit_distance(one[2], other[2])) <= 2
     ]
-    assert_same_rows(near_pairs(small_frame(spark, rows, "id int, block int, text string"), crowded_block), expected)
+    assert_same_rows(near_pairs(small_frame(spark, rows, "id int, block int, text string"), crowd), expected)
+
+
+def test_long_names_with_a_shared_start_are_not_all_compared(spark):
+    names = spark.range(20_000).selectExpr("id", "0 AS block", "'maria del carmen x' || left(sha1(string(id)), 35) AS text")
+    mistyped = names.where("id % 500 = 0").selectExpr("id + 20000", "block", "overlay(text, '??', 20 + int(id / 700))")
+    assert_same_rows(near_pairs(names.union(mistyped)), [(low, low + 20_000, 0, 2) for low in range(0, 20_000, 500)])
 
 
 def test_k_means_fills_empty_clusters(spark):
@@ -166,7 +180,7 @@ def test_robust_fit_ignores_absurd_labels(spark):
     rows = spark.range(2000).selectExpr(
         "id % 50 AS x", "nullif(id % 3, 0) AS kind", "3 * x + 5 * (id % 3) + if(id % 97 = 0, 1000, 0) AS y"
     )
-    features = Features(["x"], {"kind": 4})
+    features = Features(["x"], ["kind"])
     model = fit_linear(rows, features, F.col("y"), refits=3)
     assert rows.agg(F.median(F.abs(model.predict() - F.col("y")))).first()[0] < 0.1
     with pytest.raises(MissingInputError):
