@@ -28,6 +28,7 @@ from lakewright.plans.trips import queries as trip_queries
 from lakewright.plans.trips.months import Month
 from lakewright.plans.users import commands as users
 from lakewright.plans.users import queries as user_queries
+from lakewright.plans.warehouse import queries as warehouse_queries
 from lakewright.session import build_session
 from lakewright.sinks.views import publish_view
 from lakewright.sources.object_store import ObjectStore
@@ -45,7 +46,7 @@ SUBJECTS = {
     "sales": sales,
     "tables": tables,
 }
-QUERY_MODULES = (trip_queries, inflation_queries, user_queries, change_queries, sales_queries)
+QUERY_MODULES = (trip_queries, inflation_queries, user_queries, change_queries, sales_queries, warehouse_queries)
 
 # How an option's text is read and shown in the help, for types that cannot simply be called on it.
 READERS = {

@@ -17,6 +17,7 @@ class Files:
     """The Hadoop file system API, configured like the session."""
 
     def __init__(self, spark: SparkSession):
+        self._jvm = spark._jvm
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
 
@@ -45,18 +46,29 @@ class Files:
 
     def glob(self, folder: str, pattern: str) -> list[str]:
         """The sorted paths below `folder` that match `pattern`."""
-        return sorted(status.getPath().toString() for status in self._matches(folder, pattern))
-
-    def last_match(self, folder: str, pattern: str) -> str | None:
-        """The last path that `glob` would give, without fetching all the others."""
-        matches = self._matches(folder, pattern)
-        return matches[-1].getPath().toString() if matches else None
+        if not (matches := self._matches(folder, pattern)):
+            return []
+        # Joined in the JVM, any number of paths take one call to fetch.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+        return sorted(self._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(paths).mkString("\0").split("\0"))
 
     def size(self, path: str) -> int:
         """The bytes in a file, or in all files below a folder."""
         system, location = self._locate(path)
         return system.getContentSummary(location).getLength()
 
+    def ends_with(self, path: str, ending: bytes) -> bool:
+        """Whether a file's last bytes are these."""
+        system, location = self._locate(path)
+        if (size := system.getFileStatus(location).getLen()) < len(ending):
+            return False
+        stream = system.open(location)
+        try:
+            stream.seek(size - len(ending))
+            return bytes(stream.readAllBytes()) == ending
+        finally:
+            stream.close()
+
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""
         system, location = self._locate(path)

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from lakewright.sinks import Sink
 from lakewright.sinks.append_table import AppendTable
 from lakewright.sinks.jdbc import JdbcTable
-from lakewright.sinks.merged_table import WAITING_NOTE
 from lakewright.sinks.snapshot_table import SnapshotTable
 from lakewright.sources.kafka import KafkaTopic
 from lakewright.sources.tables import SourceTable, existing
@@ -60,17 +59,8 @@ def open_stream(spark: SparkSession, location: str, table: SourceTable) -> DataF
     return appended.stream(table.schema) if appended.exists() else table.watch(spark, location)
 
 
-def snapshot_table(spark: SparkSession, path: str) -> SnapshotTable:
-    """The table at `path` for a reader that knows nothing about its keys."""
-    table = SnapshotTable(spark, path)
-    if WAITING_NOTE in table.notes():
-        raise ValueError(f"{path} has updates that only its own job can combine; take that job's result instead")
-    return table
-
-
 def read_table(spark: SparkSession, path: str, table: SourceTable | None = None) -> DataFrame:
     """The rows of a table that a job has written, or of plain Parquet files; only `table`'s columns if it is given."""
-    for written in (snapshot_table(spark, path), AppendTable(spark, path)):
-        if written.exists():
-            return written.read().select(table.schema.names if table else "*")
+    if (written := SnapshotTable(spark, path)).exists():
+        return written.read().select(table.schema.names if table else "*")
     return table.read_path(spark, path) if table else spark.read.parquet(existing(spark, path, "table"))

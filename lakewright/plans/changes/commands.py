@@ -13,6 +13,7 @@ from lakewright.plans.changes import feed
 from lakewright.plans.changes.change_log import read_envelopes, write_change_log
 from lakewright.plans.changes.feed import CDC_MESSAGES, STUDENT_TABLE, STUDENT_TOPIC
 from lakewright.plans.changes.history import version_history
+from lakewright.plans.changes.replication import replicate_feed
 from lakewright.plans.changes.state import STUDENT_BASE, current_state, follow_replica, merge_changes, replay_raw
 from lakewright.sinks.append_table import AppendTable
 from lakewright.sinks.snapshot_table import SnapshotTable
@@ -48,6 +49,23 @@ def forward(
     return feed.forward_tables(read_table(spark, messages, CDC_MESSAGES), sinks, load)
 
 
+def follow(
+    spark: SparkSession,
+    source: str,
+    destination: str,
+    replicas: str,
+    tables: Sequence[str] = (STUDENT_TABLE,),
+    policy: RunPolicy = RunPolicy(),
+) -> DataFrame:
+    """Stream the whole feed, forward the events of the listed tables, and keep a replica of each.
+
+    A Kafka source may name several topics, with commas between them. Each table's events go to
+    DESTINATION/schema.table, and its replica is REPLICAS/schema.table.
+    """
+    sinks = {name: open_sink(spark, f"{destination}/{name}") for name in tables}
+    return replicate_feed(open_stream(spark, source, CDC_MESSAGES), sinks, replicas, policy)
+
+
 def rebuild(spark: SparkSession, messages: str, warehouse: str, topic: str = STUDENT_TOPIC) -> DataFrame:
     """Replace the tables student_changes, student_history and students from the whole feed. The result is the last."""
 

@@ -47,21 +47,22 @@ def land_raw(messages: DataFrame, topic: str, target: Sink, checkpoint: str, pol
     run_stream(on_topic(messages, topic).select(F.col("msg_value").alias("raw")), target.append, checkpoint, policy)
 
 
+def table_events(messages: DataFrame) -> DataFrame:
+    """The messages of any topic that are a change event, with its `source_table` as schema.table and its `op`."""
+    table = F.concat("envelope.source.schema", F.lit("."), "envelope.source.table").alias("source_table")
+    return (
+        with_envelope(messages, "op string, source struct<schema: string, table: string>")
+        .select(*messages.columns, table, "envelope.op")
+        .where(F.col("op").isin(*OPERATIONS) & F.col("source_table").isNotNull())
+    )
+
+
 def forward_tables(messages: DataFrame, destinations: Mapping[str, Sink], load: str) -> DataFrame:
     """Forward the events of each listed `schema.table`, unchanged, to its destination, and hold all others back.
 
     Returns the events per table and operation, and whether they were allowed.
     """
-    table = F.col("source_table")
-    events = (
-        with_envelope(messages, "op string, source struct<schema: string, table: string>")
-        .select(
-            *messages.columns,
-            F.concat("envelope.source.schema", F.lit("."), "envelope.source.table").alias("source_table"),
-            "envelope.op",
-        )
-        .where(F.col("op").isin(*OPERATIONS) & table.isNotNull())
-    )
+    table, events = F.col("source_table"), table_events(messages)
     is_allowed = table.isin(list(destinations))
     with cached(events.withColumn("msg_value", F.when(is_allowed, F.col("msg_value")))) as held:
         for name, destination in destinations.items():

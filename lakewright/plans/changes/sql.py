@@ -56,6 +56,18 @@ FROM (
 )
 """
 
+FEED_REPLICAS = f"""
+WITH {_ENVELOPES}, typed AS (
+    SELECT *, (doc ->> '$.source.schema') || '.' || (doc ->> '$.source.table') AS source_table,
+           if(op = 'd', {_integer("before.id")}, {_integer("after.id")}) AS id, {_integer("source.lsn")} AS last_lsn
+    FROM envelopes WHERE op IN ('c', 'u', 'd', 'r')
+)
+SELECT source_table, id, if(op = 'd', NULL, doc ->> '$.after.name') AS name, op = 'd' AS is_deleted, last_lsn,
+       count(*) OVER (PARTITION BY source_table, id) AS deliveries
+FROM typed WHERE source_table IS NOT NULL AND id IS NOT NULL AND last_lsn IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY source_table, id ORDER BY last_lsn DESC, topic, msg_partition, msg_offset) = 1
+"""
+
 CHANGE_LOG = f"WITH {CHANGES} SELECT * FROM changes"
 
 CURRENT_STATE = f"""

@@ -18,7 +18,7 @@ from lakewright.plans.changes.change_log import (
 )
 from lakewright.plans.changes.feed import STUDENT_TOPIC
 from lakewright.sinks import Sink
-from lakewright.sinks.merged_table import MergedTable
+from lakewright.sinks.merged_table import MergedTable, Merging, by_hash
 from lakewright.sinks.snapshot_table import SnapshotTable
 from lakewright.sources.tables import SourceTable
 from lakewright.streaming.runner import RunPolicy, run_stream
@@ -74,7 +74,7 @@ def merge_changes(envelopes: DataFrame, students: SnapshotTable) -> DataFrame:
     )
     name = F.when(untouched, F.col("old.name")).otherwise(F.col("name"))
     merged = stored.join(_newest(_as_states(envelopes)), "id", "full").where(untouched | ~F.col("is_deleted"))
-    return students.replace(merged.select("id", name.alias("name"), action.alias("action"), "last_lsn"))
+    return students.replace(merged.select("id", name.alias("name"), action.alias("action"), "last_lsn"), ["action"])
 
 
 def states_as_of(base: DataFrame, changes: DataFrame, moments: Sequence[datetime]) -> DataFrame:
@@ -109,8 +109,10 @@ def follow_replica(
     Deleted ids stay as marked rows with their lsn, so an older change that arrives later cannot revive them.
     """
     unchanged = {name: F.lit(None).cast("bigint") for name in ("last_lsn", *DELIVERY_ORDER)}
-    replica = MergedTable(messages.sparkSession, path, _newest)
-    replica.stored.start_as(base.withColumns({"is_deleted": F.lit(False), **unchanged}))
+    spark = messages.sparkSession
+    replica = MergedTable(spark, path, Merging(_newest, by_hash(spark, "id"), hidden=DELIVERY_ORDER))
+    if not replica.stored.exists():
+        replica.merge(base.withColumns({"is_deleted": F.lit(False), **unchanged}))
 
     def merge_batch(batch: DataFrame, load: str) -> None:
         with parsed_once(read_envelopes(batch, topic), "msg_value") as envelopes:
@@ -118,4 +120,4 @@ def follow_replica(
             replica.merge_batch(_newest(_as_states(envelopes)), load)
 
     run_stream(messages, merge_batch, f"{path}/_checkpoint", policy)
-    return replica.read().drop(*DELIVERY_ORDER)
+    return replica.read()

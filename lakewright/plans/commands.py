@@ -1,11 +1,12 @@
-"""Start a job's table from existing data, and look at any table that a job has written."""
+"""Start a job's table from existing data, and publish, query and tend any table that a job has written."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakewright.locations import read_table, snapshot_table
-from lakewright.sinks.snapshot_table import SnapshotTable
+from lakewright.locations import read_table
+from lakewright.sinks.catalog import TABLE, VIEW, Catalog, Entry
+from lakewright.sinks.snapshot_table import TARGET_FILE_BYTES, SnapshotTable
 from lakewright.sinks.views import register_in_catalog
-from lakewright.sources.tables import small_frame
+from lakewright.sources.tables import existing, small_frame
 
 
 def adopt(spark: SparkSession, source: str, path: str) -> DataFrame:
@@ -18,9 +19,39 @@ def read(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path)
 
 
+def publish(spark: SparkSession, warehouse: str, name: str, path: str) -> None:
+    """Give a table, such as one that a stream feeds, a lasting name in a warehouse's catalog."""
+    Catalog(spark, warehouse).publish({name: Entry(TABLE, existing(spark, path, "table"))})
+
+
+def publish_view(spark: SparkSession, warehouse: str, name: str, select: str) -> DataFrame:
+    """Add a view on the published tables and views to a warehouse's catalog."""
+    catalog = Catalog(spark, warehouse)
+    catalog.attach()
+    rows = spark.sql(select)
+    catalog.publish({name: Entry(VIEW, select)})
+    return rows
+
+
+def query(spark: SparkSession, warehouse: str) -> DataFrame:
+    """List what is published in a warehouse. With --sql, query any of it by name."""
+    catalog = Catalog(spark, warehouse)
+    catalog.attach()
+    entries = [(name, kind, " ".join(definition.split())) for name, (kind, definition) in catalog.entries().items()]
+    return small_frame(spark, entries, "name string, kind string, definition string")
+
+
+def compact(spark: SparkSession, path: str, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+    """Fold a table's many small loads into few files, in the table's order if it has one.
+
+    Its stream goes on afterwards from where it was, and a replayed batch still changes nothing.
+    """
+    return SnapshotTable(spark, path).compact(target_bytes)
+
+
 def register(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Release a table's present version under a name in Spark's catalog, such as analytics.silver_trips."""
-    return register_in_catalog(snapshot_table(spark, path), name)
+    return register_in_catalog(SnapshotTable(spark, path), name)
 
 
 def unused_folders(spark: SparkSession, path: str) -> DataFrame:

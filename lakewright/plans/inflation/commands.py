@@ -4,7 +4,7 @@ All tables lie below the `warehouse` folder. A `source` is a Parquet table to us
 """
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,13 +12,19 @@ from lakewright.locations import read_table
 from lakewright.operators.layout import union_all
 from lakewright.plans.inflation import releases
 from lakewright.plans.inflation.series import yearly_rates
-from lakewright.plans.inflation.warehouse import COUNTRY_INFLATION, LAYERS, Warehouse
+from lakewright.plans.inflation.warehouse import COUNTRY_INFLATION, LAYERS, Warehouse, staging_entries, warehouse_views
+from lakewright.sinks.catalog import Catalog
 from lakewright.sinks.snapshot_table import SnapshotTable
 from lakewright.sources.csv_files import read_lines
+from lakewright.sources.tables import existing
+
+
+def _source_path(warehouse: str, source: str | None) -> str:
+    return source or f"{warehouse}/{COUNTRY_INFLATION.name}"
 
 
 def _source(spark: SparkSession, warehouse: str, source: str | None) -> DataFrame:
-    return read_table(spark, source or f"{warehouse}/{COUNTRY_INFLATION.name}", COUNTRY_INFLATION)
+    return read_table(spark, _source_path(warehouse, source), COUNTRY_INFLATION)
 
 
 def import_csv(spark: SparkSession, inbox: str, warehouse: str) -> DataFrame:
@@ -36,9 +42,21 @@ def build(
 ) -> DataFrame:
     """Build the chosen layers in order and check each. The result is every check's failure count.
 
-    The models are published as the views stg_countries, stg_inflation, dwh_countries and dwh_inflation.
+    The models are published in the warehouse's catalog: stg_countries and stg_inflation as views, dwh_countries and
+    dwh_inflation as tables.
     """
-    return union_all(Warehouse(_source(spark, warehouse, source), warehouse).run(layers, load_time).values())
+    house = Warehouse(_source(spark, warehouse, source), warehouse)
+    reports = house.run(layers, load_time)
+    Catalog(spark, warehouse).publish(staging_entries(_source_path(warehouse, source)) | house.catalog_entries())
+    return union_all(reports.values())
+
+
+def publish_views(
+    spark: SparkSession, warehouse: str, source: str | None = None, load_time: datetime | None = None
+) -> None:
+    """Publish both layers as views that follow the source table, with one load time (now), and store no rows."""
+    staged = staging_entries(existing(spark, _source_path(warehouse, source), "table"))
+    Catalog(spark, warehouse).publish(staged | warehouse_views(load_time or datetime.now(UTC)))
 
 
 def check(

@@ -48,7 +48,7 @@ def import_release(lines: DataFrame, table: SnapshotTable, quarantine: SnapshotT
 def merge_release(lines: DataFrame, series: SnapshotTable) -> DataFrame:
     """Merge a release into the stored series; of several lines for one series and year, the last counts.
 
-    Each row keeps the rate that it had before as `old_rate`, and `action` says what the release did to it.
+    Each returned row has the rate that it had before as `old_rate`, and `action` says what the release did to it.
     """
     usable = series_rows(accepted(read_release(lines)))
     rates = usable.select(*SERIES_YEAR, "file_name", "line_no", F.col("inflation_rate").alias("new_rate"))
@@ -59,4 +59,4 @@ def merge_release(lines: DataFrame, series: SnapshotTable) -> DataFrame:
     merged = stored.join(released, list(SERIES_YEAR), "full").select(
         *SERIES_YEAR, old, F.coalesce(new, old).alias("inflation_rate"), action.otherwise("revised").alias("action")
     )
-    return series.replace(merged)
+    return series.replace(merged, hidden=["old_rate", "action"])

@@ -6,9 +6,10 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakewright.functions.times import clock_literal
+from lakewright.functions.times import as_utc, clock_literal
 from lakewright.operators.checks import Check, Holds, Unique, check_report, log_report, not_null
 from lakewright.operators.layout import union_all
+from lakewright.sinks.catalog import SOURCE, TABLE, VIEW, Entry
 from lakewright.sinks.snapshot_table import SnapshotTable
 from lakewright.sinks.views import publish_view
 from lakewright.sources.tables import SourceTable
@@ -50,6 +51,23 @@ def staging_models(source: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def staging_entries(source_path: str) -> dict[str, Entry]:
+    """The source table and the `staging_models` on it, for a warehouse's catalog."""
+    source = COUNTRY_INFLATION.name
+    columns = ", ".join(name for name in COUNTRY_INFLATION.schema.names if name != "country_name")
+    return {
+        source: Entry(SOURCE, source_path),
+        "stg_countries": Entry(VIEW, f"SELECT DISTINCT country_code, country_name FROM {source}"),
+        "stg_inflation": Entry(VIEW, f"SELECT {columns} FROM {source} WHERE inflation_rate <> 0"),
+    }
+
+
+def warehouse_views(load_time: datetime) -> dict[str, Entry]:
+    """The warehouse layer as views for a catalog. The load time is a part of their SQL, so it never moves."""
+    moment = f"TIMESTAMP_NTZ '{as_utc(load_time).replace(tzinfo=None)}'"
+    return {name: Entry(VIEW, f"SELECT *, {moment} AS load_dt FROM {basis}") for name, basis in STAGED_AS.items()}
+
+
 def with_load_time(staged: DataFrame, load_time: datetime) -> DataFrame:
     """Add `load_dt`, the same UTC clock time in every row."""
     return staged.withColumn("load_dt", clock_literal(load_time))
@@ -115,6 +133,10 @@ class Warehouse:
                 self._table(name).replace(with_load_time(self.model(STAGED_AS[name]), load_time))
             self.model(name)
 
+    def catalog_entries(self) -> dict[str, Entry]:
+        """The tables of the warehouse layer that have been built, for the warehouse's catalog."""
+        return {name: Entry(TABLE, table.path) for name in STAGED_AS if (table := self._table(name)).exists()}
+
     def check(self, layer: str) -> DataFrame:
         """Check one layer, then store and log each check's failure count."""
         report = check_models({name: self.model(name) for name in LAYERS[layer]}, [layer])

@@ -17,6 +17,7 @@ from lakewright.plans.trips.lakehouse import DEFAULT_MONTH, DEFAULT_YEAR, STAGES
 from lakewright.plans.trips.layers import TAXI_TRIPS
 from lakewright.plans.trips.months import Month, in_months
 from lakewright.plans.trips.published_files import read_published
+from lakewright.sinks.catalog import Catalog
 from lakewright.sinks.snapshot_table import SnapshotTable
 from lakewright.sources.object_store import list_objects
 from lakewright.streaming.runner import RunPolicy
@@ -42,9 +43,11 @@ def build(
 ) -> DataFrame:
     """Build the chosen stages for one month of the lake. The result is that of the last stage.
 
-    The layers are published as the views bronze_trips, silver_trips and gold_trips.
+    The layers are published in the warehouse's catalog as bronze_trips, silver_trips and gold_trips.
     """
-    results = Lakehouse(TripLake(spark, lake), warehouse).run(year, month, stages)
+    house = Lakehouse(TripLake(spark, lake), warehouse)
+    results = house.run(year, month, stages)
+    Catalog(spark, warehouse).publish(house.catalog_entries())
     return list(results.values())[-1]
 
 
@@ -54,10 +57,11 @@ def refresh(
     """The job to schedule: land a new month if there is one and bring all stages to it.
 
     It finishes whatever a stopped run left open, and writes nothing if there is nothing to do. The result is the
-    report of the checks, and gold is published as the view gold_trips.
+    report of the checks, and the layers are published in the warehouse's catalog.
     """
     house = Lakehouse(TripLake(spark, lake), warehouse)
     house.refresh(run_date or date.today(), read_published(spark, source))
+    Catalog(spark, warehouse).publish(house.catalog_entries())
     return house.check_results.read() if house.check_results.exists() else None
 
 
@@ -85,12 +89,12 @@ def compact(
 
 
 def inventory(spark: SparkSession, lake: str, target_bytes: int = upkeep.TARGET_FILE_BYTES) -> DataFrame:
-    """List each month folder's files, bytes and rows, and whether it is worth compacting."""
+    """List each month folder's files, bytes and rows, whether readers pass over it, and whether to compact it."""
     return upkeep.inventory(TripLake(spark, lake), target_bytes)
 
 
 def audit(spark: SparkSession, lake: str) -> DataFrame:
-    """Find copies of the publisher's files that lie in a wrong folder or are there twice."""
+    """Find copies of the publisher's files that are empty, lie in a wrong folder or are there twice."""
     return listing.layout_audit(list_objects(spark, lake, bucket_name=lake))
 
 

@@ -12,21 +12,21 @@ from lakewright.files import Files
 from lakewright.operators.layout import conform, ordered_layout, union_all
 from lakewright.plans.trips.layers import FILE_MONTH, TAXI_TRIPS
 from lakewright.plans.trips.months import FEED, Month, in_months
-from lakewright.plans.trips.published_files import read_month_folders
+from lakewright.plans.trips.published_files import read_month_folders, whole_files
 from lakewright.sources.tables import read_parquet, small_frame
 
 LOADED_MARKER = "_LOADED"
-# Either of these files shows that a month's folder is complete.
-PROOF_OF_LOAD = f"{{{LOADED_MARKER},{FEED}_????-??.parquet}}"
+PUBLISHED_FILE = f"{FEED}_????-??.parquet"
 
 
 class TripLake:
     """A lake below `root`, which may be a folder or a bucket.
 
-    A month is written to `_staging`, renamed into place and then given a marker. It counts as loaded only with
-    that marker, or if it is a copy of the publisher's own file, so a stopped run never leaves half a month that
-    counts. What a month held before is moved to `_replaced` and never deleted. Until the new month has its marker,
-    `read` takes the old one from there, and after a stop `recover` puts it back. One job writes a lake at a time.
+    A month is written to `_staging`, moved into place and then given a marker that names its files. It counts as
+    loaded only while all those files are there, or if it is a whole copy of the publisher's own file. So half a month
+    never counts, not even in an object store, which moves a folder file by file. What a month held before is moved
+    to `_replaced` and never deleted. Until the new month has its marker, `read` takes the old one from there, and
+    after a stop `recover` puts it back. One job writes a lake at a time.
     """
 
     def __init__(self, spark: SparkSession, root: str, ddl: str = TAXI_TRIPS.ddl):
@@ -47,7 +47,7 @@ class TripLake:
     def load_id(self, month: Month) -> str:
         """Names the month's present content: it changes whenever the month is written again."""
         marker = f"{self.path(month)}/{LOADED_MARKER}"
-        return f"{month} {self._files.read_text(marker)}" if self._files.exists(marker) else str(month)
+        return f"{month} {self._files.read_text(marker).split()[0]}" if self._files.exists(marker) else str(month)
 
     def size(self, month: Month) -> int:
         """The bytes in the month's folder."""
@@ -101,28 +101,51 @@ class TripLake:
             raise
 
     def recover(self) -> None:
-        """Put back the old content of any month whose replacement was stopped halfway."""
-        for month, home in self._homes().items():
-            if home != self._feed:
-                self._set_aside(uuid.uuid4().hex, month)
-                self._files.move(f"{home}/{month.partition}", self.path(month))
-
-    def _months_below(self, home: str, with_file: str = PROOF_OF_LOAD) -> set[Month]:
-        return set(filter(None, map(Month.in_path, self._files.glob(home, f"year=*/month=*/{with_file}"))))
+        """Put back the old content of any month whose replacement was stopped, however far it had come."""
+        pending = self._pending()
+        loaded = self._months_below(self._feed) if pending else ()
+        for path, run, month in pending:
+            if month not in loaded:
+                here, old = self.path(month), f"{self._replaced(run)}/{month.partition}"
+                for name in self._names(here) & set(self._files.read_text(path).split()):
+                    self._files.move(f"{here}/{name}", f"{self._staging(run)}/undone-{uuid.uuid4().hex}/{name}")
+                for name in self._names(old) - self._names(here):
+                    self._files.move(f"{old}/{name}", f"{here}/{name}")
+            self._files.move(path, f"{path}.settled-{uuid.uuid4().hex}")
+
+    def _names(self, folder: str) -> set[str]:
+        return {path.rpartition("/")[2] for path in self._files.glob(folder, "*")}
+
+    def _pending(self) -> list[tuple[str, str, Month]]:
+        """The file, run and month of each swap that was begun and not finished."""
+        paths = self._files.glob(self.root, "_staging/*/*.pending")
+        return [(path, path.split("/")[-2], Month.parse(path.split("/")[-1].removesuffix(".pending"))) for path in paths]
+
+    def _written_below(self, home: str) -> set[Month]:
+        """The months that have a marker and every file that it names."""
+        paths, months = set(self._files.glob(home, "year=*/month=*/*")), set()
+        for folder, _, name in (path.rpartition("/") for path in paths):
+            if name == LOADED_MARKER:
+                _, *wanted = self._files.read_text(f"{folder}/{name}").split()
+                if paths.issuperset(f"{folder}/{file}" for file in wanted):
+                    months.add(Month.in_path(folder))
+        return months - {None}
+
+    def _months_below(self, home: str) -> set[Month]:
+        copies = whole_files(self._files, home, f"year=*/month=*/{PUBLISHED_FILE}")
+        return self._written_below(home) | set(filter(None, map(Month.in_path, copies)))
 
     def _homes(self) -> dict[Month, str]:
         """For each loaded month, the folder that holds its year=YYYY/month=MM."""
         homes = dict.fromkeys(self._months_below(self._feed), self._feed)
-        for pending in self._files.glob(self.root, "_staging/*/*.pending"):
-            run, name = pending.split("/")[-2:]
-            month = Month.parse(name.removesuffix(".pending"))
+        for _, run, month in self._pending():
             if month not in homes and month in self._months_below(self._replaced(run)):
                 homes[month] = self._replaced(run)
         return homes
 
     def _read_below(self, home: str, months: set[Month]) -> DataFrame:
         """Months written here share one scan. Copies of the publisher's files may each have another layout."""
-        written = months & self._months_below(home, LOADED_MARKER)
+        written = months & self._written_below(home)
         paths = [f"{home}/{month.partition}" for month in sorted(written)]
         trips = read_parquet(self.spark, paths, self.schema, basePath=home).select(self.schema.names)
         if months == written:
@@ -135,16 +158,13 @@ class TripLake:
     def _replaced(self, run: str) -> str:
         return f"{self.root}/_replaced/{run}"
 
-    def _set_aside(self, run: str, month: Month) -> None:
-        if self._files.exists(self.path(month)):
-            self._files.move(self.path(month), f"{self._replaced(run)}/{month.partition}")
-
     def _publish(self, run: str, month: Month) -> None:
         """The pending file announces the swap, and becomes the month's marker in the rename that completes it."""
         staged = f"{self._staging(run)}/{month.partition}"
         pending = f"{self._staging(run)}/{month}.pending"
-        self._files.create_text(pending, run)
-        self._set_aside(run, month)
+        self._files.create_text(pending, "\n".join([run, *sorted(self._names(staged) - {"_SUCCESS"})]))
+        if self._files.exists(self.path(month)):
+            self._files.move(self.path(month), f"{self._replaced(run)}/{month.partition}")
         if self._files.exists(staged):
             self._files.move(staged, self.path(month))
         self._files.move(pending, f"{self.path(month)}/{LOADED_MARKER}")

@@ -12,6 +12,7 @@ from lakewright.plans.trips.layers import FILE_MONTH, GOLD_KEYS, gold_trips, sil
 from lakewright.plans.trips.loading import ingest_month
 from lakewright.plans.trips.months import Month
 from lakewright.plans.trips.quality import TRIP_CHECKS
+from lakewright.sinks.catalog import TABLE, VIEW, Entry
 from lakewright.sinks.snapshot_table import SnapshotTable
 from lakewright.sinks.views import publish_view
 
@@ -21,6 +22,12 @@ STAGES = ("bronze", "silver", "gold", "checks")
 DEFAULT_YEAR = "2025"
 DEFAULT_MONTH = "04"
 
+GOLD_VIEW = """
+    SELECT year, month, vendorid, pulocationid, payment_type, count(*) AS trip_count,
+           avg(trip_distance) AS avg_trip_distance, sum(fare_amount) AS total_fare, sum(tip_amount) AS total_tip
+    FROM silver_trips GROUP BY ALL ORDER BY total_fare DESC
+"""
+
 
 class Lakehouse:
     """Bronze and silver as tables below `root`, published with gold as `bronze_trips`, `silver_trips`, `gold_trips`.
@@ -50,6 +57,13 @@ class Lakehouse:
         gold = gold_trips(self.silver.read(), [*FILE_MONTH, *GOLD_KEYS])
         return publish_view(gold.orderBy(F.desc("total_fare")), "gold_trips")
 
+    def catalog_entries(self) -> dict[str, Entry]:
+        """The layers that have been built, for the warehouse's catalog."""
+        entries = {"bronze_trips": Entry(TABLE, self.bronze.path)} if self.bronze.exists() else {}
+        if self.silver.exists():
+            entries |= {"silver_trips": Entry(TABLE, self.silver.path), "gold_trips": Entry(VIEW, GOLD_VIEW)}
+        return entries
+
     def run_checks(self) -> DataFrame:
         """Check silver, then store and log each check's failure count."""
         report = check_report(self.silver.read(), TRIP_CHECKS).select(F.lit("silver_trips").alias("model"), "*")

@@ -10,42 +10,53 @@ from lakewright.operators.keyed import sum_per_key
 from lakewright.plans.trips.layers import FILE_MONTH, GOLD_KEYS, PICKUP, finish_totals, running_totals, silver_trips
 from lakewright.plans.trips.months import Month, in_months
 from lakewright.sinks.append_table import AppendTable
-from lakewright.sinks.merged_table import MergedTable
+from lakewright.sinks.merged_table import MergedTable, Merging, by_month
 from lakewright.streaming.merge import keep_merged
 from lakewright.streaming.runner import RunPolicy, run_stream
+from lakewright.workspace import store
 
 DAILY_KEYS = ("trip_date", "pulocationid")
 MONTHLY_KEYS = (*FILE_MONTH, *GOLD_KEYS)
 WINDOW_KEYS = ("pulocationid", "window_start", "window_end")
 
 
-def _totals_table(spark: SparkSession, path: str, keys: Sequence[str]) -> MergedTable:
-    return MergedTable(spark, path, partial(sum_per_key, keys=keys))
+def _gold_table(spark: SparkSession, path: str, keys: Sequence[str], partition: str, *extra: str) -> MergedTable:
+    """Readers get the mean distance. The sum behind it stays in the files for the next merge."""
+
+    def finish(totals: DataFrame) -> DataFrame:
+        return finish_totals(totals, keys, *extra, "total_distance")
+
+    return MergedTable(spark, path, Merging(partial(sum_per_key, keys=keys), partition, finish, ["total_distance"]))
 
 
 class DailyMart:
     """Trips per pickup date and zone. A trip counts on its date, whichever month's file brought it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.totals = _totals_table(spark, path, DAILY_KEYS)
+        self.totals = _gold_table(spark, path, DAILY_KEYS, by_month("trip_date"), "source_months")
 
     def loaded_months(self) -> set[Month]:
         """The file months whose trips are in the mart."""
         return {Month.parse(month) for month in self.totals.stored.notes().get("months", [])}
 
     def load(self, trips: DataFrame, months: Iterable[Month]) -> None:
-        """Add those of the file `months` that the mart lacks. They are recorded in the same step as their trips."""
+        """Add those of the file `months` that the mart lacks. They are recorded in the same step as their trips.
+
+        A month that brings no usable trip is not recorded, so a later load takes it when its file has arrived.
+        """
         loaded = self.loaded_months()
         new = set(months) - loaded
         if not new and self.totals.stored.exists():
             return
-        per_file = running_totals(silver_trips(trips.where(in_months(new))), [*DAILY_KEYS, *FILE_MONTH])
-        updates = sum_per_key(per_file.drop(*FILE_MONTH).withColumn("source_months", F.lit(1)), DAILY_KEYS)
-        self.totals.merge(updates, months=sorted(map(str, loaded | new)))
+        totals = running_totals(silver_trips(trips.where(in_months(new))), [*DAILY_KEYS, *FILE_MONTH])
+        per_file = store(totals, months=F.collect_set(F.concat_ws("-", *FILE_MONTH)))
+        updates = sum_per_key(per_file.rows.drop(*FILE_MONTH).withColumn("source_months", F.lit(1)), DAILY_KEYS)
+        seen = set(map(Month.parse, per_file.measures["months"]))
+        self.totals.merge(updates, months=sorted(map(str, loaded | seen)))
 
     def read(self) -> DataFrame:
         """One row per date and zone, with the number of file months that contributed to it."""
-        return finish_totals(self.totals.read(), DAILY_KEYS, "source_months")
+        return self.totals.read()
 
 
 class StreamedLayers:
@@ -53,7 +64,7 @@ class StreamedLayers:
 
     def __init__(self, spark: SparkSession, root: str):
         self.silver = AppendTable(spark, f"{root}/silver_trips")
-        self.totals = _totals_table(spark, f"{root}/gold_trips", MONTHLY_KEYS)
+        self.totals = _gold_table(spark, f"{root}/gold_trips", MONTHLY_KEYS, "coalesce(year * 100 + month, 0)")
         self.checkpoint = f"{root}/_checkpoint"
 
     def follow(self, trips: DataFrame, policy: RunPolicy = RunPolicy()) -> None:
@@ -64,12 +75,12 @@ class StreamedLayers:
             self.totals.merge_batch(running_totals(self.silver.read(load), MONTHLY_KEYS), load)
 
         stream = silver_trips(trips)
-        self.totals.stored.create(running_totals(stream, MONTHLY_KEYS).schema)
+        self.totals.create(running_totals(stream, MONTHLY_KEYS))
         run_stream(stream, store_batch, self.checkpoint, policy)
 
     def gold(self) -> DataFrame:
         """One row per file month, vendor, pickup zone and payment type."""
-        return finish_totals(self.totals.read(), MONTHLY_KEYS)
+        return self.totals.read()
 
 
 def zone_windows(trips: DataFrame, length: str = "1 hour", step: str = "30 minutes") -> DataFrame:
@@ -86,4 +97,5 @@ def zone_windows(trips: DataFrame, length: str = "1 hour", step: str = "30 minut
 
 def track_zone_windows(trips: DataFrame, path: str, policy: RunPolicy = RunPolicy()) -> DataFrame:
     """Keep the table at `path` equal to `zone_windows` of a stream of trips, and return it."""
-    return keep_merged(trips, _totals_table(trips.sparkSession, path, WINDOW_KEYS), zone_windows, policy)
+    merging = Merging(partial(sum_per_key, keys=WINDOW_KEYS), by_month("window_start"))
+    return keep_merged(trips, MergedTable(trips.sparkSession, path, merging), zone_windows, policy)

@@ -16,6 +16,12 @@ from lakewright.plans.trips.months import FEED, Month
 from lakewright.sources.tables import small_frame
 
 FOOTERS_AT_ONCE = 8
+PARQUET_ENDING = b"PAR1"
+
+
+def whole_files(files: Files, folder: str, pattern: str) -> list[str]:
+    """The matching Parquet files that are neither empty nor cut short, as a broken download is."""
+    return [path for path in files.glob(folder, pattern) if files.is_folder(path) or files.ends_with(path, PARQUET_ENDING)]
 
 
 def _layouts(spark: SparkSession, paths: Sequence[str]) -> list[StructType]:
@@ -45,10 +51,10 @@ def read_month_folders(spark: SparkSession, folder: str, months: Sequence[Month]
 def read_downloads(spark: SparkSession, folder: str) -> DataFrame:
     """Read a folder of files under the publisher's names into the current schema; the name gives the file month.
 
-    A filter on the file month removes the other months' scans from the plan.
+    A broken download counts as not published. A filter on the file month removes the other months' scans.
     """
     name = re.compile(rf"/{FEED}_(\d{{4}})-(0[1-9]|1[0-2])\.parquet$")
-    paths = [path for path in Files(spark).glob(folder, "*.parquet") if name.search(path)]
+    paths = [path for path in whole_files(Files(spark), folder, "*.parquet") if name.search(path)]
     scans = []
     for path, layout in zip(paths, _layouts(spark, paths), strict=True):
         year, month = Month.of(*name.search(path).groups())
@@ -58,6 +64,6 @@ def read_downloads(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_published(spark: SparkSession, path: str) -> DataFrame:
     """Trips from a folder of downloads under the publisher's names, or from a table that has year and month."""
-    if Files(spark).last_match(path, f"{FEED}_????-??.parquet"):
+    if Files(spark).glob(path, f"{FEED}_????-??.parquet"):
         return read_downloads(spark, path)
     return TAXI_TRIPS.read_path(spark, path)

@@ -11,11 +11,10 @@ from lakewright.plans.trips.lake import TripLake
 from lakewright.plans.trips.layers import FILE_MONTH, PICKUP, TAXI_TRIPS
 from lakewright.plans.trips.months import FEED, Month, file_month_number, in_months, month_number_of, rows_per_month
 from lakewright.plans.trips.published_files import read_month_folders
-from lakewright.sinks.snapshot_table import SnapshotTable
+from lakewright.sinks.snapshot_table import TARGET_FILE_BYTES, SnapshotTable
 from lakewright.sources.object_store import list_objects
 from lakewright.workspace import store
 
-TARGET_FILE_BYTES = 256 * 1024 * 1024
 LAKE_ORDER = ("pulocationid", PICKUP)
 REFILED_DDL = f"{TAXI_TRIPS.ddl}, file_year int, file_month int"
 
@@ -32,23 +31,30 @@ def restate_month(lake: TripLake, month: Month, corrected: DataFrame) -> DataFra
 def inventory(lake: TripLake, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Per month folder: its files and bytes in the listing, the rows that readers get, and whether to `compact` it.
 
-    A folder with files but no rows was left by a stopped run or put there by hand; readers pass over it.
+    Readers pass over a folder that has a `problem`: it is 'misnamed', such as month=3, or its month is 'not_loaded',
+    because a run was stopped, a download is broken, or files were put there by hand.
     """
-    pattern = rf"^{FEED}/year=(\d{{1,4}})/month=(\d\d)/"
-    year, month = (F.regexp_extract("object_key", pattern, group).cast("int") for group in (1, 2))
+    pattern = rf"^({FEED}/year=([^/]*)/month=([^/]*))/"
+    folder, year, month = (F.regexp_extract("object_key", pattern, group) for group in (1, 2, 3))
     folders = (
         list_objects(lake.spark, lake.root, bucket_name=lake.root)
         .where(F.col("object_key").rlike(pattern))
-        .groupBy(year.alias("year"), month.alias("month"))
-        .agg(F.count("*").alias("file_count"), F.sum("size_bytes").alias("size_bytes"))
-    )
-    rows = lake.read().groupBy(*FILE_MONTH).agg(F.count("*").alias("row_count"))
-    files_needed = F.ceil(F.col("size_bytes") / target_bytes)
-    return (
-        folders.join(rows, list(FILE_MONTH), "left")
-        .fillna({"row_count": 0})
-        .withColumn("needs_compaction", F.col("file_count") > 2 * files_needed)
+        .groupBy(folder.alias("folder"), year.try_cast("int").alias("year"), month.try_cast("int").alias("month"))
+        .agg(
+            F.count("*").alias("file_count"),
+            F.count_if(F.col("size_bytes") == 0).alias("empty_files"),
+            F.sum("size_bytes").alias("size_bytes"),
+        )
     )
+    proper = F.format_string(f"{FEED}/year=%d/month=%02d", *FILE_MONTH)
+    rows = lake.read().groupBy(*FILE_MONTH).count().select(proper.alias("folder"), F.col("count").alias("row_count"))
+    is_named_well = (F.col("folder") == proper) & F.col("month").between(1, 12)
+    is_loaded = F.col("folder").isin([loaded.folder for loaded in lake.months()])
+    findings = {
+        "needs_compaction": is_loaded & (F.col("file_count") > 2 * F.ceil(F.col("size_bytes") / target_bytes)),
+        "problem": F.when(is_loaded, None).when(is_named_well, "not_loaded").otherwise("misnamed"),
+    }
+    return folders.join(rows, "folder", "left").fillna({"row_count": 0}).withColumns(findings)
 
 
 def compact(lake: TripLake, target_bytes: int = TARGET_FILE_BYTES, months: Sequence[Month] | None = None) -> DataFrame:

@@ -5,17 +5,19 @@ holds a job's checkpoint and the rows that it sets aside. `load` names a deliver
 a job again under the same name adds nothing.
 """
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lakewright.locations import open_sink, open_stream, read_table
-from lakewright.plans.users import keyed_table, streams
+from lakewright.plans.users import erasure, keyed_table, landed_files, streams
 from lakewright.plans.users.keyed_table import STORED_USERS
 from lakewright.plans.users.messages import USER_MESSAGES
 from lakewright.plans.users.responses import USER_RESPONSES
 from lakewright.sinks.append_table import AppendTable
 from lakewright.sinks.snapshot_table import SnapshotTable
+from lakewright.sources.tables import small_frame
 from lakewright.streaming.runner import RunPolicy
 
 
@@ -23,12 +25,17 @@ def _users_table(spark: SparkSession, path: str) -> SnapshotTable:
     return SnapshotTable(spark, path).create(STORED_USERS.schema)
 
 
+def load_json(spark: SparkSession, inbox: str, responses: str, policy: RunPolicy = RunPolicy()) -> DataFrame:
+    """Load each new .json file of the inbox as one answer into a table of responses, for `publish` and `save`."""
+    return landed_files.answer_statuses(landed_files.load_answer_files(spark, inbox, responses, policy)).drop("body")
+
+
 def publish(
     spark: SparkSession, responses: str, target: str, state: str, policy: RunPolicy = streams.PUBLISH_POLICY
 ) -> None:
     """Publish the user in each newly landed response as a flat JSON message, going on past bad responses."""
     topic, skipped = open_sink(spark, target, streams.topic_table), AppendTable(spark, f"{state}/skipped_responses")
-    streams.publish_users(USER_RESPONSES.watch(spark, responses), topic, skipped, f"{state}/_publish", policy)
+    streams.publish_users(open_stream(spark, responses, USER_RESPONSES), topic, skipped, f"{state}/_publish", policy)
 
 
 def ingest(spark: SparkSession, source: str, target: str, state: str, policy: RunPolicy = RunPolicy()) -> None:
@@ -94,3 +101,14 @@ def upsert(spark: SparkSession, messages: str, users: str, run_time: datetime |
 def refresh_ages(spark: SparkSession, users: str, at: datetime | None = None, calendar: bool = False) -> DataFrame:
     """Correct the stored ages as of a moment (now), and list the changes. `calendar` counts birthdays, not days."""
     return keyed_table.refresh_ages(SnapshotTable(spark, users), at or datetime.now(UTC), calendar)
+
+
+def erase(spark: SparkSession, tables: Sequence[str], state: str, emails: Sequence[str]) -> DataFrame:
+    """Erase every account that has one of the e-mail addresses from the tables, such as users and created_users.
+
+    The result lists the folders of old versions that still hold erased rows. The erasure is complete when those
+    have been removed; until then the job fails under --strict.
+    """
+    stored, erased = [SnapshotTable(spark, path) for path in tables], SnapshotTable(spark, f"{state}/erased_ids")
+    erasure.erase_accounts(small_frame(spark, [(email,) for email in emails], "email string"), stored, erased)
+    return erasure.remaining_traces(stored, erased).selectExpr("*", "false AS passed")

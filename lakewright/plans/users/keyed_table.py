@@ -114,7 +114,7 @@ def upsert_users(messages: DataFrame, users: SnapshotTable, run_time: datetime |
             "action": F.when(is_new, "inserted").when(unchanged, "unchanged").otherwise("updated"),
         }
     )
-    return users.replace(merged.select(*STORED_USERS.schema.names, "action"))
+    return users.replace(merged.select(*STORED_USERS.schema.names, "action"), hidden=["action"])
 
 
 def refresh_ages(users: SnapshotTable, at: datetime, calendar: bool = False) -> DataFrame:

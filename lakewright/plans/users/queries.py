@@ -4,18 +4,21 @@ A message is about a user if it is a UTF-8 JSON object whose id is a UUID; ids a
 are ordered by their time, then partition, then offset.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakewright.operators.layout import union_all
 from lakewright.plans import RUN_TIME
-from lakewright.plans.users import identity, keyed_table, responses, streams, topic_audit
+from lakewright.plans.users import erasure, identity, keyed_table, responses, streams, topic_audit
 from lakewright.plans.users.keyed_table import STORED_USERS
 from lakewright.plans.users.messages import USER_MESSAGES, USER_TOPIC, decode, split_messages
 from lakewright.plans.users.responses import USER_RESPONSES
 from lakewright.sinks.append_table import AppendTable
 from lakewright.sinks.snapshot_table import SnapshotTable
+from lakewright.sources.tables import small_frame
 from lakewright.streaming.runner import RunPolicy
 from lakewright.workspace import new_folder
 
@@ -44,12 +47,12 @@ def _published_topic(spark: SparkSession, tables_dir: str) -> AppendTable:
     return topic
 
 
-def _created_users(messages: DataFrame) -> DataFrame:
+def _created_users(messages: DataFrame) -> AppendTable:
     spark = messages.sparkSession
     root = new_folder(spark, "ingest")
     created = streams.created_users_table(spark, f"{root}/created_users")
     streams.ingest_users(messages, created, AppendTable(spark, f"{root}/invalid"), f"{root}/_checkpoint")
-    return created.read()
+    return created
 
 
 def user_topic_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -67,7 +70,7 @@ def user_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     One row per valid message, resent ones each time. Invalid messages are kept apart and fields beyond the table's
     are dropped.
     """
-    return _created_users(_message_stream(spark, tables_dir))
+    return _created_users(_message_stream(spark, tables_dir)).read()
 
 
 def user_fetch_to_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -75,7 +78,7 @@ def user_fetch_to_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     It shows that sender and reader agree on the message format: every published user arrives, less the birth date.
     """
-    return _created_users(_published_topic(spark, tables_dir).stream())
+    return _created_users(_published_topic(spark, tables_dir).stream()).read()
 
 
 def user_enrich_and_save(spark: SparkSession, tables_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
@@ -155,6 +158,19 @@ def user_age_refresh(spark: SparkSession, tables_dir: str, at: datetime = RUN_TI
     return keyed_table.refresh_ages(_users_table(spark, tables_dir), at)
 
 
+def user_erasure(spark: SparkSession, tables_dir: str, emails: Sequence[str] = ("noreply@example.com",)) -> DataFrame:
+    """Erase the accounts behind e-mail addresses from copies of the users and the created_users table.
+
+    Returns the rows that are left. An account loses all its rows in both, also those with another address.
+    """
+    created = _created_users(_message_stream(spark, tables_dir))
+    tables = {"users": _users_table(spark, tables_dir), "created_users": created}
+    requested = small_frame(spark, [(email,) for email in emails], "email string")
+    erasure.erase_accounts(requested, list(tables.values()), SnapshotTable(spark, new_folder(spark, "erased_ids")))
+    shown = ("id", "first_name", "last_name", "email")
+    return union_all(table.read().select(F.lit(name).alias("table_name"), *shown) for name, table in tables.items())
+
+
 def user_stream_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per user, kept up to date from the topic as a stream.
 

@@ -30,7 +30,7 @@ messages AS (
     FROM (SELECT *, {json_object("try(decode(msg_value))")} AS doc FROM user_messages)
 )"""
 
-_ANSWERS = f"""
+ANSWERS = f"""
 answers AS (
     SELECT *, if(json_type(doc, '$.results') = 'ARRAY', json_extract(doc, '$.results[*]'), []) AS results
     FROM (SELECT *, {json_object("body")} AS doc FROM user_responses)
@@ -39,7 +39,7 @@ answers AS (
 )"""
 
 FLAT_USERS = f"""
-WITH {_ANSWERS}
+WITH {ANSWERS}
 SELECT response_id, result_index, u ->> '$.name.first' AS first_name, u ->> '$.name.last' AS last_name,
        u ->> '$.gender' AS gender,
        format('{{}} {{}}, {{}}, {{}}, {{}}', u ->> '$.location.street.number', u ->> '$.location.street.name',
@@ -75,7 +75,7 @@ FROM ({PUBLISHED_USERS}) WHERE age IS NOT NULL
 """
 
 REJECTED_RESPONSES = f"""
-WITH {_ANSWERS}, examined AS (
+WITH {ANSWERS}, examined AS (
     SELECT *, results[1] ->> '$.dob.date' AS dob,
            list_filter({_REQUIRED_PATHS}, lambda path: (results[1] ->> ('$.' || path)) IS NULL)[1] AS missing
     FROM answers
@@ -89,7 +89,7 @@ FROM examined WHERE reason IS NOT NULL
 """
 
 SIGNUP_COHORTS = f"""
-WITH {_ANSWERS}
+WITH {ANSWERS}
 SELECT u ->> '$.location.country' AS country, year(make_timestamp(registered))::INT AS signup_year,
        u ->> '$.gender' AS gender, count(*) AS user_count,
        count(DISTINCT nullif(lower(trim(u ->> '$.email', ' ')), '')) AS distinct_emails,
@@ -207,3 +207,12 @@ FROM (
 )
 GROUP BY msg_partition
 """
+
+USERS_AFTER_ERASURE = f"""
+WITH both_tables AS (
+    SELECT 'users' AS table_name, id, first_name, last_name, email FROM stored_users
+    UNION ALL SELECT 'created_users', id, first_name, last_name, email FROM ({CREATED_USERS})
+)
+SELECT * FROM both_tables
+ANTI JOIN (SELECT id FROM both_tables WHERE lower(trim(email, ' ')) = 'noreply@example.com') USING (id)
+"""

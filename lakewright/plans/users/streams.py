@@ -9,14 +9,16 @@ from pyspark.sql.types import StringType, StructField, StructType
 from lakewright.functions.json_text import encode_object
 from lakewright.functions.times import MICROS_PER_MINUTE, epoch_micros, floor_div, hour_start, micros_between
 from lakewright.operators.keyed import first_per_key, sum_per_key
+from lakewright.operators.prefilter import likely_partners
 from lakewright.operators.quarantine import accepted, parsed_once
 from lakewright.plans.users.messages import READER_FIELDS, about_users, decode, split_messages, with_document
 from lakewright.plans.users.responses import first_users, flat_fields, rejected_responses, user_id
 from lakewright.sinks import Sink
 from lakewright.sinks.append_table import AppendTable
-from lakewright.sinks.merged_table import MergedTable
+from lakewright.sinks.merged_table import MergedTable, Merging, by_hash, by_month
 from lakewright.streaming.merge import keep_merged
 from lakewright.streaming.runner import RunPolicy, run_stream
+from lakewright.workspace import store
 
 PUBLISH_POLICY = RunPolicy(time_limit_seconds=360)
 FIRST_MESSAGE_FIELDS = ("first_name", "last_name", "email")
@@ -73,14 +75,15 @@ def _first_per_user(rows: DataFrame) -> DataFrame:
 
 def first_messages(messages: DataFrame) -> DataFrame:
     """Each user's first message, with the number of all their messages and the time of the last."""
-    users = about_users(messages, FIRST_MESSAGE_FIELDS).withColumnRenamed("msg_ts", "first_seen")
-    return _first_per_user(users.withColumns({"last_seen": F.col("first_seen"), "message_count": F.lit(1)}))
+    seen = {"first_seen": F.col("msg_ts"), "last_seen": F.col("msg_ts"), "message_count": F.lit(1)}
+    return _first_per_user(about_users(messages, FIRST_MESSAGE_FIELDS).withColumns(seen).drop("msg_ts"))
 
 
 def track_first_messages(messages: DataFrame, path: str, policy: RunPolicy = RunPolicy()) -> DataFrame:
     """Keep one row per user at `path`, from the user's first message even if that arrives last, and return them."""
-    users = keep_merged(messages, MergedTable(messages.sparkSession, path, _first_per_user), first_messages, policy)
-    return users.select("id", *FIRST_MESSAGE_FIELDS, "first_seen", "last_seen", "message_count")
+    spark = messages.sparkSession
+    merging = Merging(_first_per_user, by_hash(spark, "id"), hidden=["msg_partition", "msg_offset"])
+    return keep_merged(messages, MergedTable(spark, path, merging), first_messages, policy)
 
 
 def _spans_by(spans: DataFrame, group: str) -> DataFrame:
@@ -120,25 +123,29 @@ def sessions(messages: DataFrame) -> DataFrame:
 
 def track_sessions(messages: DataFrame, path: str, policy: RunPolicy = RunPolicy()) -> DataFrame:
     """Keep the `sessions` of a stream at `path` and return them. A late message can join two stored sessions."""
-    return keep_merged(messages, MergedTable(messages.sparkSession, path, _join_sessions), sessions, policy)
+    table = MergedTable(messages.sparkSession, path, Merging(_join_sessions, "coalesce(msg_partition, -1)"))
+    return keep_merged(messages, table, sessions, policy)
 
 
 def hourly_known_counts(messages: DataFrame, users: DataFrame) -> DataFrame:
     """Per hour, the messages about users that `users` has, about new ones, and unusable ones.
 
-    Messages are counted per hour and id before the join, so a much-resent id reaches it once an hour.
+    Messages are counted per hour and id before the join, so a much-resent id reaches it once an hour. Of
+    `users`, only about those rows leave the scan that the messages ask for.
     """
     count = F.col("count")
-    per_id = decode(messages).groupBy(hour_start(F.col("msg_ts")).alias("hour_start"), "id").count()
+    per_id = store(decode(messages).groupBy(hour_start(F.col("msg_ts")).alias("hour_start"), "id").count())
     kind = F.when(F.col("id").isNull(), "unusable").when(F.col("is_known"), "known").otherwise("new")
     counts = [
         F.sum(F.when(kind == name, count).otherwise(0)).alias(f"{name}_count") for name in ("known", "new", "unusable")
     ]
-    joined = per_id.join(users.select("id", F.lit(True).alias("is_known")), "id", "left")
+    known = likely_partners(users.select("id"), per_id, ["id"]).withColumn("is_known", F.lit(True))
+    joined = per_id.rows.join(known, "id", "left")
     return joined.groupBy("hour_start").agg(F.sum(count).alias("message_count"), *counts)
 
 
 def track_known_counts(messages: DataFrame, users: DataFrame, path: str, policy: RunPolicy = RunPolicy()) -> DataFrame:
     """Keep the `hourly_known_counts` of a stream at `path` and return them."""
-    table = MergedTable(messages.sparkSession, path, partial(sum_per_key, keys=["hour_start"]))
+    merging = Merging(partial(sum_per_key, keys=["hour_start"]), by_month("hour_start"))
+    table = MergedTable(messages.sparkSession, path, merging)
     return keep_merged(messages, table, partial(hourly_known_counts, users=users), policy)

@@ -1,73 +1,22 @@
-"""An append-only Parquet table that takes each named load exactly once."""
+"""A table that a stream or a scheduled job adds to, and that others can follow load by load."""
 
-import json
-import uuid
-from collections.abc import Sequence
-from urllib.parse import quote
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from lakewright.errors import MissingInputError
-from lakewright.files import Files, escape_glob
-from lakewright.operators.layout import conform, ordered_layout
-from lakewright.sources.tables import file_stream, read_parquet
-
-
-class AppendTable:
-    """Each try at a load goes to a new folder `load=<name>/attempt=<id>`.
-
-    It counts once Spark has put its `_SUCCESS` file there, so a stopped try is never read and needs no cleaning
-    up before the next one. With `order_by`, the files of each load are laid out by those columns.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, order_by: Sequence[str] = ()):
-        self.spark = spark
-        self.path = path
-        self.order_by = order_by
-        self._files = Files(spark)
-        self._schema_file = f"{path}/_schema.json"
-
-    def exists(self) -> bool:
-        """Whether the table was created, with or without rows."""
-        return self._files.exists(self._schema_file)
-
-    def create(self, schema: StructType) -> "AppendTable":
-        """Declare the table's columns, unless the table exists."""
-        if not self.exists():
-            self._files.create_text(self._schema_file, schema.toNullable().json())
-        return self
-
-    def schema(self) -> StructType:
-        """The declared columns."""
-        if not self.exists():
-            raise MissingInputError(f"no table at {self.path}")
-        return StructType.fromJson(json.loads(self._files.read_text(self._schema_file)))
-
-    def _folders(self, load: str | None) -> list[str]:
-        """One finished attempt of each load."""
-        pattern = f"load={'*' if load is None else quote(load, safe='')}/attempt=*/_SUCCESS"
-        attempts = [marker.rpartition("/")[0] for marker in self._files.glob(self.path, pattern)]
-        return list({attempt.rpartition("/")[0]: attempt for attempt in attempts}.values())
+from lakewright.files import escape_glob
+from lakewright.sinks.snapshot_table import ADDED, SnapshotTable
+from lakewright.sources.tables import file_stream
 
-    def holds(self, load: str) -> bool:
-        """Whether an attempt at this load has finished."""
-        return bool(self._folders(load))
 
-    def append(self, rows: DataFrame, load: str) -> bool:
-        """Append `rows`, matching columns by name. Return False, writing nothing, if the load is there already."""
-        if self.holds(load):
-            return False
-        rows = conform(rows, self.create(rows.schema).schema())
-        if self.order_by:
-            rows = ordered_layout(rows, self.order_by)
-        attempt = f"{self.path}/load={quote(load, safe='')}/attempt={uuid.uuid4().hex}"
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(attempt)
-        return True
+class AppendTable(SnapshotTable):
+    """Its loads can also be read singly or as a stream, after a compaction too, until retention removes them."""
 
     def read(self, load: str | None = None) -> DataFrame:
         """The rows of all finished loads, or of one."""
-        return read_parquet(self.spark, self._folders(load), self.schema())
+        if load is None:
+            return super().read()
+        version = self._version_of(load)
+        return self._read(version.folders if version else [], self.schema())
 
     def stream(self, schema: StructType | None = None) -> DataFrame:
         """The rows as they are appended, which lets a folder stand in for a topic. Columns that it lacks are null.
@@ -75,4 +24,4 @@ class AppendTable:
         As with a topic, delivery is at least once: a try that is stopped while its files move into place is seen too.
         """
         reader = file_stream(self.spark).schema(schema or self.schema())
-        return reader.parquet(f"{escape_glob(self.path)}/load=*/attempt=*")
+        return reader.parquet(f"{escape_glob(self.path)}/data/{ADDED}-*")

@@ -12,6 +12,10 @@ from lakewright.sources.tables import small_frame
 from lakewright.workspace import store
 
 STAGING_ATTEMPTS = 3
+LOADS_OPTION = "loadstableoptions"
+# The options that describe the target's columns and layout, and the others that Spark keeps from a connection.
+LAYOUT_OPTIONS = {"createtableoptions", "createtablecolumntypes", "tablecomment"}
+SPARK_OPTIONS = {"driver", "numpartitions", "batchsize", "fetchsize", "isolationlevel", "querytimeout", "truncate"}
 
 
 @dataclass(frozen=True)
@@ -23,7 +27,8 @@ class JdbcTable:
     table and enters the load in `<table>_loads`. A database without transactions may repeat a load if the job dies
     between those two statements.
 
-    `options` are Spark's JDBC options, such as user, password and createTableOptions.
+    `options` are Spark's JDBC options, such as user, driver and createTableOptions, and the database's own, such as
+    those for TLS. `loadsTableOptions` takes the place of createTableOptions for `<table>_loads`.
     """
 
     url: str = field(repr=False)
@@ -51,8 +56,8 @@ class JdbcTable:
 
     def _holds(self, spark: SparkSession, load: str) -> bool:
         no_loads = small_frame(spark, [], "load_name string")
-        self._write(no_loads, self._loads, "ignore", createTableColumnTypes="load_name VARCHAR(255)")
-        entered = spark.read.jdbc(self.url, self._loads, properties=dict(self.options))
+        self._write(no_loads, self._loads, "ignore")
+        entered = spark.read.jdbc(self.url, self._loads, properties=self.table_options(self._loads))
         return not entered.where(F.col("load_name") == load).isEmpty()
 
     @contextmanager
@@ -83,14 +88,28 @@ class JdbcTable:
             entry.setString(1, load)
             entry.executeUpdate()
 
-    def _write(self, rows: DataFrame, table: str, mode: str, **options: str) -> None:
-        rows.write.jdbc(self.url, table, mode, {"numPartitions": str(self.max_connections), **self.options, **options})
+    def _options_but(self, names: set[str]) -> dict[str, str]:
+        return {name: value for name, value in self.options.items() if name.lower() not in {LOADS_OPTION, *names}}
+
+    def table_options(self, table: str) -> dict[str, str]:
+        """What Spark gets for a table. A staging table is laid out like the target; the list of loads is not."""
+        if table != self._loads:
+            return {"numPartitions": str(self.max_connections), **self._options_but(set())}
+        layout = {"createTableOptions": value for name, value in self.options.items() if name.lower() == LOADS_OPTION}
+        return {**self._options_but(LAYOUT_OPTIONS), **layout, "createTableColumnTypes": "load_name VARCHAR(255)"}
+
+    def connection_options(self) -> dict[str, str]:
+        """What the database gets when a transaction connects."""
+        return self._options_but(LAYOUT_OPTIONS | SPARK_OPTIONS)
+
+    def _write(self, rows: DataFrame, table: str, mode: str) -> None:
+        rows.write.jdbc(self.url, table, mode, self.table_options(table))
 
     @contextmanager
     def _transaction(self, spark: SparkSession) -> Iterator:
         properties = spark._jvm.java.util.Properties()
-        for name in self.options.keys() & {"user", "password"}:
-            properties.setProperty(name, self.options[name])
+        for name, value in self.connection_options().items():
+            properties.setProperty(name, value)
         connection = spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)
         try:
             connection.setAutoCommit(False)

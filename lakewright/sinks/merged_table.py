@@ -1,55 +1,69 @@
 """A table with one row per key that is kept current by merging in summaries of new rows."""
 
-from collections.abc import Callable
+from collections.abc import Sequence
+from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lakewright.sinks.snapshot_table import SnapshotTable
+from lakewright.sinks.snapshot_table import SnapshotTable, Transform
+from lakewright.workspace import store
 
-Transform = Callable[[DataFrame], DataFrame]
 
-# A table up to this size is rewritten by every merge.
-SMALL_TABLE_BYTES = 128 * 1024**2
-# A larger one is rewritten once the updates waiting beside it reach this share of its size, or this number.
-WAITING_SHARE = 0.25
-MAX_WAITING_UPDATES = 200
+def by_month(day: str) -> str:
+    """One partition for each month of a date or time column, and one for null."""
+    return f"coalesce(year({day}) * 100 + month({day}), 0)"
 
-WAITING_NOTE = "has_waiting_updates"
 
+def by_hash(spark: SparkSession, key: str) -> str:
+    """As many partitions as `spark.lakewright.buckets` says, by default one per core, among which keys are dealt."""
+    buckets = spark.conf.get("spark.lakewright.buckets", None) or spark.sparkContext.defaultParallelism
+    return f"pmod(xxhash64({key}), {int(buckets)})"
 
-class MergedTable:
-    """`combine` reduces any mix of stored rows and updates to one row per key, in whatever portions it gets them.
 
-    Parquet cannot be changed in place, and a batch of scattered keys touches every file. So updates to a large
-    table are stored beside it and combined on reading, until they are large enough to be worth a rewrite. Over
-    time a merge then costs a multiple of its own size, not the size of the table.
+@dataclass(frozen=True)
+class Merging:
+    """How a table is merged.
+
+    `combine` reduces any mix of stored rows and updates to one row per key. `partition` is SQL for a whole number
+    that is the same for all rows that can be combined. `finish` adds what readers want and `combine` cannot
+    carry, such as a mean, and `hidden` names what only `combine` needs.
     """
 
-    def __init__(self, spark: SparkSession, path: str, combine: Transform, small_bytes: int = SMALL_TABLE_BYTES):
+    combine: Transform
+    partition: str
+    finish: Transform = lambda rows: rows
+    hidden: Sequence[str] = ()
+
+
+class MergedTable:
+    """A merge rewrites the partitions that its updates touch and no others. Any reader then finds one row per key."""
+
+    def __init__(self, spark: SparkSession, path: str, merging: Merging):
         self.stored = SnapshotTable(spark, path)
-        self.combine = combine
-        self.small_bytes = small_bytes
+        self.merging = merging
 
     def read(self) -> DataFrame:
         """One row per key, with every merge so far."""
-        rows, notes = self.stored.read_with_notes()
-        return self.combine(rows) if WAITING_NOTE in notes else rows
+        return self.stored.read()
+
+    def create(self, updates: DataFrame) -> None:
+        """Make the table with no rows for updates like these, which may be a stream, unless it exists."""
+        self.stored.create(self.merging.finish(updates).drop(*self.merging.hidden).schema)
 
     def merge(self, updates: DataFrame, **notes: Any) -> None:
-        """Merge `updates`, which have the table's columns and one row per key, and save `notes` in the same step."""
-        sizes = self.stored.folder_sizes()
-        if not sizes:
-            self.stored.replace(updates, **notes)
-        elif self._is_worth_rewriting(*sizes):
-            self.stored.replace(self.combine(updates.unionByName(self.stored.read())), **notes)
-        else:
-            self.stored.append(updates, **notes, **{WAITING_NOTE: True})
+        """Merge `updates`, which have one row per key, and save `notes` in the same step."""
+        # A table keeps the partitions that it started with, on a cluster of any size.
+        partition = self.stored.notes().get("partition", self.merging.partition)
+        if self.stored.folders():
+            batch = store(updates, touched=F.collect_set(F.expr(partition)))
+            old = self.stored.read_partitions(set(batch.measures["touched"]), updates.schema)
+            updates = self.merging.combine(batch.rows.unionByName(old)).select(updates.columns)
+        finished = self.merging.finish(updates)
+        self.stored.replace_partitions(finished, F.expr(partition), self.merging.hidden, **notes, partition=partition)
 
     def merge_batch(self, updates: DataFrame, load: str) -> None:
         """Merge a stream's batch unless it was the last one merged, the only one that a stream ever replays."""
         if self.stored.notes().get("last_load") != load:
             self.merge(updates, last_load=load)
-
-    def _is_worth_rewriting(self, size: int, *waiting: int) -> bool:
-        return size <= self.small_bytes or sum(waiting) >= size * WAITING_SHARE or len(waiting) >= MAX_WAITING_UPDATES

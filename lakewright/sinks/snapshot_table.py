@@ -1,123 +1,206 @@
 """A Parquet table that is replaced or added to all at once."""
 
-import json
+import math
 import uuid
-from dataclasses import asdict, dataclass, field, replace
-from typing import Any
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import asdict, dataclass, field
+from typing import Any, Self
+from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lakewright.errors import MissingInputError
 from lakewright.files import Files
-from lakewright.operators.layout import conform
+from lakewright.operators.layout import conform, ordered_layout
+from lakewright.sinks.versions import VersionFiles
 from lakewright.sources.tables import read_parquet
 
+TARGET_FILE_BYTES = 256 * 1024**2
+PARTITION = "partition_no"
+ADDED = "added"
+
+Transform = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Version:
-    """The content of a version file: the table's columns, the folders that hold its rows, and its named loads."""
+    """A version file. `folders` are the `whole` table, or what this version added under the name `load`."""
 
     number: int = 0
     schema: dict[str, Any] | None = None
-    folders: list[str] = field(default_factory=list)
-    loads: list[str] = field(default_factory=list)
+    order_by: Sequence[str] = ()
+    folders: Sequence[str] = ()
+    whole: bool = True
+    load: str | None = None
     notes: dict[str, Any] = field(default_factory=dict)
 
 
 class SnapshotTable:
-    """Every write goes to a new folder, and then one small version file names the folders that make up the table.
+    """Every write goes to a new folder, and then one small version file makes it a part of the table.
 
     Spark's own overwrite deletes first and writes afterwards. Here readers see the old version or the new one,
     never a mix, and a job may read the table that it is replacing. `notes` are saved in the same file, so what a
-    job records about its progress cannot disagree with the data.
+    job records about its progress cannot disagree with the data. An addition costs the same however many came
+    before it; reading opens one folder for each until the table is `compact`ed. With `order_by`, a new table keeps
+    its additions and its compacted files in that order.
 
     One job writes a table at a time. Old versions stay until a retention job removes `unused_folders()`.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, order_by: Sequence[str] = ()):
         self.spark = spark
         self.path = path
+        self._order_by = list(order_by)
         self._files = Files(spark)
+        self._versions = VersionFiles(self._files, f"{path}/_versions")
 
     def exists(self) -> bool:
         """Whether the table was created, with or without rows."""
-        return self._current().number > 0
+        return self._versions.newest() > 0
 
     def notes(self) -> dict[str, Any]:
         """What the last write recorded beside its rows."""
         return self._current().notes
 
+    def schema(self) -> StructType:
+        """The columns that readers get."""
+        return StructType.fromJson(self._existing().schema)
+
     def read(self) -> DataFrame:
         """The present version. Later writes don't change what this DataFrame reads."""
-        return self.read_with_notes()[0]
+        return self._read_version(self._existing())
 
-    def read_with_notes(self) -> tuple[DataFrame, dict[str, Any]]:
-        """The rows and notes of one and the same version, also while another job is writing."""
-        current = self._current()
-        if not current.number:
-            raise MissingInputError(f"no table at {self.path}")
-        return self._read(current), current.notes
+    def read_partitions(self, values: Collection[int], schema: StructType) -> DataFrame:
+        """Some partitions of a table that `replace_partitions` writes, with any of the columns in its files."""
+        return self._read([folder for folder in self.folders() if _partition_of(folder) in values], schema)
 
-    def create(self, schema: StructType) -> "SnapshotTable":
+    def create(self, schema: StructType) -> Self:
         """Make the table with no rows, unless it exists."""
         if not self.exists():
-            self._commit(Version(), schema=schema.jsonValue())
+            self._commit(self._current(), schema, [])
         return self
 
-    def start_as(self, rows: DataFrame) -> "SnapshotTable":
+    def start_as(self, rows: DataFrame) -> Self:
         """Fill the table with `rows`, unless it exists."""
         if not self.exists():
             self.replace(rows)
         return self
 
-    def replace(self, rows: DataFrame, **notes: Any) -> DataFrame:
-        """Make `rows` the whole table and return them as stored."""
+    def replace(self, rows: DataFrame, hidden: Sequence[str] = (), **notes: Any) -> DataFrame:
+        """Make `rows` the whole table and return them as stored. No other reader gets the `hidden` columns."""
+        current, folder = self._current(), self._write(rows)
+        self._commit(current, rows.drop(*hidden).schema, [folder], notes=notes)
+        return self._read([folder], rows.schema)
+
+    def replace_partitions(self, rows: DataFrame, by: Column, hidden: Sequence[str] = (), **notes: Any) -> None:
+        """Like `replace`, for the values of `by`, a whole number, that occur in `rows`. Others keep their files."""
         current = self._current()
-        folder = self._write(rows)
-        return self._read(self._commit(current, schema=rows.schema.jsonValue(), folders=[folder], notes=notes))
+        folder = self._write(rows.withColumn(PARTITION, by).hint("rebalance", PARTITION), PARTITION)
+        written = [f"{folder}/{_name_of(path)}" for path in self._files.glob(self._at(folder), f"{PARTITION}=*")]
+        replaced = set(map(_partition_of, written))
+        kept = [old for old in self._folders(current) if _partition_of(old) not in replaced]
+        self._commit(current, rows.drop(*hidden).schema, [*kept, *written], notes=notes)
+
+    def holds(self, load: str) -> bool:
+        """Whether a load of this name was ever added, also before the table was replaced or compacted."""
+        return self._version_of(load) is not None
 
     def append(self, rows: DataFrame, load: str | None = None, **notes: Any) -> bool:
         """Add `rows`, matching columns by name. Return False, writing nothing, if a named load was added before."""
         current = self._current()
-        if load in current.loads:
+        if load is not None and self.holds(load):
             return False
         schema = StructType.fromJson(current.schema) if current.schema else rows.schema
-        folders = [*current.folders, self._write(conform(rows, schema))]
-        loads = current.loads if load is None else [*current.loads, load]
-        self._commit(current, schema=schema.jsonValue(), folders=folders, loads=loads, notes=notes)
+        rows = conform(rows, schema)
+        folder = self._write(ordered_layout(rows, current.order_by) if current.order_by else rows, kind=ADDED)
+        self._commit(current, schema, [folder], whole=False, load=load, notes=notes)
         return True
 
+    def compact(self, target_bytes: int = TARGET_FILE_BYTES, keep: Transform = lambda rows: rows) -> DataFrame:
+        """Rewrite the table, or the rows to `keep`, into files of about `target_bytes`, and return it.
+
+        A table that has an order gets it within and across the files. Notes and the names of loads stay.
+        """
+        current = self._existing()
+        folders = self._folders(current)
+        if any(_partition_of(folder) is not None for folder in folders):
+            raise ValueError(f"{self.path} is kept in partitions, which every merge compacts")
+        files = max(math.ceil(sum(self._files.size(self._at(folder)) for folder in folders) / target_bytes), 1)
+        rows = keep(self._read_version(current))
+        rows = ordered_layout(rows, current.order_by, files) if current.order_by else rows.repartition(files)
+        return self._read_version(self._commit(current, rows.schema, [self._write(rows)], notes=current.notes))
+
     def folders(self) -> list[str]:
         """The names of the folders below `data` that make up the present version."""
-        return self._current().folders
-
-    def folder_sizes(self) -> list[int]:
-        """The bytes written by the last replacement and by each addition since."""
-        return [self._files.size(path) for path in self._paths(self._current())]
+        return self._folders(self._current())
 
     def unused_folders(self) -> list[str]:
         """Data folders of old versions and stopped writes, of which the current version needs nothing."""
-        used = set(self.folders())
-        return [path for path in self._files.glob(self.path, "data/*") if path.rpartition("/")[2] not in used]
+        used, unused = set(self.folders()), []
+        partly_used = {folder.partition("/")[0] for folder in used} - used
+        for path in self._files.glob(self.path, "data/*"):
+            if _name_of(path) in partly_used:
+                inner = self._files.glob(path, f"{PARTITION}=*")
+                unused += [part for part in inner if f"{_name_of(path)}/{_name_of(part)}" not in used]
+            elif _name_of(path) not in used:
+                unused.append(path)
+        return unused
+
+    def _version(self, number: int) -> Version:
+        return Version(**{"order_by": self._order_by, **self._versions.read(number)})
 
     def _current(self) -> Version:
-        newest = self._files.last_match(self.path, "_versions/*.json")
-        return Version(**json.loads(self._files.read_text(newest))) if newest else Version()
+        return self._version(self._versions.newest())
 
-    def _paths(self, version: Version) -> list[str]:
-        return [f"{self.path}/data/{folder}" for folder in version.folders]
+    def _existing(self) -> Version:
+        if not (current := self._current()).number:
+            raise MissingInputError(f"no table at {self.path}")
+        return current
+
+    def _receipt(self, load: str) -> str:
+        return f"{self.path}/_loads/load={quote(load, safe='')}"
+
+    def _version_of(self, load: str) -> Version | None:
+        if (current := self._current()).load == load:
+            return current
+        receipt = self._receipt(load)
+        return self._version(int(self._files.read_text(receipt))) if self._files.exists(receipt) else None
+
+    def _folders(self, version: Version) -> list[str]:
+        folders = list(version.folders)
+        while not version.whole:
+            version = self._version(version.number - 1)
+            folders += version.folders
+        return folders
+
+    def _at(self, folder: str) -> str:
+        return f"{self.path}/data/{folder}"
 
-    def _read(self, version: Version) -> DataFrame:
-        return read_parquet(self.spark, self._paths(version), StructType.fromJson(version.schema))
+    def _read(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        return read_parquet(self.spark, list(map(self._at, folders)), schema)
 
-    def _write(self, rows: DataFrame) -> str:
-        folder = uuid.uuid4().hex
-        rows.write.parquet(f"{self.path}/data/{folder}")
+    def _read_version(self, version: Version) -> DataFrame:
+        return self._read(self._folders(version), StructType.fromJson(version.schema))
+
+    def _write(self, rows: DataFrame, *partition_by: str, kind: str = "written") -> str:
+        folder = f"{kind}-{uuid.uuid4().hex}"
+        rows.write.partitionBy(*partition_by).parquet(self._at(folder))
         return folder
 
-    def _commit(self, base: Version, **changes: Any) -> Version:
-        """Fails if another writer has followed `base` with a version of its own in the meantime."""
-        new = replace(base, number=base.number + 1, **changes)
-        self._files.create_text(f"{self.path}/_versions/{new.number:012d}.json", json.dumps(asdict(new)))
+    def _commit(self, base: Version, schema: StructType, folders: Sequence[str], **details: Any) -> Version:
+        """The newest version vouches for its own load, so that load needs a receipt before another version follows."""
+        if base.load is not None and not self._files.exists(self._receipt(base.load)):
+            self._files.create_text(self._receipt(base.load), str(base.number))
+        new = Version(base.number + 1, schema.toNullable().jsonValue(), base.order_by, folders, **details)
+        self._versions.write(new.number, asdict(new))
         return new
+
+
+def _name_of(path: str) -> str:
+    return path.rpartition("/")[2]
+
+
+def _partition_of(folder: str) -> int | None:
+    _, found, value = folder.rpartition(f"/{PARTITION}=")
+    return int(value) if found else None

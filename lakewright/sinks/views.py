@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from lakewright.errors import MissingInputError
 from lakewright.files import Files, escape_glob
+from lakewright.functions.names import quoted
 from lakewright.sinks.snapshot_table import SnapshotTable
 
 
@@ -21,6 +22,7 @@ def register_in_catalog(table: SnapshotTable, name: str) -> DataFrame:
     spark, folders = table.spark, table.folders()
     if not folders:
         raise MissingInputError(f"no rows were ever written to {table.path}")
-    pattern = f"{escape_glob(Files(spark).qualified(table.path))}/data/{{{','.join(folders)}}}".replace("`", "``")
-    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{pattern}`")
+    pattern = f"{escape_glob(Files(spark).qualified(table.path))}/data/{{{','.join(folders)}}}"
+    columns = ", ".join(map(quoted, table.schema().names))
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {columns} FROM parquet.{quoted(pattern)}")
     return spark.table(name)

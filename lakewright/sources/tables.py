@@ -12,13 +12,11 @@ from pyspark.sql.types import StructType
 
 from lakewright.errors import MissingInputError
 from lakewright.files import Files, escape_glob
-from lakewright.session import parallelism
+from lakewright.session import byte_setting, parallelism
 
 BATCH_BYTES_PER_TASK = 128 * 1024**2
 # Less compressed text than this is parsed faster than a task can be started for it.
 MIN_SPREAD_BYTES = 64 * 1024
-# Spark cuts no file into smaller splits than this.
-MIN_SPLIT_BYTES = 4 * 1024**2
 
 
 @dataclass(frozen=True)
@@ -33,18 +31,22 @@ class SourceTable:
         """The declared columns. Reading them needs an active session."""
         return StructType.fromDDL(self.ddl)
 
+    def path(self, tables_dir: str) -> str:
+        """Where the table lies in a folder of tables."""
+        return f"{tables_dir}/{self.name}.parquet"
+
     def read(self, spark: SparkSession, tables_dir: str, spread_by: str | None = None) -> DataFrame:
         """Read the table from a folder of tables.
 
         A small table has fewer splits than there are cores, which would leave most of them idle during costly parsing.
         With `spread_by` its rows are dealt out by that column. A table with enough splits is never shuffled.
         """
-        path = f"{tables_dir}/{self.name}.parquet"
+        path = self.path(tables_dir)
         return self._spread(self.read_path(spark, path), path, spread_by)
 
     def stream(self, spark: SparkSession, tables_dir: str, spread_by: str | None = None) -> DataFrame:
         """Like `read`, as a stream of the table's files."""
-        path = f"{tables_dir}/{self.name}.parquet"
+        path = self.path(tables_dir)
         return self._spread(self.watch(spark, path), path, spread_by)
 
     def read_path(self, spark: SparkSession, path: str) -> DataFrame:
@@ -64,7 +66,8 @@ class SourceTable:
             return rows
         spark = rows.sparkSession
         cores, size = spark.sparkContext.defaultParallelism, Files(spark).size(path)
-        if size >= cores * MIN_SPLIT_BYTES or len(self.read_path(spark, path).inputFiles()) >= cores:
+        split = min(byte_setting(spark, f"spark.sql.files.{name}") for name in ("openCostInBytes", "maxPartitionBytes"))
+        if size >= cores * split or len(self.read_path(spark, path).inputFiles()) >= cores:
             return rows
         tasks = min(cores, size // MIN_SPREAD_BYTES)
         return rows.repartition(tasks, column) if tasks > 2 else rows
@@ -80,9 +83,10 @@ def existing(spark: SparkSession, path: str, what: str) -> str:
 def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
     """A reader that takes a backlog in bounded batches, by default of a size that one wave of tasks gets through.
 
-    Spark would pass over a file that is dated a week before the newest one, as a copied late delivery can be.
+    A stream remembers the files of the last `spark.lakewright.maxFileAge` before its newest one, and passes over
+    older ones. A copied late delivery can have any date, so by default no file is too old.
     """
-    reader = spark.readStream.option("maxFileAge", "36500d")
+    reader = spark.readStream.option("maxFileAge", spark.conf.get("spark.lakewright.maxFileAge", "36500d"))
     if files_per_batch:
         return reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_TASK * parallelism(spark))

@@ -7,7 +7,8 @@ holds any state between batches.
 
 from pyspark.sql import DataFrame
 
-from lakewright.sinks.merged_table import MergedTable, Transform
+from lakewright.sinks.merged_table import MergedTable
+from lakewright.sinks.snapshot_table import Transform
 from lakewright.sources.tables import small_frame
 from lakewright.streaming.runner import RunPolicy, run_stream
 
@@ -23,5 +24,5 @@ def keep_merged(stream: DataFrame, table: MergedTable, summarise: Transform, pol
 
     run_stream(stream, merge_batch, f"{table.stored.path}/_checkpoint", policy)
     if not table.stored.exists():
-        table.stored.create(summarise(small_frame(stream.sparkSession, [], stream.schema)).schema)
+        table.create(summarise(small_frame(stream.sparkSession, [], stream.schema)))
     return table.read()

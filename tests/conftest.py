@@ -9,7 +9,6 @@ import pytest
 from pyspark.sql import SparkSession
 
 from lakewright.session import build_session
-from lakewright.sinks.merged_table import MergedTable
 from tests import odd_rows
 
 
@@ -40,6 +39,11 @@ def small_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
     folder = tmp_path_factory.mktemp("odd_rows")
@@ -70,13 +74,6 @@ def setting(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
             spark.conf.set(name, value)
 
 
-@pytest.fixture(params=["small table", "large table"])
-def either_merge(request: pytest.FixtureRequest, monkeypatch: pytest.MonkeyPatch) -> None:
-    """Runs a test with tables that every merge rewrites, and with tables whose updates wait beside them."""
-    if request.param == "large table":
-        monkeypatch.setattr(MergedTable, "_is_worth_rewriting", lambda *_: False)
-
-
 @pytest.fixture
 def database_url(spark: SparkSession, tmp_path: Path) -> str:
     """A new Derby database in the memory of Spark's own process. It opens no port."""

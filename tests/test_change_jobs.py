@@ -2,9 +2,11 @@
 
 import pytest
 
+from lakewright.locations import read_table
 from lakewright.plans.changes import feed, sql, state
 from lakewright.plans.changes.change_log import read_envelopes
 from lakewright.plans.changes.feed import CDC_MESSAGES, STUDENT_TOPIC
+from lakewright.plans.changes.replication import replicate_feed
 from lakewright.plans.changes.state import STUDENT_BASE
 from lakewright.sinks.append_table import AppendTable
 from lakewright.sinks.snapshot_table import SnapshotTable
@@ -28,7 +30,6 @@ def test_only_listed_tables_are_forwarded_and_unchanged(spark, odd_dir, tmp_path
     assert_same_rows(notes.read().select(messages.columns), messages.where("topic LIKE '%note'"))
 
 
-@pytest.mark.usefixtures("either_merge")
 def test_the_replica_does_not_depend_on_arrival_order(spark, odd_dir, tmp_path):
     base, unusable = STUDENT_BASE.read(spark, odd_dir), AppendTable(spark, str(tmp_path / "unusable"))
     for stream in deliveries(spark, CDC_MESSAGES, odd_rows.cdc_messages(), tmp_path / "inbox"):
@@ -52,3 +53,18 @@ def test_merging_the_same_changes_again_alters_no_student(spark, odd_dir, tmp_pa
     once, twice = (state.merge_changes(read_envelopes(CDC_MESSAGES.read(spark, odd_dir)), students) for _ in range(2))
     assert_same_rows(twice.drop("action"), once.drop("action"))
     assert {row.action for row in twice.collect()} == {"untouched", "unchanged"}
+    assert "action" not in students.read().columns
+
+
+def test_the_listed_tables_are_forwarded_and_replicated_across_restarts(spark, odd_dir, tmp_path):
+    listed, root = ("public.student", "public.unused"), str(tmp_path / "replicas")
+    events = {name: AppendTable(spark, str(tmp_path / "events" / name)) for name in listed}
+    flaky = {name: FlakySink(table) for name, table in events.items()}
+    for stream in deliveries(spark, CDC_MESSAGES, odd_rows.cdc_messages(), tmp_path / "inbox"):
+        replicas = replicate_feed(stream, flaky, root, AT_ONCE)
+
+    assert_matches_sql(replicas, f"SELECT * FROM ({sql.FEED_REPLICAS}) WHERE source_table IN {listed}", odd_dir)
+    assert_same_rows(read_table(spark, f"{root}/public.student"), replicas.drop("source_table"))
+    sent = feed.table_events(CDC_MESSAGES.read(spark, odd_dir)).where("source_table = 'public.student'")
+    assert_same_rows(events["public.student"].read(), sent.select(CDC_MESSAGES.schema.names))
+    assert [path.name for path in (tmp_path / "events").iterdir()] == ["public.student"]

@@ -25,8 +25,8 @@ class Shell:
         self.spark, self.home, self.tables_dir = spark, home, tables_dir
         self.results = 0
 
-    def status(self, line: str) -> int:
-        return cli.main(shlex.split(line.replace("~", str(self.home)).replace("@", self.tables_dir)))
+    def status(self, line: str, *verbatim: str) -> int:
+        return cli.main([*shlex.split(line.replace("~", str(self.home)).replace("@", self.tables_dir)), *verbatim])
 
     def run(self, line: str) -> None:
         assert self.status(line) == 0
@@ -49,7 +49,7 @@ class Shell:
 
 @pytest.fixture
 def shell(spark, odd_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda *_: spark)
+    monkeypatch.setattr(cli, "build_session", lambda *_: spark.newSession())
     return Shell(spark, tmp_path, odd_dir)
 
 
@@ -79,6 +79,7 @@ def test_trips_from_landing_to_gold(shell):
     refresh = f"trips refresh {landing} --warehouse ~/house --strict"
     assert shell.status(f"{refresh} --run-date 2025-06-16") == cli.EXIT_FAILED_CHECKS
     shell.expect(f"{refresh} --run-date 2025-07-15 --sql 'TABLE gold_trips'", trips_sql.REFRESHED_GOLD)
+    shell.expect("tables query --warehouse ~/house --sql 'TABLE gold_trips'", trips_sql.REFRESHED_GOLD)
     assert shell.status(f"trips restate {landing} --month 2020-01") == cli.EXIT_BAD_INPUT
     shell.run(f"trips restate {landing} --month 2025-03")
     shell.run(f"trips backfill {landing}")
@@ -98,6 +99,8 @@ def test_inflation_from_csv_to_warehouse(shell):
     failed = "--model dwh_inflation --check-name code_year_unique"
     keys = shell.result(f"inflation failing-rows --warehouse ~/house {failed}")
     assert rows_of(keys.drop("load_dt")) == [("AL", 2015, 4), ("AL", 2016, 2)]
+    both = "--sql 'SELECT * FROM stg_inflation EXCEPT ALL SELECT * EXCEPT (load_dt) FROM dwh_inflation'"
+    assert shell.result(f"tables query --warehouse ~/house {both}").isEmpty()
     merge = "inflation merge-release --inbox ~/inbox --warehouse ~/house --source @/country_inflation.parquet"
     shell.expect(merge, inflation_sql.MERGED_RELEASE)
 
@@ -110,6 +113,25 @@ def test_users_from_responses_to_a_database(spark, shell, odd_dir, database_url)
     assert_matches_sql(spark.read.jdbc(database_url, "created_users"), users_sql.FETCHED_AND_CREATED_USERS, odd_dir)
 
 
+def test_users_from_json_files_to_a_published_table_and_out_again(shell):
+    (shell.home / "inbox").mkdir()
+    for number, _, body in odd_rows.user_responses():
+        (shell.home / "inbox" / f"{number}.json").write_bytes((body or "").encode())
+    shell.run("users load-json --inbox ~/inbox --responses ~/responses")
+    shell.run("users publish --responses ~/responses --target ~/topic --state ~/state")
+    shell.run("users ingest --source ~/topic --target ~/house/created --state ~/state")
+    shell.run("tables publish --warehouse ~/house --name created_users --path ~/house/created")
+    shell.run("tables publish-view --warehouse ~/house --name emails --select 'SELECT email FROM created_users'")
+    shell.run("tables compact --path ~/house/created")
+    query = "tables query --warehouse ~/house --sql 'TABLE emails'"
+    shell.expect(query, f"SELECT email FROM ({users_sql.FETCHED_AND_CREATED_USERS})")
+
+    email = shell.table("house/created").first().email
+    erase = "users erase --tables ~/house/created --state ~/state --strict --emails"
+    assert shell.status(erase, email) == cli.EXIT_FAILED_CHECKS
+    assert (email,) not in rows_of(shell.result(query))
+
+
 def test_the_keyed_users_table(shell):
     batch = "--messages @/user_messages.parquet --users ~/users --run-time 2025-07-15"
     shell.run("tables adopt --source @/stored_users.parquet --path ~/users")

@@ -6,12 +6,16 @@ import pyarrow.parquet as pq
 import pytest
 
 from lakewright.errors import MissingInputError
-from lakewright.plans.inflation.releases import INFLATION_CSV, import_release, merge_release
+from lakewright.plans import RUN_TIME
+from lakewright.plans.inflation import commands
+from lakewright.plans.inflation.releases import INFLATION_CSV, import_release, merge_release, read_release
 from lakewright.plans.inflation.series import yearly_rates
-from lakewright.plans.inflation.warehouse import COUNTRY_INFLATION, Warehouse
+from lakewright.plans.inflation.warehouse import COUNTRY_INFLATION, Warehouse, all_models
+from lakewright.sinks.catalog import Catalog
 from lakewright.sinks.snapshot_table import SnapshotTable
 from lakewright.sources.csv_files import data_lines
 from tests.compare import assert_same_rows, rows_of
+from tests.helpers import frame
 
 
 @pytest.fixture
@@ -30,6 +34,26 @@ def test_import_orders_the_table_and_accounts_for_every_line(spark, tables_dir,
     assert set(rows_of(rejected.read().drop("reason"))) <= set(rows_of(lines))
 
 
+def test_a_quote_opens_a_field_only_at_its_start(spark):
+    names = ['O"Hara', '"O""Hara, B"', 'a"b"c""', '"open', '"closed"early']
+    lines = [("a.csv", number, f"A,{name},r,s,i,C,n,2020,1.5") for number, name in enumerate(names, 2)]
+    assert rows_of(read_release(frame(spark, INFLATION_CSV, lines)).select("line_no", "country_name", "reason")) == [
+        (2, 'O"Hara', None),
+        (3, 'O"Hara, B', None),
+        (4, 'a"b"c""', None),
+        (5, "", "field_count"),
+        (6, "", "field_count"),
+    ]
+
+
+def test_the_catalogs_views_are_the_models(spark, odd_dir, tmp_path):
+    commands.publish_views(spark, str(tmp_path), COUNTRY_INFLATION.path(odd_dir), RUN_TIME)
+    published = Catalog(spark.newSession(), str(tmp_path)).attach()
+    for name, model in all_models(COUNTRY_INFLATION.read(spark, odd_dir), RUN_TIME).items():
+        assert published[name].dtypes == model.dtypes
+        assert_same_rows(published[name], model)
+
+
 def test_both_warehouse_tables_keep_one_load_time(spark, warehouse):
     warehouse.run()
     statement = "SELECT load_dt FROM dwh_inflation UNION SELECT load_dt FROM dwh_countries"

@@ -3,8 +3,10 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from lakewright.operators.joins import lookup_join
+from lakewright.operators.ordered import previous, scan, sliced
 from lakewright.operators.quarantine import accepted
 from lakewright.plans.changes import queries as changes
 from lakewright.plans.changes.state import STUDENT_BASE
@@ -16,7 +18,9 @@ from lakewright.plans.trips.lake import TripLake
 from lakewright.plans.trips.layers import TAXI_TRIPS, gold_trips, silver_trips
 from lakewright.plans.trips.months import Month
 from lakewright.plans.users import queries as users
-from tests.helpers import physical_plan
+from lakewright.plans.users.messages import USER_MESSAGES
+from lakewright.plans.users.streams import hourly_known_counts
+from tests.helpers import physical_plan, shuffled_records
 
 
 @pytest.fixture(autouse=True)
@@ -45,7 +49,6 @@ def test_one_month_of_the_lake_opens_no_other_files(spark, odd_dir, tmp_path):
         trips.trip_layer_reconciliation,
         trips.trip_month_drift,
         trips.trip_peak_concurrency,
-        trips.trip_net_revenue,
         trips.lake_missing_months,
         users.user_signup_cohorts,
         changes.cdc_lag_quantiles_approx,
@@ -57,6 +60,23 @@ def test_reports_take_one_scan_without_joins_or_python(spark, small_dir, query):
     assert not re.search("Join|Cartesian|Python|SinglePartition", plan)
 
 
+@pytest.mark.parametrize("query", [trips.trip_refund_matching, trips.trip_net_revenue, trips.trip_stratified_sample])
+def test_rare_rows_are_found_without_shuffling_the_trips(spark, large_dir, query):
+    assert shuffled_records(query(spark, large_dir)) < TAXI_TRIPS.read(spark, large_dir).count() / 20
+
+
+def test_known_counts_shuffle_only_the_users_that_a_batch_asks_for(spark, odd_dir, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    many_users = spark.range(300_000).selectExpr("string(id) AS id")
+    assert shuffled_records(hourly_known_counts(USER_MESSAGES.read(spark, odd_dir), many_users)) < 1000
+
+
+def test_the_summaries_of_slices_are_not_broadcast(spark, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "1")
+    rows = sliced(spark.range(1000).selectExpr("0 AS key", "id", "repeat('x', 99) AS name"), ["key"], F.col("id"))
+    assert "Broadcast" not in physical_plan(scan(rows, ["key"], before=previous(F.col("name"))))
+
+
 def test_only_a_table_with_few_splits_is_spread_for_parsing(spark, tmp_path, setting):
     cores = spark.sparkContext.defaultParallelism
     students = spark.range(0, 20_000, 1, 1).selectExpr("id", "sha1(string(id)) AS name")

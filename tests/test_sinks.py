@@ -1,19 +1,23 @@
 """Retries, stops and column matching in the sinks."""
 
+import shutil
 from functools import partial
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrameWriter
 
 from lakewright.errors import MissingInputError
 from lakewright.files import Files
+from lakewright.locations import read_table
 from lakewright.operators.keyed import sum_per_key
 from lakewright.sinks.append_table import AppendTable
+from lakewright.sinks.catalog import TABLE, VIEW, Catalog, Entry
 from lakewright.sinks.csv_files import write_csv
 from lakewright.sinks.jdbc import JdbcTable
-from lakewright.sinks.merged_table import MergedTable
+from lakewright.sinks.merged_table import MergedTable, Merging
 from lakewright.sinks.snapshot_table import SnapshotTable
 from lakewright.sinks.views import register_in_catalog
 from lakewright.sources.csv_files import read_csv
@@ -54,7 +58,7 @@ def test_a_failed_load_is_not_seen_and_can_be_retried(spark, tmp_path, pairs, ki
 def test_files_of_a_stopped_attempt_are_not_read(spark, tmp_path, pairs):
     table = AppendTable(spark, str(tmp_path)).create(pairs().schema)
     unmarked = pairs((1, "a")).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-    unmarked.parquet(f"{tmp_path}/load=first/attempt=stopped")
+    unmarked.parquet(f"{tmp_path}/data/added-stopped")
     assert table.read().isEmpty()
     assert table.append(pairs((1, "a")), "first")
     assert rows_of(table.read()) == [(1, "a")]
@@ -92,18 +96,97 @@ def test_a_marker_is_never_overwritten(spark, tmp_path):
     assert files.read_text(f"{tmp_path}/marker") == "first"
 
 
-def test_small_updates_do_not_rewrite_a_large_table(spark, tmp_path):
-    def amounts(count):
-        return spark.range(0, count, 1, 1).selectExpr("xxhash64(id) AS key", "1L AS amount")
+def test_a_merge_rewrites_only_its_partitions_and_any_reader_finds_one_row_per_key(spark, tmp_path):
+    def amounts(*keys):
+        return small_frame(spark, [(key, 1) for key in keys], "key bigint, amount bigint")
 
-    table = MergedTable(spark, str(tmp_path), partial(sum_per_key, keys=["key"]), small_bytes=0)
-    folders = []
-    for load, count in [("a", 20_000), ("b", 10), ("b", 10), ("c", 10_000), ("d", 1)]:
-        table.merge_batch(amounts(count), load)
-        folders.append(len(table.stored.folder_sizes()))
-        assert table.read().count() == 20_000
-    assert folders == [1, 2, 2, 3, 1]
-    assert rows_of(table.read().groupBy("amount").count()) == [(1, 10_000), (2, 9990), (3, 9), (4, 1)]
+    def finish(rows):
+        return rows.selectExpr("*", "10 * amount AS shown")
+
+    def table(partition):
+        merging = Merging(partial(sum_per_key, keys=["key"]), partition, finish, hidden=["amount"])
+        return MergedTable(spark, str(tmp_path), merging)
+
+    table("key div 10").merge_batch(amounts(1, 2, 11, -25), "a")
+    before = set(read_table(spark, str(tmp_path)).inputFiles())
+    for load in "bb":
+        table("key div 1000").merge_batch(amounts(2, 3, 40), load)
+
+    expected = [(1, 10), (2, 20), (3, 10), (11, 10), (-25, 10), (40, 10)]
+    stored = SnapshotTable(spark, str(tmp_path))
+    assert_same_rows(read_table(spark, str(tmp_path)), expected)
+    assert_same_rows(register_in_catalog(stored, "default.merged"), expected)
+    (rewritten,) = before - set(stored.read().inputFiles())
+    assert [Path(folder).parts[-2:] for folder in stored.unused_folders()] == [Path(rewritten).parts[-3:-1]]
+
+
+def test_compaction_orders_all_loads_and_remembers_their_names(spark, tmp_path, monkeypatch):
+    def names(load):
+        return spark.range(load, 3000, 6, 1).selectExpr("sha1(string(id div 2)) AS name")
+
+    table = AppendTable(spark, str(tmp_path), order_by=["name"])
+    for load in range(6):
+        table.append(names(load), str(load))
+    before = rows_of(table.read())
+    with job_failure():
+        table.compact(keep=failing)
+    assert len(table.folders()) == 6
+
+    size = sum(path.stat().st_size for path in tmp_path.rglob("*.parquet"))
+    files = sorted(SnapshotTable(spark, str(tmp_path)).compact(size // 3 + 1).inputFiles())
+    assert len(files) == 3 and len(table.folders()) == 1
+    assert [(name,) for file in files for name in pq.read_table(file)["name"].to_pylist()] == before
+
+    monkeypatch.setattr(Files, "glob", lambda *_: pytest.fail("the table was listed"))
+    assert not table.append(names(0), "0") and not table.append(names(5), "5")
+    assert table.append(names(0), "later") and table.read().count() == 3500
+    sizes = [path.stat().st_size for path in sorted(tmp_path.glob("_versions/*.json"))]
+    assert sizes[5] == sizes[0]
+
+
+def test_a_hidden_column_is_returned_but_no_part_of_the_table(spark, tmp_path, pairs):
+    table = SnapshotTable(spark, str(tmp_path))
+    assert rows_of(table.replace(pairs((1, "a")), hidden=["name"])) == [(1, "a")]
+    table.append(pairs((2, "b")))
+    assert rows_of(table.read()) == rows_of(register_in_catalog(table, "default.plain")) == [(1,), (2,)]
+
+
+def test_published_views_follow_their_tables_in_other_sessions_and_copies(spark, tmp_path, pairs):
+    root = tmp_path / "house"
+    table, catalog = AppendTable(spark, f"{root}/people"), Catalog(spark, str(root))
+    with pytest.raises(MissingInputError):
+        catalog.attach()
+    table.append(pairs((1, "a")), "first")
+    entries = {"names": Entry(VIEW, "SELECT name FROM people"), "people": Entry(TABLE, table.path)}
+    catalog.publish(entries)
+    before = files_below(root)
+    catalog.publish(entries)
+    assert files_below(root) == before
+
+    shutil.copytree(root, tmp_path / "copy")
+    table.append(pairs((2, "b")), "second")
+    for folder, expected in [("house", [("a",), ("b",)]), ("copy", [("a",)])]:
+        session = spark.newSession()
+        Catalog(session, str(tmp_path / folder)).attach()
+        assert rows_of(session.sql("SELECT * FROM names")) == expected
+
+
+def test_each_database_table_and_connection_gets_its_own_options():
+    # The address and the password are made up for the test.
+    connection = {"user": "loader", "password": "made-up", "ssl": "true", "sslmode": "strict"}
+    layout = {"createTableOptions": "ORDER BY (first_name)", "createTableColumnTypes": "id CHAR(36)"}
+    options = {**connection, **layout, "driver": "example.Connector", "loadsTableOptions": "ORDER BY load_name"}
+    table = JdbcTable("jdbc:warehouse://db.example/app", "people", options)
+
+    assert table.connection_options() == connection
+    for name in ("people", "people_0123456789ab"):
+        assert table.table_options(name) == {**connection, **layout, "driver": "example.Connector", "numPartitions": "16"}
+    assert table.table_options("people_loads") == {
+        **connection,
+        "driver": "example.Connector",
+        "createTableOptions": "ORDER BY load_name",
+        "createTableColumnTypes": "load_name VARCHAR(255)",
+    }
 
 
 def test_a_database_takes_each_load_once(spark, database_url, pairs):

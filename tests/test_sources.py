@@ -94,5 +94,6 @@ def test_object_store_settings():
 def test_listing_gives_keys_below_the_root(spark, tmp_path):
     (tmp_path / "year=2025").mkdir()
     (tmp_path / "year=2025" / "a b.parquet").write_bytes(b"123")
+    (tmp_path / "empty 100%").touch()
     listed = list_objects(spark, str(tmp_path), "lake").drop("last_modified")
-    assert rows_of(listed) == [("lake", "year=2025/a b.parquet", 3)]
+    assert rows_of(listed) == [("lake", "empty 100%", 0), ("lake", "year=2025/a b.parquet", 3)]

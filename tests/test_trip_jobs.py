@@ -9,7 +9,8 @@ import pytest
 
 from lakewright.errors import MissingInputError
 from lakewright.files import Files
-from lakewright.plans.trips import loading, marts, queries, sql, upkeep
+from lakewright.locations import read_table
+from lakewright.plans.trips import commands, loading, marts, queries, sql, upkeep
 from lakewright.plans.trips.lake import LOADED_MARKER, TripLake
 from lakewright.plans.trips.lakehouse import Lakehouse
 from lakewright.plans.trips.layers import PICKUP, TAXI_TRIPS
@@ -112,8 +113,48 @@ def test_compaction_orders_rows_within_and_across_files(spark, sample_dir, lake)
 def test_inventory_agrees_with_the_file_system(published, lake):
     lake.write(published.coalesce(1), [APRIL])
     odd_rows.write_table(Path(lake.path(MAY)) / "by hand.parquet", TAXI_TRIPS, [trip()])
+    odd_rows.write_table(Path(lake.root, "yellow_tripdata/year=2025/month=3/a.parquet"), TAXI_TRIPS, [trip()])
     april, may = (next(Path(lake.path(month)).glob("*.parquet")).stat().st_size for month in (APRIL, MAY))
-    assert rows_of(upkeep.inventory(lake)) == [(2025, 4, 1, april, 2, False), (2025, 5, 1, may, 0, False)]
+    assert rows_of(upkeep.inventory(lake).drop("folder")) == [
+        (2025, 3, 1, 0, may, 0, False, "misnamed"),
+        (2025, 4, 1, 0, april, 2, False, None),
+        (2025, 5, 1, 0, may, 0, False, "not_loaded"),
+    ]
+
+
+@pytest.mark.parametrize("content", [b"", b"PAR1 and then the download broke off"])
+def test_a_broken_month_file_is_reported_and_does_not_count_as_loaded(spark, published, lake, content):
+    Path(lake.path(APRIL)).mkdir(parents=True)
+    Path(lake.path(APRIL), APRIL.file_name).write_bytes(content)
+    assert lake.months() == [] and lake.read().isEmpty()
+    assert rows_of(upkeep.inventory(lake).select("empty_files", "problem")) == [(int(not content), "not_loaded")]
+    assert rows_of(commands.audit(spark, lake.root).select("problem")) == ([] if content else [("empty",)])
+    assert loading.ingest_month(IN_JUNE, published, lake).action == "loaded"
+    assert lake.read().count() == 2
+
+
+@pytest.mark.parametrize("marker_first", [True, False])
+@pytest.mark.parametrize("moving", ["/_replaced/", "/_staging/"])
+def test_a_month_that_is_stopped_in_mid_move_is_never_read_by_half(spark, lake, monkeypatch, moving, marker_first):
+    old, new = (frame(spark, TAXI_TRIPS, [trip(fare_amount=fare)] * 4).coalesce(1).repartition(4) for fare in (1.0, 2.0))
+    lake.write(old)
+    move = Files.move
+
+    def move_two_objects_and_exit(files, source, target):
+        if not Path(source).is_dir() or moving not in source + target:
+            return move(files, source, target)
+        for path in sorted(Path(source).glob("[!.]*"), reverse=not marker_first)[:2]:
+            move(files, str(path), f"{target}/{path.name}")
+        raise SystemExit
+
+    with monkeypatch.context() as patch, pytest.raises(SystemExit):
+        patch.setattr(Files, "move", move_two_objects_and_exit)
+        lake.write(new)
+    assert rows_of(lake.read()) in ([], rows_of(old))
+    lake.recover()
+    assert_same_rows(lake.read(), old)
+    lake.write(new)
+    assert_same_rows(lake.read(), new)
 
 
 def test_inventory_finds_every_landed_trip(spark, odd_dir):
@@ -197,11 +238,20 @@ def test_a_failed_load_of_the_daily_mart_counts_nothing(spark, published, tmp_pa
     assert rows_of(mart.read().select("trip_count", "total_fare", "source_months")) == [(3, 50.0, 2)]
 
 
+def test_the_daily_mart_takes_a_month_that_was_absent_before(spark, published, tmp_path):
+    mart = marts.DailyMart(spark, str(tmp_path))
+    mart.load(published.where("month = 4"), [APRIL, MAY])
+    mart.load(published, [APRIL, MAY])
+    stored = read_table(spark, str(tmp_path))
+    assert stored.columns[2:] == ["trip_count", "avg_trip_distance", "total_fare", "total_tip", "source_months"]
+    assert rows_of(stored.select("trip_count", "source_months")) == [(3, 2)]
+
+
 def test_streamed_marts_do_not_depend_on_arrival_order(spark, odd_dir, tmp_path):
     for stream in deliveries(spark, TAXI_TRIPS, odd_rows.trips(), tmp_path / "inbox"):
         layers = marts.StreamedLayers(spark, str(tmp_path / "layers"))
         layers.follow(stream)
         windows = marts.track_zone_windows(stream, str(tmp_path / "windows"))
     assert_matches_sql(layers.silver.read(), sql.SILVER_TRIPS, odd_dir)
-    assert_matches_sql(layers.gold(), sql.MONTHLY_GOLD, odd_dir)
+    assert_matches_sql(read_table(spark, layers.totals.stored.path), sql.MONTHLY_GOLD, odd_dir)
     assert_matches_sql(windows, sql.ZONE_WINDOWS, odd_dir)

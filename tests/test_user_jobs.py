@@ -1,20 +1,24 @@
 """The user streams and the keyed table under failures, restarts and repeated runs."""
 
 import json
+import sys
+from pathlib import Path
 
 import pytest
 
-from lakewright.errors import DuplicateKeyError
+from lakewright.errors import DuplicateKeyError, MissingInputError
+from lakewright.locations import read_table
 from lakewright.plans import RUN_TIME
-from lakewright.plans.users import keyed_table, sql, streams
+from lakewright.plans.users import erasure, keyed_table, landed_files, sql, streams
 from lakewright.plans.users.keyed_table import STORED_USERS
 from lakewright.plans.users.messages import READER_FIELDS, USER_MESSAGES
-from lakewright.plans.users.responses import USER_RESPONSES
+from lakewright.plans.users.responses import USER_RESPONSES, flatten_all
 from lakewright.sinks.append_table import AppendTable
 from lakewright.sinks.snapshot_table import SnapshotTable
+from lakewright.sources.tables import small_frame
 from tests import odd_rows
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
-from tests.helpers import AT_ONCE, FlakySink, deliveries, files_below
+from tests.helpers import AT_ONCE, FlakySink, deliveries, files_below, frame
 
 
 @pytest.fixture
@@ -55,16 +59,88 @@ def test_every_message_ends_in_one_of_two_tables(spark, odd_dir, tmp_path, table
     assert set(rows_of(invalid.read().select(messages.columns))) <= set(rows_of(messages))
 
 
-@pytest.mark.usefixtures("either_merge")
 def test_streamed_summaries_do_not_depend_on_arrival_order(spark, odd_dir, tmp_path):
     known = STORED_USERS.read(spark, odd_dir)
     for stream in deliveries(spark, USER_MESSAGES, odd_rows.user_messages(), tmp_path / "inbox"):
-        first_messages = streams.track_first_messages(stream, str(tmp_path / "first"))
-        sessions = streams.track_sessions(stream, str(tmp_path / "sessions"))
-        counts = streams.track_known_counts(stream, known, str(tmp_path / "counts"))
-    assert_matches_sql(first_messages, sql.FIRST_MESSAGES, odd_dir)
-    assert_matches_sql(sessions, sql.SESSIONS, odd_dir)
-    assert_matches_sql(counts, sql.HOURLY_KNOWN_COUNTS, odd_dir)
+        streams.track_first_messages(stream, str(tmp_path / "first"))
+        streams.track_sessions(stream, str(tmp_path / "sessions"))
+        streams.track_known_counts(stream, known, str(tmp_path / "counts"))
+    for name, statement in [("first", sql.FIRST_MESSAGES), ("sessions", sql.SESSIONS), ("counts", sql.HOURLY_KNOWN_COUNTS)]:
+        assert_matches_sql(read_table(spark, str(tmp_path / name)), statement, odd_dir)
+
+
+def flattened(spark, *bodies):
+    return flatten_all(frame(spark, USER_RESPONSES, [(number, odd_rows.JUNE, body) for number, body in enumerate(bodies)]))
+
+
+@pytest.mark.parametrize("other_element", ["", ", 7"])
+def test_numbers_keep_the_digits_that_were_sent(spark, other_element):
+    sent = ["12.50", "1e2", "12345678.0", "-0", "-1.0E-7", "123456789012345678901234567890"]
+    user = '{{"gender": "a: 1.50, \\"b\\": 2.0}}", "location": {{"postcode" : {0} }}, "phone": {0}}}'
+    flat = flattened(spark, *(f'{{"results": [{user.format(number)}{other_element}]}}' for number in sent))
+    found = flat.where("result_index = 0").select("gender", "post_code", "phone")
+    assert_same_rows(found, [('a: 1.50, "b": 2.0}', number, number) for number in sent])
+
+
+def test_a_string_that_holds_an_object_is_no_user(spark):
+    body = json.dumps({"results": [json.dumps({"gender": "quoted"}), {"gender": "real"}, [{"gender": "nested"}]]})
+    assert rows_of(flattened(spark, body).select("result_index", "gender")) == [(0, None), (1, "real"), (2, None)]
+
+
+def test_each_landed_file_becomes_one_response_although_the_job_fails(spark, tmp_path, monkeypatch):
+    inbox, target = tmp_path / "inbox", str(tmp_path / "responses")
+    with pytest.raises(MissingInputError):
+        landed_files.load_answer_files(spark, str(inbox), target)
+    append, failures = AppendTable.append, [ConnectionError("the target did not answer")]
+
+    def append_and_fail_once(*arguments, **notes):
+        append(*arguments, **notes)
+        if failures:
+            raise failures.pop()
+
+    monkeypatch.setattr(AppendTable, "append", append_and_fail_once)
+    first = {"a b+%.json": '{\r\n"results": [1, {}]}\n', "empty.json": "", "notes.txt": "{}"}
+    second = {"cut.json": '{"results": [', "none.json": '{"results": "é"}', "also empty.json": ""}
+    inbox.mkdir()
+    for delivery in ({}, first, second, {}):
+        for name, body in delivery.items():
+            (inbox / name).write_bytes(body.encode())
+        responses = landed_files.load_answer_files(spark, str(inbox), target, AT_ONCE)
+
+    assert rows_of(responses.where("fetched_at IS NOT NULL").select("response_id")) == [(1,), (2,), (3,), (4,), (5,)]
+    assert rows_of(landed_files.answer_statuses(responses)) == [
+        ("a b+%.json", 23, first["a b+%.json"], "ok", 2),
+        ("also empty.json", 0, "", "malformed", 0),
+        ("cut.json", 13, second["cut.json"], "malformed", 0),
+        ("empty.json", 0, "", "malformed", 0),
+        ("none.json", 17, second["none.json"], "no_results", 0),
+    ]
+
+
+def test_an_erasure_that_was_stopped_removes_the_same_ids_from_both_tables(spark, tmp_path, monkeypatch):
+    # The accounts are made up for the test.
+    contents = {
+        "users": [("1", " Gone@Example.org "), ("2", None), ("3", "other@example.org")],
+        "created": [("1", "other@example.org"), ("2", "two@example.org"), ("2", "two@example.org"), (None, None)],
+    }
+    tables = [
+        SnapshotTable(spark, str(tmp_path / name)).start_as(small_frame(spark, rows, "id string, email string"))
+        for name, rows in contents.items()
+    ]
+    requested = small_frame(spark, [("GONE@example.org",), (None,)], "email string")
+    erased = SnapshotTable(spark, str(tmp_path / "erased"))
+    with monkeypatch.context() as patch, pytest.raises(SystemExit):
+        patch.setattr(tables[1], "compact", lambda **_: sys.exit())
+        erasure.erase_accounts(requested, tables, erased)
+
+    erasure.erase_accounts(requested, tables, erased)
+    for table, rows in zip(tables, contents.values()):
+        assert_same_rows(table.read(), rows[1:])
+    traces = {Path(row.folder).name for row in erasure.remaining_traces(tables, erased).collect()}
+    assert traces == {Path(folder).name for table in tables for folder in table.unused_folders()} and len(traces) == 2
+    before = files_below(tmp_path)
+    erasure.erase_accounts(requested, tables, erased)
+    assert files_below(tmp_path) == before
 
 
 def test_no_response_is_saved_twice(spark, odd_dir, tmp_path, table):
@@ -99,6 +175,7 @@ def test_merging_the_same_messages_again_changes_no_user(messages, users):
     once, twice = (keyed_table.upsert_users(messages, users) for _ in range(2))
     assert_same_rows(twice.drop("action"), once.drop("action"))
     assert {row.action for row in twice.collect()} == {"unchanged"}
+    assert users.read().columns == STORED_USERS.schema.names
 
 
 def test_refreshing_ages_changes_nothing_else(users):
