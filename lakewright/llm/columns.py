@@ -1,8 +1,6 @@
 """Column expressions that several corpus operators share."""
 
-import json
 from collections.abc import Callable
-from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,11 +38,6 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def constant(value: Any, ddl: str) -> Column:
-    """A nested Python value as one literal, which costs a single call to the JVM however large it is."""
-    return F.from_json(F.lit(json.dumps(value)), ddl)
-
-
 def with_parts(docs: DataFrame, costly: Column, parts: Callable[[Column], dict[str, Column]]) -> DataFrame:
     """Compute a costly value once per row, and add the columns that `parts` derives from it."""
     name = unused_name(docs, "_value")

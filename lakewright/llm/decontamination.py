@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from lakewright.llm.batches import Batches, chunk_slices, decoded, joined_ranges, list_array, map_batches, offsets_of
 from lakewright.llm.columns import document_key, let, text_bytes, with_findings
 from lakewright.llm.hashing import GOLDEN, scrambled
-from lakewright.operators.joins import broadcast_limit
+from lakewright.operators.joins import measured
 from lakewright.workspace import Stored, store, tidy_step
 
 WINDOW_WORDS = 16
@@ -114,8 +114,7 @@ def _is_overlap(agreement: Column, item_words: Column) -> Column:
 
 def _verified_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     wanted = store(_seeds(benchmark, F.col("item_id"), np.full(1, 0xFF, np.uint8)).distinct())
-    items = wanted.rows.selectExpr("seed", "key AS item_id", "n_words AS item_words", "around AS item_around")
-    items = items.hint("broadcast" if wanted.size_bytes <= broadcast_limit(docs.sparkSession) else "merge")
+    items = measured(wanted).selectExpr("seed", "key AS item_id", "n_words AS item_words", "around AS item_around")
     same = F.zip_with("around", "item_around", lambda word, other: ((word == other) & (word != 0)).cast("int"))
     agreement = F.aggregate(same, F.lit(0), lambda bits, bit: 2 * bits + bit)
     hits = _seeds(docs, document_key(), _bitmap(wanted)).join(items, "seed")

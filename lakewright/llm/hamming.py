@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakewright.functions.numbers import constant
 from lakewright.llm.batches import Batches, chunk_slices, map_batches
-from lakewright.llm.columns import constant
 from lakewright.operators.graphs import connected_components
 from lakewright.operators.joins import lookup_join
 from lakewright.operators.layout import union_all

@@ -14,8 +14,9 @@ import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakewright.functions.numbers import constant
 from lakewright.llm.batches import chunked_udf, decoded
-from lakewright.llm.columns import constant, text_bytes, with_parts
+from lakewright.llm.columns import text_bytes, with_parts
 
 UNDETERMINED = "und"
 SAMPLE_TEXTS = 400

@@ -13,7 +13,8 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakewright.llm.columns import constant, let, whole_text, with_parts
+from lakewright.functions.numbers import constant
+from lakewright.llm.columns import let, whole_text, with_parts
 from lakewright.llm.license_templates import FAMILIES, TEMPLATES, Template
 
 MIN_DICE = 0.8

@@ -78,7 +78,8 @@ class Process:
         (mode, odds), (fewer, better_odds) = tables_and_log_odds(low), tables_and_log_odds(low + 1e-3)
         variance = (mode - fewer) / (better_odds - odds)
         noise = np.sqrt(-2 * np.log(chance) * np.maximum(variance, 0)) * np.cos(2 * np.pi * angle)
-        return np.clip(np.rint(mode + 1 + noise), 1, customers)
+        # The distribution leans away from the nearer of its two ends.
+        return np.clip(np.rint(mode + 1 - mode / customers + noise), 1, customers)
 
     def draw_tables(self, customers, other_tables, parent, chance, angle) -> np.ndarray:
         """A table count for each dish, given two independent uniform numbers per dish."""

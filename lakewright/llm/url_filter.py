@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakewright.functions.names import unused_name
-from lakewright.llm.columns import constant, let
+from lakewright.functions.numbers import constant
+from lakewright.llm.columns import let
 from lakewright.llm.urls import address_of, declared_aliases, host_of, path_of
 from lakewright.operators.graphs import connected_components
 from lakewright.operators.joins import lookup_join
