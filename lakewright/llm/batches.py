@@ -65,13 +65,13 @@ def chunk_slices(values: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise([*starts, len(values)]))
 
 
-def chunked_udf(new_kernel: Callable[[], Kernel], ddl: str) -> Callable[[Column], Column]:
+def chunked_udf(new_kernel: Callable[[], Kernel], ddl: str, limit: int = CHUNK_BYTES) -> Callable[[Column], Column]:
     """A function of one column. Each task makes one kernel and hands it the column in chunks."""
 
     def in_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         kernel = new_kernel()
         for batch in batches:
-            for rows in chunk_slices(batch):
+            for rows in chunk_slices(batch, limit):
                 yield kernel(batch[rows])
 
     ship_package(SparkSession.active())

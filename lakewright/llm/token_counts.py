@@ -6,39 +6,43 @@ the count there is that prefix's count plus one. Counts can fall as a prefix gro
 """
 
 import math
-from array import array
-from collections.abc import Callable, Hashable
-from operator import sub
-from typing import Any
+from collections.abc import Callable
+from itertools import chain
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakewright.llm.batches import chunked_udf, decoded, list_array, offsets_of
+from lakewright.llm.batches import chunked_udf, decoded, flat_bytes, list_array, offsets_of
 from lakewright.llm.columns import text_bytes, whole_text, with_parts
 from lakewright.llm.tokenizer_files import SINGLE_BYTES, MergeList, piece_splitter
 
-MEMO_ENTRIES = 200_000
+CHUNK_BYTES = 4 * 1024**2
+MEMO_ENTRIES = 500_000
+# Few pieces are longer, and too few for a step on whole arrays to pay. They fill their table one by one.
+COLUMNS = 64
 # The pieces that the split pattern takes apart when their last letter is missing.
 LONG_CONTRACTIONS = ("'re", "'ve", "'ll")
 
 
 class _Memo(dict):
-    """The results of a function, all forgotten whenever there are too many."""
+    """The results of a function of whole numbers, all forgotten whenever there are too many."""
 
-    def __init__(self, function: Callable[[Any], Any]):
+    def __init__(self, function: Callable[[int], int]):
         self.function = function
 
-    def __missing__(self, key: Hashable) -> Any:
+    def __missing__(self, key: int) -> int:
         if len(self) >= MEMO_ENTRIES:
             self.clear()
         value = self[key] = self.function(key)
         return value
 
+    def of_all(self, keys: np.ndarray) -> np.ndarray:
+        distinct, index = np.unique(keys, return_inverse=True)
+        return np.fromiter(map(self.__getitem__, distinct.tolist()), np.int64, len(distinct))[index]
+
 
 class MergeHistory:
     """How each token is made. Tokens are numbered in the order in which they arise: the bytes, then the merges."""
@@ -72,56 +76,119 @@ class MergeHistory:
         return False
 
 
+class PieceTables:
+    """The dynamic programme within pieces.
+
+    A prefix's state is its longest end that begins a token. The tokens that end there are tried from the `longest`
+    to ever `shorter` ones.
+    """
+
+    def __init__(self, history: MergeHistory):
+        numbers = history.numbers
+        tails = [b"", *{token[: end + 1] for token in numbers for end in range(len(token))}]
+        states = {tail: state for state, tail in enumerate(tails)}
+
+        def longest_end(data: bytes, known: dict[bytes, int]) -> int:
+            while data and data not in known:
+                data = data[1:]
+            return known.get(data, 0)
+
+        self.sizes = np.array(list(map(len, numbers)))
+        self.shorter = np.array([longest_end(token[1:], numbers) for token in numbers])
+        self.longest = np.array([longest_end(tail, numbers) for tail in tails])
+        self.next_state = _Memo(lambda key: longest_end(tails[key >> 8] + SINGLE_BYTES[key & 0xFF], states))
+        self.fits = _Memo(lambda key: history.stay_apart(divmod(key, 1 << 32)))
+
+    def _one_by_one(self, piece: bytes) -> list[int]:
+        state, last_tokens, totals = 0, [], [0]
+        for value in piece:
+            state = self.next_state[state << 8 | value]
+            token = self.longest.item(state)
+            while (size := self.sizes.item(token)) < len(totals) and not self.fits[last_tokens[-size] << 32 | token]:
+                token = self.shorter.item(token)
+            last_tokens.append(token)
+            totals.append(totals[-size] + 1)
+        return totals[1:]
+
+    def totals(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """For pieces that lie end to end, the tokens of each up to every byte. Equal prefixes are counted once."""
+        last_tokens, totals = np.zeros((2, len(data)), np.int64)
+        lengths = np.diff(offsets)
+        rows = np.flatnonzero(lengths <= COLUMNS)
+        prefix, states = np.zeros_like(rows), np.zeros(1, np.int64)
+        for column in range(lengths[rows].max(initial=0)):
+            reaches = lengths[rows] > column
+            rows, prefix = rows[reaches], prefix[reaches]
+            at = offsets[rows] + column
+            distinct, prefix = np.unique(prefix << 8 | data[at], return_inverse=True)
+            states = self.next_state.of_all(states[distinct >> 8] << 8 | distinct & 0xFF)
+            tokens, ends, trying = self.longest[states], np.empty_like(distinct), np.arange(len(distinct))
+            ends[prefix] = at
+            while len(trying := trying[self.sizes[tokens[trying]] <= column]):
+                before = last_tokens[ends[trying] - self.sizes[tokens[trying]]]
+                trying = trying[self.fits.of_all(before << 32 | tokens[trying]) == 0]
+                tokens[trying] = self.shorter[tokens[trying]]
+            earlier = np.where(self.sizes[tokens] > column, 0, totals[ends - self.sizes[tokens]])
+            last_tokens[at], totals[at] = tokens[prefix], earlier[prefix] + 1
+        for row in np.flatnonzero(lengths > COLUMNS):
+            totals[offsets[row] : offsets[row + 1]] = self._one_by_one(data[offsets[row] : offsets[row + 1]].tobytes())
+        return totals
+
+
 class PrefixCounter:
-    """Counts the prefixes of texts within one task, remembering the pieces that it has seen."""
+    """Counts the prefixes of whole texts within one task."""
 
     def __init__(self, history: MergeHistory, special_strings: list[str], splitter: regex.Pattern):
-        self.splitter = splitter
-        self.special = regex.compile(r"(\L<strings>)" if special_strings else r"(?!)\L<strings>", strings=special_strings)
-        self.gaps = regex.compile(r"\s{2,}")
-        self.endings = ahocorasick.Automaton()
-        for token, number in history.numbers.items():
-            self.endings.add_word(token.decode("latin-1"), (number, len(token)))
-        self.endings.make_automaton()
-        self.fits = _Memo(lambda pair: pair[0] is None or history.stay_apart(pair))
-        self.steps = _Memo(self._piece_steps)
-
-    def _piece_steps(self, piece: str) -> bytes:
-        """By how much each character of a piece changes the count, as 32-bit integers."""
-        data, fits = piece.encode(), self.fits
-        last_tokens, counts = [None], [0]
-        for end, (token, size) in self.endings.iter(data.decode("latin-1")):
-            if end + 1 == len(counts) and fits[last_tokens[-size], token]:
-                last_tokens.append(token)
-                counts.append(counts[-size] + 1)
-        if len(data) > len(piece):
-            counts = [count for count, following in zip(counts, data + b" ", strict=True) if following >> 6 != 0b10]
-        if piece in LONG_CONTRACTIONS:
-            counts[2] = 2
-        return array("i", map(sub, counts[1:], counts)).tobytes()
-
-    def _ordinary_counts(self, text: str) -> np.ndarray:
-        counts = np.zeros(len(text) + 1, np.int32)
-        steps = b"".join(map(self.steps.__getitem__, self.splitter.findall(text)))
-        np.cumsum(np.frombuffer(steps, np.int32), out=counts[1:])
-        # White space gives its last character to the next piece, but stays whole where a prefix ends with it.
-        for gap in self.gaps.finditer(text):
-            counts[gap.end()] = counts[gap.start()] + sum(array("i", self.steps[gap[0]]))
-        return counts
-
-    def counts(self, text: str) -> np.ndarray:
-        """The tokens in the first 0, 1, 2 and so on characters of a text."""
-        *parts, rest = self.special.split(text)
-        sections, before = [], 0
-        for ordinary, special in zip(parts[::2], parts[1::2], strict=True):
-            # A special string is ordinary text until its last character is there.
-            sections.append(before + self._ordinary_counts(ordinary + special[:-1]))
-            before = sections[-1][len(ordinary)] + 1
-        return np.concatenate([*sections, before + self._ordinary_counts(rest)])
+        self.tables, self.splitter = PieceTables(history), splitter
+        self.special = regex.compile(f"({'|'.join(map(regex.escape, special_strings)) or '(?!)'})")
+        self.gaps = regex.compile(r"\s\s+")
+
+    def _running_counts(self, pieces: list[str]) -> np.ndarray:
+        """The tokens in the first 0, 1, 2 and so on characters of a sequence of pieces."""
+        coded = pa.array(pieces, pa.large_string()).dictionary_encode()
+        data, offsets = flat_bytes(coded.dictionary)
+        totals = self.tables.totals(data, offsets)
+        for row in (coded.dictionary.index(piece).as_py() for piece in LONG_CONTRACTIONS):
+            if row >= 0:
+                totals[offsets[row] + 1] = 2
+        ends_character = np.roll(data >> 6 != 0b10, -1)
+        totals, offsets = totals[ends_character].astype(np.int32), offsets_of(ends_character)[offsets]
+        steps = totals - np.roll(totals, 1)
+        steps[offsets[:-1]] = totals[offsets[:-1]]
+        in_order = list_array(steps, offsets).take(coded.indices).flatten().to_numpy()
+        return np.cumulative_sum(in_order, dtype=np.int32, include_initial=True)
+
+    def _stretches(self, text: str) -> list[tuple[str, int]]:
+        """A text cut at the last character of each special string, until which that string is ordinary text too.
+
+        Each stretch comes with its length before the special string.
+        """
+        parts = [*self.special.split(text), ""]
+        return [(plain + special[:-1], len(plain)) for plain, special in zip(parts[::2], parts[1::2], strict=True)]
+
+    def _gap_tokens(self, stretches: list[str]) -> dict[str, int]:
+        gaps = list(set(chain.from_iterable(map(self.gaps.findall, stretches))))
+        return dict(zip(gaps, np.diff(self._running_counts(gaps)[offsets_of(list(map(len, gaps)))]), strict=True))
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        counts = list(map(self.counts, decoded(texts)))
-        return list_array(np.concatenate(counts), offsets_of(list(map(len, counts))))
+        """For each UTF-8 text, the tokens in its first 0, 1, 2 and so on characters."""
+        strings = decoded(texts)
+        cut = list(map(self._stretches, strings))
+        stretches = [stretch for of_text in cut for stretch, _ in of_text]
+        split = (self.splitter.findall(stretch, concurrent=False) for stretch in stretches)
+        running, gap_tokens = self._running_counts(list(chain.from_iterable(split))), self._gap_tokens(stretches)
+
+        results, start = [], 0
+        for of_text in cut:
+            before = 0
+            for stretch, plain_length in of_text:
+                counts = running[start : start + len(stretch) + 1] + (before - running[start])
+                # White space gives its last character to the next piece, but stays whole where a prefix ends with it.
+                for gap in self.gaps.finditer(stretch) if gap_tokens else ():
+                    counts[gap.end()] = counts[gap.start()] + gap_tokens[gap[0]]
+                results.append(counts)
+                start, before = start + len(stretch), counts[plain_length] + 1
+        return list_array(np.concatenate(results), offsets_of([len(text) + 1 for text in strings]))
 
 
 def count_prefixes(docs: DataFrame, tokenizer: MergeList) -> DataFrame:
@@ -133,7 +200,7 @@ def count_prefixes(docs: DataFrame, tokenizer: MergeList) -> DataFrame:
     history, specials, splitter = MergeHistory(tokenizer.merges), tokenizer.special_strings, piece_splitter()
     if any(inner in outer[:-1] for inner in specials for outer in specials):
         raise ValueError("no special string may lie inside another")
-    counts = chunked_udf(lambda: PrefixCounter(history, specials, splitter), "array<int>")(text_bytes())
+    counts = chunked_udf(lambda: PrefixCounter(history, specials, splitter), "array<int>", CHUNK_BYTES)(text_bytes())
     return with_parts(
         docs, counts, lambda value: {"n_tokens": F.element_at(value, -1).cast("bigint"), "prefix_tokens": value}
     )
