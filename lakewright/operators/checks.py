@@ -1,16 +1,18 @@
 """Data checks. They report failures and never remove rows."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from lakewright.operators.layout import union_all
 
 log = logging.getLogger(__name__)
 
+RESULT = "struct<check_name: string, rows_checked: bigint, failures: bigint, undecided: bigint>"
+
 
 @dataclass(frozen=True)
 class Holds:
@@ -52,7 +54,8 @@ def not_null(name: str, column: str) -> Holds:
     return Holds(name, f"{column} IS NOT NULL")
 
 
-def _condition_report(rows: DataFrame, checks: Sequence[Holds], by: Sequence[str]) -> DataFrame:
+def _condition_results(checks: Sequence[Holds]) -> Column:
+    """Aggregate: an array with each check's RESULT."""
     results = [
         F.struct(
             F.lit(check.name).alias("check_name"),
@@ -62,7 +65,11 @@ def _condition_report(rows: DataFrame, checks: Sequence[Holds], by: Sequence[str
         )
         for check in checks
     ]
-    return rows.groupBy(*by).agg(F.array(*results).alias("results")).select(*by, F.inline("results"))
+    return F.array(*results)
+
+
+def _condition_report(rows: DataFrame, checks: Sequence[Holds], by: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*by).agg(_condition_results(checks).alias("results")).select(*by, F.inline("results"))
 
 
 def _unique_report(rows: DataFrame, check: Unique, by: Sequence[str]) -> DataFrame:
@@ -85,6 +92,14 @@ def check_report(rows: DataFrame, checks: Sequence[Check], by: Sequence[str] = (
     return union_all(reports).withColumn("passed", F.col("failures") == 0)
 
 
+def report_while_writing(rows: DataFrame, checks: Sequence[Holds], write: Callable[[DataFrame], object]) -> DataFrame:
+    """The `check_report` of rows, counted as `write` takes them, which spares reading them again."""
+    observation = Observation()
+    write(rows.observe(observation, F.to_json(_condition_results(checks)).alias("results")))
+    results = F.inline(F.from_json(F.lit(observation.get["results"]), f"array<{RESULT}>"))
+    return rows.sparkSession.range(0, 1, 1, 1).select(results).withColumn("passed", F.col("failures") == 0)
+
+
 def log_report(report: DataFrame) -> None:
     """Log each check's failure count. The report has one row per model and check."""
     for row in report.select("model", "check_name", "failures").collect():

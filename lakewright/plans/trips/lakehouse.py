@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakewright.operators.checks import check_report, log_report
+from lakewright.operators.checks import check_report, log_report, report_while_writing
 from lakewright.plans.trips.lake import TripLake
 from lakewright.plans.trips.layers import FILE_MONTH, GOLD_KEYS, gold_trips, silver_trips
 from lakewright.plans.trips.loading import ingest_month
@@ -40,6 +41,7 @@ class Lakehouse:
         self.bronze = SnapshotTable(lake.spark, f"{root}/bronze_trips")
         self.silver = SnapshotTable(lake.spark, f"{root}/silver_trips")
         self.check_results = SnapshotTable(lake.spark, f"{root}/trip_checks")
+        self._unstored_report: DataFrame | None = None
 
     def build_bronze(self, year: int | str = DEFAULT_YEAR, month: int | str = DEFAULT_MONTH) -> DataFrame:
         """Replace bronze with one month of the lake."""
@@ -48,9 +50,10 @@ class Lakehouse:
         return publish_view(stored, "bronze_trips")
 
     def build_silver(self) -> DataFrame:
-        """Replace silver with the usable trips of bronze."""
-        stored = self.silver.replace(silver_trips(self.bronze.read()), **self.bronze.notes())
-        return publish_view(stored, "silver_trips")
+        """Replace silver with the usable trips of bronze. The checks are counted on the way, for `run_checks`."""
+        write = partial(self.silver.replace, **self.bronze.notes())
+        self._unstored_report = report_while_writing(silver_trips(self.bronze.read()), TRIP_CHECKS, write)
+        return publish_view(self.silver.read(), "silver_trips")
 
     def publish_gold(self) -> DataFrame:
         """Publish gold as a view on silver, highest fare revenue first."""
@@ -66,8 +69,10 @@ class Lakehouse:
 
     def run_checks(self) -> DataFrame:
         """Check silver, then store and log each check's failure count."""
-        report = check_report(self.silver.read(), TRIP_CHECKS).select(F.lit("silver_trips").alias("model"), "*")
-        stored = self.check_results.replace(report, **self.silver.notes())
+        counted, self._unstored_report = self._unstored_report, None
+        report = check_report(self.silver.read(), TRIP_CHECKS) if counted is None else counted
+        named = report.select(F.lit("silver_trips").alias("model"), "*")
+        stored = self.check_results.replace(named, **self.silver.notes())
         log_report(stored)
         return stored
 

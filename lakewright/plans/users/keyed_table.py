@@ -43,13 +43,15 @@ def save_fetched_users(
 
     The id follows from the response, so one that an earlier run saved is passed over, under whatever load name.
     """
-    known = users.create(STORED_USERS.schema).read()
+    values = F.struct(*STORED_USERS.schema.names[1:])
+    known = users.create(STORED_USERS.schema).read().select("id", values.alias("old"))
     with parsed_once(first_users(responses, need_birth_date=True), "body") as judged:
         quarantine.append(rejected_responses(judged), load)
-        enriched = accepted(judged).withColumns({"id": user_id(), **_enrichment(run_time)})
-        users.append(enriched.select(STORED_USERS.schema.names).join(known, "id", "left_anti"), load)
-    saved = responses.select("response_id", user_id().alias("id")).join(users.read(), "id")
-    return saved.select("response_id", *STORED_USERS.schema.names)
+        fetched = accepted(judged).withColumns({"id": user_id(), **_enrichment(run_time)}).join(known, "id", "left")
+        outcome = F.col("old").isNull().alias("is_new"), F.coalesce("old", values).alias("user")
+        saved = store(fetched.select("response_id", "id", *outcome).select("*", "user.*").drop("user")).rows
+    was_added = users.append(saved.where("is_new"), load)
+    return saved.where(F.lit(was_added) | ~F.col("is_new")).drop("is_new")
 
 
 def _judge_candidates(messages: DataFrame, run_time: datetime | None) -> DataFrame:
