@@ -5,6 +5,8 @@ again by the next, so a lost executor repeats part of one stage at most. All but
 the `documents` table; other columns of their input are ignored, and an empty input gives an empty result.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,8 @@ from lakewright.llm.suffix_dedup import find_repeats, remaining_text
 from lakewright.llm.tables import BENCHMARK, DOCUMENTS, read_documents
 from lakewright.llm.tokenizer_files import RANKS_FILE, read_ranks, tokenizer_path
 from lakewright.operators.layout import conform
-from lakewright.workspace import tidy_step
+from lakewright.session import build_session
+from lakewright.workspace import scratch_scope, tidy_step
 
 
 def _as_documents(rows: DataFrame) -> DataFrame:
@@ -79,3 +82,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         with tidy_step(spark) as keep:
             docs = keep(stage(spark, docs, sf_dir)).rows
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("tables_dir", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the token ids")
+    options, spark = parser.parse_args(), build_session("corpus pipeline")
+    with scratch_scope(spark):
+        run(spark, options.tables_dir).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
