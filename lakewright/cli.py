@@ -8,7 +8,7 @@ import argparse
 import dataclasses
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 from types import ModuleType
 from typing import Any, get_args, get_origin
@@ -119,15 +119,19 @@ def _add_jobs(subject: argparse.ArgumentParser, jobs: dict[str, Job]) -> None:
                 _add_option(parser, parameter.name, parameter.annotation, parameter.default)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(
+    program: str = "lakewright",
+    subjects: Mapping[str, ModuleType] = SUBJECTS,
+    query_modules: Sequence[ModuleType] = QUERY_MODULES,
+) -> argparse.ArgumentParser:
     """The parser for all subjects and their jobs. It needs no Spark session."""
-    parser = argparse.ArgumentParser(prog="lakewright", description="Batch and streaming lake jobs on PySpark.")
-    subjects = parser.add_subparsers(required=True, metavar="SUBJECT")
-    for name, module in SUBJECTS.items():
-        subject = subjects.add_parser(name, help=module.__doc__.splitlines()[0], description=module.__doc__)
+    parser = argparse.ArgumentParser(prog=program, description="Batch and streaming lake jobs on PySpark.")
+    choices = parser.add_subparsers(required=True, metavar="SUBJECT")
+    for name, module in subjects.items():
+        subject = choices.add_parser(name, help=module.__doc__.splitlines()[0], description=module.__doc__)
         _add_jobs(subject, {job.__name__.replace("_", "-"): job for job in jobs_in(module)})
-    queries = subjects.add_parser("query", help="Reports, models and trial runs of the jobs on a folder of tables.")
-    _add_jobs(queries, {job.__name__: job for module in QUERY_MODULES for job in jobs_in(module)})
+    queries = choices.add_parser("query", help="Reports, models and trial runs of the jobs on a folder of tables.")
+    _add_jobs(queries, {job.__name__: job for module in query_modules for job in jobs_in(module)})
     return parser
 
 
@@ -154,9 +158,9 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> int:
     return 0
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> int:
     """Run the job that the arguments name and return the exit status."""
-    options = build_parser().parse_args(arguments)
+    options = (parser or build_parser()).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("lakewright").setLevel(logging.INFO)
 

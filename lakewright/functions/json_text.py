@@ -20,7 +20,7 @@ def utf8_text(value: Column) -> Column:
 
 
 def with_numbers_as_sent(text: Column) -> Column:
-    """JSON text in which each RESPELT_NUMBER is a string, so that 12.50 read as text stays 12.50. Few texts have one."""
+    """JSON text in which each RESPELT_NUMBER is a string, so that 12.50 read as text stays 12.50."""
     up_to_number = rf'\G((?:"{IN_QUOTES}"|[^":]++|:(?!\s*+{RESPELT_NUMBER}))*+:\s*+)({RESPELT_NUMBER})'
     return F.when(text.rlike(rf":\s*+{RESPELT_NUMBER}"), F.regexp_replace(text, up_to_number, '$1"$2"')).otherwise(text)
 

@@ -1,11 +1,11 @@
-"""A many-to-one join in which no key's rows pile up in one task."""
+"""Joins in which no key's rows pile up in one task."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakewright.session import byte_setting, parallelism
+from lakewright.session import MIN_TASK_ROWS, byte_setting, parallelism
 from lakewright.workspace import Stored, store
 
 # The smallest share that `freqItems` accepts.
@@ -40,3 +40,19 @@ def lookup_join(rows: DataFrame, lookup: DataFrame | Stored, keys: Sequence[str]
     hot = rows.where(is_hot).join(F.broadcast(table.rows.where(is_hot)), keys, how)
     # Without the hint, Spark would go by the size of the compressed files and might broadcast after all.
     return hot.unionByName(rows.where(~is_hot).join(table.rows.hint("merge"), keys, how))
+
+
+def salted_join(rows: DataFrame, other: Stored, key: str, rows_per_task: int = MIN_TASK_ROWS) -> DataFrame:
+    """An inner join in which both sides may have many rows per key.
+
+    If `other` is too large to broadcast, the `rows` of each crowded key are dealt out to as many tasks as they
+    need, and each of those gets a copy of the key's `other` rows.
+    """
+    if other.size_bytes <= broadcast_limit(rows.sparkSession):
+        return rows.join(F.broadcast(other.rows), key)
+    rows, tasks = store(rows).rows, F.coalesce("_tasks", F.lit(1))
+    crowded = store(rows.groupBy(key).agg(F.ceil(F.count("*") / rows_per_task).alias("_tasks")).where("_tasks > 1"))
+    dealt, copied = (lookup_join(side, crowded, [key], "left") for side in (rows, other.rows))
+    dealt = dealt.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), tasks))
+    copied = copied.withColumn("_salt", F.explode(F.sequence(F.lit(0), tasks - 1)))
+    return dealt.join(copied.hint("merge"), [key, "_salt"]).drop("_tasks", "_salt")

@@ -15,10 +15,9 @@ MAX_WORDS = 1 << 21
 
 
 def _word_and_bits(keys: Sequence[str], words: int) -> tuple[Column, Column]:
-    key_hash = F.xxhash64(*keys)
-    places = (F.shiftrightunsigned(key_hash, 64 - 6 * (bit + 1)).bitwiseAND(63).cast("int") for bit in range(BITS_PER_KEY))
-    bits = F.lit(0)
-    for place in places:
+    key_hash, bits = F.xxhash64(*keys), F.lit(0)
+    for number in range(1, BITS_PER_KEY + 1):
+        place = F.shiftrightunsigned(key_hash, 64 - 6 * number).bitwiseAND(63).cast("int")
         bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), place))
     return key_hash.bitwiseAND(0xFFFFFFFF) % words, bits
 
@@ -32,4 +31,5 @@ def likely_partners(rows: DataFrame, wanted: Stored, keys: Sequence[str]) -> Dat
     word, bits = _word_and_bits(keys, min(wanted.row_count // KEYS_PER_WORD + 1, MAX_WORDS))
     number, content = unused_name(rows, "_word"), unused_name(rows, "_bits")
     words = wanted.rows.groupBy(word.alias(number)).agg(F.bit_or(bits).alias(content))
-    return rows.join(F.broadcast(words), (word == F.col(number)) & (bits.bitwiseAND(F.col(content)) == bits), "left_semi")
+    has_all_bits = bits.bitwiseAND(F.col(content)) == bits
+    return rows.join(F.broadcast(words), (word == F.col(number)) & has_all_bits, "left_semi")

@@ -118,8 +118,8 @@ class TripLake:
 
     def _pending(self) -> list[tuple[str, str, Month]]:
         """The file, run and month of each swap that was begun and not finished."""
-        paths = self._files.glob(self.root, "_staging/*/*.pending")
-        return [(path, path.split("/")[-2], Month.parse(path.split("/")[-1].removesuffix(".pending"))) for path in paths]
+        paths = {path: path.split("/")[-2:] for path in self._files.glob(self.root, "_staging/*/*.pending")}
+        return [(path, run, Month.parse(name.removesuffix(".pending"))) for path, (run, name) in paths.items()]
 
     def _written_below(self, home: str) -> set[Month]:
         """The months that have a marker and every file that it names."""

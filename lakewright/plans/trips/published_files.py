@@ -21,7 +21,8 @@ PARQUET_ENDING = b"PAR1"
 
 def whole_files(files: Files, folder: str, pattern: str) -> list[str]:
     """The matching Parquet files that are neither empty nor cut short, as a broken download is."""
-    return [path for path in files.glob(folder, pattern) if files.is_folder(path) or files.ends_with(path, PARQUET_ENDING)]
+    paths = files.glob(folder, pattern)
+    return [path for path in paths if files.is_folder(path) or files.ends_with(path, PARQUET_ENDING)]
 
 
 def _layouts(spark: SparkSession, paths: Sequence[str]) -> list[StructType]:

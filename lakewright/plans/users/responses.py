@@ -76,9 +76,8 @@ def with_answer(responses: DataFrame) -> DataFrame:
     """
     body = F.col("body")
     answers = computed_once(responses, "answer", parse_object(body, ANSWER))
-    elements, shapes = (
-        F.from_json(text, "results array<string>")["results"] for text in (with_numbers_as_sent(body), object_shape(body))
-    )
+    texts = with_numbers_as_sent(body), object_shape(body)
+    elements, shapes = (F.from_json(text, "results array<string>")["results"] for text in texts)
     one_by_one = F.zip_with(
         elements, shapes, lambda element, shape: F.when(shape.startswith("{"), F.from_json(element, USER_DOCUMENT))
     )

@@ -4,7 +4,6 @@ from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lakewright.errors import MissingInputError
 from lakewright.files import Files
@@ -46,7 +45,7 @@ class Catalog:
         return Entry(entry.kind, self._files.qualified(entry.definition).removeprefix(self.root))
 
     def publish(self, entries: Mapping[str, Entry]) -> None:
-        """Add or redefine names, all at once; a view goes after the views that it reads. Nothing new, nothing written."""
+        """Add or redefine names, all at once, if that changes anything. A view goes after the views that it reads."""
         if unfit := [name for name in entries if not name.isidentifier()]:
             raise ValueError(f"not plain names: {unfit}")
         number = self._versions.newest()
@@ -62,14 +61,15 @@ class Catalog:
         models = {}
         for name, (kind, definition) in sorted(entries.items(), key=lambda item: item[1].kind == VIEW):
             path = self.root + definition if definition.startswith("/") else definition
-            models[name] = publish_view(self.spark.sql(definition) if kind == VIEW else read_table(self.spark, path), name)
+            rows = self.spark.sql(definition) if kind == VIEW else read_table(self.spark, path)
+            models[name] = publish_view(rows, name)
         return models
 
     def row_counts(self) -> DataFrame:
         """One row (model_name, kind, row_count) per table and view."""
         models, entries = self.attach(), self.entries()
         return union_all(
-            models[name].agg(F.lit(name).alias("model_name"), F.lit(kind).alias("kind"), F.count("*").alias("row_count"))
+            models[name].selectExpr(f"'{name}' AS model_name", f"'{kind}' AS kind", "count(*) AS row_count")
             for name, (kind, _) in entries.items()
             if kind != SOURCE
         )

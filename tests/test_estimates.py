@@ -266,7 +266,8 @@ def test_every_rate_code_gets_its_own_tariff(spark):
 
 
 def test_every_zone_gets_its_own_pace(spark):
-    rides = frame(spark, TAXI_TRIPS, [trip(pulocationid=zone, month=month) for zone in (1, 301) for month in (4, 5)] * 99)
+    kinds = [trip(pulocationid=zone, month=month) for zone in (1, 301) for month in (4, 5)]
+    rides = frame(spark, TAXI_TRIPS, kinds * 99)
     timed = rides.withColumn(DROPOFF, F.expr(f"{PICKUP} + if(pulocationid = 1, 5, 40) * INTERVAL 1 MINUTE"))
     for row in predictions.expected_durations(silver_trips(timed), MAY).collect():
         assert row.predicted_minutes == pytest.approx(row.minutes, rel=0.1)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lakewright.errors import MissingInputError
 from lakewright.operators import checks, graphs, ordered
 from lakewright.operators.edit_distance import LONGEST_FOR_DELETIONS, near_pairs
-from lakewright.operators.joins import broadcast_limit, lookup_join
+from lakewright.operators.joins import broadcast_limit, lookup_join, salted_join
 from lakewright.operators.kmeans import k_means
 from lakewright.operators.prefilter import likely_partners
 from lakewright.operators.regression import Features, fit_linear
@@ -80,6 +80,15 @@ def test_broadcast_limit(spark, setting, threshold, size):
     assert broadcast_limit(spark) == size
 
 
+def test_a_salted_join_equals_a_plain_join_and_spreads_the_hot_key(spark, skewed, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    other = spark.range(300).selectExpr("int(id % 100) AS key", "id AS found")
+    joined = salted_join(skewed, store(other), "key", rows_per_task=50)
+    assert_same_rows(joined, skewed.join(other, "key"))
+    assert len({row[-1] for row in joined.select("key", F.spark_partition_id()).collect() if row.key == 1}) > 4
+
+
 def test_a_large_lookup_may_have_a_struct_key(spark, setting):
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     rows = spark.range(50).selectExpr("struct(id) AS key")
@@ -164,7 +173,8 @@ def test_near_pairs_miss_nothing(spark, crowd):
 
 
 def test_long_names_with_a_shared_start_are_not_all_compared(spark):
-    names = spark.range(20_000).selectExpr("id", "0 AS block", "'maria del carmen x' || left(sha1(string(id)), 35) AS text")
+    name = "'maria del carmen x' || left(sha1(string(id)), 35) AS text"
+    names = spark.range(20_000).selectExpr("id", "0 AS block", name)
     mistyped = names.where("id % 500 = 0").selectExpr("id + 20000", "block", "overlay(text, '??', 20 + int(id / 700))")
     assert_same_rows(near_pairs(names.union(mistyped)), [(low, low + 20_000, 0, 2) for low in range(0, 20_000, 500)])
 

@@ -179,8 +179,8 @@ def test_each_database_table_and_connection_gets_its_own_options():
     table = JdbcTable("jdbc:warehouse://db.example/app", "people", options)
 
     assert table.connection_options() == connection
-    for name in ("people", "people_0123456789ab"):
-        assert table.table_options(name) == {**connection, **layout, "driver": "example.Connector", "numPartitions": "16"}
+    of_target = {**connection, **layout, "driver": "example.Connector", "numPartitions": "16"}
+    assert table.table_options("people") == table.table_options("people_0123456789ab") == of_target
     assert table.table_options("people_loads") == {
         **connection,
         "driver": "example.Connector",

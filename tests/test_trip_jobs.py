@@ -136,7 +136,8 @@ def test_a_broken_month_file_is_reported_and_does_not_count_as_loaded(spark, pub
 @pytest.mark.parametrize("marker_first", [True, False])
 @pytest.mark.parametrize("moving", ["/_replaced/", "/_staging/"])
 def test_a_month_that_is_stopped_in_mid_move_is_never_read_by_half(spark, lake, monkeypatch, moving, marker_first):
-    old, new = (frame(spark, TAXI_TRIPS, [trip(fare_amount=fare)] * 4).coalesce(1).repartition(4) for fare in (1.0, 2.0))
+    months = (frame(spark, TAXI_TRIPS, [trip(fare_amount=fare)] * 4) for fare in (1.0, 2.0))
+    old, new = (month.coalesce(1).repartition(4) for month in months)
     lake.write(old)
     move = Files.move
 

@@ -65,12 +65,14 @@ def test_streamed_summaries_do_not_depend_on_arrival_order(spark, odd_dir, tmp_p
         streams.track_first_messages(stream, str(tmp_path / "first"))
         streams.track_sessions(stream, str(tmp_path / "sessions"))
         streams.track_known_counts(stream, known, str(tmp_path / "counts"))
-    for name, statement in [("first", sql.FIRST_MESSAGES), ("sessions", sql.SESSIONS), ("counts", sql.HOURLY_KNOWN_COUNTS)]:
+    expected = {"first": sql.FIRST_MESSAGES, "sessions": sql.SESSIONS, "counts": sql.HOURLY_KNOWN_COUNTS}
+    for name, statement in expected.items():
         assert_matches_sql(read_table(spark, str(tmp_path / name)), statement, odd_dir)
 
 
 def flattened(spark, *bodies):
-    return flatten_all(frame(spark, USER_RESPONSES, [(number, odd_rows.JUNE, body) for number, body in enumerate(bodies)]))
+    rows = [(number, odd_rows.JUNE, body) for number, body in enumerate(bodies)]
+    return flatten_all(frame(spark, USER_RESPONSES, rows))
 
 
 @pytest.mark.parametrize("other_element", ["", ", 7"])
