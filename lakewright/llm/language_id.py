@@ -11,7 +11,7 @@ from collections.abc import Mapping
 import pyarrow as pa
 import regex
 import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakewright.functions.numbers import constant
@@ -23,7 +23,9 @@ SAMPLE_TEXTS = 400
 SAMPLE_CHARS = 400
 MAX_LANGUAGES = 250
 SLICE_BYTES = 4096
-LEVEL = 3
+# Zstandard stores a slice as it is unless that saves enough, and then all languages tie. These bytes always do.
+FILLER = bytes(64)
+LEVEL = 6
 MIN_MARGIN = 0.02
 
 LETTER = regex.compile(r"\p{L}")
@@ -44,7 +46,7 @@ def learn_dictionaries(
     Rows without a language or without a letter teach nothing, and copies are drawn once. More than `max_languages`
     languages are an error.
     """
-    snippet = F.left(F.regexp_substr("text", F.lit(rf"(?s)\p{{L}}.{{0,{chars}}}")), F.lit(chars))
+    snippet = F.regexp_substr("text", F.lit(rf"(?s)\p{{L}}.{{0,{chars - 1}}}"))
     snippets = labelled.select("lang", snippet.alias("snippet")).dropna()
     counts = dict(snippets.groupBy("lang").agg(F.approx_count_distinct("snippet")).limit(max_languages + 1).collect())
     if len(counts) > max_languages:
@@ -76,7 +78,7 @@ class _Guesser:
         if not self.compressors or not LETTER.search(text):
             return UNDETERMINED, 0.0, 0.0
         data = _letters(text) + b" "
-        slices = [data[start : start + SLICE_BYTES] for start in range(0, len(data), SLICE_BYTES)]
+        slices = [data[start : start + SLICE_BYTES] + FILLER for start in range(0, len(data), SLICE_BYTES)]
         (smallest, best), *others = sorted(
             (sum(map(len, map(compressor.compress, slices))), language)
             for language, compressor in self.compressors.items()
@@ -95,10 +97,11 @@ def identify_language(docs: DataFrame, dictionaries: Mapping[str, bytes], min_ma
     The margin is the share of the runner-up's bytes that the best language saves. Below `min_margin` the guess is
     rejected and `language` is "und". A tie goes to the language that sorts first. If a text is null or has no letter,
     or there is no dictionary, both languages are "und" and both figures 0. Only `text` is read, of every row.
+    Long texts are taken whole, no rows give no rows, and a column with the name of an added one is replaced.
     """
     guess = chunked_udf(lambda: _Guesser(dictionaries), "best_language string, score double, margin double")
 
-    def columns(value):
+    def columns(value: Column) -> dict[str, Column]:
         accepted = F.when(value["margin"] >= min_margin, value["best_language"]).otherwise(UNDETERMINED)
         return {"language": accepted, **{name: value[name] for name in GUESS.names}}
 

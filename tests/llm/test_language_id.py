@@ -44,7 +44,8 @@ def test_only_labelled_letters_are_learnt_and_the_sample_is_bounded(spark, docs_
     assert learn_dictionaries(labelled, chars=8) == {"xx": b" abc def"}
     assert in_id_order(identify_language(docs_of(["abc"]), learn_dictionaries(labelled.limit(0))))[0].language == "und"
 
-    many = spark.range(3000).selectExpr("string(id % 3) AS lang", "translate(string(id), '0123456789', 'abcdefghij') AS text")
+    in_letters = "translate(string(id), '0123456789', 'abcdefghij') AS text"
+    many = spark.range(3000).selectExpr("string(id % 3) AS lang", in_letters)
     learnt = learn_dictionaries(many, texts=40)
     assert [len(content.split()) for content in learnt.values()] == [40] * 3
     assert learnt == learn_dictionaries(many.repartition(5), texts=40)
