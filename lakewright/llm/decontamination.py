@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from lakewright.llm.batches import Batches, chunk_slices, decoded, joined_ranges, list_array, map_batches, offsets_of
 from lakewright.llm.columns import document_key, let, text_bytes, with_findings
 from lakewright.llm.hashing import GOLDEN, scrambled
-from lakewright.operators.joins import measured
+from lakewright.operators.joins import salted_join
 from lakewright.workspace import Stored, store, tidy_step
 
 WINDOW_WORDS = 16
@@ -114,10 +114,10 @@ def _is_overlap(agreement: Column, item_words: Column) -> Column:
 
 def _verified_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     wanted = store(_seeds(benchmark, F.col("item_id"), np.full(1, 0xFF, np.uint8)).distinct())
-    items = measured(wanted).selectExpr("seed", "key AS item_id", "n_words AS item_words", "around AS item_around")
+    items = wanted.select("seed", "key", "n_words", "around").renamed("seed", "item_id", "item_words", "item_around")
     same = F.zip_with("around", "item_around", lambda word, other: ((word == other) & (word != 0)).cast("int"))
     agreement = F.aggregate(same, F.lit(0), lambda bits, bit: 2 * bits + bit)
-    hits = _seeds(docs, document_key(), _bitmap(wanted)).join(items, "seed")
+    hits = salted_join(_seeds(docs, document_key(), _bitmap(wanted)), items, "seed")
     return hits.where(let(agreement, lambda bits: _is_overlap(bits, F.col("item_words"))))
 
 
@@ -127,6 +127,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     `benchmark` has rows (item_id, text). Words are runs of letters and digits. An item of under 13 words must agree
     in all of them, and one of under 7 is too short to tell from chance and matches nothing; so do null and empty
     texts. An item without an id contaminates but is not listed. Every row is judged, repeated ones too.
+    Long texts are taken whole, no rows give no rows, and a column with the name of an added one is replaced.
     """
     finding = F.struct(F.sort_array(F.collect_set("item_id")).alias("items"), F.min("position").alias("first"))
     with tidy_step(docs.sparkSession) as keep:

@@ -34,7 +34,10 @@ LICENSE_NAMES = {
     "AGPL-3.0": ("copyleft", "GNU Affero General Public License, version 3"),
     "CC-BY-ND-4.0": ("restricted", "Creative Commons Attribution-NoDerivatives 4.0 International License"),
     "CC-BY-NC-4.0": ("restricted", "Creative Commons Attribution-NonCommercial 4.0 International License"),
-    "CC-BY-NC-SA-4.0": ("restricted", "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License"),
+    "CC-BY-NC-SA-4.0": (
+        "restricted",
+        "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
+    ),
     "CC-BY-NC-ND-4.0": (
         "restricted",
         "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License",

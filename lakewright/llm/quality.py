@@ -131,10 +131,9 @@ def text_measures(text: Column) -> Column:
         }
         return F.struct(*(count.cast("bigint").alias(name) for name, count in counts.items()))
 
+    all_words = F.regexp_extract_all(text, F.lit(WORD), 0)
     worded_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    return let(
-        F.regexp_extract_all(text, F.lit(WORD), 0), lambda words: let(worded_lines, lambda lines: measures(words, lines))
-    )
+    return let(all_words, lambda words: let(worded_lines, lambda lines: measures(words, lines)))
 
 
 def _fails_base(measures: Column) -> Column:
@@ -156,6 +155,7 @@ def judge_quality(
     model nothing; null and empty texts are such. Any other is kept from `min_probability` on. Every row is judged
     and counted, repeated ones too. `carry` names the columns of `docs` to return, by default all. They are stored
     with the measures, so leave out the text unless it is needed.
+    Long texts are taken whole, no rows give no rows, and a column with the name of an added one is replaced.
     """
     name = unused_name(docs, "_measures")
     carried = map(quoted, docs.columns if carry is None else carry)

@@ -69,7 +69,9 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return score_documents(read_documents(spark, tables_dir), training=~_held_out(7))
 
 
-def token_budgets(spark: SparkSession, tables_dir: str, limit: int = 1024, tokenizer_dir: str | None = None) -> DataFrame:
+def token_budgets(
+    spark: SparkSession, tables_dir: str, limit: int = 1024, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Each document's bytes and tokens, whether it is over `limit` tokens, and how many of its characters fit."""
     tokenizer = read_merge_list(tokenizer_path(MERGES_FILE, tokenizer_dir))
     docs = read_documents(spark, tables_dir).withColumn("n_bytes", F.length(text_bytes()).cast("bigint"))

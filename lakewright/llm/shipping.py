@@ -1,6 +1,8 @@
-"""Sending this package to the executors, so that they need only its dependencies installed."""
+"""Bringing this package to the executors, so that they need only its dependencies installed."""
 
 import io
+import os
+import threading
 import zipfile
 from pathlib import Path
 
@@ -11,17 +13,28 @@ from lakewright.files import Files
 from lakewright.workspace import shared_folder
 
 ARCHIVE = "lakewright-tasks.zip"
+PACKAGE = Path(lakewright.__file__).resolve().parent
 
+_shipping = threading.Lock()
 
-def ship_package(spark: SparkSession) -> None:
-    """Once per application. A package that is itself in an archive came by `--py-files` and is there already."""
-    context, package = spark.sparkContext, Path(lakewright.__file__).parent
-    if not package.is_dir() or any(path.endswith(ARCHIVE) for path in context.listFiles):
-        return
+
+def _zipped() -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
-        for module in package.rglob("*.py"):
-            archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
-    files, path = Files(spark), f"{shared_folder(spark)}/code-{context.applicationId}-{context.startTime}/{ARCHIVE}"
-    files.create(path, content.getvalue())
-    context.addPyFile(files.qualified(path))
+        for module in PACKAGE.rglob("*.py"):
+            archive.writestr(str(module.relative_to(PACKAGE.parent)), module.read_bytes())
+    return content.getvalue()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Once per application. A package that is itself in an archive came by `--py-files` and is there already."""
+    context = spark.sparkContext
+    with _shipping:
+        if context.master.partition("[")[0] == "local":
+            folders = [str(PACKAGE.parent), *filter(None, context.environment.get("PYTHONPATH", "").split(os.pathsep))]
+            context.environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(folders))
+        elif PACKAGE.is_dir() and not any(path.endswith(ARCHIVE) for path in context.listFiles):
+            files, path = Files(spark), f"{shared_folder(spark)}/code-{context.applicationId}/{ARCHIVE}"
+            if not files.exists(path):
+                files.create(path, _zipped())
+            context.addPyFile(files.qualified(path))

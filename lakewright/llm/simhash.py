@@ -61,6 +61,7 @@ def near_duplicate_classes(
     Fingerprints link at `max_distance` differing bits or fewer, and `component_id` is the smallest `doc_id` that can
     be reached over links. Null, empty and blank texts have the fingerprint 0 and link like any other. A null id
     is never the smallest, so `component_id` is null only if the whole class has no id.
+    Long texts are taken whole, repeated rows each get a row, and no rows give no rows.
     """
     rows = _classified(docs, shingle_words, max_distance)
     firsts = rows.groupBy("smallest").agg(F.min("doc_id").alias("component_id"))

@@ -56,7 +56,8 @@ def _winning_rules(urls: DataFrame, rules: DataFrame) -> Stored:
     prefixes = F.explode(F.transform("lengths", lambda length: F.left("place.path", length))).alias("prefix")
     fitting = lookup_join(tries.select("place", "domain", prefixes), by_place, ["domain", "prefix"])
     rule = F.concat("domain", "prefix")
-    return store(fitting.groupBy("place").agg(F.max(F.struct(F.length(rule), "allows", rule.alias("rule"))).alias("ruling")))
+    ruling = F.max(F.struct(F.length(rule).alias("length"), "allows", rule.alias("rule")))
+    return store(fitting.groupBy("place").agg(ruling.alias("ruling")))
 
 
 def _inherited_blocks(links: DataFrame, blocked: DataFrame) -> Stored:
@@ -76,6 +77,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
     Aliases come from the pages' HTML and from the crawl's `redirects` (url, target); they need not be among the pages.
     A URL that is null or lacks `://` has an empty host and path, no rule and no aliases. Every row is judged,
     repeated ones too.
+    Long pages are taken whole, no rows give no rows, and a column with the name of an added one is replaced.
     """
     url = F.col("url")
     html = F.col("html") if "html" in map(str.lower, pages.columns) else F.lit("")

@@ -51,6 +51,6 @@ def test_unspaced_scripts_and_items_without_an_id(spark, docs_of):
 
 def test_the_query_finds_the_planted_items_and_no_others(spark, small_dir, small_corpus):
     items = BENCHMARK.read(spark, small_dir).orderBy("item_id").collect()
-    expected = [[item.item_id for item in items if brute_force.overlaps(doc["text"], item.text)] for doc in small_corpus]
+    expected = [[number for number, item in items if brute_force.overlaps(doc["text"], item)] for doc in small_corpus]
     assert [row.item_ids for row in in_id_order(queries.benchmark_overlaps(spark, small_dir))] == expected
     assert any(expected)

@@ -55,7 +55,8 @@ def test_pruning_loses_no_match(docs_of, min_dice):
 
     texts = [garbled(template) for template in [*TEMPLATES[:14] * 5, *random.sample(TEMPLATES, 120)]]
     known = [template_bigrams(template.text) for template in TEMPLATES]
-    best = [max(2 * len(own & other) / (len(own) + len(other)) for other in known) for own in map(template_bigrams, texts)]
+    bigrams = map(template_bigrams, texts)
+    best = [max(2 * len(own & other) / (len(own) + len(other)) for other in known) for own in bigrams]
     found = in_id_order(scan_licenses(docs_of(texts), min_dice=min_dice))
     assert [row.license_dice for row in found] == [score if score >= min_dice else None for score in best]
 

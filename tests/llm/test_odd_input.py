@@ -32,7 +32,9 @@ OPERATORS = {
     "language_model": lambda docs: score_documents(docs, F.col("doc_id") > 1, Sampler(burn_in=0, samples=1)),
     "token_counts": lambda docs: count_prefixes(docs, read_merge_list(tokenizer_path(MERGES_FILE))),
     "urls": lambda docs: judge_urls(docs, rule_table(docs.sparkSession, URL_RULES)),
-    "contamination": lambda docs: find_contamination(docs, docs.selectExpr("doc_id AS item_id", "left(text, 200) AS text")),
+    "contamination": lambda docs: find_contamination(
+        docs, docs.selectExpr("doc_id AS item_id", "left(text, 200) AS text")
+    ),
     "language": lambda docs: identify_language(docs, learn_dictionaries(docs)),
     "licenses": scan_licenses,
 }

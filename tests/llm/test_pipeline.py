@@ -25,13 +25,15 @@ def test_each_stage_does_its_work_on_what_the_last_one_kept(spark, small_dir, li
     good, distinct, cut, clean, tokenized = map(in_id_order, results)
 
     assert set(good) < set(docs.collect()) and not any(brute_force.base_measures(doc.text)[-1] for doc in good)
-    firsts = brute_force.smallest_reachable([brute_force.simhash(doc.text) for doc in good], [doc.doc_id for doc in good])
+    prints = [brute_force.simhash(doc.text) for doc in good]
+    firsts = brute_force.smallest_reachable(prints, [doc.doc_id for doc in good])
     assert distinct == [doc for doc in good if doc.doc_id in firsts]
     left = [
         (doc.doc_id, "".join(piece.decode(errors="ignore") for piece in brute_force.outside(doc.text, spans)))
         for doc, spans in zip(distinct, brute_force.repeat_spans([doc.text for doc in distinct]), strict=True)
     ]
-    assert [(doc.doc_id, doc.text, doc.n_chars) for doc in cut] == [(*doc, len(doc[1])) for doc in left if doc[1].strip()]
+    expected = [(number, text, len(text)) for number, text in left if text.strip()]
+    assert [(doc.doc_id, doc.text, doc.n_chars) for doc in cut] == expected
     items = BENCHMARK.read(spark, small_dir).collect()
     assert clean == [doc for doc in cut if not any(brute_force.overlaps(doc.text, item.text) for item in items)]
     assert [row.token_ids for row in tokenized] == [library_encoding.encode_ordinary(doc.text) for doc in clean]
@@ -46,7 +48,8 @@ def test_a_run_removes_planted_faults_and_leaves_clean_documents_alone(spark, tm
     write_table(tmp_path / "documents.parquet", DOCUMENTS, [*rows, rows[0], {"text": prose(8, 50)}])
     write_table(tmp_path / "benchmark.parquet", BENCHMARK, [(1, item), (None, None)])
 
-    found = [(row.doc_id, library_encoding.decode(row.token_ids)) for row in corpus_pipeline.run(spark, str(tmp_path)).collect()]
+    rows = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    found = [(row.doc_id, library_encoding.decode(row.token_ids)) for row in rows]
     assert sorted(found, key=repr) == [(0, original), (3, texts[3]), (4, f"{prose(5, 50)} "), (None, prose(8, 50))]
 
 

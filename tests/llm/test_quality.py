@@ -15,7 +15,8 @@ from tests.llm.texts import ODD_TEXTS, in_id_order, prose
 def test_base_measures_equal_brute_force(docs_of):
     random = Random(1)
     texts = [*ODD_TEXTS, *(" ".join(random.choices("ab", k=length)) for length in range(5, 60, 3))]
-    texts += [f"{prose(1, 15)} {prose(2, rest)}\n{prose(1, 15)}" for rest in (69, 70)] + ["#*$%&|<>! " * 9, prose(3, 20)]
+    texts += [f"{prose(1, 15)} {prose(2, rest)}\n{prose(1, 15)}" for rest in (69, 70)]
+    texts += ["#*$%&|<>! " * 9, prose(3, 20)]
     found = in_id_order(judge_quality(docs_of(texts)).select("doc_id", *BASE_MEASURES, "base_failed"))
     assert [row[1:] for row in found] == list(map(brute_force.base_measures, texts))
 
@@ -25,7 +26,7 @@ def test_accuracies_are_learnt_without_labels():
 
     def votes(truth):
         accuracies = on_good if truth == GOOD else on_bad
-        return tuple(ABSTAIN if random.random() < 0.2 else truth if random.random() < own else -truth for own in accuracies)
+        return tuple(random.choices([ABSTAIN, truth, -truth], [0.25, own, 1 - own])[0] for own in accuracies)
 
     model = fit_label_model(Counter(map(votes, random.choices([GOOD, BAD], [7, 3], k=50_000))), rules=5)
     assert [model.good_share, *model.on_good, *model.on_bad] == pytest.approx([0.7, *on_good, *on_bad], abs=0.02)
@@ -44,12 +45,13 @@ def test_one_rule_against_a_document_is_named_but_does_not_reject_it(docs_of):
     # The insult is made up for the test.
     texts = [prose(1, 22), prose(2, 80) + " You idiot!", *(prose(seed, 80) for seed in range(3, 40))]
     verdicts = in_id_order(judge_quality(docs_of(texts)))
-    assert [(row.rules_against, row.kept) for row in verdicts[:3]] == [(["length"], True), (["insults"], True), ([], True)]
+    assert [row.rules_against for row in verdicts[:3]] == [["length"], ["insults"], []]
+    assert all(row.kept for row in verdicts)
 
 
 def test_verdicts_agree_with_labels_that_the_model_never_saw(spark, sample_dir):
-    judged = queries.quality_verdicts(spark, sample_dir).join(spark.read.parquet(f"{sample_dir}/labels.parquet"), "doc_id")
-    rows = judged.collect()
+    labels = spark.read.parquet(f"{sample_dir}/labels.parquet")
+    rows = queries.quality_verdicts(spark, sample_dir).join(labels, "doc_id").collect()
     assert not any(row.kept and row.base_failed for row in rows)
     for label in (0, 1):
         verdicts = [row.kept == label for row in rows if row.quality == label and not row.base_failed]

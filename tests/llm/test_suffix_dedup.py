@@ -32,7 +32,8 @@ def test_bucket_pointers_order_suffixes_like_their_first_bytes(data, depth):
 def test_runs_hold_every_window_once_and_equal_windows_under_one_anchor(texts, length, gram):
     data, offsets = np.frombuffer(b"".join(texts), np.uint8), offsets_of(list(map(len, texts)))
     places, anchors = [], {}
-    for text, start, count, anchor, recurs in zip(*bucket_pointers.anchored_runs(data, offsets, length, min(gram, length))):
+    runs = bucket_pointers.anchored_runs(data, offsets, length, min(gram, length))
+    for text, start, count, anchor, recurs in zip(*runs):
         windows = [texts[text][at : at + length] for at in range(start, start + count)]
         assert all(anchors.setdefault(window, anchor) == anchor for window in windows)
         assert recurs or len(set(windows)) == count

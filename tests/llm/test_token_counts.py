@@ -53,7 +53,8 @@ def test_merges_that_can_never_apply_are_passed_over(seed):
             merges.append(pair)
             tokens.append("".join(pair))
     library = Tokenizer(models.BPE({token: number for number, token in enumerate(tokens)}, merges))
-    counter = PrefixCounter(MergeHistory([(left.encode(), right.encode()) for left, right in merges]), [], piece_splitter())
+    history = MergeHistory([(left.encode(), right.encode()) for left, right in merges])
+    counter = PrefixCounter(history, [], piece_splitter())
     text = "".join(random.choices(tokens, k=60))
     assert counted(counter, text) == prefix_counts(library, text)
 

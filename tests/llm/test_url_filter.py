@@ -31,13 +31,15 @@ def test_the_longest_fitting_rule_decides(spark, setting, threshold):
     hosts = ["com", "WWW.Example.COM", "a.www.example.com", "xwww.example.com", "notexample.com", "É.net", ".net", ""]
     hosts += ["example.com:80", "example.com.", "me@example.com", "internet"]
     tails = ["", "/", "/en", "/en/", "/EN/1", "/en/1?x=/fr/#y", "?/en/", "#/es/", "/fr/x://b.com/", "/es/\n"]
-    urls = [None, "", "example.com/en/", "://net/es/", *(f"https://{host}{tail}" for host in hosts for tail in tails)] * 2
+    urls = [None, "", "example.com/en/", "://net/es/"] * 2
+    urls += [f"https://{host}{tail}" for host in hosts for tail in tails] * 2
     judged = judge_urls(small_frame(spark, list(zip(urls)), "url string"), rule_table(spark, URL_RULES))
     assert_same_rows(judged.drop("blocked_alias"), [(url, *by_rules_alone(url)) for url in urls])
 
 
 def test_links_resolve_as_in_a_browser(spark):
-    links = ["g", "./g/", "../g", "../../../g", "/g/./h/../i", "//h.org/g", "?y", "g?y/../x#z", "..", ".", "ftp://h.org"]
+    links = ["g", "./g/", "../g", "../../../g", "/g/./h/../i", "//h.org/g", "?y", "g?y/../x#z"]
+    links += ["..", ".", "ftp://h.org"]
     pairs = [(base, link) for base in ("http://a.org/b/c/d?q", "https://a.org") for link in links]
     found = small_frame(spark, pairs, "base string, link string").select("*", resolved(F.col("base"), F.col("link")))
     assert_same_rows(found, [(*pair, re.sub(r"a\.org\?", "a.org/?", urljoin(*pair))) for pair in pairs])
@@ -46,7 +48,10 @@ def test_links_resolve_as_in_a_browser(spark):
 def test_aliases_are_read_from_tags_in_any_spelling(spark):
     pages = {
         '<LINK href="/a?x=1&amp;y=2" REL=Canonical>': ["http://h.org/a?x=1&y=2"],
-        "<link rel='canonical' href=b><meta content='0; URL=/c' http-equiv=refresh>": ["http://h.org/b", "http://h.org/c"],
+        "<link rel='canonical' href=b><meta content='0; URL=/c' http-equiv=refresh>": [
+            "http://h.org/b",
+            "http://h.org/c",
+        ],
         """<meta http-equiv="Refresh" content="5;url='//i.org/d'" />""": ["http://i.org/d"],
         '<!-- <link rel="canonical" href="/a"> --><script>"<link rel=canonical href=/a>"</script>': [],
         '<link rel="stylesheet" href="/a"><meta http-equiv="refresh" content="30">': [],
