@@ -33,13 +33,13 @@ def _place(url: Column) -> Column:
     return F.struct(host_of(url).alias("host"), path_of(url).alias("path"))
 
 
-def _domains(host: Column) -> Column:
-    """A host and all that it is a subdomain of."""
+def _domains(host: Column, most_labels: int) -> Column:
+    """A host and all that it is a subdomain of, as far as they have no more labels than some rule."""
 
     def tails(labels: Column) -> Column:
         return F.transform(labels, lambda _, at: F.array_join(F.slice(labels, at + 1, F.size(labels)), "."))
 
-    return let(F.split(host, r"\."), tails)
+    return let(F.split(F.substring_index(host, ".", -most_labels), r"\."), tails)
 
 
 def _winning_rules(urls: DataFrame, rules: DataFrame) -> Stored:
@@ -48,11 +48,12 @@ def _winning_rules(urls: DataFrame, rules: DataFrame) -> Stored:
     verdict = F.when(F.col("verdict").isin(ALLOW, BLOCK), F.col("verdict"))
     allows = F.coalesce(verdict, F.raise_error("the verdict of a URL rule must be allow or block")) == ALLOW
     parsed = rules.select(host_of(as_url).alias("domain"), path_of(as_url).alias("prefix"), allows.alias("allows"))
-    by_place = store(parsed.where("domain <> ''").groupBy("domain", "prefix").agg(F.max("allows").alias("allows")))
+    distinct = parsed.where("domain <> ''").groupBy("domain", "prefix").agg(F.max("allows").alias("allows"))
+    by_place = store(distinct, labels=F.max(F.size(F.split("domain", r"\."))))
     lengths = by_place.rows.groupBy("domain").agg(F.collect_set(F.length("prefix")).alias("lengths"))
 
-    places = urls.select(_place(F.col("url")).alias("place"))
-    tries = lookup_join(places.withColumn("domain", F.explode(_domains(F.col("place.host")))), lengths, ["domain"])
+    domains = F.explode(_domains(F.col("place.host"), by_place.measures["labels"] or 0)).alias("domain")
+    tries = lookup_join(urls.select(_place(F.col("url")).alias("place")).select("*", domains), lengths, ["domain"])
     prefixes = F.explode(F.transform("lengths", lambda length: F.left("place.path", length))).alias("prefix")
     fitting = lookup_join(tries.select("place", "domain", prefixes), by_place, ["domain", "prefix"])
     rule = F.concat("domain", "prefix")

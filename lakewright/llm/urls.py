@@ -34,7 +34,8 @@ def _without_dot_segments(path: Column) -> Column:
         return F.when(segment == "..", parent).when(segment == ".", done).otherwise(F.concat(done, F.lit("/"), segment))
 
     closed = F.regexp_replace(path, r"(/\.\.?)\z", "$1/")
-    return F.aggregate(F.split(F.substr(closed, F.lit(2)), "/"), F.lit(""), step)
+    walked = F.aggregate(F.split(F.substr(closed, F.lit(2)), "/"), F.lit(""), step)
+    return F.when(path.contains("/."), walked).otherwise(path)
 
 
 def resolved(base: Column, reference: Column) -> Column:

@@ -31,7 +31,7 @@ def test_the_longest_fitting_rule_decides(spark, setting, threshold):
     hosts = ["com", "WWW.Example.COM", "a.www.example.com", "xwww.example.com", "notexample.com", "É.net", ".net", ""]
     hosts += ["example.com:80", "example.com.", "me@example.com", "internet"]
     tails = ["", "/", "/en", "/en/", "/EN/1", "/en/1?x=/fr/#y", "?/en/", "#/es/", "/fr/x://b.com/", "/es/\n"]
-    urls = [None, "", "example.com/en/", "://net/es/"] * 2
+    urls = [None, "", "example.com/en/", "://net/es/", f"http://{'a.' * 100_000}net/fr/"] * 2
     urls += [f"https://{host}{tail}" for host in hosts for tail in tails] * 2
     judged = judge_urls(small_frame(spark, list(zip(urls)), "url string"), rule_table(spark, URL_RULES))
     assert_same_rows(judged.drop("blocked_alias"), [(url, *by_rules_alone(url)) for url in urls])
@@ -42,7 +42,7 @@ def test_links_resolve_as_in_a_browser(spark):
     links += ["..", ".", "ftp://h.org"]
     pairs = [(base, link) for base in ("http://a.org/b/c/d?q", "https://a.org") for link in links]
     found = small_frame(spark, pairs, "base string, link string").select("*", resolved(F.col("base"), F.col("link")))
-    assert_same_rows(found, [(*pair, re.sub(r"a\.org\?", "a.org/?", urljoin(*pair))) for pair in pairs])
+    assert_same_rows(found, [(*pair, urljoin(*pair)) for pair in pairs])
 
 
 def test_aliases_are_read_from_tags_in_any_spelling(spark):
