@@ -1,9 +1,10 @@
 """Finding licences in documents by the Dice coefficient of word bigrams, in built-in functions only.
 
 A licence is seldom a whole document, so the passages of a text are compared: its sentences, its lines, its runs of
-paragraphs, and all of it. Two exact bounds spare most comparisons. Sets of sizes a and b cannot score over
-2 * min(a, b) / (a + b), which rules out templates of another size. And a match must share so many of a template's
-bigrams that it holds one of a few cue words. The templates are part of the plan, and nothing is shuffled.
+paragraphs, and all of it. Exact bounds spare most comparisons. A passage with a bigrams, k of which occur in any
+template, scores 2 * min(k, b) / (a + b) at most against a template of b, which rules out those of another size. And
+a match shares so many of its template's bigrams that it holds one of a few cue words. The templates are part of the
+plan, and nothing is shuffled.
 """
 
 from collections.abc import Sequence
@@ -21,6 +22,8 @@ MIN_DICE = 0.8
 PARAGRAPHS_PER_PASSAGE = 4
 MAX_TEMPLATE_CHARS = 10_000_000
 
+# Words of licences that most English texts have too.
+COMMON_WORDS = frozenset("a all and any as by for in is it of or that the this to with you".split())
 WORD = r"[\p{L}\p{N}]+"
 SENTENCE_BREAK = r"\s(?<=[.!?]\s)"
 # A line without a word, which in a comment still has its marker.
@@ -35,12 +38,16 @@ def template_bigrams(text: str) -> set[tuple[str, str]]:
 
 
 def cue_words(templates: Sequence[set[tuple[str, str]]], min_dice: float) -> set[str]:
-    """Words without which no passage reaches `min_dice` with any template. Long ones are preferred, as being rare."""
+    """Words without which no passage reaches `min_dice` with any template, chosen to be rare in other texts."""
+
+    def rarity(word: str) -> tuple:
+        return word not in COMMON_WORDS, len(word), word
+
     cues = set()
     for bigrams in sorted(templates, key=len):
-        by_length = sorted({word for bigram in bigrams for word in bigram}, key=lambda word: (len(word), word))
+        words = sorted({word for bigram in bigrams for word in bigram}, key=rarity)
         while 2 * (uncued := sum(cues.isdisjoint(bigram) for bigram in bigrams)) / (uncued + len(bigrams)) >= min_dice:
-            cues.add(by_length.pop())
+            cues.add(words.pop())
     return cues
 
 
@@ -66,27 +73,31 @@ def _passages(text: Column) -> Column:
     return F.array_distinct(F.concat(*parts, F.array(text)))
 
 
-def _best_match(words: Column, templates: Column, min_dice: float) -> Column:
-    """The one of MATCHES with the highest score for a passage; null if no template is of a fitting size."""
+def _best_match(words: Column, templates: Column, all_bigrams: list[str], min_dice: float) -> Column:
+    """The one of MATCHES with the highest score for a passage; null if the sizes rule out every template."""
 
-    def best(bigrams: Column) -> Column:
-        def dice(shared: Column, template: Column) -> Column:
-            return 2 * shared / (F.size(bigrams) + F.size(template["bigrams"]))
+    def best(bigrams: Column, known: Column) -> Column:
+        def dice(shared: Column, size: Column) -> Column:
+            return F.try_divide(2 * shared, F.size(bigrams) + size)
+
+        def may_match(template: Column) -> Column:
+            size = F.size(template["bigrams"])
+            return dice(F.least(F.size(known), size), size) >= min_dice
 
         def scored(template: Column) -> Column:
-            score = dice(F.size(F.array_intersect(bigrams, template["bigrams"])), template)
-            return F.struct(
-                score.alias("dice"),
-                template["strictness"].alias("strictness"),
-                template["license"].alias("license"),
-                F.size(template["bigrams"]).alias("size"),
-            )
+            size = F.size(template["bigrams"])
+            score = dice(F.size(F.array_intersect(known, template["bigrams"])), size)
+            named = (template[name].alias(name) for name in ("strictness", "license"))
+            return F.struct(score.alias("dice"), *named, size.alias("size"))
+
+        scores = F.transform(F.filter(templates, may_match), scored)
+        return F.when(dice(F.size(known), F.size(known)) >= min_dice, F.array_max(scores))
 
-        sized = F.filter(templates, lambda one: dice(F.least(F.size(bigrams), F.size(one["bigrams"])), one) >= min_dice)
-        return F.array_max(F.transform(sized, scored))
+    def with_known(bigrams: Column) -> Column:
+        return let(F.filter(bigrams, lambda bigram: bigram.isin(all_bigrams)), lambda known: best(bigrams, known))
 
     passage = F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" "))
-    return let(let(_bigrams(words), best), lambda match: match.withField("passage", passage))
+    return let(let(_bigrams(words), with_known), lambda match: match.withField("passage", passage))
 
 
 def _outermost(matches: Column) -> Column:
@@ -102,7 +113,8 @@ def _outermost(matches: Column) -> Column:
 def _verdicts(matches: Column) -> dict[str, Column]:
     def by_precedence(match: Column) -> Column:
         grants = match["strictness"] != FAMILIES.index("proprietary")
-        return F.struct(grants.alias("grants"), *(match[name].alias(name) for name in ("strictness", "dice", "license")))
+        ranks = (match[name].alias(name) for name in ("strictness", "dice", "license"))
+        return F.struct(grants.alias("grants"), *ranks)
 
     binding = F.array_max(F.transform(matches, by_precedence))
     return {
@@ -114,11 +126,12 @@ def _verdicts(matches: Column) -> dict[str, Column]:
 
 
 def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, min_dice: float = MIN_DICE) -> DataFrame:
-    """Add the sorted `licenses` found in a text, and the binding `license` with its `license_family` and `license_dice`.
+    """Add a text's sorted `licenses`, and the binding `license` with its `license_family` and `license_dice`.
 
     Each passage counts for its best template, from a score of `min_dice` on. The strictest licence binds, but a mere
     reservation of rights yields to any grant; ties go to the higher score and then to the name that sorts last. A
     text without a licence, such as a null or empty one, has an empty list and nulls. Only `text` is read, of every row.
+    Long texts are taken whole, no rows give no rows, and a column with the name of an added one is replaced.
     """
     if not 0 < min_dice <= 1 or sum(len(template.text) for template in templates) > MAX_TEMPLATE_CHARS:
         raise ValueError(f"min_dice must lie in (0, 1], and the templates may have {MAX_TEMPLATE_CHARS} characters")
@@ -127,11 +140,11 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, mi
         {"license": name, "strictness": FAMILIES.index(family), "bigrams": sorted(map(" ".join, bigrams))}
         for (name, family, _), bigrams in usable.items()
     ]
-    known = constant(listed, TEMPLATE_LIST)
+    known, all_bigrams = constant(listed, TEMPLATE_LIST), sorted({pair for one in listed for pair in one["bigrams"]})
     cues = constant(sorted(cue_words(list(usable.values()), min_dice)), "array<string>")
 
     passages = F.filter(F.transform(_passages(whole_text()), _words), lambda words: F.arrays_overlap(words, cues))
-    best = F.transform(passages, lambda words: _best_match(words, known, min_dice))
+    best = F.transform(passages, lambda words: _best_match(words, known, all_bigrams, min_dice))
     found = let(F.filter(best, lambda match: match["dice"] >= min_dice), _outermost)
     matches = F.when(F.arrays_overlap(_words(whole_text()), cues), found).otherwise(F.array().cast(MATCHES))
     return with_parts(docs, matches, _verdicts)
