@@ -11,7 +11,7 @@ totals of the sweep before. Random numbers come from a hash of the dish and the
 nor a repeated task changes a score.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 
 from lakewright.llm.all_reduce import NO_ANSWER, Exchange, map_blocks, pack, payload_row, read_totals, unpack
 from lakewright.llm.batches import offsets_of
-from lakewright.llm.hashing import chained, scrambled, uniforms
+from lakewright.llm.hashing import uniforms
 from lakewright.llm.seating import Process, estimated_discount
-from lakewright.llm.token_blocks import TokenBlock, summed, token_blocks, with_figures
+from lakewright.llm.token_blocks import TokenBlock, bigram_keys, summed, token_blocks, with_figures
 from lakewright.workspace import Stored, store_bulky, tidy_step
 
 BLOCK_BYTES = 8 * 1024**2
@@ -91,7 +91,7 @@ class Share:
 
     def dish_keys(self) -> np.ndarray:
         """The keys of the dishes' bigrams, which ascend."""
-        return scrambled(chained(self.words[self.context], self.words[self.word]))
+        return bigram_keys(self.words[self.context], self.words[self.word])
 
     def dish_tables(self) -> np.ndarray:
         """Per word, the tables of the dishes with it as context and as dish."""
@@ -123,7 +123,7 @@ def _seat_dishes(number: int, tokens: np.ndarray, answers: np.ndarray) -> pa.Rec
         tables=np.ones(dishes.sum(), np.int64),
         sampled_tables=np.zeros(dishes.sum(), np.int64),
     )
-    figures = {"once": once, "twice": counts == 2, "tables": counts > 0, "dishes_used": sums[:, 0] > 1}
+    figures = {"once": once, "twice": counts == 2, "tables": counts > 0}
     return payload_row(number, pack(**vars(share)), **{name: flags.sum() for name, flags in figures.items()})
 
 
@@ -196,8 +196,8 @@ def _tell_words(exchange: Exchange, _: int, seated: np.ndarray) -> pa.RecordBatc
     return exchange.send(NO_ANSWER, share.words[owns], share.fixed[owns, 0], share.samples[owns])
 
 
-def _ask_dishes(exchange: Exchange, number: int, tokens: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    return exchange.send(number, TokenBlock.read(tokens).bigrams().keys[read_totals(counts, 1).sums[:, 0] > 1])
+def _ask_dishes(exchange: Exchange, number: int, tokens: np.ndarray) -> pa.RecordBatch:
+    return exchange.send(number, TokenBlock.read(tokens).distinct_bigram_keys())
 
 
 def _tell_dishes(exchange: Exchange, _: int, seated: np.ndarray) -> pa.RecordBatch:
@@ -210,7 +210,7 @@ class Scorer:
     """Scores a block's documents from the answers about its bigrams, its dishes and its words."""
 
     model: Model
-    parents: list[ParentTotals]
+    parents: Sequence[ParentTotals]
     train_tokens: int
 
     def __call__(self, _: int, tokens, bigram_answers, dish_answers, word_answers) -> pa.RecordBatch:
@@ -218,8 +218,7 @@ class Scorer:
         _, context, word, of_token = block.bigrams()
         customers = read_totals(bigram_answers, 1).sums[:, 0]
         # A prediction is linear in the dish's tables, so their mean serves for all samples.
-        tables = np.minimum(customers, 1.0)
-        tables[customers > 1] = read_totals(dish_answers, 1).sums[:, 0] / len(self.parents)
+        tables = (customers == 1) + read_totals(dish_answers, 1).sums[:, 0] / len(self.parents)
         word_sums = read_totals(word_answers, 1 + 3 * len(self.parents)).sums.T
         counts, samples = word_sums[0], word_sums[1:].reshape(len(self.parents), 3, -1)
 
@@ -240,13 +239,14 @@ class Scorer:
         })
 
 
-class Trained(NamedTuple):
-    """The blocks' shares after the last sweep, and the parent's totals in each sample."""
+class Chain(NamedTuple):
+    """The sampler between two sweeps: the blocks' shares, and the parent's totals now and in each sample so far."""
 
-    shares: DataFrame
     model: Model
-    parents: list[ParentTotals]
-    dishes_used: int
+    shares: DataFrame
+    words_held: int
+    parent: ParentTotals
+    sampled_parents: tuple[ParentTotals, ...] = ()
 
 
 def _reseated(write: Callable[..., Stored], function: Callable, inputs: list[DataFrame], *figures: str) -> Stored:
@@ -254,31 +254,34 @@ def _reseated(write: Callable[..., Stored], function: Callable, inputs: list[Dat
     return write(map_blocks(function, inputs, with_figures(*figures)), **summed(*figures))
 
 
-def _train(blocks: Stored, bigram_counts: DataFrame, sampler: Sampler) -> Trained:
-    spark = bigram_counts.sparkSession
-    with tidy_step(spark) as keep:
-        inputs = [blocks.rows, bigram_counts]
-        dishes = _reseated(store_bulky, _seat_dishes, inputs, "once", "twice", "tables", "dishes_used")
-        inputs = [dishes.rows, Exchange(blocks.measures["words"], 4).run((_count_words, dishes.rows))]
-        shares = _reseated(keep, _seat_words, inputs, "once", "twice", "vocabulary", "words")
-
+def _first_seating(blocks: Stored, bigram_counts: DataFrame, sampler: Sampler) -> Chain:
+    with tidy_step(bigram_counts.sparkSession) as keep:
+        dishes = _reseated(store_bulky, _seat_dishes, [blocks.rows, bigram_counts], "once", "twice", "tables")
+        word_counts = Exchange(blocks.measures["words"], 4).run((_count_words, dishes.rows))
+        shares = _reseated(keep, _seat_words, [dishes.rows, word_counts], "once", "twice", "vocabulary", "words")
     bigrams, words = dishes.measures, shares.measures
     model = Model(
         Process(estimated_discount(bigrams["once"], bigrams["twice"]), sampler.context_strength),
         Process(estimated_discount(words["once"], words["twice"]), sampler.parent_strength),
         words["vocabulary"],
     )
-    parent, parents = ParentTotals(bigrams["tables"], model.vocabulary), []
-    sweeps = sampler.burn_in + sampler.samples
-    with tidy_step(spark) as keep:
-        for number in range(sweeps):
-            sweep = Sweep(model, parent, sampler.seed * sweeps + number, is_sample=number >= sampler.burn_in)
-            inputs = [shares.rows, Exchange(words["words"], 3).run((_count_tables, shares.rows))]
-            shares = _reseated(keep if number == sweeps - 1 else store_bulky, sweep, inputs, "tables", "parent_tables")
-            # A sample is taken between the two halves of a sweep, when the parent's tables fit its customers.
-            parents.append(ParentTotals(parent.customers, shares.measures["parent_tables"]))
-            parent = ParentTotals(shares.measures["tables"], shares.measures["parent_tables"])
-    return Trained(shares.rows, model, parents[sampler.burn_in :], bigrams["dishes_used"])
+    return Chain(model, shares.rows, words["words"], ParentTotals(bigrams["tables"], model.vocabulary))
+
+
+def _after_sweeps(sweeps: int, blocks: Stored, bigram_counts: DataFrame, sampler: Sampler) -> Chain:
+    """Each sweep runs the ones before it within its own step, so that their seating is gone when it ends."""
+    if not sweeps:
+        return _first_seating(blocks, bigram_counts, sampler)
+    with tidy_step(bigram_counts.sparkSession) as keep:
+        chain = _after_sweeps(sweeps - 1, blocks, bigram_counts, sampler)
+        seed = sampler.seed * (sampler.burn_in + sampler.samples) + sweeps - 1
+        sweep = Sweep(chain.model, chain.parent, seed, is_sample=sweeps > sampler.burn_in)
+        table_counts = Exchange(chain.words_held, 3).run((_count_tables, chain.shares))
+        shares = _reseated(keep, sweep, [chain.shares, table_counts], "tables", "parent_tables")
+    # A sample is taken between the two halves of a sweep, when the parent's tables fit its customers.
+    sampled = [ParentTotals(chain.parent.customers, shares.measures["parent_tables"])] if sweep.is_sample else []
+    parent = ParentTotals(shares.measures["tables"], shares.measures["parent_tables"])
+    return chain._replace(shares=shares.rows, parent=parent, sampled_parents=(*chain.sampled_parents, *sampled))
 
 
 def score_documents(
@@ -295,13 +298,12 @@ def score_documents(
         blocks = token_blocks(docs, training, block_bytes)
         sizes = blocks.measures
         bigram_counts = Exchange(sizes["tokens"], 1).run((_count_bigrams, blocks.rows))
-        shares, model, parents, dishes_used = _train(blocks, bigram_counts, sampler)
+        chain = _after_sweeps(sampler.burn_in + sampler.samples, blocks, bigram_counts, sampler)
 
-        dish_tables = Exchange(2 * dishes_used, 1).run((_ask_dishes, blocks.rows, bigram_counts), (_tell_dishes, shares))
-        word_samples = Exchange(2 * sizes["words"], 1 + 3 * len(parents)).run(
-            (_ask_words, blocks.rows), (_tell_words, shares)
-        )
-        scorer = Scorer(model, parents, sizes["train_tokens"])
+        of_dishes, of_words = Exchange(sizes["tokens"], 1), Exchange(2 * sizes["words"], 1 + 3 * sampler.samples)
+        dish_tables = of_dishes.run((_ask_dishes, blocks.rows), (_tell_dishes, chain.shares))
+        word_samples = of_words.run((_ask_words, blocks.rows), (_tell_words, chain.shares))
+        scorer = Scorer(chain.model, chain.sampled_parents, sizes["train_tokens"])
         scores = keep(map_blocks(scorer, [blocks.rows, bigram_counts, dish_tables, word_samples], SCORES)).rows
 
     train_tokens = F.lit(sizes["train_tokens"]).cast("bigint").alias("train_tokens")

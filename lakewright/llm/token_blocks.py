@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakewright.llm.all_reduce import PAYLOADS, pack, payload_row, unpack
-from lakewright.llm.batches import Batches, chunk_slices, map_batches
+from lakewright.llm.batches import Batches, chunk_slices, map_batches, run_heads
 from lakewright.llm.columns import text_bytes
 from lakewright.llm.hashing import chained, scrambled, word_hashes
 from lakewright.workspace import Stored, store_bulky
@@ -21,6 +21,11 @@ END_TOKEN = b"end of text"
 BLOCK_FIGURES = ("words", "tokens", "train_tokens")
 
 
+def bigram_keys(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """One evenly spread key for each pair of word hashes."""
+    return scrambled(chained(contexts, words))
+
+
 class Bigrams(NamedTuple):
     """A block's distinct bigrams in the order of their keys, as indexes of its words, and each token's bigram."""
 
@@ -50,12 +55,20 @@ class TokenBlock:
         """Whether each token is to be learnt from."""
         return np.repeat(self.training, self.lengths)
 
+    def _key_of_each_token(self) -> np.ndarray:
+        hashes = self.words[self.tokens]
+        return bigram_keys(np.roll(hashes, 1), hashes)
+
+    def distinct_bigram_keys(self) -> np.ndarray:
+        """The keys of `bigrams` alone, which are found much faster."""
+        keys = np.sort(self._key_of_each_token())
+        return keys[run_heads(keys)]
+
     def bigrams(self) -> Bigrams:
         """Every token together with the one before it."""
-        before = np.roll(self.tokens, 1)
-        keys, of_token = np.unique(scrambled(chained(self.words[before], self.words[self.tokens])), return_inverse=True)
+        keys, of_token = np.unique(self._key_of_each_token(), return_inverse=True)
         context, word = np.empty((2, len(keys)), np.int32)
-        context[of_token], word[of_token] = before, self.tokens
+        context[of_token], word[of_token] = np.roll(self.tokens, 1), self.tokens
         return Bigrams(keys, context, word, of_token.astype(np.int32))
 
 
