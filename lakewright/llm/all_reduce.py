@@ -3,9 +3,14 @@
 A block holds numpy arrays, packed into one value of a frame (block, part, payload). To learn totals, it sends its
 distinct keys with its own contributions to shards, each of which owns a range of keys. A shard adds up what it
 gets, and answers every block with the totals of that block's keys. A key is thus sent once per block however often
-it occurs, and both blocks and shards have a set size, so a task's memory does not grow with the corpus.
+it occurs.
+
+Blocks are dealt into teams that each have their own shards. Where there are several teams, their shards are in turn
+the senders of an exchange one level up. So blocks, shards and the senders of a shard all have a set number or size,
+and neither a task's memory nor the messages per block grow with the corpus.
 """
 
+import math
 import pickle
 from collections.abc import Callable, Sequence
 from functools import partial
@@ -13,17 +18,18 @@ from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakewright.llm.batches import Batches, binary_array, flat_bytes, map_batches, map_groups, offsets_of, run_heads
 from lakewright.operators.layout import union_all
-from lakewright.workspace import tidy_step
+from lakewright.workspace import store_bulky, tidy_step
 
-PAYLOADS = "block bigint, part int, payload binary"
-MESSAGES = "shard int, block bigint, keys binary, numbers binary"
-NO_ANSWER = -1
+PAYLOADS = "block bigint, part bigint, payload binary"
+MESSAGES = "shard bigint, block bigint, asks boolean, keys binary, numbers binary"
+TEAM_SIZE = 1024
 NUMBERS_PER_SHARD = 2_000_000
 # What a key and the work of sorting it weigh in a shard, in numbers.
 KEY_WEIGHT = 3
@@ -56,7 +62,7 @@ def unpack(payload: np.ndarray) -> dict[str, np.ndarray]:
 
 def payload_row(block: int, payload: bytes, **figures: Any) -> pa.RecordBatch:
     """A block's row, with any whole numbers that the job adds up over all blocks."""
-    columns = {"block": [block], "part": pa.array([0], pa.int32()), "payload": [payload]}
+    columns = {"block": [block], "part": [0], "payload": [payload]}
     return pa.record_batch(columns | {name: [int(value)] for name, value in figures.items()})
 
 
@@ -112,42 +118,78 @@ def map_blocks(function: Callable[..., pa.RecordBatch], inputs: Sequence[DataFra
     return map_groups(union_all(numbered), "block", together, ddl)
 
 
+class _Tally:
+    """The messages to one shard, grouped by key. In their fixed order, a repeated task names the same owners."""
+
+    def __init__(self, messages: pa.Table):
+        self.messages = messages.sort_by([("block", "ascending"), ("asks", "ascending")])
+        data, offsets = flat_bytes(self.messages["keys"].combine_chunks())
+        keys = data.view(np.uint64)
+        self.cuts, self.order = offsets // keys.itemsize, np.argsort(keys, kind="stable")
+        self.starts = np.flatnonzero(run_heads(keys[self.order]))
+        self.keys = keys[self.order[self.starts]]
+
+    def sums(self) -> np.ndarray:
+        numbers = from_varints(flat_bytes(self.messages["numbers"].combine_chunks())[0])
+        return np.add.reduceat(numbers.reshape(len(self.order), -1)[self.order], self.starts)
+
+    def answers(self, totals: Totals) -> pa.Table:
+        """Tell the senders that ask their totals, and pass each key that the shard owns on to one of its senders."""
+        senders = np.diff(self.starts, append=len(self.order))
+        numbers = np.zeros((len(self.order), totals.sums.shape[1] + 1), np.int64)
+        numbers[self.order, :-1] = np.repeat(totals.sums, senders, axis=0)
+        numbers[self.order[self.starts + self.keys.view(np.int64) % senders], -1] = totals.owns
+        columns = self.messages["block"], self.messages["shard"], _number_rows(numbers, self.cuts)
+        return pa.table(list(columns), ["block", "part", "payload"]).filter(self.messages["asks"])
+
+
+def _answer_alone(messages: pa.Table) -> pa.Table:
+    tally = _Tally(messages)
+    return tally.answers(Totals(tally.sums(), np.ones(len(tally.keys), bool)))
+
+
+def _send_upward(above: "Exchange", messages: pa.Table) -> pa.Table:
+    tally = _Tally(messages)
+    return pa.Table.from_batches([above.send(messages["shard"][0].as_py(), tally.keys, tally.sums())])
+
+
+def _answer_from_above(width: int, rows: pa.Table) -> pa.Table:
+    from_above = rows.filter(rows["payload"].is_valid()).sort_by("part")["payload"].combine_chunks()
+    return _Tally(rows.filter(rows["keys"].is_valid())).answers(read_totals(flat_bytes(from_above)[0], width))
+
+
 class Exchange:
-    """One round of sums, for about `keys` keys in all with `width` numbers each."""
+    """Sums among so many `senders`, for about `keys` keys in all with `width` numbers each.
 
-    def __init__(self, keys: int, width: int):
-        self.width = width
-        self.shards = keys * (width + KEY_WEIGHT) // NUMBERS_PER_SHARD + 1
+    A sender has `stride` consecutive block numbers, as a team has for its shards.
+    """
 
-    def send(self, block: int, keys: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
-        """The MESSAGES for sorted, evenly spread keys. Without columns, they only ask. NO_ANSWER only contributes."""
+    def __init__(self, senders: int, keys: int, width: int, stride: int = 1):
+        self.keys, self.width, self.stride = keys, width, stride
+        self.teams = max(math.ceil(senders / TEAM_SIZE), 1)
+        self.shards_per_team = keys * (width + KEY_WEIGHT) // (self.teams * NUMBERS_PER_SHARD) + 1
+
+    def send(self, block: int, keys: np.ndarray, *columns: np.ndarray, asks: bool = True) -> pa.RecordBatch:
+        """The MESSAGES for sorted, evenly spread keys. Without columns, they contribute zeros."""
         numbers = np.column_stack(columns) if columns else np.zeros((len(keys), self.width), np.uint8)
-        shards = ((keys >> 32) * np.uint64(self.shards) >> 32).astype(np.int32)
+        team = xxhash.xxh3_64_intdigest(str(block // self.stride)) % self.teams
+        shards = ((keys >> 32) * np.uint64(self.shards_per_team) >> 32).astype(np.int64)
         cuts = np.append(np.flatnonzero(run_heads(shards)), len(keys))
         return pa.record_batch({
-            "shard": shards[cuts[:-1]],
+            "shard": team * self.shards_per_team + shards[cuts[:-1]],
             "block": np.full(len(cuts) - 1, block),
+            "asks": np.full(len(cuts) - 1, asks),
             "keys": binary_array(np.ascontiguousarray(keys).view(np.uint8), cuts * keys.itemsize),
             "numbers": _number_rows(numbers, cuts),
         })
 
-    def _answer(self, messages: pa.Table) -> pa.Table:
-        # In a fixed order, a repeated task names the same owners.
-        messages = messages.sort_by("block")
-        data, offsets = flat_bytes(messages["keys"].combine_chunks())
-        keys = data.view(np.uint64)
-        numbers = from_varints(flat_bytes(messages["numbers"].combine_chunks())[0]).reshape(-1, self.width)
-
-        order = np.argsort(keys, kind="stable")
-        starts = np.flatnonzero(run_heads(keys[order]))
-        senders = np.diff(starts, append=len(keys))
-        totals = np.zeros((len(keys), self.width + 1), np.int64)
-        totals[order, :-1] = np.repeat(np.add.reduceat(numbers[order], starts), senders, axis=0)
-        totals[order[starts + keys[order[starts]].view(np.int64) % senders], -1] = 1
-
-        payload = _number_rows(totals, offsets // keys.itemsize)
-        answers = pa.table({"block": messages["block"], "part": messages["shard"], "payload": payload})
-        return answers.filter(messages["block"].to_numpy() != NO_ANSWER)
+    def _answers(self, messages: DataFrame) -> DataFrame:
+        if self.teams == 1:
+            return map_groups(messages, "shard", _answer_alone, PAYLOADS)
+        messages, above = store_bulky(messages).rows, Exchange(self.teams, self.keys, self.width, self.shards_per_team)
+        totals = above._answers(map_groups(messages, "shard", partial(_send_upward, above), MESSAGES))
+        both = messages.unionByName(totals.withColumnRenamed("block", "shard"), allowMissingColumns=True)
+        return map_groups(both, "shard", partial(_answer_from_above, self.width), PAYLOADS)
 
     def run(self, *senders: tuple) -> DataFrame:
         """Store the answers to all senders, as an input for `map_blocks`.
@@ -156,7 +198,7 @@ class Exchange:
         """
         messages = union_all(map_blocks(partial(function, self), inputs, MESSAGES) for function, *inputs in senders)
         with tidy_step(messages.sparkSession) as keep:
-            return keep(map_groups(messages, "shard", self._answer, PAYLOADS)).rows
+            return keep(self._answers(messages)).rows
 
 
 def read_totals(answers: np.ndarray, width: int) -> Totals:

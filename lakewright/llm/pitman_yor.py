@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakewright.llm.all_reduce import NO_ANSWER, Exchange, map_blocks, pack, payload_row, read_totals, unpack
+from lakewright.llm.all_reduce import Exchange, map_blocks, pack, payload_row, read_totals, unpack
 from lakewright.llm.batches import offsets_of
 from lakewright.llm.hashing import uniforms
 from lakewright.llm.seating import Process, estimated_discount
@@ -190,19 +190,19 @@ def _ask_words(exchange: Exchange, number: int, tokens: np.ndarray) -> pa.Record
     return exchange.send(number, TokenBlock.read(tokens).words)
 
 
-def _tell_words(exchange: Exchange, _: int, seated: np.ndarray) -> pa.RecordBatch:
+def _tell_words(exchange: Exchange, number: int, seated: np.ndarray) -> pa.RecordBatch:
     share = Share.read(seated)
     owns = share.parent_tables > 0
-    return exchange.send(NO_ANSWER, share.words[owns], share.fixed[owns, 0], share.samples[owns])
+    return exchange.send(number, share.words[owns], share.fixed[owns, 0], share.samples[owns], asks=False)
 
 
 def _ask_dishes(exchange: Exchange, number: int, tokens: np.ndarray) -> pa.RecordBatch:
     return exchange.send(number, TokenBlock.read(tokens).distinct_bigram_keys())
 
 
-def _tell_dishes(exchange: Exchange, _: int, seated: np.ndarray) -> pa.RecordBatch:
+def _tell_dishes(exchange: Exchange, number: int, seated: np.ndarray) -> pa.RecordBatch:
     share = Share.read(seated)
-    return exchange.send(NO_ANSWER, share.dish_keys(), share.sampled_tables)
+    return exchange.send(number, share.dish_keys(), share.sampled_tables, asks=False)
 
 
 @dataclass(frozen=True)
@@ -257,7 +257,7 @@ def _reseated(write: Callable[..., Stored], function: Callable, inputs: list[Dat
 def _first_seating(blocks: Stored, bigram_counts: DataFrame, sampler: Sampler) -> Chain:
     with tidy_step(bigram_counts.sparkSession) as keep:
         dishes = _reseated(store_bulky, _seat_dishes, [blocks.rows, bigram_counts], "once", "twice", "tables")
-        word_counts = Exchange(blocks.measures["words"], 4).run((_count_words, dishes.rows))
+        word_counts = Exchange(blocks.row_count, blocks.measures["words"], 4).run((_count_words, dishes.rows))
         shares = _reseated(keep, _seat_words, [dishes.rows, word_counts], "once", "twice", "vocabulary", "words")
     bigrams, words = dishes.measures, shares.measures
     model = Model(
@@ -276,7 +276,7 @@ def _after_sweeps(sweeps: int, blocks: Stored, bigram_counts: DataFrame, sampler
         chain = _after_sweeps(sweeps - 1, blocks, bigram_counts, sampler)
         seed = sampler.seed * (sampler.burn_in + sampler.samples) + sweeps - 1
         sweep = Sweep(chain.model, chain.parent, seed, is_sample=sweeps > sampler.burn_in)
-        table_counts = Exchange(chain.words_held, 3).run((_count_tables, chain.shares))
+        table_counts = Exchange(blocks.row_count, chain.words_held, 3).run((_count_tables, chain.shares))
         shares = _reseated(keep, sweep, [chain.shares, table_counts], "tables", "parent_tables")
     # A sample is taken between the two halves of a sweep, when the parent's tables fit its customers.
     sampled = [ParentTotals(chain.parent.customers, shares.measures["parent_tables"])] if sweep.is_sample else []
@@ -293,15 +293,17 @@ def score_documents(
     model's log10 probability of the text, and `base_score` that of an add-one unigram model, for comparison.
     A null or empty text is its end token alone, and a repeated row counts each time. With nothing to learn from,
     every token is the one unknown word and all scores are 0. No other column of `docs` is read.
+    Long texts are taken whole, a null id stays null, and no rows give no rows.
     """
     with tidy_step(docs.sparkSession) as keep:
         blocks = token_blocks(docs, training, block_bytes)
         sizes = blocks.measures
-        bigram_counts = Exchange(sizes["tokens"], 1).run((_count_bigrams, blocks.rows))
+        of_bigrams = Exchange(blocks.row_count, sizes["tokens"], 1)
+        of_words = Exchange(blocks.row_count, 2 * sizes["words"], 1 + 3 * sampler.samples)
+        bigram_counts = of_bigrams.run((_count_bigrams, blocks.rows))
         chain = _after_sweeps(sampler.burn_in + sampler.samples, blocks, bigram_counts, sampler)
 
-        of_dishes, of_words = Exchange(sizes["tokens"], 1), Exchange(2 * sizes["words"], 1 + 3 * sampler.samples)
-        dish_tables = of_dishes.run((_ask_dishes, blocks.rows), (_tell_dishes, chain.shares))
+        dish_tables = of_bigrams.run((_ask_dishes, blocks.rows), (_tell_dishes, chain.shares))
         word_samples = of_words.run((_ask_words, blocks.rows), (_tell_words, chain.shares))
         scorer = Scorer(chain.model, chain.sampled_parents, sizes["train_tokens"])
         scores = keep(map_blocks(scorer, [blocks.rows, bigram_counts, dish_tables, word_samples], SCORES)).rows

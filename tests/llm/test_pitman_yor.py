@@ -59,12 +59,13 @@ def test_the_probabilities_of_all_texts_add_up_to_one(docs_of):
     assert sum(10**row.score for row in scores.where("held_out").collect()) == pytest.approx(1, abs=1e-6)
 
 
-def test_scores_depend_on_neither_blocks_nor_shards(docs_of, monkeypatch):
+def test_scores_depend_on_neither_blocks_nor_shards_nor_teams(docs_of, monkeypatch):
     random = Random(2)
     texts = [*ODD_TEXTS, *(" ".join(random.choices("abcdefg", range(7, 0, -1), k=100)) for _ in range(200))]
     training = F.col("doc_id") % 5 != 0
     whole = in_id_order(score_documents(docs_of(texts).coalesce(1), training, QUICK))
-    monkeypatch.setattr(all_reduce, "NUMBERS_PER_SHARD", 300)
+    monkeypatch.setattr(all_reduce, "NUMBERS_PER_SHARD", 3000)
+    monkeypatch.setattr(all_reduce, "TEAM_SIZE", 3)
     scattered = in_id_order(score_documents(docs_of(texts).repartition(3), training, QUICK, block_bytes=3000))
 
     assert [row.score for row in scattered] == pytest.approx([row.score for row in whole], rel=1e-12)
