@@ -23,7 +23,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakewright.llm.batches import Batches, binary_array, flat_bytes, map_batches, map_groups, offsets_of, run_heads
+from lakewright.llm.batches import Batches, binary_array, flat_bytes, map_batches, map_groups, run_heads
 from lakewright.operators.layout import union_all
 from lakewright.workspace import store_bulky, tidy_step
 
@@ -43,11 +43,13 @@ class Totals(NamedTuple):
 
 
 def pack(**arrays: np.ndarray) -> bytes:
-    """Arrays as one value. The bytes of equal significance are stored together, where they compress well."""
+    """Integer arrays as one value. Bytes of equal significance lie together, where they compress well."""
     packed = {}
     for name, values in arrays.items():
-        planes = np.ascontiguousarray(values).reshape(-1).view(np.uint8).reshape(-1, values.itemsize).T
-        packed[name] = values.dtype.str, values.shape, [zstandard.compress(plane.tobytes(), 1) for plane in planes]
+        flat = values.astype(values.dtype.newbyteorder("<"), copy=False).ravel()
+        used_bytes = (int(flat.view(f"<u{flat.itemsize}").max(initial=0)).bit_length() + 7) // 8
+        planes = (flat.view(np.uint8)[at :: flat.itemsize].copy() for at in range(used_bytes))
+        packed[name] = flat.dtype.str, values.shape, [zstandard.compress(plane, 1) for plane in planes]
     return pickle.dumps(packed)
 
 
@@ -55,8 +57,9 @@ def unpack(payload: np.ndarray) -> dict[str, np.ndarray]:
     """The reverse of `pack`."""
     arrays = {}
     for name, (dtype, shape, planes) in pickle.loads(payload).items():
-        columns = [np.frombuffer(zstandard.decompress(plane), np.uint8) for plane in planes]
-        arrays[name] = np.stack(columns, axis=1).reshape(-1).view(dtype).reshape(shape)
+        values = arrays[name] = np.zeros(shape, dtype)
+        for at, plane in enumerate(planes):
+            values.ravel().view(np.uint8)[at :: values.itemsize] = np.frombuffer(zstandard.decompress(plane), np.uint8)
     return arrays
 
 
@@ -66,37 +69,37 @@ def payload_row(block: int, payload: bytes, **figures: Any) -> pa.RecordBatch:
     return pa.record_batch(columns | {name: [int(value)] for name, value in figures.items()})
 
 
-def to_varints(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Numbers of 0 or more in seven bits per byte, the high bit saying that more follow, and each number's offset."""
-    sizes = np.ones(len(numbers), np.uint8)
-    for shift in range(7, int(numbers.max(initial=0)).bit_length(), 7):
-        sizes += numbers >= 1 << shift
-    offsets = offsets_of(sizes)
-    data, at = np.empty(offsets[-1], np.uint8), offsets[:-1]
-    while len(numbers):
-        more = numbers > 0x7F
-        data[at] = numbers.astype(np.uint8) | more.view(np.uint8) << 7
-        numbers, at = numbers[more] >> 7, at[more] + 1
-    return data, offsets
+def to_varints(numbers: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    """The rows of numbers between each two `cuts` as one binary: seven bits a byte, the high one set if more follow.
+
+    Most numbers are small, so every number gets its last byte first, and the earlier bytes are then inserted.
+    """
+    flat = numbers.ravel()
+    data, places, earlier = flat.astype(np.uint8), [], []
+    at = np.flatnonzero(flat > 0x7F)
+    rest = flat[at]
+    while len(at) or not places:
+        places.append(at)
+        earlier.append(rest.astype(np.uint8) | 0x80)
+        data[at] = rest = rest >> 7
+        at, rest = at[rest > 0x7F], rest[rest > 0x7F]
+    cuts = cuts * numbers.shape[1]
+    offsets = cuts + sum(np.searchsorted(at, cuts) for at in places)
+    return binary_array(np.insert(data, np.concatenate(places), np.concatenate(earlier)), offsets)
 
 
 def from_varints(data: np.ndarray) -> np.ndarray:
-    """The reverse of `to_varints`."""
-    at = np.flatnonzero(data <= 0x7F)
-    numbers = data[at].astype(np.int64)
-    rows = np.flatnonzero(data[at - 1] > 0x7F)
-    while len(rows):
-        at[rows] -= 1
-        numbers[rows] = numbers[rows] << 7 | data[at[rows]] & 0x7F
-        rows = rows[data[at[rows] - 1] > 0x7F]
+    """The numbers in binaries of `to_varints` that lie end to end."""
+    numbers, earlier = data[data <= 0x7F].astype(np.int64), np.flatnonzero(data > 0x7F)
+    is_next_to_last = data[earlier + 1] <= 0x7F
+    at, rows = earlier[is_next_to_last], (earlier - np.arange(len(earlier)))[is_next_to_last]
+    while len(at):
+        numbers[rows] = numbers[rows] << 7 | data[at] & 0x7F
+        goes_on = data[at - 1] > 0x7F
+        at, rows = at[goes_on] - 1, rows[goes_on]
     return numbers
 
 
-def _number_rows(numbers: np.ndarray, cuts: np.ndarray) -> pa.Array:
-    data, offsets = to_varints(numbers.reshape(-1))
-    return binary_array(data, offsets[cuts * numbers.shape[1]])
-
-
 def map_blocks(function: Callable[..., pa.RecordBatch], inputs: Sequence[DataFrame], ddl: str) -> DataFrame:
     """Call `function(block, *payloads)` for each block, with one payload per input: its parts joined in order."""
     later_inputs = np.arange(1, len(inputs))
@@ -138,8 +141,8 @@ class _Tally:
         senders = np.diff(self.starts, append=len(self.order))
         numbers = np.zeros((len(self.order), totals.sums.shape[1] + 1), np.int64)
         numbers[self.order, :-1] = np.repeat(totals.sums, senders, axis=0)
-        numbers[self.order[self.starts + self.keys.view(np.int64) % senders], -1] = totals.owns
-        columns = self.messages["block"], self.messages["shard"], _number_rows(numbers, self.cuts)
+        numbers[self.order[self.starts + (self.keys >> 8).astype(np.int64) % senders], -1] = totals.owns
+        columns = self.messages["block"], self.messages["shard"], to_varints(numbers, self.cuts)
         return pa.table(list(columns), ["block", "part", "payload"]).filter(self.messages["asks"])
 
 
@@ -180,7 +183,7 @@ class Exchange:
             "block": np.full(len(cuts) - 1, block),
             "asks": np.full(len(cuts) - 1, asks),
             "keys": binary_array(np.ascontiguousarray(keys).view(np.uint8), cuts * keys.itemsize),
-            "numbers": _number_rows(numbers, cuts),
+            "numbers": to_varints(numbers, cuts),
         })
 
     def _answers(self, messages: DataFrame) -> DataFrame:

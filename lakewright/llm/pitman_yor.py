@@ -100,10 +100,7 @@ class Share:
 
 
 def _count_bigrams(exchange: Exchange, number: int, tokens: np.ndarray) -> pa.RecordBatch:
-    block = TokenBlock.read(tokens)
-    bigrams = block.bigrams()
-    counts = np.bincount(bigrams.of_token[block.training_tokens()], minlength=len(bigrams.keys))
-    return exchange.send(number, bigrams.keys, counts)
+    return exchange.send(number, *TokenBlock.read(tokens).bigram_counts())
 
 
 def _seat_dishes(number: int, tokens: np.ndarray, answers: np.ndarray) -> pa.RecordBatch:
@@ -197,7 +194,7 @@ def _tell_words(exchange: Exchange, number: int, seated: np.ndarray) -> pa.Recor
 
 
 def _ask_dishes(exchange: Exchange, number: int, tokens: np.ndarray) -> pa.RecordBatch:
-    return exchange.send(number, TokenBlock.read(tokens).distinct_bigram_keys())
+    return exchange.send(number, TokenBlock.read(tokens).bigram_counts()[0])
 
 
 def _tell_dishes(exchange: Exchange, number: int, seated: np.ndarray) -> pa.RecordBatch:

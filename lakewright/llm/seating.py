@@ -11,6 +11,7 @@ where S is a generalised Stirling number. The cost of a draw is bounded however
 """
 
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 
@@ -19,6 +20,7 @@ EXACT_CUSTOMERS = 512
 BISECTIONS = 50
 
 
+@lru_cache(maxsize=4)
 def log_stirling(customers: int, discount: float) -> np.ndarray:
     """Entry [c, t]: the logarithm of the total weight of all seatings of c customers at t tables."""
     table = np.full((customers + 1, customers + 1), -np.inf)
@@ -53,11 +55,12 @@ class Process:
         return (own + (self.strength + self.discount * tables) * parent) / (self.strength + customers)
 
     def _weigh_all(self, stirling, customers, openness, parent, chance) -> np.ndarray:
-        earlier = np.arange(customers.max())
-        weights = np.log(parent[:, None] * (openness[:, None] + self.discount * earlier)).cumsum(axis=1)
-        weights += stirling[customers, 1 : len(earlier) + 1]
-        cumulative = np.exp(weights - weights.max(axis=1, keepdims=True)).cumsum(axis=1)
-        return 1 + (cumulative < chance[:, None] * cumulative[:, -1:]).sum(axis=1)
+        # One row per table count keeps every step on long runs of dishes.
+        earlier = np.arange(customers.max())[:, None]
+        weights = np.log(parent * (openness + self.discount * earlier)).cumsum(axis=0)
+        weights += stirling[customers, earlier + 1]
+        cumulative = np.exp(weights - weights.max(axis=0)).cumsum(axis=0)
+        return 1 + (cumulative < chance * cumulative[-1]).sum(axis=0)
 
     def _near_mode(self, customers, openness, parent, chance, angle) -> np.ndarray:
         """S(c, t) is c!/t! times the c-th coefficient of f(x)^t with f = (1 - (1 - x)^d) / d. At the saddle point x
@@ -84,7 +87,7 @@ class Process:
     def draw_tables(self, customers, other_tables, parent, chance, angle) -> np.ndarray:
         """A table count for each dish, given two independent uniform numbers per dish."""
         tables, openness = np.minimum(customers, 1), self.strength + self.discount * other_tables
-        stirling = log_stirling(min(customers.max(initial=0), EXACT_CUSTOMERS), self.discount)
+        stirling = log_stirling(EXACT_CUSTOMERS, self.discount)
         for power in range(EXACT_CUSTOMERS.bit_length() - 1):
             alike = np.flatnonzero((customers > 1 << power) & (customers <= 2 << power))
             for first in range(0, len(alike), step := 1 << 17 - power):

@@ -22,8 +22,8 @@ BLOCK_FIGURES = ("words", "tokens", "train_tokens")
 
 
 def bigram_keys(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """One evenly spread key for each pair of word hashes."""
-    return scrambled(chained(contexts, words))
+    """One evenly spread key for each pair of word hashes. Its lowest bit is free to carry a flag through a sort."""
+    return scrambled(chained(contexts, words)) << 1
 
 
 class Bigrams(NamedTuple):
@@ -59,10 +59,11 @@ class TokenBlock:
         hashes = self.words[self.tokens]
         return bigram_keys(np.roll(hashes, 1), hashes)
 
-    def distinct_bigram_keys(self) -> np.ndarray:
-        """The keys of `bigrams` alone, which are found much faster."""
-        keys = np.sort(self._key_of_each_token())
-        return keys[run_heads(keys)]
+    def bigram_counts(self) -> tuple[np.ndarray, np.ndarray]:
+        """The keys of `bigrams`, and how often each occurs among the training tokens."""
+        flagged = np.sort(self._key_of_each_token() | self.training_tokens())
+        starts = np.flatnonzero(run_heads(flagged >> 1))
+        return flagged[starts] >> 1 << 1, np.add.reduceat(flagged.view(np.int64) & 1, starts)
 
     def bigrams(self) -> Bigrams:
         """Every token together with the one before it."""

@@ -47,7 +47,9 @@ def test_table_counts_are_drawn_as_the_restaurant_seats_them(discount, customers
 @given(numbers=st.lists(st.integers(0, 2**63 - 1) | st.integers(0, 300)))
 def test_numbers_survive_packing(numbers):
     values = np.array(numbers, np.int64)
-    assert all_reduce.from_varints(all_reduce.to_varints(values)[0]).tolist() == numbers
+    halves = all_reduce.to_varints(values[:, None], np.array([0, middle := len(values) // 2, len(values)]))
+    decoded = [all_reduce.from_varints(np.frombuffer(half, np.uint8)).tolist() for half in halves.to_pylist()]
+    assert decoded == [numbers[:middle], numbers[middle:]]
     assert all_reduce.unpack(all_reduce.pack(values=values))["values"].tolist() == numbers
 
 
