@@ -13,6 +13,7 @@ from lakewright.sinks.catalog import SOURCE, TABLE, VIEW, Entry
 from lakewright.sinks.snapshot_table import SnapshotTable
 from lakewright.sinks.views import publish_view
 from lakewright.sources.tables import SourceTable
+from lakewright.workspace import cached
 
 COUNTRY_INFLATION = SourceTable(
     "country_inflation",
@@ -162,9 +163,11 @@ class Warehouse:
         if unknown := set(layers) - set(LAYERS):
             raise ValueError(f"unknown layers {sorted(unknown)}; choose from {list(LAYERS)}")
         reports = {}
-        for layer in [name for name in LAYERS if name in layers]:
-            if build:
-                self.build(LAYERS[layer], load_time)
-            if check:
-                reports[layer] = self.check(layer)
+        # The countries are few, and two checks and the build would each go through the whole source for them.
+        with cached(staging_models(self.source)["stg_countries"]):
+            for layer in [name for name in LAYERS if name in layers]:
+                if build:
+                    self.build(LAYERS[layer], load_time)
+                if check:
+                    reports[layer] = self.check(layer)
         return reports

@@ -37,9 +37,10 @@ def erase_accounts(requested: DataFrame, tables: Sequence[SnapshotTable], erased
 
 
 def remaining_traces(tables: Sequence[SnapshotTable], erased: SnapshotTable) -> DataFrame:
-    """The folders of old versions and stopped writes that still hold rows of `erased` ids, with the number of those.
+    """The folders of old versions that still hold rows of `erased` ids, with the number of those.
 
-    No job deletes a table's files, so an erasure is complete once retention has removed these folders.
+    No job deletes a table's files. An erasure is complete once retention has removed the tables' `unused_folders`:
+    these, and those of writes that broke off, whose unfinished files cannot be read.
     """
     spark, files = erased.spark, Files(erased.spark)
     folders = [escape_glob(folder) for table in tables if files.exists(folder := f"{table.path}/data")]

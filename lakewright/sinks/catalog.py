@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 from typing import NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from lakewright.errors import MissingInputError
@@ -28,7 +29,7 @@ class Catalog:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self._files = Files(spark)
-        self.root = self._files.qualified(root)
+        self.root = self._files.qualified(root).rstrip("/")
         self._versions = VersionFiles(self._files, f"{self.root}/_catalog")
 
     def _entries(self, number: int) -> dict[str, Entry]:
@@ -42,10 +43,11 @@ class Catalog:
         """Paths below the root are kept relative to it, so that the warehouse can be moved or copied."""
         if entry.kind == VIEW:
             return entry
-        return Entry(entry.kind, self._files.qualified(entry.definition).removeprefix(self.root))
+        path = self._files.qualified(entry.definition)
+        return Entry(entry.kind, path.removeprefix(self.root) if path.startswith(f"{self.root}/") else path)
 
     def publish(self, entries: Mapping[str, Entry]) -> None:
-        """Add or redefine names, all at once, if that changes anything. A view goes after the views that it reads."""
+        """Add or redefine names, all at once, if that changes anything."""
         if unfit := [name for name in entries if not name.isidentifier()]:
             raise ValueError(f"not plain names: {unfit}")
         number = self._versions.newest()
@@ -58,11 +60,22 @@ class Catalog:
         """Make every name known to this session's SQL, with the tables as they now stand."""
         if not (entries := self.entries()):
             raise MissingInputError(f"nothing was published in {self.root}")
-        models = {}
-        for name, (kind, definition) in sorted(entries.items(), key=lambda item: item[1].kind == VIEW):
-            path = self.root + definition if definition.startswith("/") else definition
-            rows = self.spark.sql(definition) if kind == VIEW else read_table(self.spark, path)
-            models[name] = publish_view(rows, name)
+        models, views = {}, {name: sql for name, (kind, sql) in entries.items() if kind == VIEW}
+        for name, (_, place) in entries.items():
+            self.spark.catalog.dropTempView(name)
+            if name not in views:
+                path = self.root + place if place.startswith("/") else place
+                models[name] = publish_view(read_table(self.spark, path), name)
+        # A view that reads one which is not there yet is tried again after the others.
+        while waiting := [name for name in views if name not in models]:
+            errors = []
+            for name in waiting:
+                try:
+                    models[name] = publish_view(self.spark.sql(views[name]), name)
+                except AnalysisException as error:
+                    errors.append(error)
+            if len(errors) == len(waiting):
+                raise errors[0]
         return models
 
     def row_counts(self) -> DataFrame:

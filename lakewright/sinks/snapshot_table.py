@@ -120,7 +120,8 @@ class SnapshotTable:
     def compact(self, target_bytes: int = TARGET_FILE_BYTES, keep: Transform = lambda rows: rows) -> DataFrame:
         """Rewrite the table, or the rows to `keep`, into files of about `target_bytes`, and return it.
 
-        A table that has an order gets it within and across the files. Notes and the names of loads stay.
+        A table that has an order gets it within and across the files. Notes and the names of loads stay, and so do
+        the loads that a running stream adds meanwhile.
         """
         current = self._existing()
         folders = self._folders(current)
@@ -129,7 +130,12 @@ class SnapshotTable:
         files = max(math.ceil(sum(self._files.size(self._at(folder)) for folder in folders) / target_bytes), 1)
         rows = keep(self._read_version(current))
         rows = ordered_layout(rows, current.order_by, files) if current.order_by else rows.repartition(files)
-        return self._read_version(self._commit(current, rows.schema, [self._write(rows)], notes=current.notes))
+        compacted, latest = self._write(rows), self._current()
+        present = set(self._folders(latest))
+        if not present.issuperset(folders):
+            raise RuntimeError(f"{self.path} was replaced while it was being compacted")
+        added = sorted(present.difference(folders))
+        return self._read_version(self._commit(latest, rows.schema, [compacted, *added], notes=latest.notes))
 
     def folders(self) -> list[str]:
         """The names of the folders below `data` that make up the present version."""

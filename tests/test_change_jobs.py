@@ -1,7 +1,5 @@
 """Change capture under late deliveries, failures and repeated runs."""
 
-import pytest
-
 from lakewright.locations import read_table
 from lakewright.plans.changes import feed, sql, state
 from lakewright.plans.changes.change_log import read_envelopes

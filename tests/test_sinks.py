@@ -144,6 +144,15 @@ def test_compaction_orders_all_loads_and_remembers_their_names(spark, tmp_path,
     assert sizes[5] == sizes[0]
 
 
+def test_a_load_that_arrives_during_compaction_stays(spark, tmp_path, pairs):
+    def while_a_stream_appends(rows):
+        AppendTable(spark, str(tmp_path)).append(pairs((2, "b")), "second")
+        return rows
+
+    table = SnapshotTable(spark, str(tmp_path)).start_as(pairs((1, "a")))
+    assert rows_of(table.compact(keep=while_a_stream_appends)) == [(1, "a"), (2, "b")] and table.holds("second")
+
+
 def test_a_hidden_column_is_returned_but_no_part_of_the_table(spark, tmp_path, pairs):
     table = SnapshotTable(spark, str(tmp_path))
     assert rows_of(table.replace(pairs((1, "a")), hidden=["name"])) == [(1, "a")]
@@ -157,7 +166,13 @@ def test_published_views_follow_their_tables_in_other_sessions_and_copies(spark,
     with pytest.raises(MissingInputError):
         catalog.attach()
     table.append(pairs((1, "a")), "first")
-    entries = {"names": Entry(VIEW, "SELECT name FROM people"), "people": Entry(TABLE, table.path)}
+    pairs((9, "z")).write.parquet(f"{root}_annex")
+    entries = {
+        "names": Entry(VIEW, "SELECT name FROM own"),
+        "own": Entry(VIEW, "TABLE people EXCEPT TABLE guests"),
+        "people": Entry(TABLE, table.path),
+        "guests": Entry(TABLE, f"{root}_annex"),
+    }
     catalog.publish(entries)
     before = files_below(root)
     catalog.publish(entries)
