@@ -5,7 +5,7 @@ A CSV line is accepted if it has as many fields as its file's header and its num
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakewright.plans.inflation.warehouse import COUNTRY_INFLATION
+from lakewright.plans.inflation.warehouse import COUNTRY_INFLATION, staging_models
 from lakewright.plans.sales import loading, reports
 from lakewright.plans.sales.csv_format import SALES_CSV, SALES_ORDERS, header_audit, read_orders, rejected_lines
 from lakewright.sinks.append_table import AppendTable
@@ -101,6 +101,15 @@ def sales_shipping_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.shipping_delay(SALES_ORDERS.read(spark, tables_dir))
 
 
+def sales_unmatched_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The orders' countries that don't lead to exactly one country of the warehouse, with the revenue at stake.
+
+    A name is 'missing', 'unknown', 'ambiguous' among several codes, or only 'respelt' in case and outer spaces.
+    """
+    countries = staging_models(COUNTRY_INFLATION.read(spark, tables_dir))["stg_countries"]
+    return reports.unmatched_countries(SALES_ORDERS.read(spark, tables_dir), countries)
+
+
 def sales_real_revenue(spark: SparkSession, tables_dir: str, price_year: int = 2024) -> DataFrame:
     """Yearly sales per country in the prices of one year.
 

@@ -90,6 +90,33 @@ def shipping_delay(orders: DataFrame) -> DataFrame:
     )
 
 
+def unmatched_countries(orders: DataFrame, countries: DataFrame) -> DataFrame:
+    """Each country of the orders that a join to `countries` (country_code, country_name) by name would lose or double.
+
+    The `problem` is 'missing' for no name, 'unknown', 'ambiguous' if the name has several codes, or 'respelt' if it
+    differs from the `known_name` only in case and outer spaces. Both sides have one row per name before they meet.
+    """
+    sold = orders.groupBy("country").agg(F.count("*").alias("order_rows"), F.sum("total_revenue").alias("revenue"))
+    by_folded = countries.groupBy(folded(F.col("country_name")).alias("name")).agg(
+        F.min("country_name").alias("known_name"),
+        F.count_distinct(null_if_empty(F.col("country_code"))).alias("codes"),
+    )
+    spellings = countries.selectExpr("country_name AS country", "true AS is_exact").distinct()
+    problem = (
+        F.when(F.col("name").isNull(), "missing")
+        .when(F.col("known_name").isNull(), "unknown")
+        .when(F.col("codes") > 1, "ambiguous")
+        .when(F.col("is_exact").isNull(), "respelt")
+    )
+    return (
+        sold.join(spellings, "country", "left")
+        .withColumn("name", null_if_empty(folded(F.col("country"))))
+        .join(by_folded, "name", "left")
+        .select("country", problem.alias("problem"), "known_name", "order_rows", "revenue")
+        .where("problem IS NOT NULL")
+    )
+
+
 def real_revenue(orders: DataFrame, inflation: DataFrame, price_year: int) -> DataFrame:
     """Each country's yearly revenue in the prices of `price_year`, and how many years' rates were missing for that.
 

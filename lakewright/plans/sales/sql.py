@@ -155,3 +155,14 @@ FROM (
     FROM sales_orders WHERE order_id IS NOT NULL GROUP BY order_id HAVING count(*) > 1
 )
 """
+
+UNMATCHED_COUNTRIES = """
+WITH sold AS (SELECT country, count(*) AS order_rows, sum(total_revenue) AS revenue FROM sales_orders GROUP BY ALL)
+SELECT country,
+       CASE WHEN coalesce(trim(country, ' '), '') = '' THEN 'missing' WHEN count(country_name) = 0 THEN 'unknown'
+            WHEN count(DISTINCT nullif(country_code, '')) > 1 THEN 'ambiguous'
+            WHEN NOT bool_or(country_name = country) THEN 'respelt' END AS problem,
+       min(country_name) AS known_name, order_rows, revenue
+FROM sold LEFT JOIN country_inflation ON nullif(lower(trim(country, ' ')), '') = lower(trim(country_name, ' '))
+GROUP BY country, order_rows, revenue HAVING problem IS NOT NULL
+"""

@@ -200,13 +200,6 @@ def lake_layout_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return listing.layout_audit(LAKE_OBJECTS.read(spark, tables_dir))
 
 
-def lake_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Land all trips, then list the lake's files: their number, bytes and rows per month."""
-    lake = TripLake(spark, new_folder(spark, "lake"))
-    lake.write(TAXI_TRIPS.read(spark, tables_dir))
-    return upkeep.inventory(lake)
-
-
 def trip_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips, revenue and duration per day and fare band.
 

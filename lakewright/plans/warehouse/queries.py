@@ -1,4 +1,4 @@
-"""A whole warehouse, built from a folder of source tables in a new folder of the workspace."""
+"""Jobs on all subjects at once, run on a folder of source tables. What they write goes to the workspace."""
 
 from datetime import datetime
 
@@ -15,6 +15,7 @@ from lakewright.plans.trips.layers import TAXI_TRIPS
 from lakewright.plans.trips.months import Month
 from lakewright.plans.users import streams
 from lakewright.plans.users.messages import USER_MESSAGES
+from lakewright.plans.warehouse.freshness import EXPECTATIONS, freshness
 from lakewright.sinks.append_table import AppendTable
 from lakewright.sinks.catalog import TABLE, Catalog, Entry
 from lakewright.workspace import new_folder
@@ -57,3 +58,11 @@ def warehouse_catalog_publish(
     house.run(*second, stages=["bronze", "silver"])
     readings.append(_counted_in_new_session(spark, root))
     return union_all(counts.select(F.lit(number).alias("reading"), "*") for number, counts in enumerate(readings, 1))
+
+
+def source_freshness(spark: SparkSession, tables_dir: str, at: datetime = RUN_TIME) -> DataFrame:
+    """How long ago each source last delivered, and whether that is too long.
+
+    The user topic also has a row per partition and the change feed one per topic, since one of those can stop alone.
+    """
+    return union_all(freshness(expected.table.read(spark, tables_dir), expected, at) for expected in EXPECTATIONS)

@@ -1,4 +1,4 @@
-"""The warehouse's row counts as DuckDB SQL over the source tables: a second statement of them to test against."""
+"""The warehouse jobs' results as DuckDB SQL over the source tables: a second statement of them to test against."""
 
 from lakewright.plans.changes.sql import RAW_CHANGES
 from lakewright.plans.users.sql import CREATED_USERS
@@ -19,3 +19,18 @@ FROM (VALUES (1, 4), (2, 5)) readings(reading, built), LATERAL (
               FROM country_inflation
 )
 """
+
+SOURCE_FRESHNESS = """
+WITH dated(source, part, moment, days) AS (
+    SELECT 'taxi_trips', NULL, tpep_pickup_datetime, 93 FROM taxi_trips
+    UNION ALL SELECT 'sales_orders', NULL, order_date, 31 FROM sales_orders
+    UNION ALL SELECT 'user_responses', NULL, fetched_at, 2 FROM user_responses
+    UNION ALL SELECT 'user_messages', unnest([NULL, msg_partition::VARCHAR]), msg_ts, 2 FROM user_messages
+    UNION ALL SELECT 'cdc_messages', unnest([NULL, topic]), msg_ts, 1 FROM cdc_messages
+)
+SELECT source, part, max(moment) FILTER (moment <= today) AS newest,
+       (epoch_us(today) - epoch_us(newest)) // 3600000000 AS age_hours, count(*) FILTER (moment > today) AS future_rows,
+       coalesce(newest >= today - to_days(days), false) AS passed
+FROM dated, (SELECT TIMESTAMP '2025-07-15' AS today)
+GROUP BY source, part, days, today
+"""

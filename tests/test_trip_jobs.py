@@ -10,7 +10,7 @@ import pytest
 from lakewright.errors import MissingInputError
 from lakewright.files import Files
 from lakewright.locations import read_table
-from lakewright.plans.trips import commands, loading, marts, queries, sql, upkeep
+from lakewright.plans.trips import commands, loading, marts, sql, upkeep
 from lakewright.plans.trips.lake import LOADED_MARKER, TripLake
 from lakewright.plans.trips.lakehouse import Lakehouse
 from lakewright.plans.trips.layers import PICKUP, TAXI_TRIPS
@@ -158,11 +158,6 @@ def test_a_month_that_is_stopped_in_mid_move_is_never_read_by_half(spark, lake,
     assert_same_rows(lake.read(), new)
 
 
-def test_inventory_finds_every_landed_trip(spark, odd_dir):
-    found = queries.lake_inventory(spark, odd_dir).select("year", "month", "row_count")
-    assert_same_rows(found, TAXI_TRIPS.read(spark, odd_dir).groupBy("year", "month").count())
-
-
 def test_files_of_changing_layout_are_read_into_one_schema(spark, lake, tmp_path):
     layouts = {
         MAY: {"VendorID": pa.array([1], pa.int32()), "passenger_count": [2.0], "dropped_since": ["x"]},
