@@ -1,4 +1,4 @@
-"""The wordings by which common licences are recognised: their standard texts and headers, and one-line notices."""
+"""The wordings by which common licences are recognised: their standard texts, headers and titles, and short notices."""
 
 from typing import NamedTuple
 
@@ -73,6 +73,14 @@ the distribution."""
 BSD_THIRD_CLAUSE = """3. Neither the name of the copyright holder nor the names of its contributors may be used to
 endorse or promote products derived from this software without specific prior written permission."""
 
+BSD_DISCLAIMER = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR
+IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A
+PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT,
+INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF
+SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY
+OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT
+OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+
 ISC_GRANT = """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
 hereby granted, provided that the above copyright notice and this permission notice appear in all copies."""
 
@@ -82,6 +90,13 @@ applications, and to alter it and redistribute it freely, subject to the followi
 APACHE_HEADER = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
 compliance with the License. You may obtain a copy of the License at"""
 
+APACHE_DISCLAIMER = """Unless required by applicable law or agreed to in writing, software distributed under the
+License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See
+the License for the specific language governing permissions and limitations under the License."""
+
+APACHE_CONTRIBUTED_HEADER = """The ASF licenses this file to You under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License."""
+
 MPL_HEADER = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the
 MPL was not distributed with this file, You can obtain one at"""
 
@@ -94,9 +109,13 @@ STANDARD_TEXTS = (
     ("MIT", f"{MIT_GRANT} {MIT_DISCLAIMER}"),
     ("BSD-2-Clause", BSD_GRANT),
     ("BSD-3-Clause", f"{BSD_GRANT} {BSD_THIRD_CLAUSE}"),
+    ("BSD-2-Clause", f"{BSD_GRANT} {BSD_DISCLAIMER}"),
+    ("BSD-3-Clause", f"{BSD_GRANT} {BSD_THIRD_CLAUSE} {BSD_DISCLAIMER}"),
     ("ISC", ISC_GRANT),
     ("Zlib", ZLIB_GRANT),
     ("Apache-2.0", APACHE_HEADER),
+    ("Apache-2.0", f"{APACHE_HEADER} {APACHE_DISCLAIMER}"),
+    ("Apache-2.0", APACHE_CONTRIBUTED_HEADER),
     ("MPL-2.0", MPL_HEADER),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
     ("GPL-2.0", GNU_HEADER.format("program", "General", "2")),
@@ -104,6 +123,11 @@ STANDARD_TEXTS = (
     ("LGPL-2.1", GNU_HEADER.format("library", "Lesser General", "2.1")),
     ("LGPL-3.0", GNU_HEADER.format("library", "Lesser General", "3")),
     ("AGPL-3.0", GNU_HEADER.format("program", "Affero General", "3")),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
+    ("GPL-2.0", "GNU GENERAL PUBLIC LICENSE Version 2, June 1991"),
+    ("GPL-3.0", "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    ("LGPL-3.0", "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    ("CC0-1.0", "Creative Commons Legal Code CC0 1.0 Universal"),
 )
 
 

@@ -20,6 +20,8 @@ from lakewright.llm.license_templates import FAMILIES, TEMPLATES, Template
 
 MIN_DICE = 0.8
 PARAGRAPHS_PER_PASSAGE = 4
+# A template of no more bigrams is a one-line notice, and no part of another licence.
+NOTICE_BIGRAMS = 20
 MAX_TEMPLATE_CHARS = 10_000_000
 
 # Words of licences that most English texts have too.
@@ -101,13 +103,18 @@ def _best_match(words: Column, templates: Column, all_bigrams: list[str], min_di
 
 
 def _outermost(matches: Column) -> Column:
-    """Without the matches that lie inside the passage of a larger template, as two BSD clauses do inside three."""
+    """Without the matches that lie in a longer version of their licence, as two BSD clauses do in three."""
 
     def is_inside(inner: Column, outer: Column) -> Column:
-        outdone = (outer["size"] > inner["size"]) & (outer["license"] != inner["license"])
-        return outdone & (2 * inner["size"] > outer["size"]) & outer["passage"].contains(inner["passage"])
+        is_longer_version = outer["size"].between(inner["size"] + 1, 2 * inner["size"])
+        length = F.length(inner["passage"])
+        middle = F.substr(inner["passage"], F.shiftright(length, 2), F.shiftright(length, 1))
+        return is_longer_version & (outer["license"] != inner["license"]) & outer["passage"].contains(middle)
 
-    return F.filter(matches, lambda inner: ~F.exists(matches, lambda outer: is_inside(inner, outer)))
+    def stands(inner: Column) -> Column:
+        return (inner["size"] <= NOTICE_BIGRAMS) | ~F.exists(matches, lambda outer: is_inside(inner, outer))
+
+    return F.filter(matches, stands)
 
 
 def _verdicts(matches: Column) -> dict[str, Column]:

@@ -1,5 +1,6 @@
 """Licence wordings in documents, and pruning against scoring every template."""
 
+import re
 import textwrap
 from random import Random
 
@@ -27,13 +28,14 @@ def as_comment(*paragraphs):
 
 def test_licences_are_found_in_any_layout(docs_of):
     before, after = prose(1, 400), prose(2, 400)
+    clauses = re.split(r" (?=[12]\. )", wordings.BSD_GRANT)
     cases = {
         f"{before}\nRELEASED under the *MIT* licence\n{after}": ("MIT", ["MIT"]),
         f"{before} Licensed under CC BY-NC-SA 4.0. {after}": ("CC-BY-NC-SA-4.0", ["CC-BY-NC-SA-4.0"]),
         f"// SPDX-License-Identifier: GPL-2.0\n{after}": ("GPL-2.0", ["GPL-2.0"]),
         as_comment(before, wordings.MIT_GRANT.replace("this software", "this tool"), after): ("MIT", ["MIT"]),
         as_comment(wordings.BSD_GRANT, after): ("BSD-2-Clause", ["BSD-2-Clause"]),
-        as_comment("All rights reserved.", wordings.BSD_GRANT, wordings.BSD_THIRD_CLAUSE, after): (
+        as_comment("All rights reserved.", *clauses, wordings.BSD_THIRD_CLAUSE, after): (
             "BSD-3-Clause",
             ["All-Rights-Reserved", "BSD-3-Clause"],
         ),
