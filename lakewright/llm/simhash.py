@@ -74,5 +74,6 @@ def drop_near_duplicates(
     """Exactly one row of each of the `near_duplicate_classes`, with all its columns: the first by `document_key`."""
     key = unused_name(docs, "_key")
     firsts = _classified(docs, shingle_words, max_distance).groupBy("smallest").agg(F.min("key").alias(key))
-    distinct = docs.withColumn(key, document_key()).dropDuplicates([key])
-    return distinct.join(firsts.select(key).hint("merge"), key, "left_semi").drop(key)
+    # With keys of one type, one shuffle serves both steps. A semi join would be moved ahead of the first.
+    distinct = docs.withColumn(key, document_key().cast(firsts.schema[key].dataType)).dropDuplicates([key])
+    return distinct.join(firsts.select(key).hint("merge"), key).drop(key)
