@@ -140,7 +140,7 @@ class BytePairCodec:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The list of ids of each UTF-8 text."""
-        split = list(map(self.splitter.findall, decoded(texts)))
+        split = [self.splitter.findall(text, concurrent=False) for text in decoded(texts)]
         pieces = pa.array(list(chain.from_iterable(split)), pa.large_string()).dictionary_encode()
         ids, starts, counts = self._encode_pieces(pieces.dictionary)
         order = pieces.indices.to_numpy()
