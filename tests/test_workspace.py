@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakewright.files import Files
-from lakewright.workspace import scratch_scope, shared_folder, store
+from lakewright.workspace import scratch_scope, shared_folder, store, tidy_step
 from tests.compare import rows_of
 
 
@@ -39,3 +39,12 @@ def test_a_scratch_scope_removes_only_what_was_stored_in_it(spark):
         assert inside.path.startswith(shared_folder(spark)) and files.exists(inside.path)
     assert not files.exists(inside.path)
     assert rows_of(outside.rows) == [(0,)]
+
+
+def test_a_tidy_step_leaves_only_its_result(spark):
+    files = Files(spark)
+    before = set(files.glob(shared_folder(spark), "*"))
+    with tidy_step(spark) as keep:
+        result = keep(store(spark.range(5)).rows.where("id > 2"))
+    assert set(files.glob(shared_folder(spark), "*")) - before == {files.qualified(result.path)}
+    assert rows_of(result.rows) == [(3,), (4,)]
