@@ -5,7 +5,8 @@ shared 13-gram. A seed is the hash of the words that a mask picks, and the masks
 of 16 words are changed, one of them fits between the changes. So joining the seeds of documents and items finds
 every overlap, and the words around each hit decide whether it is one.
 
-A bitmap of the items' seeds, of bounded size, lets the scan keep only seeds that may join. Texts are not shuffled.
+A bitmap of the items' seeds, of bounded size, lets the scan keep only seeds that may join. Documents are
+shuffled only to receive their findings, and only if those are too many to broadcast.
 """
 
 import sys
