@@ -4,7 +4,7 @@ A licence is seldom a whole document, so the passages of a text are compared: it
 paragraphs, and all of it. Exact bounds spare most comparisons. A passage with a bigrams, k of which occur in any
 template, scores 2 * min(k, b) / (a + b) at most against a template of b, which rules out those of another size. And
 a match shares so many of its template's bigrams that it holds one of a few cue words. The templates are part of the
-plan, and nothing is shuffled.
+plan, and nothing is shuffled. A licence that does not fill a passage is found by `license_windows.py`.
 """
 
 from collections.abc import Sequence
@@ -17,11 +17,10 @@ from pyspark.sql import functions as F
 from lakewright.functions.numbers import constant
 from lakewright.llm.columns import let, whole_text, with_parts
 from lakewright.llm.license_templates import FAMILIES, TEMPLATES, Template
+from lakewright.llm.license_windows import NOTICE_BIGRAMS, template_list, window_matches
 
 MIN_DICE = 0.8
 PARAGRAPHS_PER_PASSAGE = 4
-# A template of no more bigrams is a one-line notice, and no part of another licence.
-NOTICE_BIGRAMS = 20
 MAX_TEMPLATE_CHARS = 10_000_000
 
 # Words of licences that most English texts have too.
@@ -30,13 +29,16 @@ WORD = r"[\p{L}\p{N}]+"
 SENTENCE_BREAK = r"\s(?<=[.!?]\s)"
 # A line without a word, which in a comment still has its marker.
 PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*\n"
-TEMPLATE_LIST = "array<struct<license: string, strictness: int, bigrams: array<string>>>"
 MATCHES = "array<struct<dice: double, strictness: int, license: string, size: int, passage: string>>"
 
 
+def _template_words(text: str) -> list[str]:
+    return regex.findall(WORD, text.lower().replace("licenc", "licens"))
+
+
 def template_bigrams(text: str) -> set[tuple[str, str]]:
     """The bigrams of a text, normalised as `_words` does it."""
-    return set(pairwise(regex.findall(WORD, text.lower().replace("licenc", "licens"))))
+    return set(pairwise(_template_words(text)))
 
 
 def cue_words(templates: Sequence[set[tuple[str, str]]], min_dice: float) -> set[str]:
@@ -60,7 +62,7 @@ def _words(text: Column) -> Column:
 
 def _bigrams(words: Column) -> Column:
     following = F.slice(words, 2, F.size(words))
-    return F.array_distinct(F.transform(following, lambda word, at: F.concat_ws(" ", words[at], word)))
+    return F.transform(following, lambda word, at: F.concat_ws(" ", words[at], word))
 
 
 def _passages(text: Column) -> Column:
@@ -99,7 +101,7 @@ def _best_match(words: Column, templates: Column, all_bigrams: list[str], min_di
         return let(F.filter(bigrams, lambda bigram: bigram.isin(all_bigrams)), lambda known: best(bigrams, known))
 
     passage = F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" "))
-    return let(let(_bigrams(words), with_known), lambda match: match.withField("passage", passage))
+    return let(let(F.array_distinct(_bigrams(words)), with_known), lambda match: match.withField("passage", passage))
 
 
 def _outermost(matches: Column) -> Column:
@@ -135,23 +137,25 @@ def _verdicts(matches: Column) -> dict[str, Column]:
 def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, min_dice: float = MIN_DICE) -> DataFrame:
     """Add a text's sorted `licenses`, and the binding `license` with its `license_family` and `license_dice`.
 
-    Each passage counts for its best template, from a score of `min_dice` on. The strictest licence binds, but a mere
-    reservation of rights yields to any grant; ties go to the higher score and then to the name that sorts last. A
-    text without a licence, such as a null or empty one, has an empty list and nulls. Only `text` is read, of every row.
+    Each passage counts for its best template, from a score of `min_dice` on, and so does each run of words that no
+    other licence explains better. The strictest licence binds, but a mere reservation of rights yields to any grant;
+    ties go to the higher score and then to the name that sorts last. A text without a licence, such as a null or empty
+    one, has an empty list and nulls. Only `text` is read, of every row.
     Long texts are taken whole, no rows give no rows, and a column with the name of an added one is replaced.
     """
     if not 0 < min_dice <= 1 or sum(len(template.text) for template in templates) > MAX_TEMPLATE_CHARS:
         raise ValueError(f"min_dice must lie in (0, 1], and the templates may have {MAX_TEMPLATE_CHARS} characters")
     usable = {template: bigrams for template in templates if (bigrams := template_bigrams(template.text))}
-    listed = [
-        {"license": name, "strictness": FAMILIES.index(family), "bigrams": sorted(map(" ".join, bigrams))}
-        for (name, family, _), bigrams in usable.items()
-    ]
-    known, all_bigrams = constant(listed, TEMPLATE_LIST), sorted({pair for one in listed for pair in one["bigrams"]})
+    wordings = {template: list(map(" ".join, pairwise(_template_words(template.text)))) for template in usable}
+    known, all_bigrams = template_list(wordings, min_dice), sorted({pair for one in wordings.values() for pair in one})
     cues = constant(sorted(cue_words(list(usable.values()), min_dice)), "array<string>")
 
     passages = F.filter(F.transform(_passages(whole_text()), _words), lambda words: F.arrays_overlap(words, cues))
     best = F.transform(passages, lambda words: _best_match(words, known, all_bigrams, min_dice))
-    found = let(F.filter(best, lambda match: match["dice"] >= min_dice), _outermost)
-    matches = F.when(F.arrays_overlap(_words(whole_text()), cues), found).otherwise(F.array().cast(MATCHES))
-    return with_parts(docs, matches, _verdicts)
+
+    def matches(words: Column) -> Column:
+        in_windows = let(_bigrams(words), lambda bigrams: window_matches(words, bigrams, known, all_bigrams, min_dice))
+        found = F.array_distinct(F.concat(F.filter(best, lambda match: match["dice"] >= min_dice), in_windows))
+        return F.when(F.arrays_overlap(words, cues), let(found, _outermost)).otherwise(F.array().cast(MATCHES))
+
+    return with_parts(docs, let(_words(whole_text()), matches), _verdicts)

@@ -1,14 +1,17 @@
 """Licence wordings in documents, and pruning against scoring every template."""
 
+import math
 import re
 import textwrap
+from itertools import pairwise
 from random import Random
 
 import pytest
 
 from lakewright.llm import license_templates as wordings
 from lakewright.llm import queries
-from lakewright.llm.license_templates import TEMPLATES
+from lakewright.llm.license_templates import FAMILIES, TEMPLATES
+from lakewright.llm.license_windows import NOTICE_BIGRAMS
 from lakewright.llm.licenses import scan_licenses, template_bigrams
 from lakewright.llm.tables import DOCUMENTS
 from tests.llm.texts import ODD_TEXTS, in_id_order, prose
@@ -20,12 +23,66 @@ NOTICES = {
     "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
     "All rights reserved.": "All-Rights-Reserved",
 }
+BIGRAMS = {template: template_bigrams(template.text) for template in TEMPLATES}
 
 
 def as_comment(*paragraphs):
     return "\n *\n".join(textwrap.indent(textwrap.fill(paragraph, 60), " * ") for paragraph in paragraphs)
 
 
+def bigrams_in_order(text):
+    return list(pairwise(re.findall(r"[a-z0-9]+", text.lower())))
+
+
+def matching_windows(text, min_dice):
+    """Every window of the text against every template."""
+    bigrams = bigrams_in_order(text)
+    for (name, family, wording), wanted in BIGRAMS.items():
+        size, longest = len(wanted), math.ceil(len(bigrams_in_order(wording)) * (2 - min_dice) / min_dice)
+        is_notice, rivals = size <= NOTICE_BIGRAMS, [BIGRAMS[other] for other in BIGRAMS if other.license != name]
+        hits = [at for at, bigram in enumerate(bigrams) if bigram in wanted]
+        for first, last in ((first, last) for first in hits for last in hits if 0 <= last - first < longest):
+            inside = set(bigrams[first : last + 1])
+            shared, own = inside & wanted, max(len(inside), size * is_notice)
+            dice = 2 * len(shared) / (own + size)
+            if dice >= min_dice and not (is_notice and any(shared <= rival for rival in rivals)):
+                held = {at for at in hits if first <= at <= last}
+                yield 3 * len(shared) - own - size, dice, FAMILIES.index(family), name, size, held
+
+
+def binding_score(text, min_dice):
+    """The score of the licence that binds a text of one sentence."""
+    taken, own = [], template_bigrams(text)
+    for _, dice, strictness, name, size, hits in sorted(matching_windows(text, min_dice), reverse=True):
+        rivals = (held for *_, other, other_size, held in taken if other != name or other_size == size)
+        if not any(2 * len(hits & held) > len(hits) for held in rivals):
+            taken.append((dice, strictness, name, size, hits))
+    whole = max(
+        (2 * len(own & other) / (len(own) + len(other)), FAMILIES.index(template.family))
+        for template, other in BIGRAMS.items()
+    )
+    found = [(FAMILIES[rank] != "proprietary", rank, dice) for dice, rank, *_ in [whole, *taken] if dice >= min_dice]
+    return max(found)[2] if found else None
+
+
+def test_licences_are_found_inside_long_texts_without_blank_lines(docs_of):
+    two, three = wordings.BSD_GRANT, f"{wordings.BSD_GRANT} {wordings.BSD_THIRD_CLAUSE}"
+    cases = {
+        textwrap.fill(two, 72): ["BSD-2-Clause"],
+        textwrap.fill(three, 72): ["BSD-3-Clause"],
+        textwrap.fill(three.replace("the copyright holder", "our club"), 72): ["BSD-3-Clause"],
+        f"\n{two}\n{wordings.BSD_THIRD_CLAUSE}\n{wordings.BSD_DISCLAIMER}": ["BSD-3-Clause"],
+        textwrap.fill(f"{wordings.MIT_GRANT} {two}", 72): ["BSD-2-Clause", "MIT"],
+        "this code, like the rest, is released under the MIT License by its authors": ["MIT"],
+        "it is released under the MIT License or licensed under the GPLv3 and " * 300: ["GPL-3.0", "MIT"],
+        "and this work is licensed under the laws of the land": [],
+        "the food was distributed under the terms of the new treaty": [],
+        **{textwrap.fill(template.text, 30): [template.license] for template in TEMPLATES},
+    }
+    texts = [f"{prose(1, 250)} As we said before {case} as you all know {prose(2, 250)}" for case in cases]
+    assert [row.licenses for row in in_id_order(scan_licenses(docs_of(texts)))] == list(cases.values())
+
+
 def test_licences_are_found_in_any_layout(docs_of):
     before, after = prose(1, 400), prose(2, 400)
     clauses = re.split(r" (?=[12]\. )", wordings.BSD_GRANT)
@@ -56,11 +113,8 @@ def test_pruning_loses_no_match(docs_of, min_dice):
         return " ".join(random.choice(["", "xx", f"{word} yy"]) if random.random() < 0.08 else word for word in words)
 
     texts = [garbled(template) for template in [*TEMPLATES[:14] * 5, *random.sample(TEMPLATES, 120)]]
-    known = [template_bigrams(template.text) for template in TEMPLATES]
-    bigrams = map(template_bigrams, texts)
-    best = [max(2 * len(own & other) / (len(own) + len(other)) for other in known) for own in bigrams]
     found = in_id_order(scan_licenses(docs_of(texts), min_dice=min_dice))
-    assert [row.license_dice for row in found] == [score if score >= min_dice else None for score in best]
+    assert [row.license_dice for row in found] == [binding_score(text, min_dice) for text in texts]
 
 
 def test_the_query_finds_each_notice_and_nothing_else(spark, sample_dir):
