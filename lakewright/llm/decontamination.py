@@ -3,12 +3,14 @@
 A document overlaps an item if, laid against it at some offset, 13 of 16 consecutive words agree. That takes in every
 shared 13-gram. A seed is the hash of the words that a mask picks, and the masks below are lossless: wherever three
 of 16 words are changed, one of them fits between the changes. So joining the seeds of documents and items finds
-every overlap, and the words around each hit decide whether it is one.
+every overlap, and the words around each hit decide whether it is one. A shorter item may have the same share of its
+words changed, rounded down, and has lighter masks where the others would not fit between the changes.
 
 A bitmap of the items' seeds, of bounded size, lets the scan keep only seeds that may join. Documents are
 shuffled only to receive their findings, and only if those are too many to broadcast.
 """
 
+import logging
 import sys
 import unicodedata
 from functools import cache, partial
@@ -25,10 +27,14 @@ from lakewright.llm.hashing import GOLDEN, scrambled
 from lakewright.operators.joins import salted_join
 from lakewright.workspace import Stored, store, tidy_step
 
+log = logging.getLogger(__name__)
+
 WINDOW_WORDS = 16
 MIN_AGREEING = 13
 SEED_MASKS = ("1111111", "111010111", "11100100111", "1100010100111")
 SEED_WORDS = 7
+# For items of 7 to 12 words: one of these fits beside one change in 7 words, and between two in 11.
+LIGHT_MASKS = ("11111", "111101", "110111", "110010011")
 # The words around a seed's start that a window holding the seed can reach.
 SURROUNDINGS = np.arange(SEED_WORDS - WINDOW_WORDS, WINDOW_WORDS)
 FILTER_BITS_PER_SEED = 2048
@@ -38,6 +44,15 @@ SEED = "seed bigint, position int, n_words int, around array<int>"
 
 SEPARATOR, IN_WORD, OWN_WORD = range(3)
 
+# Each mask with the fewest and the most words of the texts that it is laid on.
+Masks = list[tuple[str, int, int]]
+WHOLE_TEXT_MASKS = [("1" * words, words, words) for words in range(1, SEED_WORDS)]
+ITEM_MASKS = [
+    *WHOLE_TEXT_MASKS,
+    *((mask, SEED_WORDS, MIN_AGREEING - 1) for mask in LIGHT_MASKS),
+    *((mask, MIN_AGREEING, sys.maxsize) for mask in SEED_MASKS),
+]
+
 
 @cache
 def _character_kinds() -> np.ndarray:
@@ -62,12 +77,15 @@ def _hashed_words(texts: list[str], kinds: np.ndarray) -> tuple[np.ndarray, np.n
     return hashes, np.searchsorted(np.flatnonzero(opens), offsets_of(list(map(len, folded))))
 
 
-def _seed_rows(kinds: np.ndarray, bitmap: np.ndarray, batches: Batches) -> Batches:
+def _seed_rows(kinds: np.ndarray, masks: Masks, bitmap: np.ndarray, batches: Batches) -> Batches:
     """For rows (key, bytes), each SEED whose bit is set. Words `around` it that lie outside the text are 0."""
     for texts in (batch[rows] for batch in batches for rows in chunk_slices(batch["bytes"], TEXT_CHUNK_BYTES)):
         words, offsets = _hashed_words(decoded(texts["bytes"]), kinds)
         padded = np.append(words, np.zeros(WINDOW_WORDS, np.uint64))
-        for mask in SEED_MASKS:
+        lengths = np.diff(offsets)
+        for mask, fewest, most in masks:
+            if not (applies := (lengths >= fewest) & (lengths <= most)).any():
+                continue
             seeds = np.zeros(len(words), np.uint64)
             for shift, picked in enumerate(mask):
                 seeds *= GOLDEN
@@ -75,7 +93,8 @@ def _seed_rows(kinds: np.ndarray, bitmap: np.ndarray, batches: Batches) -> Batch
                     seeds += padded[shift : shift + len(words)]
             bits = seeds.view(np.int64) & 8 * len(bitmap) - 1
             hits = np.flatnonzero(bitmap[bits >> 3] >> (bits & 7) & 1)
-            hits = hits[hits + len(mask) <= offsets[np.searchsorted(offsets, hits, "right")]]
+            following = np.searchsorted(offsets, hits, "right")
+            hits = hits[applies[following - 1] & (hits + len(mask) <= offsets[following])]
             for at in np.array_split(hits, len(hits) // 50_000 + 1):
                 text, near = np.searchsorted(offsets, at, "right") - 1, at[:, None] + SURROUNDINGS
                 inside = (near >= offsets[text, None]) & (near < offsets[text + 1, None])
@@ -84,15 +103,15 @@ def _seed_rows(kinds: np.ndarray, bitmap: np.ndarray, batches: Batches) -> Batch
                     "key": texts["key"].take(text),
                     "seed": seeds[at].view(np.int64),
                     "position": (at - offsets[text]).astype(np.int32),
-                    "n_words": np.diff(offsets)[text].astype(np.int32),
+                    "n_words": lengths[text].astype(np.int32),
                     "around": list_array(around.ravel(), np.arange(len(at) + 1) * len(SURROUNDINGS)),
                 })
 
 
-def _seeds(texts: DataFrame, key: Column, bitmap: np.ndarray) -> DataFrame:
+def _seeds(texts: DataFrame, key: Column, masks: Masks, bitmap: np.ndarray) -> DataFrame:
     rows = texts.select(key.alias("key"), text_bytes().alias("bytes"))
     key_type = rows.schema["key"].dataType.simpleString()
-    return map_batches(rows, partial(_seed_rows, _character_kinds(), bitmap), f"key {key_type}, {SEED}")
+    return map_batches(rows, partial(_seed_rows, _character_kinds(), masks, bitmap), f"key {key_type}, {SEED}")
 
 
 def _bitmap(seeds: Stored) -> np.ndarray:
@@ -106,28 +125,40 @@ def _bitmap(seeds: Stored) -> np.ndarray:
     return bitmap
 
 
-def _is_overlap(agreement: Column, item_words: Column) -> Column:
+def _is_overlap(agreement: Column, text_words: Column, item_words: Column) -> Column:
     """Whether enough bits are set in any window of `agreement`, which has one bit per word around a hit."""
     windows = range(len(SURROUNDINGS) - WINDOW_WORDS + 1)
     agreeing = (F.bit_count(F.shiftright(agreement, shift).bitwiseAND((1 << WINDOW_WORDS) - 1)) for shift in windows)
-    return F.greatest(*agreeing) >= F.least(item_words, F.lit(MIN_AGREEING))
+    needed = F.ceil(F.least(item_words, F.lit(WINDOW_WORDS)) * MIN_AGREEING / WINDOW_WORDS)
+    is_whole_text = (text_words == item_words) & (F.bit_count(agreement) == item_words)
+    return F.when(item_words < SEED_WORDS, is_whole_text).otherwise(F.greatest(*agreeing) >= needed)
 
 
 def _verified_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    wanted = store(_seeds(benchmark, F.col("item_id"), np.full(1, 0xFF, np.uint8)).distinct())
+    wanted = store(
+        _seeds(benchmark, F.col("item_id"), ITEM_MASKS, np.full(1, 0xFF, np.uint8)).distinct(),
+        light=F.count_if(F.col("n_words").between(SEED_WORDS, MIN_AGREEING - 1)),
+        whole=F.count_if(F.col("n_words") < SEED_WORDS),
+    )
+    masks = [(mask, 1, sys.maxsize) for mask in SEED_MASKS + (LIGHT_MASKS if wanted.measures["light"] else ())]
+    if too_short := wanted.measures["whole"]:
+        log.warning("%d benchmark items have under %d words and match only whole documents", too_short, SEED_WORDS)
+        masks += WHOLE_TEXT_MASKS
+
     items = wanted.select("seed", "key", "n_words", "around").renamed("seed", "item_id", "item_words", "item_around")
     same = F.zip_with("around", "item_around", lambda word, other: ((word == other) & (word != 0)).cast("int"))
     agreement = F.aggregate(same, F.lit(0), lambda bits, bit: 2 * bits + bit)
-    hits = salted_join(_seeds(docs, document_key(), _bitmap(wanted)), items, "seed")
-    return hits.where(let(agreement, lambda bits: _is_overlap(bits, F.col("item_words"))))
+    hits = salted_join(_seeds(docs, document_key(), masks, _bitmap(wanted)), items, "seed")
+    return hits.where(let(agreement, lambda bits: _is_overlap(bits, F.col("n_words"), F.col("item_words"))))
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Add `contaminated`, the sorted `item_ids` that a document overlaps, and the index of the `first_hit_word`.
 
-    `benchmark` has rows (item_id, text). Words are runs of letters and digits. An item of under 13 words must agree
-    in all of them, and one of under 7 is too short to tell from chance and matches nothing; so do null and empty
-    texts. An item without an id contaminates but is not listed. Every row is judged, repeated ones too.
+    `benchmark` has rows (item_id, text). Words are runs of letters and digits. An item of 11 to 15 words may have two
+    changed, and one of 7 to 10 one. A shorter item cannot be told from chance inside a text, so it matches only a
+    document of exactly its words, and a warning counts such items. Null and empty texts match nothing. An item without
+    an id contaminates but is not listed. Every row is judged, repeated ones too.
     Long texts are taken whole, no rows give no rows, and a column with the name of an added one is replaced.
     """
     finding = F.struct(F.sort_array(F.collect_set("item_id")).alias("items"), F.min("position").alias("first"))

@@ -88,12 +88,12 @@ def plain_words(text: str | None) -> list[str]:
 
 
 def overlaps(text: str | None, item: str | None) -> bool:
-    """Whether 13 of 16 consecutive words agree at some offset, or all of a shorter item of at least 7."""
+    """Whether 13 of 16 consecutive words agree at some offset, or that share of a shorter item. Under 7: equality."""
     words, wanted = np.array(plain_words(text), object), plain_words(item)
     if len(wanted) < 7 or not len(words):
-        return False
+        return bool(wanted) and list(words) == wanted
     agree = np.zeros((len(wanted) + 16, len(words) + len(wanted)), np.int32)
     for position, word in enumerate(wanted):
         agree[16 + position, len(wanted) - position : len(wanted) - position + len(words)] = words == word
     so_far = agree.cumsum(axis=0)
-    return bool((so_far[16:] - so_far[:-16]).max() >= min(13, len(wanted)))
+    return bool((so_far[16:] - so_far[:-16]).max() * 16 >= 13 * min(16, len(wanted)))

@@ -42,6 +42,27 @@ def test_changed_and_cut_passages_equal_brute_force(spark, docs_of, setting, mon
     assert 80 < sum(map(bool, expected)) < 220
 
 
+def test_short_items_are_found_wherever_their_share_of_words_is_changed(spark, docs_of):
+    allowed = {7: 1, 8: 1, 9: 1, 10: 1, 11: 2, 12: 2, 13: 2, 14: 2, 15: 2}
+    items, cases = {length: prose(length, length) for length in allowed}, {}
+    for length, item in items.items():
+        for count in range(allowed[length] + 2):
+            for changed in combinations(range(length), count):
+                leak = " ".join("other" if at in changed else word for at, word in enumerate(item.split()))
+                for text in (leak, f"{prose(1, 20)} {leak} {prose(2, 20)}"):
+                    cases[text] = [length] if count <= allowed[length] else []
+    found = in_id_order(find_contamination(docs_of(list(cases)), frame(spark, BENCHMARK, list(items.items()))))
+    assert [row.item_ids for row in found] == list(cases.values())
+
+
+def test_the_shortest_items_match_whole_documents_and_are_counted(spark, docs_of, caplog):
+    items = [prose(length, length) for length in range(1, 8)]
+    texts = [*map(str.upper, items), *(f"{item} {prose(9, 20)}" for item in items)]
+    found = in_id_order(find_contamination(docs_of(texts), frame(spark, BENCHMARK, list(enumerate(items)))))
+    assert [row.item_ids for row in found] == [[number] for number in range(7)] + [[]] * 6 + [[6]]
+    assert "6 benchmark items have under 7 words" in caplog.text
+
+
 def test_unspaced_scripts_and_items_without_an_id(spark, docs_of):
     item = "一二三四五六七八九十百千万円年月"
     benchmark = frame(spark, BENCHMARK, [(None, item), (None, item)])
