@@ -38,16 +38,22 @@ def _letters(text: str) -> bytes:
     return b" " + b" ".join(text.casefold().encode().translate(ONLY_LETTERS).split())
 
 
+def _snippet(text: Column, chars: int) -> Column:
+    """Up to `chars` characters from a letter on, at a place that the whole text's hash picks. Null without a letter."""
+    from_letter = F.lit(rf"(?s)\p{{L}}.{{0,{chars - 1}}}")
+    offset = F.pmod(F.xxhash64(text), F.greatest(F.length(text) - chars, F.lit(0)) + 1)
+    return F.coalesce(F.regexp_substr(F.substr(text, offset + 1), from_letter), F.regexp_substr(text, from_letter))
+
+
 def learn_dictionaries(
     labelled: DataFrame, texts: int = SAMPLE_TEXTS, chars: int = SAMPLE_CHARS, max_languages: int = MAX_LANGUAGES
 ) -> dict[str, bytes]:
-    """One dictionary per `lang`, from the first `chars` characters of up to `texts` of its texts, drawn by hash.
+    """One dictionary per `lang`, from `chars` characters anywhere in each of up to `texts` of its texts, drawn by hash.
 
     Rows without a language or without a letter teach nothing, and copies are drawn once. More than `max_languages`
     languages are an error.
     """
-    snippet = F.regexp_substr("text", F.lit(rf"(?s)\p{{L}}.{{0,{chars - 1}}}"))
-    snippets = labelled.select("lang", snippet.alias("snippet")).dropna()
+    snippets = labelled.select("lang", _snippet(F.col("text"), chars).alias("snippet")).dropna()
     counts = dict(snippets.groupBy("lang").agg(F.approx_count_distinct("snippet")).limit(max_languages + 1).collect())
     if len(counts) > max_languages:
         raise ValueError(f"the labels name more than {max_languages} languages")

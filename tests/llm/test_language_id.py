@@ -38,10 +38,21 @@ def test_a_tie_is_rejected_but_still_has_a_best_guess(docs_of, dictionaries):
     assert identify_language(docs_of(["und der"]), twins).first()[2:] == ("und", "da", 0.5, 0.0)
 
 
+def test_languages_are_learnt_behind_a_shared_header(spark, docs_of, small_corpus):
+    header = "Home | News | Contact | Sign in | " * 15
+    bodies = [(doc["lang"], doc["text"]) for doc in small_corpus if len(doc["text"]) > 1000]
+    labelled = small_frame(spark, [(lang, header + text) for lang, text in bodies], "lang string, text string")
+    languages = sorted({lang for lang, _ in bodies})
+    texts = [" ".join(text for lang, text in bodies if lang == language) for language in languages]
+    found = in_id_order(identify_language(docs_of(texts), learn_dictionaries(labelled)))
+    assert [row.language for row in found] == languages == ["de", "en", "es", "fr"]
+
+
 def test_only_labelled_letters_are_learnt_and_the_sample_is_bounded(spark, docs_of):
     rows = [("xx", "12. Abc, DEF ghi")] * 50 + [(None, "unlabelled"), ("yy", None), ("yy", "123")]
     labelled = small_frame(spark, rows, "lang string, text string")
-    assert learn_dictionaries(labelled, chars=8) == {"xx": b" abc def"}
+    assert learn_dictionaries(labelled, chars=8) == {"xx": b" c def g"}
+    assert learn_dictionaries(labelled) == {"xx": b" abc def ghi"}
     assert in_id_order(identify_language(docs_of(["abc"]), learn_dictionaries(labelled.limit(0))))[0].language == "und"
 
     in_letters = "translate(string(id), '0123456789', 'abcdefghij') AS text"
