@@ -78,7 +78,8 @@ RULES = (
     share_rule("digits", "n_digits", "word_chars", 0.05, 0.25),
     share_rule("letterless_words", "n_letterless_words", "n_words", 0.05, 0.2),
     share_rule("punctuation_runs", "n_punctuation_runs", "n_words", 0.01, 0.1),
-    Rule("insults", "m.n_insults = 0", "m.n_insults > 0"),
+    # The list is short and English, so finding none of its words says nothing for a text.
+    Rule("insults", "false", "m.n_insults > 0"),
 )
 
 

@@ -4,10 +4,11 @@ from collections import Counter
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from lakewright.llm import queries
 from lakewright.llm.label_model import ABSTAIN, BAD, GOOD, fit_label_model
-from lakewright.llm.quality import BASE_MEASURES, judge_quality
+from lakewright.llm.quality import BASE_MEASURES, RULES, judge_quality, text_measures
 from tests.llm import brute_force
 from tests.llm.texts import ODD_TEXTS, in_id_order, prose
 
@@ -49,6 +50,14 @@ def test_one_rule_against_a_document_is_named_but_does_not_reject_it(docs_of):
     assert all(row.kept for row in verdicts)
 
 
+def test_the_insults_rule_abstains_where_it_finds_no_listed_word(docs_of):
+    # The insults are made up for the test.
+    measured = docs_of(["You idiot!", "Du Trottel!", prose(1, 80)]).withColumn("counts", text_measures(F.col("text")))
+    (rule,) = (rule for rule in RULES if rule.name == "insults")
+    votes = in_id_order(measured.withColumn("vote", rule.vote("counts")))
+    assert [row.vote for row in votes] == [BAD, ABSTAIN, ABSTAIN]
+
+
 def test_verdicts_agree_with_labels_that_the_model_never_saw(spark, sample_dir):
     labels = spark.read.parquet(f"{sample_dir}/labels.parquet")
     rows = queries.quality_verdicts(spark, sample_dir).join(labels, "doc_id").collect()
