@@ -1,59 +1,56 @@
 """Loading a folder with one JSON file per fetch into the table of responses that the other user jobs read."""
 
+from collections.abc import Generator
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakewright.operators.joins import measured
 from lakewright.operators.ordered import with_rank
 from lakewright.plans.users.responses import USER_RESPONSES, with_answer
 from lakewright.sinks.append_table import AppendTable
-from lakewright.sources.object_store import empty_objects, watch_objects
+from lakewright.sources.inbox import MountedInbox, RemoteInbox, open_inbox
 from lakewright.sources.tables import SourceTable
-from lakewright.streaming.runner import RunPolicy, run_stream
-from lakewright.workspace import store
+from lakewright.streaming.runner import RunPolicy, run_polling
+from lakewright.workspace import scratch_scope, store
 
 LANDED_RESPONSES = SourceTable("user_responses", f"{USER_RESPONSES.ddl}, file_name string, size_bytes bigint")
-ANSWER_FILES = "*.json"
-
-
-def _append_files(files: DataFrame, responses: AppendTable, load: str | None = None) -> None:
-    """Number the files on from the last response. Only their names are sorted for that."""
-    last_id = responses.notes().get("last_id", 0)
-    numbers = store(with_rank(files.select("object_key"), "number", F.col("object_key")))
-    answers = files.join(measured(numbers), "object_key").select(
-        (F.col("number") + last_id).alias("response_id"),
-        F.coalesce("last_modified", F.expr("convert_timezone('UTC', localtimestamp())")).alias("fetched_at"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("body"),
-        F.col("object_key").alias("file_name"),
-        "size_bytes",
-    )
-    responses.append(answers, load, last_id=last_id + numbers.row_count)
+ANSWER_SUFFIX = ".json"
+
+
+def _append_new_files(inbox: MountedInbox | RemoteInbox, responses: AppendTable) -> Generator[None, None, None]:
+    """Append the files that the table lacks in batches, numbered on from the last response by their names."""
+    with scratch_scope(responses.spark):
+        last_id = responses.notes().get("last_id", 0)
+        # Names compress so well that, without the hint, Spark would broadcast millions of them.
+        loaded = responses.read().selectExpr("file_name AS object_key").hint("merge")
+        new = store(inbox.names(ANSWER_SUFFIX).join(loaded, "object_key", "left_anti"))
+        if not new.row_count:
+            return
+        numbered = store(with_rank(new.rows, "number", F.col("object_key"))).rows
+        for done in range(0, new.row_count, inbox.files_per_read):
+            end = min(done + inbox.files_per_read, new.row_count)
+            answers = inbox.read(numbered.where(F.col("number").between(done + 1, end))).select(
+                (F.col("number") + last_id).alias("response_id"),
+                F.coalesce("last_modified", F.expr("convert_timezone('UTC', localtimestamp())")).alias("fetched_at"),
+                F.make_valid_utf8(F.col("content").cast("string")).alias("body"),
+                F.col("object_key").alias("file_name"),
+                "size_bytes",
+            )
+            responses.append(answers, last_id=last_id + end)
+            yield
 
 
 def load_answer_files(spark: SparkSession, folder: str, target: str, policy: RunPolicy = RunPolicy()) -> DataFrame:
     """Append each .json file that appears below `folder` to the table at `target` exactly once, and return the table.
 
-    A file is one answer, whatever it holds, and was fetched when it was last changed. Spark's streams pass over
-    empty files, so those are looked up in the listing, and count as fetched when they are found.
+    A file is one answer, whatever it holds, and was fetched when it was last changed; an empty file in a remote
+    folder counts as fetched when it is found. The table's own file names are the record of what is loaded, so a
+    stop at any point neither loses nor repeats a file.
     """
-    responses = AppendTable(spark, target)
-
-    def append_empty_files() -> None:
-        loaded = responses.read().where("size_bytes = 0").selectExpr("file_name AS object_key")
-        new = store(empty_objects(spark, folder, ANSWER_FILES).join(loaded, "object_key", "left_anti"))
-        if new.row_count:
-            _append_files(new.rows.withColumn("content", F.lit(b"")), responses)
-
-    def append_batch(files: DataFrame, load: str) -> None:
-        if not responses.holds(load):
-            _append_files(store(files).rows, responses, load)
-        if policy.interval:
-            append_empty_files()
-
-    stream = watch_objects(spark, folder, ANSWER_FILES)
-    responses.create(LANDED_RESPONSES.schema)
-    run_stream(stream, append_batch, f"{target}/_checkpoint", policy)
-    append_empty_files()
+    inbox = open_inbox(spark, folder)
+    responses = AppendTable(spark, target).create(LANDED_RESPONSES.schema)
+    run_polling(partial(_append_new_files, inbox, responses), policy)
     return responses.read()
 
 

@@ -2,7 +2,9 @@
 
 import json
 import sys
+import time
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
@@ -15,7 +17,10 @@ from lakewright.plans.users.messages import READER_FIELDS, USER_MESSAGES
 from lakewright.plans.users.responses import USER_RESPONSES, flatten_all
 from lakewright.sinks.append_table import AppendTable
 from lakewright.sinks.snapshot_table import SnapshotTable
+from lakewright.sources.inbox import MountedInbox, RemoteInbox
 from lakewright.sources.tables import small_frame
+from lakewright.streaming import runner
+from lakewright.streaming.runner import RunPolicy
 from tests import odd_rows
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.helpers import AT_ONCE, FlakySink, deliveries, files_below, frame
@@ -119,6 +124,48 @@ def test_each_landed_file_becomes_one_response_although_the_job_fails(spark, tmp
     ]
 
 
+def test_the_driver_keeps_no_record_of_each_landed_file(spark, tmp_path):
+    (inbox := tmp_path / "inbox").mkdir()
+    for number in range(2000):
+        (inbox / f"{number}.json").write_text(str(number))
+    indexed = getattr(spark._jvm, "org.apache.spark.metrics.source.HiveCatalogMetrics").METRIC_FILES_DISCOVERED()
+    before = indexed.getCount()
+    responses = landed_files.load_answer_files(spark, str(inbox), str(tmp_path / "responses"), AT_ONCE)
+    assert indexed.getCount() - before < 500
+    assert_same_rows(responses.select("file_name", "body"), [(f"{number}.json", str(number)) for number in range(2000)])
+
+
+@pytest.mark.parametrize("kind", [MountedInbox, RemoteInbox])
+def test_a_nested_inbox_is_loaded_in_batches_that_a_time_limit_can_part(spark, tmp_path, monkeypatch, setting, kind):
+    bodies = {"a [1]*+%20.json": "{}", "b.json": "", "day=1/a.json": "é\r\n", "day=1/x.json/c.json": "[]"}
+    for name, body in {**bodies, "_temporary/d.json": "{"}.items():
+        (path := tmp_path / "inbox" / name).parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(body.encode())
+    setting("fs.viewfs.mounttable.landing.link./files", tmp_path.as_uri())
+    monkeypatch.setattr(kind, "files_per_read", 3)
+    inbox = "viewfs://landing/files/inbox" if kind is RemoteInbox else str(tmp_path / "inbox")
+    expected = [(number, *file) for number, file in enumerate(bodies.items(), 1)]
+    for limit, count in ((0, 3), (None, 4), (None, 4)):
+        policy = RunPolicy(attempts=1, time_limit_seconds=limit)
+        responses = landed_files.load_answer_files(spark, inbox, str(tmp_path / "responses"), policy)
+        assert rows_of(responses.select("response_id", "file_name", "body")) == expected[:count]
+
+
+def test_with_an_interval_files_are_loaded_as_they_land(spark, tmp_path, monkeypatch):
+    (inbox := tmp_path / "inbox").mkdir()
+    arrivals, target = ["_b.json", "a.json"], str(tmp_path / "responses")
+
+    def land_or_stop(seconds):
+        assert 3000 < seconds < 3600
+        (inbox / (arrivals.pop() if arrivals else sys.exit())).write_text("{}")
+
+    monkeypatch.setattr(runner, "time", SimpleNamespace(monotonic=time.monotonic, sleep=land_or_stop))
+    with pytest.raises(SystemExit):
+        landed_files.load_answer_files(spark, str(inbox), target, RunPolicy(attempts=1, interval="1 hour"))
+    responses = AppendTable(spark, target).read()
+    assert rows_of(responses.select("response_id", "file_name")) == [(1, "a.json"), (2, "_b.json")]
+
+
 def test_an_erasure_that_was_stopped_removes_the_same_ids_from_both_tables(spark, tmp_path, monkeypatch):
     # The accounts are made up for the test.
     contents = {
