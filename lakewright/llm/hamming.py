@@ -7,13 +7,18 @@ share such a variant. Equal variants are joined into buckets, whose members are
 A variant is a `mask` of the bits that count, with their `value`. A bucket that is too large for one task is cut
 again in the same way, on the bits outside its mask. That leaves ever fewer bits in which its members can differ, so
 buckets become small whatever the data.
+
+The 64 variants of a fingerprint are not shuffled. Masks with neighbouring wildcards form a family, and the bits that
+count in all of them are its stem. Equal variants have equal stems, so a fingerprint is sent once per family, to the
+task for its stem, and gets its variants there.
 """
 
-from functools import partial
+from functools import partial, reduce
+from operator import and_
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakewright.functions.numbers import constant
@@ -27,6 +32,9 @@ from lakewright.workspace import Stored, store
 BITS = 64
 BUCKET_LIMIT = 2048
 LINKS_PER_FOREST = 500_000
+FAMILIES_PER_SEGMENT = 4
+VARIANTS_PER_TASK = 2_000_000
+STEM = ["stem", "family"]
 VARIANT = ["mask", "value"]
 LINKS = "source bigint, target bigint"
 
@@ -38,6 +46,12 @@ def variant_masks(mask: int, segments: int) -> list[int]:
     return [mask + sum(segment) - wildcard for segment in cut for wildcard in segment]
 
 
+def variant_families(segments: int) -> list[list[int]]:
+    """The masks of a whole fingerprint's variants, in runs that lie within one segment."""
+    masks, parts = variant_masks(0, segments), segments * FAMILIES_PER_SEGMENT
+    return [masks[BITS * part // parts : BITS * (part + 1) // parts] for part in range(parts)]
+
+
 def _unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
     """Join the trees of pairs of nodes. Before and after, `roots` holds the smallest node of each node's tree."""
     while (apart := roots[left] != roots[right]).any():
@@ -88,6 +102,34 @@ def _flatten_links(batches: Batches) -> Batches:
         yield _flattened(waiting)
 
 
+def _with_bucket_size(index: DataFrame) -> DataFrame:
+    """The rows whose variant has a bucket of `size` 2 or more. No bucket is gathered in one task."""
+    return lookup_join(index, index.groupBy(VARIANT).agg(F.count("*").alias("size")).where("size > 1"), VARIANT)
+
+
+def _first_shared_variants(fingerprints: Stored, segments: int, bucket_limit: int) -> DataFrame:
+    """Like `_shared_variants`, for whole fingerprints. Only the variants of a crowded stem are shuffled singly."""
+    families, variant_count = variant_families(segments), fingerprints.row_count * BITS
+    stem_masks = constant([reduce(and_, family) for family in families], "array<bigint>")
+    stems = fingerprints.rows.select("fingerprint", F.posexplode(stem_masks).alias("family", "mask"))
+    stems = stems.selectExpr("fingerprint", "family", "fingerprint & mask AS stem")
+
+    def variants(rows: DataFrame) -> DataFrame:
+        masked = rows.withColumn("mask", F.explode(constant(families, "array<array<bigint>>")[F.col("family")]))
+        return masked.withColumn("value", F.col("fingerprint").bitwiseAND(F.col("mask")))
+
+    spark, stem_limit, shared = stems.sparkSession, bucket_limit * len(families[0]), []
+    crowded = store(stems.groupBy(STEM).count().where(F.col("count") > stem_limit), members=F.sum("count"))
+    if crowded.row_count:
+        members = lookup_join(stems, crowded, STEM, "left_semi")
+        members = members.repartition(tasks_for(spark, crowded.measures["members"] * len(families[0])), "fingerprint")
+        shared.append(_with_bucket_size(variants(members)))
+        stems = lookup_join(stems, crowded, STEM, "left_anti")
+    index = variants(stems.repartition(max(tasks_for(spark, variant_count), variant_count // VARIANTS_PER_TASK), *STEM))
+    shared.append(index.withColumn("size", F.count("*").over(Window.partitionBy(*STEM, *VARIANT))))
+    return union_all(rows.where("size > 1").select(*VARIANT, "fingerprint", "size") for rows in shared)
+
+
 def _shared_variants(members: DataFrame, count: int, masks: list[int], segments: int) -> DataFrame:
     """Index `count` rows (mask, fingerprint) under finer variants, keeping those with a bucket of `size` 2 or more."""
     finer = constant({str(mask): variant_masks(mask, segments) for mask in masks}, "map<string, array<bigint>>")
@@ -99,22 +141,19 @@ def _shared_variants(members: DataFrame, count: int, masks: list[int], segments:
     if len(masks) > 1:
         # Two buckets can be cut into the same finer one.
         index = index.distinct()
-    return lookup_join(index, index.groupBy(VARIANT).agg(F.count("*").alias("size")).where("size > 1"), VARIANT)
+    return _with_bucket_size(index)
 
 
 def _links(fingerprints: Stored, max_distance: int, bucket_limit: int) -> DataFrame:
     segments = max_distance // 2 + 1
     crowded = (F.col("size") > bucket_limit) & (BITS - F.bit_count("mask") >= 2 * segments)
-    members, count, masks = fingerprints.rows.withColumn("mask", F.lit(0)), fingerprints.row_count, [0]
-    buckets = []
-    while masks:
-        shared = store(
-            _shared_variants(members, count, masks, segments),
-            count=F.count_if(crowded),
-            masks=F.collect_set(F.when(crowded, F.col("mask"))),
-        )
+    variants, buckets = _first_shared_variants(fingerprints, segments, bucket_limit), []
+    while True:
+        shared = store(variants, count=F.count_if(crowded), masks=F.collect_set(F.when(crowded, F.col("mask"))))
         buckets.append(shared.rows.where(~crowded).groupBy(VARIANT).agg(F.collect_list("fingerprint").alias("members")))
-        members, count, masks = shared.rows.where(crowded), shared.measures["count"], shared.measures["masks"]
+        if not (masks := shared.measures["masks"]):
+            break
+        variants = _shared_variants(shared.rows.where(crowded), shared.measures["count"], masks, segments)
     return map_batches(union_all(buckets).select("members"), partial(_verify_buckets, max_distance), LINKS)
 
 

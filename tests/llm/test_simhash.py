@@ -5,11 +5,13 @@ from random import Random
 
 import pytest
 
-from lakewright.llm import queries
+from lakewright.llm import hamming, queries
 from lakewright.llm.hamming import hamming_classes, variant_masks
 from lakewright.llm.simhash import drop_near_duplicates, fingerprint, near_duplicate_classes
 from lakewright.sources.tables import small_frame
+from lakewright.workspace import store
 from tests.compare import assert_same_rows
+from tests.helpers import shuffled_records
 from tests.llm import brute_force
 from tests.llm.texts import ODD_TEXTS, in_id_order, prose
 
@@ -45,6 +47,22 @@ def test_classes_of_chains_crowds_and_near_misses(spark, distance, bucket_limit)
     assert_same_rows(found, [pair for pair in expected if pair[0] != pair[1]])
 
 
+def test_a_fingerprint_is_not_shuffled_once_per_variant(spark, setting, monkeypatch):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    random, records = Random(5), []
+    values = [random.getrandbits(62) for _ in range(2000)]
+    close = [value ^ sum(1 << bit for bit in random.sample(range(63), 3)) for value in values[:20]]
+
+    def counting_store(rows, **measures):
+        records.append(shuffled_records(rows))
+        return store(rows, **measures)
+
+    monkeypatch.setattr(hamming, "store", counting_store)
+    found = hamming_classes(small_frame(spark, list(zip(values + close)), "fingerprint bigint"), 3)
+    assert_same_rows(found, [(max(pair), min(pair)) for pair in zip(values, close, strict=False)])
+    assert sum(records) < 20 * len(values)
+
+
 def test_null_ids_blank_texts_and_repeated_rows(spark):
     one, other, third = (prose(seed, 3000) for seed in range(3))
     rows = [(7, one), (7, one), (None, one), (3, one + " More."), (None, other), (9, None), (8, " "), (5, third)]
