@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakewright.llm.batches import Batches, binary_array, flat_bytes, map_batches, map_groups, run_heads
+from lakewright.llm.hashing import grouped_hashes
 from lakewright.operators.layout import union_all
 from lakewright.workspace import store_bulky, tidy_step
 
@@ -128,20 +129,23 @@ class _Tally:
         self.messages = messages.sort_by([("block", "ascending"), ("asks", "ascending")])
         data, offsets = flat_bytes(self.messages["keys"].combine_chunks())
         keys = data.view(np.uint64)
-        self.cuts, self.order = offsets // keys.itemsize, np.argsort(keys, kind="stable")
-        self.starts = np.flatnonzero(run_heads(keys[self.order]))
-        self.keys = keys[self.order[self.starts]]
+        self.cuts = offsets // keys.itemsize
+        self.keys, self.starts, self.order, self.key_of = grouped_hashes(keys)
 
     def sums(self) -> np.ndarray:
-        numbers = from_varints(flat_bytes(self.messages["numbers"].combine_chunks())[0])
-        return np.add.reduceat(numbers.reshape(len(self.order), -1)[self.order], self.starts)
+        numbers = from_varints(flat_bytes(self.messages["numbers"].combine_chunks())[0]).reshape(len(self.order), -1)
+        sums, key_of = np.zeros((numbers.shape[1], len(self.keys)), np.int64), self.key_of.astype(np.intp)
+        for total, column in zip(sums, numbers.T, strict=True):
+            np.add.at(total, key_of, column)
+        return sums.T
 
     def answers(self, totals: Totals) -> pa.Table:
         """Tell the senders that ask their totals, and pass each key that the shard owns on to one of its senders."""
         senders = np.diff(self.starts, append=len(self.order))
-        numbers = np.zeros((len(self.order), totals.sums.shape[1] + 1), np.int64)
-        numbers[self.order, :-1] = np.repeat(totals.sums, senders, axis=0)
-        numbers[self.order[self.starts + (self.keys >> 8).astype(np.int64) % senders], -1] = totals.owns
+        by_key = np.zeros((len(self.keys), totals.sums.shape[1] + 1), np.min_scalar_type(totals.sums.max()))
+        by_key[:, :-1] = totals.sums
+        numbers = by_key.take(self.key_of, axis=0)
+        numbers[:, -1][self.order.take(self.starts + (self.keys >> 8).view(np.int64) % senders)] = totals.owns
         columns = self.messages["block"], self.messages["shard"], to_varints(numbers, self.cuts)
         return pa.table(list(columns), ["block", "part", "payload"]).filter(self.messages["asks"])
 

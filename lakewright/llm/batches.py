@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from lakewright.llm.shipping import ship_package
 
 CHUNK_BYTES = 1024**2
+CACHED_NUMBERS = 16_384
 
 Kernel = Callable[[pa.Array], pa.Array]
 Batches = Iterator[pa.RecordBatch]
@@ -34,6 +35,11 @@ def run_heads(values: np.ndarray) -> np.ndarray:
     return heads
 
 
+def cached_slices(count: int) -> Iterator[slice]:
+    """Cut `count` numbers into runs so short that a formula's intermediate results stay in the processor's cache."""
+    return (slice(start, start + CACHED_NUMBERS) for start in range(0, count, CACHED_NUMBERS))
+
+
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of strings or binaries laid end to end, and their offsets. The bytes are not copied."""
     values = values.cast(pa.large_binary())

@@ -1,10 +1,13 @@
 """Hashes of whole numpy arrays that are the same in every process."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 import xxhash
 
+from lakewright.llm.batches import run_heads
+
 # 2^64 divided by the golden ratio, and the two multipliers of the SplitMix64 finalizer.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 MIX_FIRST = np.uint64(0xBF58476D1CE4E5B9)
@@ -31,6 +34,36 @@ def chained(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return result
 
 
+class HashGroups(NamedTuple):
+    """Sorted `distinct` hashes, where each `starts` in the stable `order` of all, and each hash's `group`."""
+
+    distinct: np.ndarray
+    starts: np.ndarray
+    order: np.ndarray
+    group: np.ndarray
+
+
+def grouped_hashes(hashes: np.ndarray) -> HashGroups:
+    """Bring equal hashes together.
+
+    Sorting numbers is several times faster than finding their order, so positions ride in the hashes' low bits.
+    The rare hashes that differ only in those bits are put in order afterwards.
+    """
+    low_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
+    order = hashes & ~low_bits
+    order |= np.arange(len(hashes), dtype=np.uint64)
+    order.sort()
+    order = np.bitwise_and(order, low_bits, out=order).view(np.int64)
+    ordered = hashes.take(order)
+    if (ordered[1:] < ordered[:-1]).any():
+        mended = np.argsort(ordered, kind="stable")
+        order, ordered = order.take(mended), ordered.take(mended)
+    heads, inverse = run_heads(ordered), np.empty(len(hashes), np.int32)
+    inverse[order] = np.cumsum(heads, dtype=np.int32) - 1
+    starts = np.flatnonzero(heads)
+    return HashGroups(ordered.take(starts), starts, order, inverse)
+
+
 def uniforms(keys: np.ndarray, draw: int) -> np.ndarray:
     """One random number strictly between 0 and 1 per key. It depends only on the key and the number of the draw."""
     bits = scrambled(chained(scrambled(keys), np.uint64(draw)))

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakewright.llm.all_reduce import Exchange, map_blocks, pack, payload_row, read_totals, unpack
-from lakewright.llm.batches import offsets_of
+from lakewright.llm.batches import cached_slices, offsets_of
 from lakewright.llm.hashing import uniforms
 from lakewright.llm.seating import Process, estimated_discount
 from lakewright.llm.token_blocks import TokenBlock, bigram_keys, summed, token_blocks, with_figures
@@ -107,7 +107,7 @@ def _seat_dishes(number: int, tokens: np.ndarray, answers: np.ndarray) -> pa.Rec
     """The first seating: one table for each bigram that the block owns."""
     block, (sums, owns) = TokenBlock.read(tokens), read_totals(answers, 1)
     bigrams, counts, size = block.bigrams(), sums[:, 0] * owns, len(block.words)
-    once, dishes = counts == 1, counts > 1
+    once, dishes = np.flatnonzero(counts == 1), np.flatnonzero(counts > 1)
     roles = block.tokens[block.training_tokens()], bigrams.context[once], bigrams.word[once]
     share = Share(
         block.words,
@@ -117,10 +117,10 @@ def _seat_dishes(number: int, tokens: np.ndarray, answers: np.ndarray) -> pa.Rec
         context=bigrams.context[dishes],
         word=bigrams.word[dishes],
         customers=counts[dishes],
-        tables=np.ones(dishes.sum(), np.int64),
-        sampled_tables=np.zeros(dishes.sum(), np.int64),
+        tables=np.ones(len(dishes), np.int64),
+        sampled_tables=np.zeros(len(dishes), np.int64),
     )
-    figures = {"once": once, "twice": counts == 2, "tables": counts > 0}
+    figures = {"once": counts == 1, "twice": counts == 2, "tables": counts > 0}
     return payload_row(number, pack(**vars(share)), **{name: flags.sum() for name, flags in figures.items()})
 
 
@@ -163,8 +163,11 @@ class Sweep:
     is_sample: bool
 
     def _draw(self, process: Process, keys: np.ndarray, customers, other_tables, parent) -> np.ndarray:
-        chances = uniforms(keys, 2 * self.seed), uniforms(keys, 2 * self.seed + 1)
-        return process.draw_tables(customers, other_tables, np.broadcast_to(parent, len(keys)), *chances)
+        tables, at = np.minimum(customers, 1), np.flatnonzero(customers > 1)
+        chances = uniforms(keys[at], 2 * self.seed), uniforms(keys[at], 2 * self.seed + 1)
+        parent = np.broadcast_to(parent, len(keys))[at]
+        tables[at] = process.draw_tables(customers[at], other_tables[at], parent, *chances)
+        return tables
 
     def __call__(self, number: int, seated: np.ndarray, answers: np.ndarray) -> pa.RecordBatch:
         model, share = self.model, Share.read(seated)
@@ -194,7 +197,7 @@ def _tell_words(exchange: Exchange, number: int, seated: np.ndarray) -> pa.Recor
 
 
 def _ask_dishes(exchange: Exchange, number: int, tokens: np.ndarray) -> pa.RecordBatch:
-    return exchange.send(number, TokenBlock.read(tokens).bigram_counts()[0])
+    return exchange.send(number, TokenBlock.read(tokens).distinct_keys())
 
 
 def _tell_dishes(exchange: Exchange, number: int, seated: np.ndarray) -> pa.RecordBatch:
@@ -214,15 +217,20 @@ class Scorer:
         block, model = TokenBlock.read(tokens), self.model
         _, context, word, of_token = block.bigrams()
         customers = read_totals(bigram_answers, 1).sums[:, 0]
-        # A prediction is linear in the dish's tables, so their mean serves for all samples.
-        tables = (customers == 1) + read_totals(dish_answers, 1).sums[:, 0] / len(self.parents)
-        word_sums = read_totals(word_answers, 1 + 3 * len(self.parents)).sums.T
+        sampled_tables = read_totals(dish_answers, 1).sums[:, 0]
+        word_sums = np.ascontiguousarray(read_totals(word_answers, 1 + 3 * len(self.parents)).sums.T, np.float64)
         counts, samples = word_sums[0], word_sums[1:].reshape(len(self.parents), 3, -1)
-
-        probability = np.zeros(len(customers))
-        for parent, (context_tables, parent_customers, parent_tables) in zip(self.parents, samples, strict=True):
-            above = model.word_probability(parent_customers, parent_tables, parent)[word]
-            probability += model.contexts.predictive(customers, tables, counts[context], context_tables[context], above)
+        # With a word's numbers side by side, one lookup serves all samples.
+        as_context = np.column_stack([counts, *samples[:, 0]])
+        as_dish = np.column_stack(list(map(model.word_probability, samples[:, 1], samples[:, 2], self.parents)))
+
+        log_probability = np.empty(len(customers))
+        for rows in cached_slices(len(customers)):
+            # A prediction is linear in the dish's tables, so their mean serves for all samples.
+            tables = (customers[rows] == 1) + sampled_tables[rows] / len(self.parents)
+            totals, above = as_context.take(context[rows], axis=0).T.copy(), as_dish.take(word[rows], axis=0).T
+            predictions = model.contexts.predictive(customers[rows], tables, totals[0], totals[1:], above)
+            log_probability[rows] = np.log10(sum(predictions) / len(self.parents))
 
         starts = offsets_of(block.lengths)[:-1]
         add_one = np.log10((counts + 1) / (self.train_tokens + model.vocabulary + 1))
@@ -230,9 +238,9 @@ class Scorer:
             "doc_id": pa.array(block.doc_ids, mask=~block.has_id),
             "held_out": ~block.training,
             "n_tokens": block.lengths,
-            "n_known": np.add.reduceat((counts > 0)[block.tokens], starts, dtype=np.int64),
-            "base_score": np.add.reduceat(add_one[block.tokens], starts),
-            "score": np.add.reduceat(np.log10(probability / len(self.parents))[of_token], starts),
+            "n_known": np.add.reduceat((counts > 0).take(block.tokens), starts, dtype=np.int64),
+            "base_score": np.add.reduceat(add_one.take(block.tokens), starts),
+            "score": np.add.reduceat(log_probability.take(of_token), starts),
         })
 
 

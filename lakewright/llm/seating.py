@@ -12,12 +12,14 @@ where S is a generalised Stirling number. The cost of a draw is bounded however
 
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 
 # Up to so many customers all table counts are weighed. Beyond, the distribution is close to a normal one.
 EXACT_CUSTOMERS = 512
 BISECTIONS = 50
+LONG_ROW = 256
 
 
 @lru_cache(maxsize=4)
@@ -38,6 +40,15 @@ def estimated_discount(once: int, twice: int) -> float:
     return min(max((once + 1) / (once + 2 * twice + 2), 0.05), 0.95)
 
 
+def _add_up_rows(values: np.ndarray) -> np.ndarray:
+    """`cumsum` down the rows, in place. Long rows are added whole, where numpy would go column by column."""
+    if values.shape[1] < LONG_ROW:
+        return np.cumsum(values, axis=0, out=values)
+    for above, row in pairwise(values):
+        row += above
+    return values
+
+
 @dataclass(frozen=True)
 class Process:
     """The parameters that all restaurants of one level share."""
@@ -57,9 +68,13 @@ class Process:
     def _weigh_all(self, stirling, customers, openness, parent, chance) -> np.ndarray:
         # One row per table count keeps every step on long runs of dishes.
         earlier = np.arange(customers.max())[:, None]
-        weights = np.log(parent * (openness + self.discount * earlier)).cumsum(axis=0)
-        weights += stirling[customers, earlier + 1]
-        cumulative = np.exp(weights - weights.max(axis=0)).cumsum(axis=0)
+        weights = openness + self.discount * earlier
+        weights *= parent
+        _add_up_rows(np.log(weights, out=weights))
+        fewest = customers.min()
+        weights += stirling[fewest : len(earlier) + 1, 1 : len(earlier) + 1].T.take(customers - fewest, axis=1)
+        weights -= weights.max(axis=0)
+        cumulative = _add_up_rows(np.exp(weights, out=weights))
         return 1 + (cumulative < chance * cumulative[-1]).sum(axis=0)
 
     def _near_mode(self, customers, openness, parent, chance, angle) -> np.ndarray:

@@ -6,14 +6,23 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakewright.llm.all_reduce import PAYLOADS, pack, payload_row, unpack
-from lakewright.llm.batches import Batches, chunk_slices, map_batches, run_heads
+from lakewright.llm.batches import (
+    Batches,
+    binary_array,
+    cached_slices,
+    chunk_slices,
+    flat_bytes,
+    map_batches,
+    run_heads,
+)
 from lakewright.llm.columns import text_bytes
-from lakewright.llm.hashing import chained, scrambled, word_hashes
+from lakewright.llm.hashing import chained, grouped_hashes, scrambled, word_hashes
 from lakewright.workspace import Stored, store_bulky
 
 # No word holds a space. The end of one text is also the context of the next one's first word.
@@ -56,32 +65,54 @@ class TokenBlock:
         return np.repeat(self.training, self.lengths)
 
     def _key_of_each_token(self) -> np.ndarray:
-        hashes = self.words[self.tokens]
-        return bigram_keys(np.roll(hashes, 1), hashes)
+        hashes, keys = self.words.take(np.append(self.tokens[-1], self.tokens)), np.empty(len(self.tokens), np.uint64)
+        for rows in cached_slices(len(keys)):
+            keys[rows] = bigram_keys(hashes[:-1][rows], hashes[1:][rows])
+        return keys
+
+    def distinct_keys(self) -> np.ndarray:
+        """The keys of `bigrams`."""
+        keys = self._key_of_each_token()
+        keys.sort()
+        return keys.compress(run_heads(keys))
 
     def bigram_counts(self) -> tuple[np.ndarray, np.ndarray]:
         """The keys of `bigrams`, and how often each occurs among the training tokens."""
-        flagged = np.sort(self._key_of_each_token() | self.training_tokens())
-        starts = np.flatnonzero(run_heads(flagged >> 1))
-        return flagged[starts] >> 1 << 1, np.add.reduceat(flagged.view(np.int64) & 1, starts)
+        keys = self._key_of_each_token()
+        keys |= self.training_tokens()
+        keys.sort()
+        learnt = np.zeros(len(keys) + 1, np.int32)
+        np.cumsum(keys.astype(np.uint8) & 1, dtype=np.int32, out=learnt[1:])
+        keys &= ~np.uint64(1)
+        starts = np.flatnonzero(run_heads(keys))
+        return keys.take(starts), np.diff(learnt.take(starts), append=learnt[-1])
 
     def bigrams(self) -> Bigrams:
         """Every token together with the one before it."""
-        keys, of_token = np.unique(self._key_of_each_token(), return_inverse=True)
-        context, word = np.empty((2, len(keys)), np.int32)
-        context[of_token], word[of_token] = np.roll(self.tokens, 1), self.tokens
-        return Bigrams(keys, context, word, of_token.astype(np.int32))
+        keys, starts, order, of_token = grouped_hashes(self._key_of_each_token())
+        context, word = np.column_stack([np.roll(self.tokens, 1), self.tokens]).take(order.take(starts), axis=0).T
+        return Bigrams(keys, context, word, of_token)
 
 
 def _tokenized(docs: pa.RecordBatch) -> TokenBlock:
-    hashes = [word_hashes([*text.as_py().lower().split(), END_TOKEN]) for text in docs["bytes"]]
-    words, tokens = np.unique(np.concatenate(hashes), return_inverse=True)
+    """Only the distinct words become Python objects and are hashed."""
+    data, offsets = flat_bytes(docs["bytes"])
+    lowered = binary_array(np.frombuffer(data.tobytes().lower(), np.uint8), offsets)
+    pieces = pc.ascii_split_whitespace(lowered.view(pa.string()))
+    coded = pieces.flatten().view(pa.binary()).dictionary_encode()
+    # White space at either end of a text leaves an empty piece, which is no word.
+    is_word = pc.binary_length(coded.dictionary).to_numpy() > 0
+    spellings = np.where(is_word, coded.dictionary.to_numpy(zero_copy_only=False), END_TOKEN)
+    words, _, _, index = grouped_hashes(word_hashes([*spellings, END_TOKEN]))
+    codes, ends = coded.indices.to_numpy(), pieces.offsets.to_numpy()[1:]
+    empty = np.flatnonzero(~is_word.take(codes))
+    ends = ends - np.searchsorted(empty, ends)
     return TokenBlock(
         words,
-        tokens.astype(np.int32),
+        np.insert(index.take(np.delete(codes, empty)), ends, index[-1]),
         doc_ids=docs["doc_id"].fill_null(0).to_numpy(),
         has_id=docs["doc_id"].is_valid().to_numpy(zero_copy_only=False),
-        lengths=np.array(list(map(len, hashes))),
+        lengths=np.diff(ends, prepend=0) + 1,
         training=docs["training"].to_numpy(zero_copy_only=False),
     )
 

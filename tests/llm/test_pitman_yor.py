@@ -5,13 +5,14 @@ from itertools import product
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from lakewright.llm import all_reduce, queries
-from lakewright.llm.hashing import uniforms
+from lakewright.llm import all_reduce, queries, token_blocks
+from lakewright.llm.hashing import grouped_hashes, uniforms, word_hashes
 from lakewright.llm.pitman_yor import Sampler, score_documents
 from lakewright.llm.seating import Process
 from tests.llm import brute_force
@@ -53,6 +54,29 @@ def test_numbers_survive_packing(numbers):
     assert all_reduce.unpack(all_reduce.pack(values=values))["values"].tolist() == numbers
 
 
+@settings(deadline=None, database=None)
+@given(numbers=st.lists(st.integers(0, 2**64 - 1) | st.integers(0, 20) | st.integers(2**64 - 20, 2**64 - 1)))
+def test_hashes_are_grouped_exactly_even_if_only_their_low_bits_differ(numbers):
+    hashes = np.array(numbers, np.uint64)
+    groups = grouped_hashes(hashes)
+    assert groups.order.tolist() == np.argsort(hashes, kind="stable").tolist()
+    assert groups.distinct.tolist() == hashes[groups.order[groups.starts]].tolist() == sorted(set(numbers))
+    assert groups.distinct[groups.group].tolist() == numbers
+
+
+@pytest.mark.parametrize("texts", [[""], ["a"], [" ", ""], [*ODD_TEXTS, " A\x0b\x1cÉ\xa0b\x85\0 \r\n", "a B " * 500]])
+def test_a_block_hashes_each_distinct_word_once(monkeypatch, texts):
+    texts, hashed = [(text or "").encode() for text in texts], []
+    monkeypatch.setattr(token_blocks, "word_hashes", lambda words: hashed.extend(words) or word_hashes(words))
+    rows = [{"doc_id": 1, "training": True, "bytes": text} for text in [b"of another block", *texts]]
+    block = token_blocks._tokenized(pa.RecordBatch.from_pylist(rows)[1:])
+
+    expected = [word for text in texts for word in [*text.lower().split(), token_blocks.END_TOKEN]]
+    assert block.words[block.tokens].tolist() == word_hashes(expected).tolist()
+    assert block.lengths.tolist() == [len(text.split()) + 1 for text in texts]
+    assert len(hashed) - 1 <= len(block.words) == len(set(expected))
+
+
 def test_the_probabilities_of_all_texts_add_up_to_one(docs_of):
     """With one known word and the unknown one, texts of up to twelve words hold all but a trace of the probability."""
     training = ["", "a", "a", "a", "a a"] * 300
